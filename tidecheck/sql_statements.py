@@ -1,7 +1,8 @@
 """The jobs' results stated in DuckDB SQL, independently of how Spark computes them.
 
 Each ``.sql`` file in the package is one ``SELECT`` over the input tables, named for what it
-computes. It may read the results of other files, which its ``-- uses:`` line lists.
+computes. It may read the results of the files that its ``-- uses:`` lines list. It may also write
+``{name: step=other}`` for that result computed with ``other`` in place of one of its steps.
 """
 
 import re
@@ -19,18 +20,25 @@ def statement_names() -> set[str]:
     return set(_files())
 
 
-def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
-    """Add a file's text to ``texts``, after those of the files that it uses."""
-    if name not in texts:
-        text = _files()[name].read_text(encoding="utf-8")
-        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for used in line.split(", "):
-                _gather(used, texts)
-        texts[name] = text
-    return texts
-
-
-def statement(name: str) -> str:
+def statement(name: str, **replaced_steps: str) -> str:
     """One self-contained statement for a result."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _gather(name, {}).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = {step: f"SELECT * FROM {other}\n" for step, other in replaced_steps.items()}
+    _add_step(name, steps)
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
+
+
+def _add_step(name: str, steps: dict[str, str]) -> None:
+    """Add a file's text, after those of the files that it uses."""
+    if name in steps:
+        return
+    text = _files()[name].read_text(encoding="utf-8")
+    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+        for used in line.split(", "):
+            _add_step(used, steps)
+    steps[name] = re.sub(r"\{(\w+): ([\w=, ]+)\}", _variant, text)
+
+
+def _variant(placeholder: re.Match) -> str:
+    replaced_steps = dict(pair.split("=") for pair in placeholder[2].split(", "))
+    return f"({statement(placeholder[1], **replaced_steps)})"
