@@ -1,7 +1,7 @@
 """Reading the official name out of an authority's stored answer."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tidecheck.functions.quoting import literal
+from tidecheck.functions.text import empty_to_null, fill_template
 
 _FIRST_TITLE = r"(?is)\A(?>.*?<title(?:\s[^>]*+)?>)(.*?)</title(?:\s[^>]*+)?>"
 _OUTER_PARENTHESES = r"(?s)\A[^(]*+\((.*)\)"
@@ -23,31 +23,30 @@ _STRICT_JSON = {
 }
 
 
-def name_in_page(html: Column | str) -> Column:
+def name_in_page(html: str) -> str:
     """The text within the outer parentheses of a page's first title; null if there is none."""
-    name = F.regexp_extract(F.regexp_extract(html, _FIRST_TITLE, 1), _OUTER_PARENTHESES, 1)
+    title = f"regexp_extract({html}, {literal(_FIRST_TITLE)}, 1)"
+    name = f"regexp_extract({title}, {literal(_OUTER_PARENTHESES)}, 1)"
     for entity, character in _ENTITIES.items():
-        name = F.replace(name, F.lit(entity), F.lit(character))
-    return F.nullif(name, F.lit(""))
+        name = f"replace({name}, {literal(entity)}, {literal(character)})"
+    return empty_to_null(name)
 
 
-def name_in_record(body: Column | str) -> Column:
+def name_in_record(body: str) -> str:
     """The given and family name of a JSON person record; null unless both are JSON strings.
 
     Spark stops reading after the first JSON value and would overlook damage behind it. So the body
     is parsed within an envelope, whose last field is reached only if all of the body is one value.
     """
-    seal = F.md5(body)
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"seal":"'), seal, F.lit('"}'))
-
-    def full_name(parsed: Column) -> Column:
-        name = parsed["body"]["person"]["name"]
-        given, family = (_json_string(name[part]["value"]) for part in ("given-names", "family-name"))
-        intact = parsed["broken"].isNull() & (parsed["seal"] == seal)
-        return F.when(intact, F.concat(given, F.lit(" "), family))
-
-    return F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)), full_name)[0]
-
-
-def _json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    envelope = fill_template('{{"body":{body},"seal":"{seal}"}}', body=body, seal=f"md5({body})")
+    parsed = f"from_json({envelope}, {literal(_ENVELOPE)}, {literal(_STRICT_JSON)})"
+    given = "envelope.body.person.name.`given-names`.value"
+    family = "envelope.body.person.name.`family-name`.value"
+    return f"""
+        transform(array({parsed}), envelope -> if(
+            envelope.broken IS NULL AND envelope.seal = md5({body})
+                AND schema_of_variant({given}) = 'STRING' AND schema_of_variant({family}) = 'STRING',
+            concat(string({given}), ' ', string({family})),
+            NULL
+        ))[0]
+    """

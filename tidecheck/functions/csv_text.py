@@ -8,10 +8,8 @@ A field that opens with a quote may hold commas, line breaks and doubled quotes;
 text. Lines end in LF or CRLF. A byte-order mark and lines of only spaces and tabs are skipped.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tidecheck.functions.text import or_empty
+from tidecheck.functions.quoting import literal
+from tidecheck.functions.text import or_empty, replace_matches
 
 READABLE = "ok"
 
@@ -19,72 +17,69 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"(?:\r?\n|\z)"
-_START = r"\A\ufeff?+"
+_START = r"\A\x{FEFF}?+"
 _SKIPPED_LINES = rf"(?:[ \t]*+{_LINE_END})*+"
 
 
-def header_record(content: Column | str) -> Column:
+def header_record(content: str) -> str:
     """The text of a file's first record."""
-    return F.regexp_extract(content, rf"{_START}{_SKIPPED_LINES}({_RECORD})", 1)
+    return f"regexp_extract({content}, {literal(f'{_START}{_SKIPPED_LINES}({_RECORD})')}, 1)"
 
 
-def split_records(content: Column | str) -> Column:
+def split_records(content: str) -> str:
     """The texts of a readable file's records, the header first."""
     record = rf"(?>{_START}|\G){_SKIPPED_LINES}(?!\z)({_RECORD}){_LINE_END}"
-    return F.regexp_extract_all(content, F.lit(record), 1)
+    return f"regexp_extract_all({content}, {literal(record)}, 1)"
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """The unquoted fields of a record."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    next_field = literal(rf"\G,({_FIELD})")
+    quoted_parts = literal(rf'(?s)\A"({_QUOTED_TEXT})"(.*)')
+    return f"""
+        if(NOT contains({record}, '"'), split({record}, ','), transform(
+            regexp_extract_all(',' || {record}, {next_field}, 1),
+            field -> if(NOT startswith(field, '"'), field, concat(
+                replace(regexp_extract(field, {quoted_parts}, 1), '""', '"'),
+                regexp_extract(field, {quoted_parts}, 2)
+            ))
+        ))
+    """
 
 
-def count_records(content: Column | str) -> Column:
-    """How many records a readable file has, the header included."""
-    return F.size(split_records(content)).cast("bigint")
+def _with_count(before: str, count: str, after: str) -> str:
+    """A pattern with a computed number in it."""
+    return f"concat({literal(before)}, {count}, {literal(after)})"
 
 
-def count_short_records(content: Column | str, header_fields: Column) -> Column:
-    """How many records of a readable file have fewer fields than its header."""
-    full = F.concat(F.lit(rf"\A{_FIELD}(?:,{_FIELD}){{"), header_fields - 1, F.lit("}+"))
-    short = F.filter(split_records(content), lambda record: ~F.rlike(record, full))
-    return F.size(short).cast("bigint")
+def count_short_records(records: str, header_fields: str) -> str:
+    """How many of these record texts have fewer fields than the header."""
+    full = _with_count(rf"\A{_FIELD}(?:,{_FIELD}){{", f"{header_fields} - 1", "}+")
+    return f"size(filter({records}, record -> NOT record RLIKE {full}))"
 
 
-def file_status(content: Column | str, header_fields: Column) -> Column:
+def file_status(content: str, header_fields: str) -> str:
     """``ok``, or why a file is unreadable: ``no header``, ``open quote`` or ``surplus fields``."""
-    within_header = F.concat(
-        F.lit(rf"{_START}(?:{_FIELD}(?:,{_FIELD}){{0,"),
-        (header_fields - 1).cast("string"),
-        F.lit(rf"}}+{_LINE_END})*+\z"),
-    )
-    return (
-        F.when(or_empty(content).rlike(rf"{_START}{_SKIPPED_LINES}\z"), "no header")
-        .when(F.rlike(content, within_header), READABLE)
-        .when(F.rlike(content, F.lit(rf"{_START}(?:{_RECORD}{_LINE_END})*+\z")), "surplus fields")
-        .otherwise("open quote")
+    only_skipped_lines = literal(rf"{_START}{_SKIPPED_LINES}\z")
+    any_records = literal(rf"{_START}(?:{_RECORD}{_LINE_END})*+\z")
+    records_within_header = _with_count(
+        rf"{_START}(?:{_FIELD}(?:,{_FIELD}){{0,", f"{header_fields} - 1", rf"}}+{_LINE_END})*+\z"
     )
+    return f"""
+        CASE WHEN {or_empty(content)} RLIKE {only_skipped_lines} THEN 'no header'
+             WHEN {content} RLIKE {records_within_header} THEN {literal(READABLE)}
+             WHEN {content} RLIKE {any_records} THEN 'surplus fields'
+             ELSE 'open quote' END
+    """
 
 
-def join_fields(fields: Column | str) -> Column:
+def join_fields(fields: str) -> str:
     """One record's text, quoted only where reading it back needs that. Null fields are empty."""
-
-    def written(field: Column) -> Column:
-        return F.when(field.rlike('[",\r\n\ufeff]'), _quote(field)).otherwise(field)
-
-    record = F.array_join(F.transform(fields, written), ",", "")
+    special = literal(r'[",\r\n\x{FEFF}]')
+    record = f"""
+        array_join(transform({fields}, field -> if(
+            field RLIKE {special}, concat('"', replace(field, '"', '""'), '"'), field
+        )), ',', '')
+    """
     # A lone blank field would otherwise pass for a skipped line, and later rows would move up.
-    return F.regexp_replace(record, r"\A([ \t]*+)\z", '"$1"')
-
-
-def _quote(field: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-
-
-def _unquote(field: Column) -> Column:
-    inside, behind = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
-    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), behind)
-    return F.when(field.startswith('"'), text).otherwise(field)
+    return replace_matches(record, r"\A([ \t]*+)\z", '"$1"')

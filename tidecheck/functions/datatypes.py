@@ -6,121 +6,121 @@ lenient to judge them (``1d`` casts to a double and ``2021`` to a date), so patt
 
 import re
 from collections.abc import Callable, Mapping
-from datetime import date
 from types import MappingProxyType
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tidecheck.functions.text import first_match, matches_whole
 
-from tidecheck.functions.text import matches_whole, strip
-
-TypeTest = Callable[[Column], Column]
-"""Says whether a present cell is of a type. A null answer counts as no."""
+TypeTest = Callable[[str], str]
+"""Gives the condition under which a present cell is of a type. A null answer counts as no."""
 
 NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 INTEGER = r"[+-]?[0-9]++"
-DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# The Gregorian calendar from the year 1: the days that every year has, and 29 February.
+_MONTH_AND_DAY = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+DATE = f"(?:(?!0000)[0-9]{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
+
 _HOUR = r"(?:[01][0-9]|2[0-3])"
 _MINUTE = r"[0-5][0-9]"
 DATETIME = rf"{DATE}T{_HOUR}:{_MINUTE}(?:Z|[+-]{_HOUR}:?{_MINUTE})?"
+RANGE = rf"\A(?=[^-]*+-[^-]*+\z)({NUMBER})\s*+-\s*+({NUMBER})\z"
 ABSOLUTE_URI = r"[A-Za-z][A-Za-z0-9+.-]*+:\S++"
 REGISTRY_ID = r"[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{3}[0-9X]"
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> str:
     """A decimal number in ASCII digits, with an optional exponent."""
     return matches_whole(text, NUMBER)
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> str:
     """The number as a double, or null."""
-    return F.when(is_number(text), text.try_cast("double"))
+    return f"if({is_number(text)}, try_cast({text} AS double), NULL)"
 
 
-def is_integer(text: Column) -> Column:
+def is_integer(text: str) -> str:
     """A whole number of any length; ``7.0`` is none."""
     return matches_whole(text, INTEGER)
 
 
-def is_boolean(text: Column) -> Column:
+def is_boolean(text: str) -> str:
     """``true``, ``false``, ``1`` or ``0``, in any ASCII case."""
     return matches_whole(text, "(?i)true|false|1|0")
 
 
-def to_boolean(text: Column) -> Column:
+def to_boolean(text: str) -> str:
     """The truth value, or null."""
-    return F.when(is_boolean(text), matches_whole(text, "(?i)true|1"))
+    return f"if({is_boolean(text)}, {matches_whole(text, '(?i)true|1')}, NULL)"
 
 
-def to_date(text: Column) -> Column:
-    """The calendar day written exactly as ``YYYY-MM-DD``, or null."""
-    return F.when(matches_whole(text, DATE), text.try_cast("date"))
+def is_date(text: str) -> str:
+    """A real calendar day written ``YYYY-MM-DD``."""
+    return matches_whole(text, DATE)
 
 
-def is_date(text: Column) -> Column:
-    """A real calendar day written ``YYYY-MM-DD``."""
-    return to_date(text).isNotNull()
+def to_date(text: str) -> str:
+    """The calendar day, or null."""
+    return f"if({is_date(text)}, try_cast({text} AS date), NULL)"
 
 
-def leading_date(raw: Column | str) -> Column:
+def leading_date(raw: str) -> str:
     """The day with which a raw cell begins once stripped, whatever follows it; or null."""
-    return to_date(F.substring(strip(raw), 1, 10))
+    start = first_match(raw, rf"\A\s*+({DATE})", 1)
+    return f"try_cast({start} AS date)"
 
 
-def require_date(text: str) -> date:
-    """Read a ``YYYY-MM-DD`` argument, and refuse any other spelling."""
+def require_date(text: str) -> str:
+    """A ``YYYY-MM-DD`` argument as a date constant. Any other spelling is refused."""
     if not isinstance(text, str) or not re.fullmatch(DATE, text):
         raise ValueError(f"{text!r} is not a date written YYYY-MM-DD")
-    return date.fromisoformat(text)
+    return f"DATE '{text}'"
 
 
-def is_datetime(text: Column) -> Column:
+def is_datetime(text: str) -> str:
     """A real day and a time to the minute, with or without an offset from UTC."""
-    return matches_whole(text, DATETIME) & F.substring(text, 1, 10).try_cast("date").isNotNull()
+    return matches_whole(text, DATETIME)
 
 
-def range_bounds(text: Column) -> tuple[Column, Column]:
-    """The numbers before the first and after the last hyphen. Meaningful where ``is_range``."""
-    low, high = (to_number(strip(F.substring_index(text, "-", side))) for side in (1, -1))
+def range_bounds(text: str) -> tuple[str, str]:
+    """The numbers before and after the text's only hyphen; both null unless both are numbers."""
+    low, high = (f"try_cast({first_match(text, RANGE, side)} AS double)" for side in (1, 2))
     return low, high
 
 
-def is_range(text: Column) -> Column:
+def is_range(text: str) -> str:
     """Two ascending numbers around the only hyphen, such as ``0.2 - 3``."""
     low, high = range_bounds(text)
-    return matches_whole(text, "[^-]*+-[^-]*+") & (low < high)
+    return f"({low} < {high})"
 
 
-def is_list(text: Column) -> Column:
+def is_list(text: str) -> str:
     """Any text without a comma: items are separated by semicolons."""
-    return ~text.contains(",")
+    return f"(NOT contains({text}, ','))"
 
 
-def is_uri(text: Column) -> Column:
+def is_uri(text: str) -> str:
     """A scheme, a colon and then anything but white space."""
     return matches_whole(text, ABSOLUTE_URI)
 
 
-def is_under(text: Column, base_uri: Column | str) -> Column:
+def is_under(text: str, base_uri: str) -> str:
     """Whether a URI starts with a lower-case base, whatever its own case."""
-    return F.lower(text).startswith(base_uri)
+    return f"startswith(lower({text}), {base_uri})"
 
 
-def is_registry_id(text: Column) -> Column:
+def is_registry_id(text: str) -> str:
     """Fifteen digits and their ISO 7064 MOD 11-2 check character, in four groups."""
-    digits = F.replace(text, F.lit("-"))
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.lit(15)),
-        F.lit(0),
-        lambda sum_so_far, at: (sum_so_far + F.substring(digits, at, 1).try_cast("int")) * 2,
+    places = [place for place in range(1, 19) if place % 5]
+    weighted = (
+        f"(ascii(substr({text}, {place}, 1)) - {ord('0')}) * {2 ** (len(places) - n)}"
+        for n, place in enumerate(places)
     )
-    check = F.substring(F.lit("0123456789X"), (12 - total % 11) % 11 + 1, 1)
-    return matches_whole(text, REGISTRY_ID) & text.endswith(check)
-
-
-def fails(test: Column) -> Column:
-    """The opposite of a test, where a null answer is a failure."""
-    return ~test.eqNullSafe(True)
+    check = f"substr('0123456789X', pmod(12 - ({' + '.join(weighted)}), 11) + 1, 1)"
+    return f"if({matches_whole(text, REGISTRY_ID)}, endswith({text}, {check}), NULL)"
 
 
 URI_TYPE = "xsd:anyuri"

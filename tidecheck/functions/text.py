@@ -3,8 +3,7 @@
 import re
 import string
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tidecheck.functions.quoting import literal
 
 # Unicode white space and the four ASCII separators. The zero-width space is not white space.
 WHITE_SPACE = (
@@ -23,67 +22,97 @@ _UNICODE_CLASSES = {
 }
 
 
-def strip(text: Column | str) -> Column:
+def _is_tidy(text: str) -> str:
+    """Whether text begins and ends in a visible ASCII character, as nearly every cell does.
+
+    Trimming by a set of characters is slow; looking at two bytes first is several times faster.
+    """
+    last_byte = f"substr(binary({text}), -1)"
+    return f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+
+
+def _trimmed(text: str) -> str:
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+
+def strip(text: str) -> str:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"if({_is_tidy(text)}, {text}, {_trimmed(text)})"
 
 
-def is_present(stripped: Column) -> Column:
+def is_present(stripped: str) -> str:
     """Whether stripped text is a value; null for null."""
-    return ~stripped.isin(*MISSING_SPELLINGS)
+    return f"(NOT array_contains({literal(MISSING_SPELLINGS)}, {stripped}))"
 
 
-def missing_to_null(stripped: Column) -> Column:
+def missing_to_null(stripped: str) -> str:
     """Stripped text, with every spelling of "no value" turned into null."""
-    return F.when(is_present(stripped), stripped)
+    return f"if({is_present(stripped)}, {stripped}, NULL)"
 
 
-def clean(text: Column | str) -> Column:
+def clean(text: str) -> str:
     """The stripped text, or null when the cell holds no value."""
-    return missing_to_null(strip(text))
+    return f"if({_is_tidy(text)}, {missing_to_null(text)}, {missing_to_null(_trimmed(text))})"
+
 
+def is_missing(raw: str) -> str:
+    """Whether ``clean`` would give null for this text; null for null. Needs no stripping."""
+    spellings = "|".join(filter(None, MISSING_SPELLINGS))
+    return matches_whole(raw, rf"\s*+(?:{spellings})?\s*+")
 
-def or_empty(text: Column | str) -> Column:
+
+def or_empty(text: str) -> str:
     """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    return f"coalesce({text}, '')"
 
 
-def empty_to_null(text: Column | str) -> Column:
+def empty_to_null(text: str) -> str:
     """The text, with empty read as null."""
-    return F.nullif(text, F.lit(""))
+    return f"nullif({text}, '')"
 
 
-def is_filled(text: Column | str) -> Column:
+def is_filled(text: str) -> str:
     """Whether raw text is neither null nor empty. Never null."""
-    return or_empty(text) != ""
+    return f"({or_empty(text)} != '')"
 
 
-def ascii_lower(text: Column | str) -> Column:
+def ascii_lower(text: str) -> str:
     """Lower-case A to Z only, which keeps the length and every other character."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def regex(pattern: str) -> str:
+    r"""A Java pattern as a constant, in which ``\s`` is ``WHITE_SPACE`` and ``\d`` any digit."""
+    return literal(re.sub(r"\\.", lambda escape: _UNICODE_CLASSES.get(escape[0], escape[0]), pattern))
+
+
+def matches_whole(text: str, pattern: str) -> str:
+    """Whether all of the text fits a ``regex`` whose dot also matches line breaks."""
+    whole = regex(rf"(?s)\A(?:{pattern})\z")
+    return f"({text} RLIKE {whole})"
 
 
-def unicode_pattern(pattern: str) -> str:
-    r"""A Java pattern in which ``\s`` means ``WHITE_SPACE`` and ``\d`` any Unicode digit."""
-    return re.sub(r"\\.", lambda escape: _UNICODE_CLASSES.get(escape[0], escape[0]), pattern)
+def first_match(text: str, pattern: str, group: int = 0) -> str:
+    """What a ``regex``, or one of its groups, first matches in the text; null if that is nothing."""
+    return empty_to_null(f"regexp_extract({text}, {regex(pattern)}, {group})")
 
 
-def matches_whole(text: Column | str, pattern: str) -> Column:
-    """Whether all of the text fits a ``unicode_pattern`` whose dot also matches line breaks."""
-    return F.rlike(text, F.lit(rf"(?s)\A(?:{unicode_pattern(pattern)})\z"))
+def replace_matches(text: str, pattern: str, replacement: str) -> str:
+    """The text with all matches of a ``regex`` replaced; ``$1`` stands for its first group."""
+    return f"regexp_replace({text}, {regex(pattern)}, {literal(replacement)})"
 
 
-def shape_of(text: Column | str) -> Column:
+def shape_of(text: str) -> str:
     """The text's format: ``9`` for each run of ASCII digits and ``a`` for each run of letters."""
-    return F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]+", "9")
+    return replace_matches(replace_matches(text, r"\p{L}+", "a"), "[0-9]+", "9")
 
 
-def fill_template(template: str, **parts: Column) -> Column:
-    """Put columns into the ``{name}`` places of a template. A null part makes the result null."""
+def fill_template(template: str, **parts: str) -> str:
+    """Put expressions into the ``{name}`` places of a template. A null part makes it null."""
     pieces = []
-    for literal, name, _, _ in string.Formatter().parse(template):
-        if literal:
-            pieces.append(F.lit(literal))
+    for fixed, name, _, _ in string.Formatter().parse(template):
+        if fixed:
+            pieces.append(literal(fixed))
         if name:
             pieces.append(parts[name])
-    return F.concat(*pieces)
+    return f"concat({', '.join(pieces)})"

@@ -5,31 +5,26 @@ A list is converted only when every item can be, so that a repair never loses pa
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tidecheck.functions.text import matches_whole, unicode_pattern
+from tidecheck.functions.text import matches_whole, replace_matches
 
 # Captures a minus sign unless the number is zero, then the digits without leading zeros.
 _INTEGER_ITEM = r"\s*+(?:(-)(?=0*+[1-9])|[+-])?+(?:0(?=[0-9]))*+([0-9]++)\s*+"
 
 
-def _convert_items(text: Column, item: str, prefix: str, groups: str) -> Column:
+def _convert_items(text: str, item: str, prefix: str, groups: str) -> str:
     """Replace each item by the prefix and the item's captured groups; null if any item misfits."""
     literal_prefix = prefix.replace("\\", "\\\\").replace("$", "\\$")
     whole_item = rf"{item}(?![^;])"
-    return F.when(
-        matches_whole(text, rf"(?>{whole_item})(?:;{whole_item})*+"),
-        F.regexp_replace(text, unicode_pattern(whole_item), literal_prefix + groups),
-    )
+    all_fit = matches_whole(text, rf"(?>{whole_item})(?:;{whole_item})*+")
+    return f"if({all_fit}, {replace_matches(text, whole_item, literal_prefix + groups)}, NULL)"
 
 
-def integers_to_uris(text: Column, prefix: str) -> Column:
+def integers_to_uris(text: str, prefix: str) -> str:
     """``12; 007`` becomes ``{prefix}12;{prefix}7``. Integers may have any length."""
     return _convert_items(text, _INTEGER_ITEM, prefix, "$1$2")
 
 
-def terms_to_uris(text: Column, ontology: str, prefix: str) -> Column:
+def terms_to_uris(text: str, ontology: str, prefix: str) -> str:
     """``mud [{ontology}:0042]`` becomes ``{prefix}0042``. An item's last term counts."""
     item = rf"[^;]*\[{re.escape(ontology)}[:_]([0-9]++)\]\s*+"
     return _convert_items(text, item, prefix, "$1")

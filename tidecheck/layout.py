@@ -5,12 +5,14 @@ sheets of all sites and habitats that share a tab lie in one *row table*, whose
 row's address followed by its *cells*.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import literal, quoted
+
 HABITATS = ("sediment", "water")
 TABS = ("measured", "observatory", "sampling")
 SHEETS = {habitat[0] + tab[0]: (habitat, tab) for habitat in HABITATS for tab in TABS}
@@ -57,24 +59,22 @@ def cell_names(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in bookkeeping and not name.startswith("_")]
 
 
-def quoted(name: str) -> str:
-    """A column name in backticks, so that dots and spaces in a header have no meaning."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def cell(name: str) -> Column:
-    """The cell column with exactly this name."""
-    return F.col(quoted(name))
+def map_cells(rows: DataFrame, new_value: Callable[[str], str]) -> DataFrame:
+    """Replace every cell by the SQL that ``new_value`` gives for its column's name."""
+    cells = set(cell_names(rows))
+    return rows.selectExpr(
+        *(f"{new_value(name)} AS {quoted(name)}" if name in cells else quoted(name) for name in rows.columns)
+    )
 
 
-def decode(code: Column, meanings: Mapping[str, str]) -> Column:
-    """Translate a code through a small fixed table; unknown codes give null."""
-    return F.create_map(*(F.lit(text) for pair in meanings.items() for text in pair))[code]
+def decode(code: str, meanings: Mapping[str, str]) -> Column:
+    """Translate a SQL value through a small fixed table; unknown codes give null."""
+    return F.expr(f"cast({literal(meanings)} AS map<string, string>)[{code}]")
 
 
 def sheet_alias(tab: str) -> Column:
     """The ``sheet`` column for the rows of a tab's row table."""
-    return F.concat(F.substring("habitat", 1, 1), F.lit(tab[0])).alias("sheet")
+    return F.expr(f"concat(left(habitat, 1), {literal(tab[0])}) AS sheet")
 
 
 def sheet_row_address(tab: str) -> list[Column | str]:
@@ -82,19 +82,19 @@ def sheet_row_address(tab: str) -> list[Column | str]:
     return ["site_id", sheet_alias(tab), "row_no"]
 
 
-def habitat_of(sheet: Column | str) -> Column:
+def habitat_of(sheet: str) -> Column:
     """The habitat named by an alias's first letter, or null."""
-    return decode(F.substring(sheet, 1, 1), {habitat[0]: habitat for habitat in HABITATS})
+    return decode(f"substr({sheet}, 1, 1)", {habitat[0]: habitat for habitat in HABITATS})
 
 
-def tab_of(sheet: Column | str) -> Column:
+def tab_of(sheet: str) -> Column:
     """The tab named by an alias's second letter, or null."""
-    return decode(F.substring(sheet, 2, 1), {tab[0]: tab for tab in TABS})
+    return decode(f"substr({sheet}, 2, 1)", {tab[0]: tab for tab in TABS})
 
 
 def sheet_of_file(file_name: str = "file_name") -> Column:
     """The alias of a sheet file's name, or null for any other name."""
-    return decode(F.col(file_name), {name: alias for alias, name in FILE_NAMES.items()})
+    return decode(file_name, {name: alias for alias, name in FILE_NAMES.items()})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

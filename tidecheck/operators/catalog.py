@@ -1,6 +1,5 @@
 """From the schema catalog to the declared columns of each sheet."""
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import BUILT_IN_TYPES, URI_TYPE, TypeTest
+from tidecheck.functions.quoting import literal
 from tidecheck.functions.text import empty_to_null, strip
 from tidecheck.layout import SHEETS
 from tidecheck.operators.picking import greatest_per_key
@@ -30,53 +30,52 @@ _log = logging.getLogger(__name__)
 def normalize_catalog(catalog: DataFrame) -> DataFrame:
     """Strip the catalog's fields, lower-case all but the title, and mark ``known_type``."""
 
-    def folded(name: str) -> Column:
-        return F.lower(empty_to_null(strip(name))).alias(name)
+    def tidy(name: str) -> str:
+        return empty_to_null(strip(name))
 
-    entries = catalog.select(
+    written_type = f"lower({tidy('data_type_out')})"
+    known_type = f"array_contains({literal(list(BUILT_IN_TYPES))}, data_type_out) IS TRUE"
+    return catalog.selectExpr(
         "entry_no",
-        folded("logsheet_type"),
-        folded("logsheet_tab"),
-        empty_to_null(strip("logsheet_column_title")).alias("logsheet_column_title"),
-        folded("data_type_out"),
-        folded("requirement"),
-        folded("base_uri"),
-    ).replace(TYPE_CORRECTIONS, subset=["data_type_out"])
-    known = F.col("data_type_out").isin(*BUILT_IN_TYPES)
-    return entries.withColumn("known_type", known.eqNullSafe(True))
+        f"lower({tidy('logsheet_type')}) AS logsheet_type",
+        f"lower({tidy('logsheet_tab')}) AS logsheet_tab",
+        f"{tidy('logsheet_column_title')} AS logsheet_column_title",
+        f"coalesce({literal(TYPE_CORRECTIONS)}[{written_type}], {written_type}) AS data_type_out",
+        f"lower({tidy('requirement')}) AS requirement",
+        f"lower({tidy('base_uri')}) AS base_uri",
+    ).selectExpr("*", f"{known_type} AS known_type")
 
 
-def resolve_columns(catalog: DataFrame) -> DataFrame:
-    """One row per sheet alias and declared column; of several entries the last one counts.
+def _declarations(catalog: DataFrame) -> DataFrame:
+    """One row per entry and sheet to which it applies.
 
     An entry names its sheets in free text: it applies wherever that holds the habitat's initial and
     the tab's name.
     """
-    title, data_type = F.col("logsheet_column_title"), F.col("data_type_out")
-    habitats, tabs, sheet = F.col("logsheet_type"), F.col("logsheet_tab"), F.col("sheet")
-    named_sheets = F.array(
-        *(
-            F.when(habitats.contains(habitat[0]) & tabs.contains(tab), alias)
-            for alias, (habitat, tab) in SHEETS.items()
-        )
+    named_sheets = (
+        f"if(contains(logsheet_type, '{habitat[0]}') AND contains(logsheet_tab, '{tab}'), '{alias}', NULL)"
+        for alias, (habitat, tab) in SHEETS.items()
     )
-    nullable = F.col("requirement").eqNullSafe("optional")
-    for alias, name in ALWAYS_OPTIONAL:
-        nullable |= (sheet == alias) & (title == name)
-    declarations = (
+    exempt = f"array_contains({literal(ALWAYS_OPTIONAL)}, array(sheet, logsheet_column_title))"
+    return (
         normalize_catalog(catalog)
-        .withColumn("sheet", F.explode(named_sheets))
-        .where(sheet.isNotNull() & title.isNotNull())
-        .select(
-            sheet,
-            title.alias("column_name"),
-            data_type.alias("data_type"),
-            nullable.alias("nullable"),
-            F.when(data_type == URI_TYPE, F.col("base_uri")).alias("base_uri"),
+        .selectExpr("*", f"explode(array({', '.join(named_sheets)})) AS sheet")
+        .where("sheet IS NOT NULL AND logsheet_column_title IS NOT NULL")
+        .selectExpr(
             "entry_no",
+            "sheet",
+            "logsheet_column_title AS column_name",
+            "data_type_out AS data_type",
+            f"requirement <=> 'optional' OR {exempt} AS nullable",
+            f"if(data_type_out = {literal(URI_TYPE)}, base_uri, NULL) AS base_uri",
         )
     )
-    return greatest_per_key(declarations, ["sheet", "column_name"], ["entry_no"]).drop("entry_no")
+
+
+def resolve_columns(catalog: DataFrame) -> DataFrame:
+    """One row per sheet alias and declared column; of several entries the last one counts."""
+    last = greatest_per_key(_declarations(catalog), ["sheet", "column_name"], ["entry_no"])
+    return last.drop("entry_no")
 
 
 class DeclaredColumn(NamedTuple):
@@ -101,10 +100,11 @@ class SheetSchemas:
         cls, catalog: DataFrame, own_types: Mapping[str, TypeTest] | None = None
     ) -> "SheetSchemas":
         """Resolve a catalog that may also name ``own_types``. Unknown types are logged."""
-        rows = resolve_columns(catalog).orderBy("sheet", "column_name").take(MAX_DECLARED_COLUMNS + 1)
+        rows = _declarations(catalog).take(MAX_DECLARED_COLUMNS + 1)
         if len(rows) > MAX_DECLARED_COLUMNS:
             raise ValueError(f"the catalog declares more than {MAX_DECLARED_COLUMNS} columns")
-        schemas = cls(tuple(DeclaredColumn(*row) for row in rows))
+        in_order = (DeclaredColumn(*row[1:]) for row in sorted(rows, key=lambda row: row[:2]))
+        schemas = cls(tuple({(c.sheet, c.column_name): c for c in in_order}.values()))
         for name, test in (own_types or {}).items():
             schemas = schemas.with_type(name, test)
         for sheet, name, data_type, *_ in schemas.of_unknown_type():
@@ -133,10 +133,10 @@ class SheetSchemas:
         """A copy with only the columns of these types."""
         return replace(self, columns=tuple(c for c in self.columns if c.data_type in names))
 
-    def names_for(self, sheet: Column) -> Column:
-        """The array of the names declared for each row's sheet alias."""
+    def declared_names(self) -> Column:
+        """The array of the column names that are declared for each row's ``sheet``."""
         names = {alias: [c.column_name for c in self.columns if c.sheet == alias] for alias in SHEETS}
-        return F.from_json(F.lit(json.dumps(names)), "map<string, array<string>>")[sheet]
+        return F.expr(f"cast({literal(names)} AS map<string, array<string>>)[sheet]")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The declarations as a table to broadcast; ``MAX_DECLARED_COLUMNS`` bounds its size."""

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecheck.functions.text import clean, is_present, missing_to_null, strip
+from tidecheck.functions.quoting import literal, quoted
+from tidecheck.functions.text import clean, is_missing, is_present, strip
 from tidecheck.layout import (
+    CELL_KEY,
     SHEET_ROW_KEY,
     SITE_HABITAT,
     Sheets,
-    cell,
     cell_names,
+    map_cells,
     sheet_row_address,
     union_all,
 )
-from tidecheck.operators.picking import filter_in_place
+from tidecheck.operators.picking import computed_once, filter_in_place
 
 BLANK = "_blank"
 
@@ -28,18 +30,20 @@ def clean_rows(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """
     if only is not None:
         rows = rows.drop(*(name for name in cell_names(rows) if name not in only))
-    cells = {name: cell(name) for name in cell_names(rows)}
-    return (
-        rows.withColumns({name: strip(raw) for name, raw in cells.items()})
-        .withColumns({name: missing_to_null(text) for name, text in cells.items()})
-        .withColumn(BLANK, F.coalesce(*cells.values(), F.lit(None)).isNull())
-    )
+    marked = rows.withColumn(BLANK, F.expr(f"NOT {_holds_value(rows)}"))
+    return map_cells(marked, lambda name: clean(quoted(name)))
 
 
 def non_blank_raw_rows(rows: DataFrame) -> DataFrame:
     """The raw rows that hold a value. Cells behind a row's first value are not looked at."""
-    first_value = F.coalesce(*(clean(cell(name)) for name in cell_names(rows)))
-    return filter_in_place(rows, first_value.isNotNull())
+    return filter_in_place(rows, _holds_value(rows))
+
+
+def _holds_value(raw_rows: DataFrame) -> str:
+    # The lambda also keeps a projection of all cells out of whole-stage code generation, whose one
+    # method would be too long for the JVM to compile. Spark then generates a small one per cell.
+    cells = f"cast(array({', '.join(map(quoted, cell_names(raw_rows)))}) AS array<string>)"
+    return f"exists({cells}, _cell -> {is_missing('_cell')} IS FALSE)"
 
 
 def clean_sheets(sheets: Sheets) -> dict[str, DataFrame]:
@@ -49,7 +53,7 @@ def clean_sheets(sheets: Sheets) -> dict[str, DataFrame]:
 
 def drop_blank_rows(cleaned: DataFrame) -> DataFrame:
     """The cleaned rows that hold a value. They keep their row numbers."""
-    return filter_in_place(cleaned, ~F.col(BLANK)).drop(BLANK)
+    return filter_in_place(cleaned, f"NOT {BLANK}").drop(BLANK)
 
 
 def normalize_rows(rows: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def normalize_rows(rows: DataFrame) -> DataFrame:
 
 def first_rows(cleaned: DataFrame, cells: Sequence[str]) -> DataFrame:
     """These cells of each sheet's first non-blank row, and the number of its ``other_rows``."""
-    first = F.min_by(F.struct("row_no", *map(cell, cells)), "row_no")
+    first = F.min_by(F.struct("row_no", *map(quoted, cells)), "row_no")
     return (
         drop_blank_rows(cleaned)
         .groupBy(*SITE_HABITAT)
@@ -69,20 +73,20 @@ def first_rows(cleaned: DataFrame, cells: Sequence[str]) -> DataFrame:
 
 
 def melt(
-    rows: DataFrame, tab: str, values: dict[str, Column], keep: Sequence[str] = ()
+    rows: DataFrame, tab: str, only: Sequence[str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per row and entry of ``values``: the cell's address, its ``value`` and ``keep``."""
-    exploded = F.posexplode(F.array(*values.values()).cast("array<string>")).alias("_at", "value")
-    column_name = F.lit(list(values)).cast("array<string>")[F.col("_at")].alias("column_name")
-    return rows.select(*sheet_row_address(tab), exploded, *keep).select(
-        *SHEET_ROW_KEY, column_name, "value", *keep
+    """One row per cell of a row table: its address, its ``value`` and the row's ``keep`` columns."""
+    names = only or cell_names(rows)
+    cells = F.expr(f"posexplode(array({', '.join(map(quoted, names))})) AS (_at, value)")
+    return rows.select(*sheet_row_address(tab), cells, *keep).selectExpr(
+        *SHEET_ROW_KEY, f"{literal(names)}[_at] AS column_name", "value", *keep
     )
 
 
 def present_cells(sheets: Sheets, only: Sequence[str] | None = None) -> DataFrame:
     """The address and cleaned ``value`` of every present cell of raw row tables."""
     cells = union_all(
-        melt(rows, tab, {name: strip(cell(name)) for name in only or cell_names(rows)})
+        computed_once(melt(rows, tab, only), "_stripped", strip("value"))
         for tab, rows in sheets.items()
     )
-    return cells.where(is_present(F.col("value")))
+    return cells.where(is_present("_stripped")).selectExpr(*CELL_KEY, "_stripped AS value")

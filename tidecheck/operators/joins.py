@@ -9,8 +9,6 @@ shuffle of its own and keeps the split possible.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +17,9 @@ from pyspark.sql import functions as F
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup``, which has one row per key. Null equals null."""
     renamed = {name: f"_lookup_{name}" for name in key}
-    same_key = reduce(and_, (F.equal_null(name, other) for name, other in renamed.items()))
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    lookup = lookup.toDF(*(renamed.get(name, name) for name in lookup.columns))
+    return rows.join(lookup, same_key, how).drop(*renamed.values())
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:

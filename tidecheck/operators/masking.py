@@ -6,30 +6,29 @@ Masking works on raw cells, before any cleaning.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import leading_date
+from tidecheck.functions.quoting import quoted
 from tidecheck.functions.text import or_empty
-from tidecheck.layout import SITE_HABITAT, cell, cell_names
+from tidecheck.layout import SITE_HABITAT, map_cells
 from tidecheck.operators.joins import attach
 
 MASKED = "_masked"
 
 
-def _mask(rows: DataFrame, condition: Column) -> DataFrame:
-    kept = ~F.col(MASKED)
-    return rows.withColumn(MASKED, condition.eqNullSafe(True)).withColumns(
-        {name: F.when(kept, cell(name)) for name in cell_names(rows)}
-    )
+def _mask(rows: DataFrame, condition: str) -> DataFrame:
+    marked = rows.withColumn(MASKED, F.expr(f"({condition}) IS TRUE"))
+    return map_cells(marked, lambda name: f"if({MASKED}, NULL, {quoted(name)})")
 
 
-def mask_dated_from(rows: DataFrame, cutoff: Column, column: str = "collection_date") -> DataFrame:
-    """Empty the rows dated on or after the cutoff, and mark them ``MASKED``.
+def mask_dated_from(rows: DataFrame, cutoff: str, column: str = "collection_date") -> DataFrame:
+    """Empty the rows dated on or after the cutoff, a SQL date, and mark them ``MASKED``.
 
     Rows without a readable date stay, so that the checks can report them.
     """
-    return _mask(rows, leading_date(cell(column)) >= cutoff)
+    return _mask(rows, f"{leading_date(quoted(column))} >= {cutoff}")
 
 
 def mask_without_parent(
@@ -42,7 +41,7 @@ def mask_without_parent(
 
     Null equals empty, so a child without an id stays exactly when some parent lacks one too.
     """
-    key = or_empty(cell(column)).alias("_id")
-    known = parents.select(*within, key).distinct().withColumn("_known", F.lit(True))
-    matched = attach(children.select("*", key), known, [*within, "_id"])
-    return _mask(matched, F.isnull("_known")).drop("_id", "_known")
+    key = f"{or_empty(quoted(column))} AS _id"
+    known = parents.selectExpr(*within, key).distinct().withColumn("_known", F.lit(True))
+    matched = attach(children.selectExpr("*", key), known, [*within, "_id"])
+    return _mask(matched, "_known IS NULL").drop("_id", "_known")

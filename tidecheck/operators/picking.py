@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,16 +16,16 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return rows.groupBy(*key).agg(winner).select(*key, "_winner.*")
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read instead of computing it again.
+def computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly SQL value that later filters read instead of computing it again.
 
     Catalyst copies an ordinary column's expression into every filter that it pushes down, but it
     leaves the output of a generator alone.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
-def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+def filter_in_place(rows: DataFrame, condition: str) -> DataFrame:
     """Filter by a condition over many or costly columns, without Catalyst taking it apart.
 
     Besides pushing an ordinary filter down, Catalyst restates it for every combination of its

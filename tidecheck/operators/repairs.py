@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import literal, quoted
 from tidecheck.functions.text import empty_to_null, is_filled
-from tidecheck.layout import CELL_KEY, HABITATS, ROW_KEY, Sheets, cell, cell_names, habitat_of
+from tidecheck.layout import CELL_KEY, HABITATS, ROW_KEY, Sheets, cell_names, habitat_of, map_cells
 from tidecheck.operators.picking import greatest_per_key
 from tidecheck.operators.rules import OBSERVATORY, CellRule, Rule, TableRule
 from tidecheck.operators.validation import with_observatory
@@ -25,7 +26,7 @@ ACROSS_RUNS = ("run_at", *WITHIN_RUN)
 
 def has_repair() -> Column:
     """Whether a finding can be repaired without a person."""
-    return is_filled("repair")
+    return F.expr(is_filled("repair"))
 
 
 def cell_repairs(findings: DataFrame, precedence: Sequence[str] = ACROSS_RUNS) -> DataFrame:
@@ -73,12 +74,11 @@ def with_rule_repairs(sheets: Sheets, rules: Sequence[Rule]) -> dict[str, DataFr
         ]
         proposals = defaultdict(list)
         for rule in repairing:
-            proposals[rule.column].append(empty_to_null(F.when(rule.flags(), rule.repair)))
-        entries = F.map_from_arrays(
-            F.lit(list(proposals)), F.array(*(F.coalesce(*texts) for texts in proposals.values()))
-        )
+            proposals[rule.column].append(empty_to_null(f"if({rule.flags()}, {rule.repair}, NULL)"))
+        entries = (f"{literal(name)}, coalesce({', '.join(proposals[name])})" for name in proposals)
+        repairs = f"cast(map({', '.join(entries)}) AS map<string, string>) AS {REPAIRS}"
         rows = with_observatory(sheets, tab, repairing)
-        repaired[tab] = rows.withColumn(REPAIRS, entries.cast("map<string,string>")).drop(OBSERVATORY)
+        repaired[tab] = rows.selectExpr("*", repairs).drop(OBSERVATORY)
     return repaired
 
 
@@ -97,7 +97,4 @@ def with_repairs_of_run(
 
 def overwrite_cells(rows: DataFrame) -> DataFrame:
     """Replace each cell that has an entry in ``REPAIRS`` by that text, as it is."""
-    repairs = F.col(REPAIRS)
-    return rows.withColumns(
-        {name: F.coalesce(repairs[name], cell(name)) for name in cell_names(rows)}
-    )
+    return map_cells(rows, lambda name: f"coalesce({REPAIRS}[{literal(name)}], {quoted(name)})")

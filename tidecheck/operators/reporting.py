@@ -29,7 +29,7 @@ def with_declaration(cells: DataFrame, schemas: SheetSchemas) -> DataFrame:
 def annotate(findings: DataFrame, schemas: SheetSchemas) -> DataFrame:
     """Add each finding's ``file_path``, ``data_type`` and ``nullable``."""
     paths = {alias: f"{FILTERED_FOLDER}/{name}" for alias, name in FILE_NAMES.items()}
-    return with_declaration(findings.withColumn("file_path", decode(F.col("sheet"), paths)), schemas)
+    return with_declaration(findings.withColumn("file_path", decode("sheet", paths)), schemas)
 
 
 def to_report(annotated: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -38,6 +38,7 @@ def to_report(annotated: DataFrame, keep: Sequence[str]) -> DataFrame:
     def shown(text: Column, placeholder: str) -> Column:
         return F.coalesce(text, F.lit(placeholder))
 
+    value, message = (F.expr(empty_to_null(name)) for name in ("value", "extended_diagnosis"))
     nullable = F.col("nullable")
     requirement = F.when(nullable, "optional").when(~nullable, "mandatory")
     return annotated.where(~has_repair()).select(
@@ -47,8 +48,8 @@ def to_report(annotated: DataFrame, keep: Sequence[str]) -> DataFrame:
         shown(tab_of("sheet"), UNKNOWN_LABEL).alias("logsheet_tab"),
         "column_name",
         "row_no",
-        shown(empty_to_null("value"), EMPTY_VALUE).alias("value"),
-        shown(empty_to_null("extended_diagnosis"), NO_MESSAGE).alias("extended_diagnosis"),
+        shown(value, EMPTY_VALUE).alias("value"),
+        shown(message, NO_MESSAGE).alias("extended_diagnosis"),
         "file_path",
         "data_type",
         shown(requirement, UNKNOWN_LABEL).alias("requirement"),

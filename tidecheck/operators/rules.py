@@ -1,46 +1,48 @@
 """The kinds of rule that ``validate`` runs, and factories for the common ones.
 
-Rules see cleaned cells: a missing cell is null.
+Rules see cleaned cells: a missing cell is null. Their conditions are Spark SQL, which may also call
+any function that was registered with the session.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tidecheck.functions.datatypes import is_date, to_number
-from tidecheck.functions.text import fill_template, matches_whole, or_empty
-from tidecheck.layout import HABITATS, Sheets, cell
+from tidecheck.functions.quoting import literal, quoted
+from tidecheck.functions.text import matches_whole, or_empty
+from tidecheck.layout import HABITATS, Sheets
 from tidecheck.operators.cleaning import BLANK
 
 OBSERVATORY = "_observatory"
+HAS_OBSERVATORY = f"{OBSERVATORY} IS NOT NULL"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class CellRule:
     """Flags ``column`` in each row of a tab where ``fails`` is true.
 
-    All cell rules of a tab share one pass over it. ``message`` and ``repair`` are evaluated only
-    for flagged cells. A rule may read the cells of its site's first observatory row that it lists
-    in ``observatory_cells``, through ``observatory_cell``.
+    All cell rules of a tab share one pass over it. ``fails``, ``message`` and ``repair`` are SQL
+    over the row; the last two are evaluated only for flagged cells. Through ``observatory_cell``
+    they may also read the ``observatory_cells`` of the site's first observatory row.
     """
 
     name: str
     tab: str
     column: str
-    fails: Column
+    fails: str
     diagnosis: str
-    message: Column | str | None = None
-    repair: Column | None = None
+    message: str | None = None
+    repair: str | None = None
     habitats: tuple[str, ...] = HABITATS
     observatory_cells: tuple[str, ...] = ()
 
-    def flags(self) -> Column:
+    def flags(self) -> str:
         """``fails``, confined to the rule's habitats."""
         if set(self.habitats) == set(HABITATS):
-            return self.fails
-        return F.col("habitat").isin(*self.habitats) & self.fails
+            return f"({self.fails})"
+        return f"(habitat IN ({', '.join(map(literal, self.habitats))}) AND ({self.fails}))"
 
 
 @dataclass(frozen=True)
@@ -86,25 +88,28 @@ class TableRule:
 Rule = CellRule | NameRule | TableRule
 
 
-def observatory_cell(name: str) -> Column:
+def observatory_cell(name: str) -> str:
     """A cell of the first observatory row of the row's own site and habitat."""
-    return F.col(OBSERVATORY)[name]
+    return f"{OBSERVATORY}.{quoted(name)}"
 
 
-def has_observatory() -> Column:
-    """Whether the row's site and habitat have an observatory row."""
-    return F.isnotnull(OBSERVATORY)
+def is_left_out(column: str) -> str:
+    """Whether a cell is missing from a row that is not blank."""
+    return f"({quoted(column)} IS NULL AND NOT {BLANK})"
 
 
-def is_left_out(column: str) -> Column:
-    """Whether a cell is missing from a row that is not blank."""
-    return cell(column).isNull() & ~F.col(BLANK)
+def _citing(wording: str, value: str) -> str:
+    return f"concat({literal(wording + ' (')}, {value}, ')')"
+
+
+def _stands_without(column: str, other: str) -> str:
+    return f"{quoted(column)} IS NOT NULL AND {quoted(other)} IS NULL"
 
 
 def must_match(tab: str, column: str, pattern: str, description: str) -> CellRule:
     """A present cell must wholly match a pattern, which ``description`` puts into words."""
-    misfit = ~matches_whole(cell(column), pattern)
-    message = f"{column} should be {description}"
+    misfit = f"NOT {matches_whole(quoted(column), pattern)}"
+    message = literal(f"{column} should be {description}")
     return CellRule(column, tab, column, misfit, "pattern mismatch", message)
 
 
@@ -112,33 +117,33 @@ def must_be_one_of(
     tab: str, column: str, words: Sequence[str], habitats: tuple[str, ...] = HABITATS
 ) -> CellRule:
     """A present cell must be exactly one of the words."""
-    message = f"{column} should be one of {', '.join(words)}"
-    outside = ~cell(column).isin(*words)
+    outside = f"{quoted(column)} NOT IN ({', '.join(map(literal, words))})"
+    message = literal(f"{column} should be one of {', '.join(words)}")
     return CellRule(column, tab, column, outside, "unknown term", message, habitats=habitats)
 
 
 def must_follow(tab: str, later: str, earlier: str, strict: bool = False) -> CellRule:
     """Where both cells are dates, one must not precede the other; nor equal it, if ``strict``."""
-    second, first = cell(later), cell(earlier)
-    # Such dates sort like their text, so only the few rows that are out of order get parsed.
-    backwards = (second <= first if strict else second < first) & is_date(second) & is_date(first)
-    relation = "after" if strict else "on or after"
-    message = F.concat(F.lit(f"{later} should be {relation} {earlier} ("), first, F.lit(")"))
+    second, first = quoted(later), quoted(earlier)
+    too_early, relation = ("<=", "after") if strict else ("<", "on or after")
+    # Such dates sort like their text, so only the few rows that are out of order get examined.
+    backwards = f"{second} {too_early} {first} AND {is_date(second)} AND {is_date(first)}"
+    message = _citing(f"{later} should be {relation} {earlier}", first)
     return CellRule(f"{later}_after_{earlier}", tab, later, backwards, "date order error", message)
 
 
 def must_come_together(name: str, tab: str, one: str, other: str) -> list[CellRule]:
     """Two cells must be both present or both missing. The missing one is flagged."""
     return [
-        CellRule(name, tab, absent, cell(absent).isNull() & cell(given).isNotNull(), "incomplete pair")
+        CellRule(name, tab, absent, _stands_without(given, absent), "incomplete pair")
         for absent, given in ((one, other), (other, one))
     ]
 
 
-def must_come_with(tab: str, column: str, needed: str, diagnosis: str, message: str) -> CellRule:
+def must_come_with(tab: str, column: str, needed: str, diagnosis: str, wording: str) -> CellRule:
     """A present cell needs another to be present too. The one that stands alone is flagged."""
-    alone = cell(column).isNotNull() & cell(needed).isNull()
-    return CellRule(column, tab, column, alone, diagnosis, message)
+    alone = _stands_without(column, needed)
+    return CellRule(column, tab, column, alone, diagnosis, literal(wording))
 
 
 def must_not_exceed(
@@ -148,21 +153,20 @@ def must_not_exceed(
 
     ``as_text`` compares the cells character by character instead, a missing bound as empty.
     """
-    value, bound = cell(column), or_empty(observatory_cell(bound_column))
+    value, bound = quoted(column), or_empty(observatory_cell(bound_column))
     if as_text:
-        exceeds = has_observatory() & (value > bound)
+        exceeds = f"{HAS_OBSERVATORY} AND {value} > {bound}"
     else:
-        exceeds = to_number(value) > to_number(bound)
-    wording = f"{column} must be less than or equal to {bound_column} ({{bound}})"
-    message = fill_template(wording, bound=bound)
+        exceeds = f"{to_number(value)} > {to_number(bound)}"
+    message = _citing(f"{column} must be less than or equal to {bound_column}", bound)
     return CellRule(
         column, tab, column, exceeds, diagnosis, message, observatory_cells=(bound_column,)
     )
 
 
 def must_be_rewritten(
-    tab: str, column: str, rewrite: Callable[[Column], Column], diagnosis: str, message: str
+    tab: str, column: str, rewrite: Callable[[str], str], diagnosis: str, wording: str
 ) -> CellRule:
     """Every present cell is flagged. Its repair is the rewritten text, unless that is null."""
-    value = cell(column)
-    return CellRule(column, tab, column, value.isNotNull(), diagnosis, message, rewrite(value))
+    present, repair = f"{quoted(column)} IS NOT NULL", rewrite(quoted(column))
+    return CellRule(column, tab, column, present, diagnosis, literal(wording), repair)

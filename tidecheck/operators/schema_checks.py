@@ -7,17 +7,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecheck.functions.datatypes import fails, is_under
-from tidecheck.layout import (
-    CELL_KEY,
-    SHEET_KEY,
-    SHEETS,
-    Sheets,
-    cell,
-    cell_names,
-    sheet_alias,
-    union_all,
-)
+from tidecheck.functions.datatypes import is_under
+from tidecheck.functions.quoting import literal, quoted
+from tidecheck.layout import CELL_KEY, SHEET_KEY, SHEETS, Sheets, cell_names, sheet_alias, union_all
 from tidecheck.operators.catalog import DeclaredColumn, SheetSchemas
 from tidecheck.operators.rules import CellRule, is_left_out
 
@@ -66,11 +58,11 @@ def type_rules(schemas: SheetSchemas, sheets: Sheets) -> list[CellRule]:
     grouped = _habitats_by(tested, "column_name", "data_type", "base_uri")
     rules = []
     for (tab, name, data_type, base_uri), habitats in grouped.items():
-        value = cell(name)
-        passes = schemas.types[data_type](value)
+        value = quoted(name)
+        passes = f"({schemas.types[data_type](value)})"
         if base_uri:
-            passes &= is_under(value, base_uri)
-        misfit = value.isNotNull() & fails(passes)
+            passes = f"({passes} AND {is_under(value, literal(base_uri))})"
+        misfit = f"{value} IS NOT NULL AND {passes} IS NOT TRUE"
         rules.append(CellRule(SCHEMA_RULE, tab, name, misfit, TYPE_MISMATCH, habitats=habitats))
     return rules
 
@@ -87,34 +79,39 @@ def columns_missing_from_tables(schemas: SheetSchemas, sheets: Sheets) -> DataFr
     existing = union_all(
         rows.where(F.lit(tab in affected)).select("site_id", sheet_alias(tab))
         for tab, rows in sheets.items()
-    ).distinct()
-    declared = replace(schemas, columns=tuple(lacking)).to_frame(existing.sparkSession)
-    return _missing_columns(existing.join(declared, "sheet"))
+    )
+    names = replace(schemas, columns=tuple(lacking)).declared_names()
+    return _missing_columns(existing.distinct(), names)
 
 
 def columns_missing_from_files(schemas: SheetSchemas, files: DataFrame) -> DataFrame:
     """One finding per file and declared column that its ``header`` lacks."""
-    declared = files.join(schemas.to_frame(files.sparkSession), "sheet")
-    return _missing_columns(declared.where(~F.array_contains("header", F.col("column_name"))))
+    return _missing_columns(files, F.array_except(schemas.declared_names(), "header"))
 
 
 def check_cells(schemas: SheetSchemas, cells: DataFrame) -> DataFrame:
     """Requirement and type findings for cleaned cells given one per row, as files deliver them."""
-    value, data_type, base_uri = F.col("value"), F.col("data_type"), F.col("base_uri")
-    misfit = F.when(value.isNull(), ~F.col("nullable")).when(~is_under(value, base_uri), True)
-    for name, test in schemas.types.items():
-        if test:
-            misfit = misfit.when(data_type == name, fails(test(value)))
-    flagged = cells.join(schemas.to_frame(cells.sparkSession), ["sheet", "column_name"]).where(misfit)
-    return _findings(flagged, F.when(value.isNull(), MISSING_VALUE).otherwise(TYPE_MISMATCH))
-
-
-def _missing_columns(columns: DataFrame) -> DataFrame:
-    nowhere = {"row_no": F.lit(None).cast("bigint"), "value": F.lit(None).cast("string")}
-    addressed = columns.select(*SHEET_KEY, "column_name").withColumns(nowhere)
-    return _findings(addressed, F.lit(MISSING_COLUMN))
-
-
-def _findings(cells: DataFrame, diagnosis: Column) -> DataFrame:
-    rule_name = F.lit(SCHEMA_RULE).alias("rule_name")
-    return cells.select(*CELL_KEY, rule_name, diagnosis.alias("diagnosis"), "value")
+    by_type = (
+        f"WHEN data_type = {literal(name)} THEN ({test('value')}) IS NOT TRUE"
+        for name, test in schemas.types.items()
+        if test
+    )
+    misfit = f"""
+        CASE WHEN value IS NULL THEN NOT nullable
+             WHEN base_uri IS NOT NULL AND NOT {is_under("value", "base_uri")} THEN true
+             {" ".join(by_type)} END
+    """
+    declared = cells.join(schemas.to_frame(cells.sparkSession), ["sheet", "column_name"])
+    diagnosis = f"if(value IS NULL, {literal(MISSING_VALUE)}, {literal(TYPE_MISMATCH)})"
+    return _findings(declared.where(misfit), diagnosis)
+
+
+def _missing_columns(sheets: DataFrame, names: Column) -> DataFrame:
+    columns = sheets.select(*SHEET_KEY, F.explode(names).alias("column_name"))
+    addressed = columns.selectExpr("*", "bigint(NULL) AS row_no", "string(NULL) AS value")
+    return _findings(addressed, literal(MISSING_COLUMN))
+
+
+def _findings(cells: DataFrame, diagnosis: str) -> DataFrame:
+    rule_name = f"{literal(SCHEMA_RULE)} AS rule_name"
+    return cells.selectExpr(*CELL_KEY, rule_name, f"{diagnosis} AS diagnosis", "value")

@@ -7,9 +7,10 @@ without a shuffle, and all name rules go through one join of narrow rows.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import literal, quoted
 from tidecheck.functions.text import fill_template
 from tidecheck.layout import (
     CELL_KEY,
@@ -17,7 +18,6 @@ from tidecheck.layout import (
     SHEET_ROW_KEY,
     SITE_HABITAT,
     Sheets,
-    cell,
     sheet_row_address,
     union_all,
 )
@@ -64,7 +64,7 @@ def stack_findings(*parts: DataFrame) -> DataFrame:
     """Put tables of findings together, with null for the optional columns that some lack."""
     stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     optional = ("value", "extended_diagnosis", "repair")
-    lacking = {name: _no_text() for name in optional if name not in stacked.columns}
+    lacking = {name: F.expr("string(NULL)") for name in optional if name not in stacked.columns}
     others = [name for name in stacked.columns if name not in FINDING_COLUMNS]
     return stacked.withColumns(lacking).select(*FINDING_COLUMNS, *others)
 
@@ -77,17 +77,14 @@ def name_entries(sheets: Sheets, pairs: Sequence[NamePair]) -> DataFrame:
     entries = []
     for tab, rows in sheets.items():
         of_tab = [
-            F.struct(
-                F.lit(number).alias("pair_no"),
-                F.lit(pair.authority).alias("authority"),
-                cell(pair.id_column).alias("lookup_id"),
-                cell(pair.name_column).alias("entered_name"),
-            )
+            f"struct({number} AS pair_no, {literal(pair.authority)} AS authority, "
+            f"{quoted(pair.id_column)} AS lookup_id, {quoted(pair.name_column)} AS entered_name)"
             for number, pair in enumerate(pairs)
             if pair.tab == tab
         ]
         if of_tab:
-            entries.append(rows.select(*sheet_row_address(tab), F.inline(F.array(*of_tab))))
+            exploded = F.expr(f"inline(array({', '.join(of_tab)}))")
+            entries.append(rows.select(*sheet_row_address(tab), exploded))
     return union_all(entries)
 
 
@@ -102,7 +99,7 @@ def with_observatory(sheets: Sheets, tab: str, rules: Sequence[CellRule]) -> Dat
     if not wanted:
         return sheets[tab]
     parameters = first_rows(sheets["observatory"], wanted).select(
-        *SITE_HABITAT, F.struct(*map(cell, wanted)).alias(OBSERVATORY)
+        *SITE_HABITAT, F.struct(*map(quoted, wanted)).alias(OBSERVATORY)
     )
     return attach(sheets[tab], parameters, SITE_HABITAT)
 
@@ -111,17 +108,22 @@ def _cell_findings(
     sheets: Sheets, tab: str, numbered: Mapping[int, CellRule], keep: Sequence[str]
 ) -> DataFrame:
     rules = list(numbered.values())
-    verdicts = F.posexplode(F.array(*(rule.flags() for rule in rules))).alias("_at", "_flagged")
-    flagged = with_observatory(sheets, tab, rules).select("*", verdicts).where("_flagged")
-    at = F.col("_at")
-    return flagged.select(
-        *sheet_row_address(tab),
-        F.lit([rule.column for rule in rules])[at].alias("column_name"),
-        *_rule_labels(numbered, at),
-        _choose(at, [cell(rule.column) for rule in rules]).alias("value"),
-        _choose(at, [rule.message for rule in rules]).alias("extended_diagnosis"),
-        _choose(at, [rule.repair for rule in rules]).alias("repair"),
-        *keep,
+    verdicts = f"posexplode(array({', '.join(rule.flags() for rule in rules)})) AS (_at, _flagged)"
+    details = f"""
+        inline(array(struct(
+            {_choose([quoted(rule.column) for rule in rules])} AS value,
+            {_choose([rule.message for rule in rules])} AS extended_diagnosis,
+            {_choose([rule.repair for rule in rules])} AS repair
+        )))
+    """
+    # As a generator, the details compile to a method of their own and keep the hot loop small.
+    return (
+        with_observatory(sheets, tab, rules)
+        .selectExpr("*", verdicts)
+        .where("_flagged")
+        .select(*sheet_row_address(tab), "_at", F.expr(details), *keep)
+        .selectExpr("*", *_rule_labels(numbered, [rule.column for rule in rules]))
+        .drop("_at")
     )
 
 
@@ -131,18 +133,16 @@ def _name_findings(
     if names is None:
         raise ValueError("name rules need the table of official names")
     rules = list(numbered.values())
-    uses = name_uses(sheets, [rule.pair for rule in rules])
-    at, official, entered = F.col("pair_no"), F.col("name"), F.col("entered_name")
-    messages = [fill_template(r.message, id=F.col("lookup_id"), name=official) for r in rules]
+    uses = name_uses(sheets, [rule.pair for rule in rules]).withColumnRenamed("pair_no", "_at")
+    messages = [fill_template(rule.message, id="lookup_id", name="name") for rule in rules]
     return (
         attach(uses, names.select(*AUTHORITY_KEY, "name"), AUTHORITY_KEY, "inner")
-        .where(entered != official)
-        .select(
+        .where("entered_name != name")
+        .selectExpr(
             *SHEET_ROW_KEY,
-            F.lit([rule.pair.name_column for rule in rules])[at].alias("column_name"),
-            *_rule_labels(numbered, at),
-            entered.alias("value"),
-            _choose(at, messages).alias("extended_diagnosis"),
+            *_rule_labels(numbered, [rule.pair.name_column for rule in rules]),
+            "entered_name AS value",
+            f"{_choose(messages)} AS extended_diagnosis",
         )
     )
 
@@ -155,19 +155,19 @@ def _table_findings(sheets: Sheets, number: int, rule: TableRule) -> DataFrame:
     return found.withColumns({"rule_name": F.lit(rule.name), "rule_seq": F.lit(number)})
 
 
-def _rule_labels(numbered: Mapping[int, CellRule | NameRule], at: Column) -> list[Column]:
-    return [
-        F.lit([rule.name for rule in numbered.values()])[at].alias("rule_name"),
-        F.lit([rule.diagnosis for rule in numbered.values()])[at].alias("diagnosis"),
-        F.lit(list(numbered))[at].alias("rule_seq"),
-    ]
-
-
-def _choose(at: Column, options: Sequence[Column | str | None]) -> Column:
-    """The option at a position from 0, as text. The others are not evaluated."""
-    nothing = _no_text()
-    return F.elt(at + 1, *(nothing if option is None else F.lit(option) for option in options))
+def _rule_labels(numbered: Mapping[int, CellRule | NameRule], columns: Sequence[str]) -> list[str]:
+    """The columns that are the same in all findings of the rule at position ``_at``."""
+    labels = {
+        "column_name": columns,
+        "rule_name": [rule.name for rule in numbered.values()],
+        "diagnosis": [rule.diagnosis for rule in numbered.values()],
+        "rule_seq": list(numbered),
+    }
+    return [f"{literal(values)}[_at] AS {name}" for name, values in labels.items()]
 
 
-def _no_text() -> Column:
-    return F.lit(None).cast("string")
+def _choose(options: Sequence[str | None]) -> str:
+    """The option at position ``_at``, as text. The others are not evaluated."""
+    distinct = list(dict.fromkeys(option or "NULL" for option in options))
+    places = [distinct.index(option or "NULL") + 1 for option in options]
+    return f"elt({literal(places)}[_at], {', '.join(distinct)})"

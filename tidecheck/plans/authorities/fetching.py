@@ -40,7 +40,8 @@ def fetch_unresolved(
         known = earlier_answers.unionByName(known.select(*earlier_answers.columns))
     wanted = unresolved_keys(keys, summarize_answers(known))
 
-    name = F.when(F.col("authority") == TAXON, name_in_page("body")).otherwise(name_in_record("body"))
+    page, record = F.expr(name_in_page("body")), F.expr(name_in_record("body"))
+    name = F.when(F.col("authority") == TAXON, page).otherwise(record)
     answers = ask_authorities(wanted, client, connections)
     answers = checkpoint(answers.withColumn("name", F.when(F.col("status") == 200, name)))
     store.merge(answers)

@@ -1,9 +1,9 @@
 """The lookup tables: each id's name according to the latest usable answer of its authority."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.answers import name_in_page, name_in_record
@@ -16,17 +16,17 @@ TAXON, PERSON = "taxon", "person"
 
 
 class Authority(NamedTuple):
-    """Where an authority's answers are stored, and how a name is read from one."""
+    """Where an authority's answers are stored, and the SQL that reads the name from one."""
 
     table: str
     id_column: str
-    name: Callable[[], Column]
+    name: str
 
 
 AUTHORITIES = {
-    TAXON: Authority("taxon_pages", "tax_id", lambda: name_in_page("html")),
+    TAXON: Authority("taxon_pages", "tax_id", name_in_page("html")),
     PERSON: Authority(
-        "person_responses", "orcid", lambda: F.when(F.col("status") == 200, name_in_record("body"))
+        "person_responses", "orcid", f"if(status = 200, {name_in_record('body')}, NULL)"
     ),
 }
 
@@ -38,7 +38,7 @@ def parse_answers(stored: DataFrame, authority: str) -> DataFrame:
         F.lit(authority).alias("authority"),
         F.col(id_column).alias("lookup_id"),
         "fetched_at",
-        name().alias("name"),
+        F.expr(name).alias("name"),
     )
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.layout import SITE_HABITAT, cell_names, quoted
+from tidecheck.functions.quoting import quoted
+from tidecheck.layout import SITE_HABITAT, cell_names
 from tidecheck.operators.ordering import with_position
 from tidecheck.sources.editions import publish
 from tidecheck.sources.tables import read_rows

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions import csv_text
-from tidecheck.functions.text import empty_to_null
 from tidecheck.layout import CELL_KEY, FILE_NAMES, SHEET_KEY, decode, sheet_of_file
 from tidecheck.operators.joins import without_keys
+from tidecheck.operators.picking import computed_once
 from tidecheck.operators.reporting import with_declaration
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.preparation.settings import chosen_sheets, plan_site_runs, rejected_settings
@@ -21,16 +21,15 @@ def scan_sheet_files(spark: SparkSession, data_dir: str, output_dir: str | None
     readable = pushed_files.is_readable()
     with publish(spark, output_dir, "scan_sheet_files") as edition:
         edition.write("unreadable", files.where(~readable).drop("content", "header"))
-    position = F.col("position")
     return (
         pushed_files.read_records(files.where(readable), keep=["file_id"])
-        .select("file_id", "row_no", "fields", F.posexplode("header").alias("position", "name"))
-        .select(
+        .selectExpr("file_id", "row_no", "fields", "posexplode(header) AS (place, name)")
+        .selectExpr(
             "file_id",
             "row_no",
-            (position + 1).alias("column_no"),
-            empty_to_null("name").alias("column_name"),
-            empty_to_null(F.get("fields", position)).alias("value"),
+            "place + 1 AS column_no",
+            "nullif(name, '') AS column_name",
+            "nullif(get(fields, place), '') AS value",
         )
     )
 
@@ -44,14 +43,15 @@ def triage_sheet_files(
     readable, width = pushed_files.is_readable(), F.size("header")
     with publish(spark, output_dir, "triage_sheet_files") as edition:
         edition.write("quarantine", files.where(~readable).drop("header"))
-    sizes = files.select(
+    short_records = F.expr(csv_text.count_short_records("texts", "size(header)"))
+    sizes = computed_once(files, "texts", csv_text.split_records("content")).select(
         "file_id",
         "site_id",
         sheet_of_file().alias("sheet"),
         "status",
         F.when(readable, width).alias("header_fields"),
-        F.when(readable, csv_text.count_records("content") - 1).alias("records"),
-        F.when(readable, csv_text.count_short_records("content", width)).alias("short_records"),
+        F.when(readable, F.size("texts") - 1).cast("bigint").alias("records"),
+        F.when(readable, short_records).cast("bigint").alias("short_records"),
     )
     return sizes.join(pushed_files.latest_pushes(pushed), "file_id", "left").select(
         "file_id",
@@ -69,7 +69,7 @@ def check_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     files = pushed_files.readable_files(
         pushed_files.sheet_pushes(read_table(spark, data_dir, "sheet_files"))
     )
-    header, declared = F.col("header"), read_schemas(spark, data_dir).names_for(F.col("sheet"))
+    header, declared = F.col("header"), read_schemas(spark, data_dir).declared_names()
     repeats = F.filter(header, lambda name, at: F.array_position(header, name) != at + 1)
     problems = F.create_map(
         F.lit("missing column"),
@@ -107,7 +107,7 @@ def current_datasets(files: DataFrame, plans: DataFrame, edition: Edition) -> Da
     faults = (
         wanted.join(pushed_files.inspect_files(latest), list(SHEET_KEY), "left")
         .where(~pushed_files.is_readable().eqNullSafe(True))
-        .select("site_id", F.concat_ws(": ", decode(F.col("sheet"), FILE_NAMES), status).alias("reason"))
+        .select("site_id", F.concat_ws(": ", decode("sheet", FILE_NAMES), status).alias("reason"))
     )
     rejected = edition.write("rejected_sites", rejected_settings(plans).unionByName(faults))
     accepted = without_keys(wanted, rejected, ["site_id"])

@@ -52,18 +52,18 @@ def _cell_changes(pushes: DataFrame, steps: DataFrame) -> DataFrame:
         .where(~F.equal_null(*sides))
     )
     for side in sides:
-        pairs = computed_once(pairs, f"{side}_fields", split_fields(F.col(f"{side}.record")))
+        pairs = computed_once(pairs, f"{side}_fields", split_fields(f"{side}.record"))
     names = F.array_union(*(F.coalesce(f"{side}.header", F.array()) for side in sides))
-    name = F.col("column_name")
-    values = {
-        f"{side}_value": empty_to_null(pushed_files.field_named(name, f"{side}.header", f"{side}_fields"))
+    fields = {
+        side: pushed_files.field_named("column_name", f"{side}.header", f"{side}_fields")
         for side in sides
     }
+    values = {f"{side}_value": F.expr(empty_to_null(field)) for side, field in fields.items()}
     return (
         pairs.withColumn("column_name", F.explode(F.array_remove(names, "")))
         .withColumns(values)
         .where(~F.equal_null(*values))
-        .select("step.*", "row_no", name, *values)
+        .select("step.*", "row_no", "column_name", *values)
     )
 
 

@@ -9,11 +9,14 @@ rows are linked when they agree in all facts of one of a few match keys.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.text import empty_to_null
+from tidecheck.functions.datatypes import leading_date
+from tidecheck.functions.quoting import literal
+from tidecheck.functions.text import empty_to_null, first_match, replace_matches
 from tidecheck.layout import ROW_KEY, SITE_HABITAT
 from tidecheck.operators.cleaning import clean_rows
 from tidecheck.operators.graphs import connected_components
 from tidecheck.operators.joins import attach
+from tidecheck.operators.picking import computed_once
 from tidecheck.operators.similarity import links_by_match_keys
 from tidecheck.plans.validation.rulebook import COMMUNITIES
 from tidecheck.sources.scratch import checkpoint
@@ -39,63 +42,62 @@ _ID_TAIL = r"(?<![0-9])([0-9]{6})[_ -]+([a-z]+|[0-9][0-9.,]*)(?: ?[uµ]m)?[_ -]+
 _SERIAL_EPOCH = "1899-12-30"
 
 
-def _found(text: Column | str, pattern: str, group: int = 0) -> Column:
-    return empty_to_null(F.regexp_extract(text, pattern, group))
-
-
-def _day(text: Column | str) -> Column:
+def _day(text: str) -> str:
     """A day written year first, day first, as eight digits or as a spreadsheet's day number."""
-    year_first = F.coalesce(
-        _found(text, r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"),
-        F.regexp_replace(_found(text, r"^[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"), r"(\d+).(\d+).(\d+)", "$3-$2-$1"),
-        F.regexp_replace(_found(text, r"^[0-9]{8}(?![0-9])"), "(....)(..)(..)", "$1-$2-$3"),
-    )
-    serial = _found(text, r"^[0-9]{5}(?![0-9])").cast("int")
-    return F.coalesce(year_first.try_cast("date"), F.date_add(F.lit(_SERIAL_EPOCH), serial))
+    year_first = first_match(text, "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
+    day_first = first_match(text, "^[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}")
+    compact, serial = (first_match(text, f"^[0-9]{{{digits}}}(?![0-9])") for digits in (8, 5))
+    return f"""
+        coalesce(
+            try_cast({year_first} AS date),
+            try_cast({replace_matches(day_first, "([0-9]+).([0-9]+).([0-9]+)", "$3-$2-$1")} AS date),
+            try_cast({replace_matches(compact, "(....)(..)(..)", "$1-$2-$3")} AS date),
+            date_add({literal(_SERIAL_EPOCH)}, int({serial}))
+        )
+    """
 
 
-def _quantity(text: Column | str) -> Column:
+def _quantity(text: str) -> str:
     """The number with which a cell starts, whatever its decimal mark or unit, as standard text."""
-    digits = _found(text, r"^\+?([0-9]+(?:[.,][0-9]+)?)", 1)
-    return F.replace(digits, F.lit(","), F.lit(".")).cast("double").cast("string")
+    digits = first_match(text, "^[+]?([0-9]+(?:[.,][0-9]+)?)", 1)
+    return f"string(double(replace({digits}, ',', '.')))"
 
 
-def _fraction(community: Column, size: Column) -> Column:
-    word = F.regexp_replace(F.lower(community), r"\P{L}", "")
-    sediment = F.when(word.isin(*COMMUNITIES), word)
-    return F.when(F.col("habitat") == "sediment", sediment).otherwise(_quantity(size))
+def _fraction(community: str, size: str) -> str:
+    words = "|".join(COMMUNITIES)
+    word = first_match(f"lower({community})", rf"^\P{{L}}*({words})\P{{L}}*$", 1)
+    return f"if(habitat = 'sediment', {word}, {_quantity(size)})"
 
 
-def _person(name: Column | str) -> Column:
+def _person(name: str) -> str:
     """The first initial and the consonants of the last name; vowels are where accents vary."""
-    given_first = F.regexp_replace(F.lower(name), r"^([^,]+),\s*(.+)$", "$2 $1")
-    consonants = F.regexp_replace(F.substring_index(given_first, " ", -1), "[^b-df-hj-np-tv-xz]", "")
-    return F.concat(F.substring(given_first, 1, 1), consonants)
+    given_first = replace_matches(f"lower({name})", r"^([^,]++),\s*(.+)$", "$2 $1")
+    return replace_matches(given_first, r"(?<=^.).*\s|(?<!^)[^b-df-hj-np-tv-xz]", "")
 
 
 def _standard_facts(rows: DataFrame) -> DataFrame:
     """Each row's facts in standard form. What a cell does not tell is taken from the id."""
-    from_id = {
-        name: _found(F.lower("source_mat_id"), _ID_TAIL, group)
-        for group, name in enumerate(("id_day", "id_fraction", "id_replicate"), start=1)
-    }
-    id_fraction = F.col("id_fraction")
-    id_day = F.regexp_replace("id_day", "(..)(..)(..)", "20$1-$2-$3").try_cast("date")
-    replicate = F.regexp_replace(F.lower("replicate"), r"[.,]0+$|[^\p{L}\p{N}]", "")
+    id_day, id_middle, id_replicate = (first_match("id_tail", _ID_TAIL, part) for part in (1, 2, 3))
+    day_from_id = f"try_cast({replace_matches('id_day', '(..)(..)(..)', '20$1-$2-$3')} AS date)"
+    replicate = replace_matches("lower(replicate)", r"[.,]0+$|[^\p{L}\p{N}]", "")
     return (
-        clean_rows(rows, _CELLS)
-        .withColumns(from_id)
-        .withColumn("id_fraction", _fraction(id_fraction, id_fraction))
-        .select(
+        computed_once(clean_rows(rows, _CELLS), "id_tail", first_match("lower(source_mat_id)", _ID_TAIL))
+        .selectExpr(
+            "*",
+            f"{id_day} AS id_day",
+            f"{_fraction(id_middle, id_middle)} AS id_fraction",
+            f"{id_replicate} AS id_replicate",
+        )
+        .selectExpr(
             *ROW_KEY,
             "source_mat_id",
-            F.coalesce(_day("collection_date"), _day("samp_start"), id_day).alias("day"),
-            F.coalesce(_fraction(F.col("comm_samp"), F.col("size_frac_up")), id_fraction).alias("fraction"),
-            F.coalesce(empty_to_null(replicate), "id_replicate").alias("replicate"),
-            F.concat("id_day", F.lit("_"), id_fraction, F.lit("_"), "id_replicate").alias("label"),
-            _found("samp_start", "[0-9]{2}:[0-9]{2}").alias("time"),
-            _quantity("depth").alias("depth"),
-            _person("sampl_person").alias("person"),
+            f"coalesce({_day('collection_date')}, {leading_date('samp_start')}, {day_from_id}) AS day",
+            f"coalesce({_fraction('comm_samp', 'size_frac_up')}, id_fraction) AS fraction",
+            f"coalesce({empty_to_null(replicate)}, id_replicate) AS replicate",
+            "concat(id_day, '_', id_fraction, '_', id_replicate) AS label",
+            f"{first_match('samp_start', '[0-9]{2}:[0-9]{2}')} AS time",
+            f"{_quantity('depth')} AS depth",
+            f"{_person('sampl_person')} AS person",
         )
     )
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.datatypes import to_number
+from tidecheck.functions.datatypes import is_number
 from tidecheck.layout import HABITATS, ROW_KEY
 from tidecheck.operators.cleaning import clean_rows
 from tidecheck.operators.picking import computed_once
@@ -27,9 +27,9 @@ def learn_ph_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     habitat leaves the cluster.
     """
     rows = clean_rows(read_rows(spark, data_dir, "measured"), _VARIABLES)
-    usable = F.struct(*(_usable(name).alias(name) for name in _VARIABLES))
+    usable = ", ".join(f"{_usable(name)} AS {name}" for name in _VARIABLES)
     readings = (
-        computed_once(rows, "usable", usable)
+        computed_once(rows, "usable", f"struct({usable})")
         .select(*ROW_KEY, F.col("ph").alias("value"), "usable.*")
         .dropna(subset=list(PREDICTORS))
     )
@@ -43,9 +43,10 @@ def learn_ph_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _usable(name: str) -> Column:
-    number = to_number(F.col(name))
-    return F.when(number.between(*USABLE_BOUNDS[name]), number)
+def _usable(name: str) -> str:
+    low, high = USABLE_BOUNDS[name]
+    number = f"try_cast({name} AS double)"
+    return f"if({is_number(name)} AND {number} BETWEEN {low} AND {high}, {number}, NULL)"
 
 
 def _moments(training: DataFrame) -> DataFrame:

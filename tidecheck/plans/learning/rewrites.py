@@ -125,7 +125,7 @@ def _with_scope(cells: DataFrame, schemas: SheetSchemas) -> DataFrame:
     """Columns that pass the same type test share their rewrites; any other column has its own."""
     first_with_test = {test: name for name, test in reversed(schemas.types.items()) if test}
     kinds = {name: first_with_test[test] for name, test in schemas.types.items() if test}
-    scope = F.coalesce(decode(F.col("data_type"), kinds), "column_name")
+    scope = F.coalesce(decode("data_type", kinds), "column_name")
     return with_declaration(cells, schemas).select(*cells.columns, scope.alias("scope"))
 
 
@@ -151,7 +151,7 @@ def learn_repair_rewrites(
     sheets = read_cleaned_sheets(spark, data_dir)
     logged = (
         read_table(spark, data_dir, "finding_log")
-        .select("sheet", "column_name", clean("value").alias("value"), *ACROSS_RUNS)
+        .select("sheet", "column_name", F.expr(clean("value")).alias("value"), *ACROSS_RUNS)
         .where(has_repair() & (F.col("value") != F.col("repair")))
     )
     examples = greatest_per_key(_with_scope(logged, standards.schemas), ["scope", "value"], ACROSS_RUNS)

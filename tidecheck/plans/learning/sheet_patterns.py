@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.datatypes import to_date
-from tidecheck.functions.text import is_present, shape_of, strip
-from tidecheck.layout import CELL_KEY, cell, cell_names
-from tidecheck.operators.cleaning import present_cells
+from tidecheck.functions.datatypes import is_date
+from tidecheck.functions.quoting import quoted
+from tidecheck.functions.text import shape_of
+from tidecheck.layout import CELL_KEY, cell_names
+from tidecheck.operators.cleaning import clean_rows, present_cells
 from tidecheck.operators.joins import attach
 from tidecheck.operators.picking import computed_once
 from tidecheck.plans.profiling.columns import COLUMN_KEY
@@ -19,7 +20,8 @@ LEAST_CONFIDENCE_PERCENT = 95
 
 def learn_cell_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells in a format that under 1% of their column has, where over half has one usual format."""
-    cells = present_cells(read_sheets(spark, data_dir, spread=True)).withColumn("shape", shape_of("value"))
+    cells = present_cells(read_sheets(spark, data_dir, spread=True))
+    cells = cells.withColumn("shape", F.expr(shape_of("value")))
     shape_key = [*COLUMN_KEY, "shape"]
     shapes = checkpoint(cells.groupBy(*shape_key).agg(F.count("*").alias("shape_cells")))
     shape_cells, column_cells = F.col("shape_cells"), F.col("column_cells")
@@ -44,15 +46,18 @@ def discover_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     A row matters only through its outline: which cells are present, and in which order its dates
     stand. Rows are counted by outline first, and columns are paired within the few outlines.
     """
-    rows = read_rows(spark, data_dir, "sampling", spread=True)
+    rows = clean_rows(read_rows(spark, data_dir, "sampling", spread=True))
     names = cell_names(rows)
-    stripped = computed_once(rows, "_cells", F.array(*(strip(cell(name)) for name in names)))
-    texts = [F.col("_cells")[at] for at in range(len(names))]
-    dated = computed_once(stripped, "days", F.array(*map(to_date, texts)))
-    dated = computed_once(dated, "calendar", F.sort_array(F.array_distinct("days")))
-    present = F.array(*(is_present(text).eqNullSafe(True) for text in texts))
-    ranks = F.array(*(F.array_position("calendar", F.col("days")[at]) for at in range(len(names))))
-    outlines = dated.groupBy("habitat", present.alias("present"), ranks.alias("rank")).count()
+    present = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+    days = ", ".join(f"if({is_date(quoted(name))}, {quoted(name)}, NULL)" for name in names)
+    ranks = ", ".join(f"array_position(calendar, days[{at}])" for at in range(len(names)))
+    dated = computed_once(rows, "days", f"array({days})")
+    outlines = (
+        computed_once(dated, "calendar", "sort_array(array_distinct(days))")
+        .selectExpr("habitat", f"array({present}) AS present", f"array({ranks}) AS rank")
+        .groupBy("habitat", "present", "rank")
+        .count()
+    )
 
     support, holds, weight = F.col("support"), F.col("holds"), F.col("count")
     columns = F.arrays_zip("name", "present", "rank")

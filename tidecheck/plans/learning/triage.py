@@ -22,7 +22,7 @@ PRIOR_VERDICTS = 2
 def learn_finding_triage(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01") -> DataFrame:
     """Score the findings from the ``cutoff`` day on, having learnt from the verdicts before it."""
     log = read_table(spark, data_dir, "finding_log")
-    is_past = F.col("run_at") < F.lit(require_date(cutoff).isoformat()).cast("timestamp_ntz")
+    is_past = F.expr(f"run_at < {require_date(cutoff)}")
     tallies = checkpoint(
         log.where(is_past & F.isnotnull("dismissed"))
         .groupBy(*FINDING_KEY)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecheck.layout import ROW_KEY, cell_names, quoted
+from tidecheck.functions.quoting import quoted
+from tidecheck.layout import ROW_KEY, cell_names
 from tidecheck.operators.cleaning import clean_rows, first_rows, normalize_rows
 from tidecheck.sources.tables import read_rows
 

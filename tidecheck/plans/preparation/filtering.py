@@ -4,17 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import leading_date, require_date
+from tidecheck.functions.quoting import quoted
 from tidecheck.functions.text import empty_to_null, or_empty
-from tidecheck.layout import (
-    ROW_KEY,
-    SITE_HABITAT,
-    Sheets,
-    cell,
-    cell_names,
-    quoted,
-    sheet_row_address,
-    union_all,
-)
+from tidecheck.layout import ROW_KEY, SITE_HABITAT, Sheets, cell_names, sheet_row_address, union_all
 from tidecheck.operators.joins import attach, with_keys
 from tidecheck.operators.masking import MASKED, mask_dated_from, mask_without_parent
 from tidecheck.plans.preparation.settings import chosen_habitats, plan_site_runs
@@ -26,7 +18,7 @@ def filter_sheets(sheets: Sheets, plans: DataFrame) -> dict[str, DataFrame]:
     """The raw rows of the planned sites and habitats, masked from each site's threshold date on."""
     chosen = chosen_habitats(plans)
     dated = attach(sheets["sampling"], chosen, SITE_HABITAT, "inner")
-    sampling = mask_dated_from(dated, F.col("threshold")).drop("threshold")
+    sampling = mask_dated_from(dated, "threshold").drop("threshold")
     measured = with_keys(sheets["measured"], chosen, SITE_HABITAT)
     observatory = with_keys(sheets["observatory"], chosen, SITE_HABITAT)
     return {
@@ -45,19 +37,19 @@ def filter_logsheets(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _what_is_left(rows: DataFrame, tab: str) -> DataFrame:
-    sample_id = F.lit(None).cast("string") if tab == "observatory" else empty_to_null("source_mat_id")
-    filled = F.array_remove(F.array(*(or_empty(cell(name)) for name in cell_names(rows))), "")
+    sample_id = "string(NULL)" if tab == "observatory" else empty_to_null("source_mat_id")
+    cells = ", ".join(or_empty(quoted(name)) for name in cell_names(rows))
     return rows.select(
         *sheet_row_address(tab),
         F.col(MASKED).alias("masked"),
-        sample_id.alias("source_mat_id"),
-        F.size(filled).alias("filled_cells"),
+        F.expr(sample_id).alias("source_mat_id"),
+        F.expr(f"size(array_remove(array({cells}), ''))").alias("filled_cells"),
     )
 
 
 def mask_from_date(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01") -> DataFrame:
     """All sampling rows, with those collected on or after one network-wide cutoff emptied."""
-    first_masked_day = F.lit(require_date(cutoff).isoformat()).cast("date")
+    first_masked_day = require_date(cutoff)
     return _with_mask_flag(mask_dated_from(read_rows(spark, data_dir, "sampling"), first_masked_day))
 
 
@@ -73,7 +65,8 @@ def _with_mask_flag(rows: DataFrame) -> DataFrame:
 
 def threshold_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and month, the samples behind its threshold and how many a later one would free."""
-    samples = read_rows(spark, data_dir, "sampling").withColumn("day", leading_date("collection_date"))
+    day = F.expr(leading_date("collection_date"))
+    samples = read_rows(spark, data_dir, "sampling").withColumn("day", day)
     chosen = chosen_habitats(plan_site_runs(spark, data_dir))
     months_so_far = Window.partitionBy("site_id").orderBy("month_start")
     return (

@@ -14,24 +14,20 @@ ALL_HABITATS = "all"
 
 def plan_runs(settings: DataFrame) -> DataFrame:
     """Judge each site's settings. A habitat is switched on by giving its logsheet any URL."""
-    sediment, water = is_filled("sediment_logsheet_url"), is_filled("water_logsheet_url")
+    sediment, water = (F.expr(is_filled(f"{habitat}_logsheet_url")) for habitat in HABITATS)
     habitat = F.when(sediment & water, ALL_HABITATS).when(sediment, "sediment").when(water, "water")
-    threshold = to_date(F.col("threshold_date"))
     status = (
-        F.when(threshold.isNull(), "invalid threshold")
-        .when(habitat.isNull(), "no habitat")
+        F.when(F.isnull("threshold"), "invalid threshold")
+        .when(F.isnull("habitat"), "no habitat")
         .otherwise(ACCEPTED)
     )
     sheets = {
         choice: ",".join(alias for alias, (own, _) in SHEETS.items() if choice in (own, ALL_HABITATS))
         for choice in (*HABITATS, ALL_HABITATS)
     }
-    return settings.select(
-        "site_id",
-        status.alias("status"),
-        habitat.alias("habitat"),
-        threshold.alias("threshold"),
-        decode(habitat, sheets).alias("sheets"),
+    chosen = {"habitat": habitat, "threshold": F.expr(to_date("threshold_date"))}
+    return settings.withColumns(chosen).select(
+        "site_id", status.alias("status"), *chosen, decode("habitat", sheets).alias("sheets")
     )
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import BUILT_IN_TYPES, URI_TYPE
-from tidecheck.functions.text import is_present, missing_to_null, strip
-from tidecheck.layout import SHEET_KEY, cell, cell_names, union_all
+from tidecheck.functions.text import is_present, strip
+from tidecheck.layout import SHEET_KEY, union_all
 from tidecheck.operators.cleaning import melt, non_blank_raw_rows, present_cells
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.validation.schema import type_mismatches
@@ -29,21 +29,21 @@ INFERENCE_PERCENT = 90
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and declared column: how many cells are filled, padded or spelt as missing."""
     cells = union_all(
-        melt(non_blank_raw_rows(rows), tab, {name: cell(name) for name in cell_names(rows)})
+        melt(non_blank_raw_rows(rows), tab)
         for tab, rows in read_sheets(spark, data_dir, spread=True).items()
     )
     stripped = F.col("stripped")
-    present = is_present(stripped)
+    present = F.expr(is_present("stripped"))
     return (
         cells.join(read_schemas(spark, data_dir).to_frame(spark), list(COLUMN_KEY), "left_semi")
-        .withColumn("stripped", strip("value"))
+        .withColumn("stripped", F.expr(strip("value")))
         .groupBy(*SHEET_KEY, "column_name")
         .agg(
             F.count("*").alias("sheet_rows"),
             F.count_if(present).alias("present"),
             F.count_if(~present & (stripped != "")).alias("spelt_missing"),
             F.count_if(present & (stripped != F.col("value"))).alias("padded"),
-            F.count_distinct(missing_to_null(stripped)).alias("distinct_values"),
+            F.count_distinct(F.when(present, stripped)).alias("distinct_values"),
         )
         .withColumn("filled_share", F.col("present") / F.col("sheet_rows"))
     )
@@ -51,13 +51,14 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most specific type that nine in ten of a column's cells have, beside the declared one."""
-    value, present = F.col("value"), F.col("present")
+    present = F.col("present")
+    tests = {name: F.expr(BUILT_IN_TYPES[name]("value")) for name in INFERABLE_TYPES}
     counts = (
         present_cells(read_sheets(spark, data_dir, spread=True))
         .groupBy(*COLUMN_KEY)
         .agg(
             F.count("*").alias("present"),
-            *(F.count_if(BUILT_IN_TYPES[name](value)).alias(name) for name in INFERABLE_TYPES),
+            *(F.count_if(test).alias(name) for name, test in tests.items()),
         )
     )
 

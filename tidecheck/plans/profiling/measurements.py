@@ -24,7 +24,7 @@ LEAST_NUMBERS = 10
 
 def _numbers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     cells = present_cells(read_sheets(spark, data_dir, ["measured"], spread=True), only=columns)
-    return computed_once(cells, "number", to_number(F.col("value"))).where(F.isnotnull("number"))
+    return computed_once(cells, "number", to_number("value")).where(F.isnotnull("number"))
 
 
 def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import to_date
+from tidecheck.functions.quoting import quoted
 from tidecheck.functions.text import ascii_lower, clean, strip
 from tidecheck.layout import (
     ROW_KEY,
@@ -11,7 +12,6 @@ from tidecheck.layout import (
     SHEET_KEY,
     SHEET_ROW_KEY,
     SITE_HABITAT,
-    cell,
     cell_names,
     sheet_row_address,
     union_all,
@@ -38,7 +38,7 @@ def _id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("tab") == "sampling").alias("samples"),
             F.count_if(F.col("tab") == "measured").alias("measurements"),
         )
-        .groupBy(*SITE_HABITAT, clean("raw_id").alias("source_mat_id"))
+        .groupBy(*SITE_HABITAT, F.expr(clean("raw_id")).alias("source_mat_id"))
         .agg(
             F.sum(samples).alias("samples"),
             F.sum(measurements).alias("measurements"),
@@ -71,7 +71,7 @@ def reconcile_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_orphan_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each measured id without a sample, the nearest sample id within one typing error."""
     ids = checkpoint(_id_counts(spark, data_dir).select(*SAMPLE_KEY, "samples"))
-    written, folded = F.col("source_mat_id"), ascii_lower("source_mat_id")
+    written, folded = F.col("source_mat_id"), F.expr(ascii_lower("source_mat_id"))
     orphans = ids.where(F.col("samples") == 0).select(
         *SITE_HABITAT, written.alias("orphan_id"), folded.alias("probe")
     )
@@ -104,7 +104,7 @@ def find_pasted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     digests = []
     for tab, rows in read_sheets(spark, data_dir, spread=True).items():
-        digest = F.unhex(F.sha2(F.to_json(F.array(*map(cell, cell_names(rows)))), 256))
+        digest = F.unhex(F.sha2(F.to_json(F.array(*map(quoted, cell_names(rows)))), 256))
         digests.append(normalize_rows(rows).select(*sheet_row_address(tab), digest.alias("digest")))
     rows = checkpoint(union_all(digests))
     content_key = [*SHEET_KEY, "digest"]
@@ -126,8 +126,8 @@ def custody_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     The median is exact. It is built from counts per number of days, which the calendar bounds.
     """
     steps = sorted({step for leg in CUSTODY_LEGS for step in leg})
-    dates = read_rows(spark, data_dir, "sampling").select(
-        "site_id", *(to_date(strip(step)).alias(step) for step in steps)
+    dates = read_rows(spark, data_dir, "sampling").selectExpr(
+        "site_id", *(f"{to_date(strip(step))} AS {step}" for step in steps)
     )
     legs = (
         F.struct(F.lit(f"{later}_after_{earlier}").alias("leg"), F.datediff(later, earlier).alias("days"))
@@ -165,7 +165,7 @@ def draw_audit_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: i
         *SITE_HABITAT,
         F.row_number().over(sheet.orderBy("row_no")).alias("draw_no"),
         "row_no",
-        clean("source_mat_id").alias("source_mat_id"),
+        F.expr(clean("source_mat_id")).alias("source_mat_id"),
         sheet_rows,
         (sheet_rows / F.least(sheet_rows, F.lit(size))).alias("weight"),
     )

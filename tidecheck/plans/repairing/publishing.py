@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.datatypes import is_range, range_bounds, to_boolean, to_date, to_number
+from tidecheck.functions.datatypes import range_bounds, to_boolean, to_date, to_number
 from tidecheck.layout import (
     READINGS,
     ROW_KEY,
@@ -118,22 +118,21 @@ def publish_typed_samples(
     positions = first_rows(clean_rows(read_rows(spark, data_dir, "observatory")), coordinates)
     joined = attach(
         samples.join(readings, list(SAMPLE_KEY), "left"),
-        positions.select(*SITE_HABITAT, *(to_number(F.col(name)).alias(name) for name in coordinates)),
+        positions.selectExpr(*SITE_HABITAT, *(f"{to_number(name)} AS {name}" for name in coordinates)),
         SITE_HABITAT,
     )
-    size_frac = F.col("size_frac")
-    low, high = (F.when(is_range(size_frac), bound) for bound in range_bounds(size_frac))
-    typed = joined.select(
+    low, high = range_bounds("size_frac")
+    typed = joined.selectExpr("*", f"{low} AS low", f"{high} AS high").selectExpr(
         *SAMPLE_KEY,
-        to_date(F.col("collection_date")).alias("collection_date"),
-        to_number(F.col("depth")).alias("depth"),
-        to_boolean(F.col("failure")).alias("failure"),
-        low.alias("size_low"),
-        high.alias("size_high"),
-        rulebook.environment_uris(F.col("env_material")).alias("env_material_uris"),
+        f"{to_date('collection_date')} AS collection_date",
+        f"{to_number('depth')} AS depth",
+        f"{to_boolean('failure')} AS failure",
+        "if(low < high, low, NULL) AS size_low",
+        "if(low < high, high, NULL) AS size_high",
+        f"{rulebook.environment_uris('env_material')} AS env_material_uris",
         *coordinates,
-        F.zeroifnull("measurements").alias("measurements"),
-        *(to_number(F.col("last")[name]).alias(name) for name in READINGS),
+        "zeroifnull(measurements) AS measurements",
+        *(f"{to_number('last.' + name)} AS {name}" for name in READINGS),
     )
     with publish(spark, output_dir, "publish_typed_samples") as edition:
         return edition.write("samples", typed)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import literal, quoted
 from tidecheck.functions.text import clean
 from tidecheck.layout import (
     CELL_KEY,
     SHEET_ROW_KEY,
     SHEETS,
     Sheets,
-    cell,
     cell_names,
     sheet_row_address,
     tab_of,
@@ -64,26 +64,23 @@ def transform_logsheets(
     }
     with publish(spark, output_dir, "transform_logsheets") as edition:
         stored = edition.write_sheets("transformed", transformed)
-    cells = union_all(
-        melt(rows, tab, {name: cell(name) for name in cell_names(rows)}, keep=["_repaired"])
-        for tab, rows in stored.items()
-    )
+    cells = union_all(melt(rows, tab, keep=["_repaired"]) for tab, rows in stored.items())
     repaired = F.array_contains("_repaired", F.col("column_name")).eqNullSafe(True)
     return cells.where(F.isnotnull("value")).select(*CELL_KEY, "value", repaired.alias("repaired"))
 
 
 def _reached_cells(sheets: Sheets, winners: DataFrame) -> DataFrame:
     """The repaired cells that exist in a non-blank row, each with its ``old_value``."""
-    column_name = F.col("column_name")
     reached = []
     for tab, rows in sheets.items():
         names = cell_names(rows)
-        addressed = F.element_at("_cells", F.array_position(F.lit(names), column_name).cast("int"))
+        place = F.expr(f"int(array_position({literal(names)}, column_name))")
         reached.append(
             non_blank_raw_rows(rows)
-            .select(*sheet_row_address(tab), F.array(*map(cell, names)).alias("_cells"))
-            .join(winners.where(column_name.isin(names)), list(SHEET_ROW_KEY))
-            .select(*CELL_KEY, clean(addressed).alias("old_value"), F.lit(True).alias("reached"))
+            .select(*sheet_row_address(tab), F.array(*map(quoted, names)).alias("cells"))
+            .join(winners.where(place > 0), list(SHEET_ROW_KEY))
+            .withColumn("raw", F.element_at("cells", place))
+            .selectExpr(*CELL_KEY, f"{clean('raw')} AS old_value", "true AS reached")
         )
     return union_all(reached)
 

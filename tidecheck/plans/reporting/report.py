@@ -77,30 +77,25 @@ def assignee_notices(spark: SparkSession, data_dir: str, output_dir: str | None
         .groupBy(*RUN_KEY)
         .agg(F.count_if(~has_repair()).alias("reported"), F.count_if(has_repair()).alias("repaired"))
     )
-    run_date = F.to_date("run_at")
-    # Each sentence is left out where its value is null.
-    message = F.concat_ws(
-        " ",
-        fill_template(
-            "The check of {day} left {reported} finding(s) for you and repaired {repaired}.",
-            day=run_date.cast("string"),
-            reported=F.col("reported"),
-            repaired=F.col("repaired"),
-        ),
-        fill_template("It covers samples collected before {day}.", day=F.col("threshold_date")),
+    outcome = fill_template(
+        "The check of {day} left {reported} finding(s) for you and repaired {repaired}.",
+        day="to_date(run_at)",
+        reported="reported",
+        repaired="repaired",
     )
+    extent = fill_template("It covers samples collected before {day}.", day="threshold_date")
     notices = checkpoint(
         greatest_per_key(runs, ["site_id"], ["run_at"])
         .join(read_table(spark, data_dir, "site_settings"), "site_id", "left")
         .select(
             *RUN_KEY,
-            run_date.alias("run_date"),
+            F.to_date("run_at").alias("run_date"),
             "repository",
             "assignee",
             "threshold_date",
             "reported",
             "repaired",
-            message.alias("message"),
+            F.concat_ws(" ", F.expr(outcome), F.expr(extent)).alias("message"),
         )
     )
     prepared = outbox(spark, output_dir)

@@ -29,12 +29,12 @@ def _repeated_sample_ids(sheets: Sheets) -> DataFrame:
     ids = ids.where(F.isnotnull("value"))
     occurrences = F.col("occurrences")
     repeated = ids.groupBy("value").agg(F.count("*").alias("occurrences")).where(occurrences > 1)
-    message = fill_template("source_mat_id occurs {n} times in the network", n=occurrences)
+    message = fill_template("source_mat_id occurs {n} times in the network", n="occurrences")
     return attach(ids, repeated, ["value"], "inner").withColumns(
         {
             "column_name": F.lit("source_mat_id"),
             "diagnosis": F.lit("repeated sample id"),
-            "extended_diagnosis": message,
+            "extended_diagnosis": F.expr(message),
         }
     )
 

@@ -63,7 +63,7 @@ def rerun_changed_sites(
 
     If nothing is stored yet, the rows received before that day are validated first.
     """
-    is_new = F.col("received_at") >= F.lit(require_date(cutoff).isoformat()).cast("timestamp_ntz")
+    is_new = F.expr(f"received_at >= {require_date(cutoff)}")
     standards = standards or Standards.read(spark, data_dir)
     sheets = read_cleaned_sheets(spark, data_dir)
     table = stored_findings(spark, output_dir)

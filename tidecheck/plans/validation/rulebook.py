@@ -2,10 +2,8 @@
 
 from functools import partial
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tidecheck.functions.text import fill_template, or_empty
+from tidecheck.functions.quoting import literal
+from tidecheck.functions.text import fill_template, or_empty, replace_matches
 from tidecheck.functions.uri_lists import integers_to_uris, terms_to_uris
 from tidecheck.operators import rules
 from tidecheck.operators.rules import CellRule, NameRule, Rule
@@ -72,34 +70,33 @@ def depth_rules(as_text: bool = False) -> list[Rule]:
 
 def sample_id_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[Rule]:
     """Every sample has an id, and it is the one that its row and its observatory spell."""
-    sample_id, expected = F.col("source_mat_id"), _expected_sample_id(id_prefix)
-    message = F.when(sample_id.isNull(), "source_mat_id is missing").otherwise(
-        fill_template("source_mat_id should match ^{expected}$", expected=expected)
-    )
+    expected = _expected_sample_id(id_prefix)
+    differs = f"{rules.HAS_OBSERVATORY} AND source_mat_id != {expected}"
+    should_match = fill_template("source_mat_id should match ^{expected}$", expected=expected)
     rule = CellRule(
         name="source_mat_id",
         tab="sampling",
         column="source_mat_id",
-        fails=rules.is_left_out("source_mat_id") | (rules.has_observatory() & (sample_id != expected)),
+        fails=f"{rules.is_left_out('source_mat_id')} OR {differs}",
         diagnosis="source_mat_id error",
-        message=message,
+        message=f"if(source_mat_id IS NULL, 'source_mat_id is missing', {should_match})",
         observatory_cells=("so_id", "wa_id"),
     )
     return [rule]
 
 
-def _expected_sample_id(prefix: str) -> Column:
+def _expected_sample_id(prefix: str) -> str:
     pieces = {
-        "prefix": F.lit(prefix),
-        "so_id": F.replace(rules.observatory_cell("so_id"), F.lit(" "), F.lit("_")),
-        "wa_id": F.replace(rules.observatory_cell("wa_id"), F.lit(" "), F.lit("_")),
-        "day": F.replace(F.substring("collection_date", 3, 8), F.lit("-")),
-        "comm_samp": F.col("comm_samp"),
-        "size_frac_up": F.regexp_replace("size_frac_up", r"\.0\z", ""),
-        "replicate": F.col("replicate"),
+        "prefix": literal(prefix),
+        "so_id": f"replace({rules.observatory_cell('so_id')}, ' ', '_')",
+        "wa_id": f"replace({rules.observatory_cell('wa_id')}, ' ', '_')",
+        "day": "replace(substr(collection_date, 3, 8), '-')",
+        "comm_samp": "comm_samp",
+        "size_frac_up": replace_matches("size_frac_up", r"\.0\z", ""),
+        "replicate": "replicate",
     }
     fill = partial(fill_template, **{name: or_empty(piece) for name, piece in pieces.items()})
-    return F.when(F.col("habitat") == "sediment", fill(SEDIMENT_ID)).otherwise(fill(WATER_ID))
+    return f"if(habitat = 'sediment', {fill(SEDIMENT_ID)}, {fill(WATER_ID)})"
 
 
 def taxon_rules() -> list[Rule]:
@@ -138,7 +135,7 @@ def organization_rules() -> list[Rule]:
     return [rule]
 
 
-def environment_uris(terms: Column) -> Column:
+def environment_uris(terms: str) -> str:
     """The URIs of a cleaned list of environment terms, or null if an item is no such term."""
     return terms_to_uris(terms, "ENVO", ENVIRONMENT_URI)
 

@@ -17,7 +17,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecheck.layout import Sheets, quoted
+from tidecheck.functions.quoting import quoted
+from tidecheck.layout import Sheets
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.scratch import folder_or_new
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecheck.functions import csv_text
+from tidecheck.functions.quoting import literal, quoted
 from tidecheck.functions.text import missing_to_null, strip
 from tidecheck.layout import FILE_NAMES, SHEET_KEY, decode, habitat_of, sheet_of_file
 from tidecheck.operators.picking import computed_once
@@ -36,12 +37,12 @@ def latest_pushes(files: DataFrame) -> DataFrame:
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the fields of each file's first record."""
     first = computed_once(files, "_first", csv_text.header_record("content"))
-    return computed_once(first, "header", csv_text.split_fields(F.col("_first"))).drop("_first")
+    return computed_once(first, "header", csv_text.split_fields("_first")).drop("_first")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` and its ``status``: ``ok``, or why it cannot be read."""
-    status = csv_text.file_status("content", F.size("header"))
+    status = csv_text.file_status("content", "size(header)")
     return computed_once(with_header(files), "status", status)
 
 
@@ -80,12 +81,12 @@ def record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 def read_records(files: DataFrame, keep: Sequence[str] = SHEET_KEY) -> DataFrame:
     """One row per data record of readable files: ``keep``, ``header``, ``row_no``, ``fields``."""
     texts = record_texts(files, [*keep, "header"])
-    return computed_once(texts, "fields", csv_text.split_fields(F.col("record"))).drop("record")
+    return computed_once(texts, "fields", csv_text.split_fields("record")).drop("record")
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Clean every field, and drop the records in which nothing is left."""
-    cleaned = F.transform(F.transform("fields", strip), missing_to_null)
+    cleaned = f"transform(transform(fields, f -> {strip('f')}), f -> {missing_to_null('f')})"
     return (
         computed_once(records, "_cleaned", cleaned)
         .where(F.array_max("_cleaned").isNotNull())
@@ -102,9 +103,9 @@ def counted_names(header: Column) -> Column:
     )
 
 
-def field_named(name: Column | str, header: str = "header", fields: str = "fields") -> Column:
-    """A record's field under the first header field with this name; null if there is none."""
-    return F.get(fields, F.array_position(header, name).cast("int") - 1)
+def field_named(name: str, header: str = "header", fields: str = "fields") -> str:
+    """SQL for the field under the first header field that equals ``name``; null if none does."""
+    return f"get({fields}, int(array_position({header}, {name})) - 1)"
 
 
 def named_cells(records: DataFrame, keep: Sequence[str] = SHEET_KEY) -> DataFrame:
@@ -126,7 +127,7 @@ def as_row_table(records: DataFrame, tab: str, cells: Sequence[str]) -> DataFram
         "site_id",
         habitat_of("sheet").alias("habitat"),
         "row_no",
-        *(field_named(name).alias(name) for name in cells),
+        *(F.expr(f"{field_named(literal(name))} AS {quoted(name)}") for name in cells),
         F.col("header").alias("_header"),
         F.col("fields").alias("_fields"),
     )
@@ -144,9 +145,9 @@ def write_sheet_files(files: DataFrame, records: DataFrame, path: str) -> None:
         headers.unionByName(records.select(*SHEET_KEY, "row_no", padded.alias("fields")))
         .select(
             "site_id",
-            decode(F.col("sheet"), FILE_NAMES).alias("file_name"),
+            decode("sheet", FILE_NAMES).alias("file_name"),
             "row_no",
-            csv_text.join_fields("fields").alias("line"),
+            F.expr(csv_text.join_fields("fields")).alias("line"),
         )
         .repartition("site_id", "file_name")
         .sortWithinPartitions("site_id", "file_name", "row_no")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidecheck.functions.quoting import quoted
 from tidecheck.functions.text import empty_to_null
-from tidecheck.layout import cell
 from tidecheck.operators.ordering import with_position
 
 SITES_PER_FOLDER = 100
@@ -35,7 +35,7 @@ def write_text_table(
     """Write headered ``csv`` files or ``json`` lines, in UTF-8, to a new folder."""
     if file_format == "json":
         texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-        rows = rows.withColumns({name: empty_to_null(cell(name)) for name in texts})
+        rows = rows.withColumns({name: F.expr(empty_to_null(quoted(name))) for name in texts})
     rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **_OPTIONS[file_format])
 
 

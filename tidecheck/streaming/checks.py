@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tidecheck.layout import SHEET_KEY
 from tidecheck.operators.catalog import SheetSchemas
 from tidecheck.operators.cleaning import clean_rows
-from tidecheck.operators.schema_checks import MISSING_VALUE, TYPE_MISMATCH, check_cells, schema_rules
+from tidecheck.operators.schema_checks import (
+    MISSING_VALUE,
+    TYPE_MISMATCH,
+    check_cells,
+    schema_rules,
+)
 from tidecheck.operators.validation import FINDING_COLUMNS, validate
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.validation.stage import Standards
@@ -92,7 +97,7 @@ def _status_of_newest(pushes: DataFrame, schemas: SheetSchemas) -> DataFrame:
             F.count_if(diagnosis == TYPE_MISMATCH).alias("type_mismatches"),
         )
     )
-    lacking = F.array_except(schemas.names_for(F.col("sheet")), "header")
+    lacking = F.array_except(schemas.declared_names(), "header")
     return (
         files.withColumn("missing_columns", F.size(lacking))
         .join(counts, list(SHEET_KEY), "left")

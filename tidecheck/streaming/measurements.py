@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import literal, quoted
 from tidecheck.functions.text import clean
-from tidecheck.layout import ROW_KEY, SAMPLE_KEY, cell, cell_names, quoted, union_all
+from tidecheck.layout import ROW_KEY, SAMPLE_KEY, cell_names, map_cells, union_all
 from tidecheck.operators.cleaning import normalize_rows
 from tidecheck.operators.joins import attach, with_keys
 from tidecheck.operators.repairs import ACROSS_RUNS, REPAIRS, repairs_by_row, winning_repairs
@@ -37,20 +38,18 @@ def stream_repair_upserts(
     table = KeyedTable(folder / "table", ROW_KEY, start.schema.toNullable().toDDL())
     if not table.exists():
         table.merge(start)
-    applied = F.col(_APPLIED)
+    winners = F.map_zip_with(_APPLIED, REPAIRS, lambda _, old, new: F.greatest(old, new))
+
+    def repaired(name: str) -> str:
+        return f"coalesce({_APPLIED}[{literal(name)}].repair, {quoted(name)})"
 
     def merge_batch(findings: DataFrame, _: int) -> None:
         arrived = repairs_by_row(winning_repairs(findings), "measured", cells, F.struct(*ACROSS_RUNS))
-        table.merge(
-            table.read()
-            .join(arrived, list(ROW_KEY))
-            .withColumn(_APPLIED, F.map_zip_with(applied, REPAIRS, lambda _, old, new: F.greatest(old, new)))
-            .withColumns({name: F.coalesce(applied[name]["repair"], cell(name)) for name in cells})
-            .drop(REPAIRS)
-        )
+        addressed = table.read().join(arrived, list(ROW_KEY))
+        table.merge(map_cells(addressed.withColumn(_APPLIED, winners).drop(REPAIRS), repaired))
 
     for_each_batch(read_stream(spark, data_dir, "finding_log", files_per_batch), folder, merge_batch)
-    return table.read().select(*ROW_KEY, *map(quoted, cells), F.size(applied).alias("repaired_cells"))
+    return table.read().select(*ROW_KEY, *map(quoted, cells), F.size(_APPLIED).alias("repaired_cells"))
 
 
 def stream_waiting_measurements(
@@ -90,8 +89,8 @@ def stream_waiting_measurements(
         statuses.merge(attach(affected, samples.read(), SAMPLE_KEY).withColumn("status", status))
 
     arrivals = union_all(
-        read_stream(spark, data_dir, f"{tab}_rows", files_per_batch).select(
-            *ROW_KEY, "received_at", clean("source_mat_id").alias("source_mat_id"), F.lit(tab).alias("tab")
+        read_stream(spark, data_dir, f"{tab}_rows", files_per_batch).selectExpr(
+            *ROW_KEY, "received_at", f"{clean('source_mat_id')} AS source_mat_id", f"'{tab}' AS tab"
         )
         for tab in ("sampling", "measured")
     )
