@@ -10,10 +10,12 @@ _OUTER_PARENTHESES = r"(?s)\A[^(]*+\((.*)\)"
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 _ENVELOPE = """
-    body struct<person: struct<name: struct<
-        `given-names`: struct<value: variant>, `family-name`: struct<value: variant>
-    >>>,
-    seal string,
+    items array<struct<
+        person: struct<name: struct<
+            `given-names`: struct<value: variant>, `family-name`: struct<value: variant>
+        >>,
+        seal: variant
+    >>,
     broken string
 """
 _STRICT_JSON = {
@@ -36,16 +38,21 @@ def name_in_record(body: str) -> str:
     """The given and family name of a JSON person record; null unless both are JSON strings.
 
     Spark stops reading after the first JSON value and would overlook damage behind it. So the body
-    is parsed within an envelope, whose last field is reached only if all of the body is one value.
+    is parsed in a list between two seals, which stand one item apart only if all of it is one value.
     """
-    envelope = fill_template('{{"body":{body},"seal":"{seal}"}}', body=body, seal=f"md5({body})")
+    seal = f"string(xxhash64({body}))"
+    envelope = fill_template(
+        '{{"items": [{{"seal": "{seal}"}}, {body}, {{"seal": "{seal}"}}]}}', body=body, seal=seal
+    )
     parsed = f"from_json({envelope}, {literal(_ENVELOPE)}, {literal(_STRICT_JSON)})"
-    given = "envelope.body.person.name.`given-names`.value"
-    family = "envelope.body.person.name.`family-name`.value"
+    given = "sent.items[1].person.name.`given-names`.value"
+    family = "sent.items[1].person.name.`family-name`.value"
     return f"""
-        transform(array({parsed}), envelope -> if(
-            envelope.broken IS NULL AND envelope.seal = md5({body})
-                AND schema_of_variant({given}) = 'STRING' AND schema_of_variant({family}) = 'STRING',
+        transform(array({parsed}), sent -> if(
+            sent.broken IS NULL AND size(sent.items) = 3
+                AND string(sent.items[0].seal) = {seal} AND string(sent.items[2].seal) = {seal}
+                AND schema_of_variant({given}) = 'STRING'
+                AND schema_of_variant({family}) = 'STRING',
             concat(string({given}), ' ', string({family})),
             NULL
         ))[0]

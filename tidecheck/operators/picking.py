@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import quoted
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order``.
@@ -12,7 +14,7 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     Unlike a ranking window, this sends at most one row per key and task through the shuffle.
     """
     others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    winner = F.max_by(F.struct(*map(quoted, others)), F.struct(*order)).alias("_winner")
     return rows.groupBy(*key).agg(winner).select(*key, "_winner.*")
 
 

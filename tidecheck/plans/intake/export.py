@@ -10,27 +10,26 @@ from tidecheck.layout import SITE_HABITAT, cell_names
 from tidecheck.operators.ordering import with_position
 from tidecheck.sources.editions import publish
 from tidecheck.sources.tables import read_rows
-from tidecheck.sources.text_formats import number_records, read_text_table, write_text_table
+from tidecheck.sources.text_formats import LOSSLESS, file_per_sheet, number_records, read_text_table
 
 # A file is written and read by one task. This is several times what a spreadsheet can hold.
 ROWS_PER_FILE = 5_000_000
 
 
 def write_sheet_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write one CSV file per sheet, in row order, to ``sheet={site_id}_{habitat}/``.
+    """Write one CSV file per sheet, in row order, to ``shard=…/sheet={site_id}_{habitat}/``.
 
     A sheet longer than ``rows_per_file`` goes on in further files, which other tasks write. Their
     folder names end in the number of rows before them.
     """
-    cells = [quoted(name) for name in cell_names(rows)]
-    rows_before = F.lit(0)
+    name = F.col("habitat")
     if not rows.groupBy(*SITE_HABITAT).count().where(F.col("count") > rows_per_file).isEmpty():
         block = F.col("row_no") - F.pmod("row_no", F.lit(rows_per_file))
         rows = with_position(rows, SITE_HABITAT, block, ["row_no"], "_position")
-        rows_before = F.col("_position") - 1 - (F.col("_position") - 1) % rows_per_file
-    sheet = F.concat_ws("_", *SITE_HABITAT, F.nullifzero(rows_before)).alias("sheet")
-    ordered = rows.select(sheet, "row_no", *cells).repartition("sheet").sortWithinPartitions("sheet", "row_no")
-    write_text_table(ordered.drop("row_no"), path, partition_by=["sheet"])
+        rows_before = F.expr(f"(_position - 1) div {rows_per_file} * {rows_per_file}")
+        name = F.concat_ws("_", name, F.nullifzero(rows_before))
+    cells = [quoted(name) for name in cell_names(rows)]
+    file_per_sheet(rows, name, cells).options(**LOSSLESS["csv"]).csv(path)
 
 
 def read_sheet_csv(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:

@@ -102,7 +102,7 @@ def merge_pushes(files: DataFrame, folder: Folder) -> DataFrame:
         .withColumnsRenamed({"new_value": "value", "file_id": "since_file_id", "pushed_at": "since_at"})
     )
     stored = with_keys(cells.read(), touched, SHEET_KEY)
-    cells.merge(differences(stored, current, CELL_KEY).drop("_change"))
+    cells.merge(differences(stored, current, CELL_KEY))
     merged.merge(arrivals.select("file_id"))
     return cells.read()
 

@@ -22,17 +22,19 @@ from tidecheck.plans.validation.rulebook import COMMUNITIES
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_rows
 
-# Siblings differ only in fraction and replicate, so every key has both. The last key covers a
-# mistyped date, and the ones before it a mistyped or missing id.
+# Siblings differ only in fraction and replicate, so every key has both. The first keys cover a
+# mistyped or missing id, the fourth a mistyped date, and the last both at once.
 MATCH_KEYS = {
     "day and id": ("fraction", "replicate", "day", "label"),
     "day and time": ("fraction", "replicate", "day", "time"),
     "day, depth and person": ("fraction", "replicate", "day", "depth", "person"),
     "id, depth and person": ("fraction", "replicate", "label", "depth", "person"),
+    "storage, depth and person": ("fraction", "replicate", "stored", "depth", "person"),
 }
 
 _CELLS = (
-    "source_mat_id collection_date samp_start depth replicate comm_samp size_frac_up sampl_person"
+    "source_mat_id collection_date samp_start samp_store_date depth replicate comm_samp "
+    "size_frac_up sampl_person"
 ).split()
 
 # The end of a sample id: day, fraction and replicate, however they are separated.
@@ -96,6 +98,7 @@ def _standard_facts(rows: DataFrame) -> DataFrame:
             f"coalesce({empty_to_null(replicate)}, id_replicate) AS replicate",
             "concat(id_day, '_', id_fraction, '_', id_replicate) AS label",
             f"{first_match('samp_start', '[0-9]{2}:[0-9]{2}')} AS time",
+            f"{_day('samp_store_date')} AS stored",
             f"{_quantity('depth')} AS depth",
             f"{_person('sampl_person')} AS person",
         )

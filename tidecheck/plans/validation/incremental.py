@@ -32,7 +32,7 @@ def revalidate_sites(
     before = with_keys(table.read(), changed, ["site_id"])
     after = standards.check({tab: with_keys(rows, changed, ["site_id"]) for tab, rows in sheets.items()})
     changes = checkpoint(differences(before, after.select(*before.columns), ISSUE_KEY))
-    table.merge(changes.drop("_change"))
+    table.merge(changes)
 
     change = F.col("_change")
     counts = (

@@ -40,3 +40,10 @@ class Folder:
         """Create an empty file here. Fails if the path is taken."""
         system, path = self._resolve()
         system.create(path, False).close()
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy the file at this path. Fails if the target is taken."""
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        delete_source = overwrite = False
+        configuration = self.spark._jsc.hadoopConfiguration()
+        copy(*self._resolve(), *target._resolve(), delete_source, overwrite, configuration)

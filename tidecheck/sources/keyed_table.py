@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidecheck.functions.quoting import quoted
 from tidecheck.layout import union_all
 from tidecheck.operators.joins import without_keys
 from tidecheck.operators.picking import greatest_per_key
@@ -23,11 +25,13 @@ _FULL, _CHANGES = "rows", "changes"
 class KeyedTable:
     """One row per key, where null key values equal each other."""
 
-    def __init__(self, folder: Folder, key: Sequence[str], schema: str, fold_after: int = 16):
+    def __init__(
+        self, folder: Folder, key: Sequence[str], schema: StructType | str, fold_after: int = 16
+    ):
         """Open the table in a folder; it is empty until the first merge."""
         self._folder = folder
         self._key = tuple(key)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold_after = fold_after
 
     def _live_editions(self) -> list[Edition]:
@@ -52,8 +56,8 @@ class KeyedTable:
 
         A merge takes effect wholly or not at all, and repeating it changes nothing.
         """
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        changes = changes.select(*map(quoted, self._schema.names), deleted.alias(DELETED))
         live = self._live_editions()
         with new_edition(self._folder) as edition:
             if not live:
@@ -67,7 +71,7 @@ class KeyedTable:
         spark = self._folder.spark
         full_paths = [edition.path(_FULL) for edition in live[:1]]
         full = spark.read.schema(self._schema).parquet(*full_paths)
-        reader = spark.read.schema(f"{self._schema}, {DELETED} boolean")
+        reader = spark.read.schema(StructType([*self._schema]).add(DELETED, "boolean"))
         steps = [*(reader.parquet(edition.path(_CHANGES)) for edition in live[1:]), *pending]
         if not steps:
             return full

@@ -14,6 +14,7 @@ from tidecheck.functions.quoting import literal, quoted
 from tidecheck.functions.text import missing_to_null, strip
 from tidecheck.layout import FILE_NAMES, SHEET_KEY, decode, habitat_of, sheet_of_file
 from tidecheck.operators.picking import computed_once
+from tidecheck.sources.text_formats import file_per_sheet
 
 PUSH_ORDER = ("pushed_at", "file_id")
 RECORDS_PER_CHUNK = 1000
@@ -134,24 +135,13 @@ def as_row_table(records: DataFrame, tab: str, cells: Sequence[str]) -> DataFram
 
 
 def write_sheet_files(files: DataFrame, records: DataFrame, path: str) -> None:
-    """Write one CSV file per sheet to ``site_id=…/file_name=…/``, with that sheet's own header.
+    """Write each sheet as CSV under its own header, to ``shard=…/sheet={site_id}_{file name}/``.
 
-    Lines are formatted in parallel; a sheet's task only sorts and stores them. Short records and
-    null ``fields`` are filled up with empty fields.
+    Lines are formatted in parallel; a sheet's task only sorts and stores them, and they came from
+    one pushed file. Short records and null ``fields`` are filled up with empty fields.
     """
-    padded = F.transform("header", lambda _, at: F.get("fields", at))
-    headers = files.select(*SHEET_KEY, F.lit(0).alias("row_no"), F.col("header").alias("fields"))
-    (
-        headers.unionByName(records.select(*SHEET_KEY, "row_no", padded.alias("fields")))
-        .select(
-            "site_id",
-            decode("sheet", FILE_NAMES).alias("file_name"),
-            "row_no",
-            F.expr(csv_text.join_fields("fields")).alias("line"),
-        )
-        .repartition("site_id", "file_name")
-        .sortWithinPartitions("site_id", "file_name", "row_no")
-        .drop("row_no")
-        .write.partitionBy("site_id", "file_name")
-        .text(path)
+    padded = "transform(header, (name, place) -> get(fields, place))"
+    lines = files.selectExpr(*SHEET_KEY, "0 AS row_no", f"{csv_text.join_fields('header')} AS line").union(
+        records.selectExpr(*SHEET_KEY, "row_no", csv_text.join_fields(padded))
     )
+    file_per_sheet(lines, decode("sheet", FILE_NAMES), ["line"]).text(path)

@@ -6,7 +6,7 @@ difference that remains is that empty text is stored as null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,15 @@ from tidecheck.functions.text import empty_to_null
 from tidecheck.operators.ordering import with_position
 
 SITES_PER_FOLDER = 100
+SHARDS = 100
 _SITE_GROUP = "sites_from"
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_TO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_TIMES = {"timestampNTZFormat": _TO_MICROSECONDS, "timestampFormat": _TO_MICROSECONDS + "XXX"}
 _CSV = {
     **_TIMES,
     "header": "true",
@@ -26,7 +32,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "lineSep": "\n"}, "json": _TIMES}
+LOSSLESS = {"csv": {**_CSV, "multiLine": "true", "lineSep": "\n"}, "json": _TIMES}
 
 
 def write_text_table(
@@ -36,14 +42,15 @@ def write_text_table(
     if file_format == "json":
         texts = [name for name, data_type in rows.dtypes if data_type == "string"]
         rows = rows.withColumns({name: F.expr(empty_to_null(quoted(name))) for name in texts})
-    rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **_OPTIONS[file_format])
+    writer = rows.write.options(**LOSSLESS[file_format])
+    writer.save(path, file_format, partitionBy=list(partition_by) or None)
 
 
 def read_text_table(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "csv"
 ) -> DataFrame:
     """Read what ``write_text_table`` wrote. No type and no missing value is guessed."""
-    return spark.read.load(path, file_format, schema, **_OPTIONS[file_format])
+    return spark.read.load(path, file_format, schema, **LOSSLESS[file_format])
 
 
 def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -88,10 +95,34 @@ def write_csv_by_site(rows: DataFrame, path: str) -> None:
 
 def read_csv_of_site(spark: SparkSession, path: str, site_id: int) -> DataFrame:
     """One site's rows of what ``write_csv_by_site`` wrote, as text."""
-    rows = spark.read.load(path, "csv", **_OPTIONS["csv"])
+    rows = spark.read.load(path, "csv", **LOSSLESS["csv"])
     own_folder = F.col(_SITE_GROUP) == _site_group(F.lit(site_id))
     return rows.where(own_folder & (F.col("site_id") == str(site_id))).drop(_SITE_GROUP)
 
 
 def _site_group(site_id: Column) -> Column:
     return site_id - F.pmod(site_id, F.lit(SITES_PER_FOLDER))
+
+
+def file_per_sheet(rows: DataFrame, name: Column, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer that puts each sheet's rows in one file, in ``row_no`` order, in ``sheet_folder``.
+
+    The cost here is per file and not per byte, so the sheets are spread over all cores however
+    small they are. No checksum files are left beside them, since people go on to edit these sheets.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    folders = {"shard": F.pmod("site_id", F.lit(SHARDS)), "sheet": F.concat_ws("_", "site_id", name)}
+    return (
+        rows.select(*(value.alias(key) for key, value in folders.items()), "row_no", *columns)
+        .repartition(tasks, "sheet")
+        .sortWithinPartitions(*folders, "row_no")
+        .drop("row_no")
+        .write.partitionBy(*folders)
+        .options(**_NO_CHECKSUM_FILES)
+    )
+
+
+def sheet_folder(site_id: int, name: str) -> str:
+    """Where ``file_per_sheet`` puts a sheet. Shards keep any one folder's listing short."""
+    return f"shard={site_id % SHARDS}/sheet={site_id}_{name}"

@@ -35,7 +35,7 @@ def stream_repair_upserts(
     cells = cell_names(cleaned)
     start = cleaned.withColumn(_APPLIED, F.create_map().cast(_APPLIED_TYPE))
     folder = job_folder(spark, output_dir, "stream_repair_upserts")
-    table = KeyedTable(folder / "table", ROW_KEY, start.schema.toNullable().toDDL())
+    table = KeyedTable(folder / "table", ROW_KEY, start.schema)
     if not table.exists():
         table.merge(start)
     winners = F.map_zip_with(_APPLIED, REPAIRS, lambda _, old, new: F.greatest(old, new))

@@ -36,6 +36,6 @@ def for_each_batch(
 
 def keep_aggregate(aggregate: DataFrame, folder: Folder, key: list[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the folder's table, and return it."""
-    table = KeyedTable(folder / "table", key, aggregate.schema.toNullable().toDDL())
+    table = KeyedTable(folder / "table", key, aggregate.schema)
     for_each_batch(aggregate, folder, lambda changed, _: table.merge(changed))
     return table.read()
