@@ -114,13 +114,10 @@ def is_under(text: str, base_uri: str) -> str:
 
 def is_registry_id(text: str) -> str:
     """Fifteen digits and their ISO 7064 MOD 11-2 check character, in four groups."""
-    places = [place for place in range(1, 19) if place % 5]
-    weighted = (
-        f"(ascii(substr({text}, {place}, 1)) - {ord('0')}) * {2 ** (len(places) - n)}"
-        for n, place in enumerate(places)
-    )
-    check = f"substr('0123456789X', pmod(12 - ({' + '.join(weighted)}), 11) + 1, 1)"
-    return f"if({matches_whole(text, REGISTRY_ID)}, endswith({text}, {check}), NULL)"
+    digits = f"split(replace(left({text}, 18), '-'), '')"
+    total = f"aggregate({digits}, 0, (total, digit) -> (total + try_cast(digit AS int)) * 2)"
+    check = f"substr('0123456789X', (12 - {total} % 11) % 11 + 1, 1)"
+    return f"CASE WHEN {matches_whole(text, REGISTRY_ID)} THEN endswith({text}, {check}) END"
 
 
 URI_TYPE = "xsd:anyuri"

@@ -14,6 +14,7 @@ from tidecheck.plans.control.tables import quality_control_run
 from tidecheck.plans.intake.export import export_sampling_files
 from tidecheck.plans.intake.files import (
     check_sheet_headers,
+    list_rejected_sites,
     load_site_datasets,
     scan_sheet_files,
     triage_sheet_files,
@@ -77,6 +78,7 @@ from tidecheck.plans.validation.named_rules import (
     rule_community,
     rule_date_order,
     rule_depth,
+    rule_depth_as_text,
     rule_environment_terms,
     rule_measured_patterns,
     rule_organization_ids,
@@ -195,5 +197,7 @@ JOBS = {
         discover_column_rules,
         learn_repair_rewrites,
         link_reentered_samples,
+        list_rejected_sites,
+        rule_depth_as_text,
     )
 }

@@ -59,12 +59,15 @@ def cell_names(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in bookkeeping and not name.startswith("_")]
 
 
+def cell_array(names: Iterable[str]) -> str:
+    """SQL for the array of a row's cells with these names."""
+    return f"cast(array({', '.join(map(quoted, names))}) AS array<string>)"
+
+
 def map_cells(rows: DataFrame, new_value: Callable[[str], str]) -> DataFrame:
     """Replace every cell by the SQL that ``new_value`` gives for its column's name."""
-    cells = set(cell_names(rows))
-    return rows.selectExpr(
-        *(f"{new_value(name)} AS {quoted(name)}" if name in cells else quoted(name) for name in rows.columns)
-    )
+    replaced = {name: f"{new_value(name)} AS {quoted(name)}" for name in cell_names(rows)}
+    return rows.selectExpr(*(replaced.get(name, quoted(name)) for name in rows.columns))
 
 
 def decode(code: str, meanings: Mapping[str, str]) -> Column:

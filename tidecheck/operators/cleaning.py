@@ -12,6 +12,7 @@ from tidecheck.layout import (
     SHEET_ROW_KEY,
     SITE_HABITAT,
     Sheets,
+    cell_array,
     cell_names,
     map_cells,
     sheet_row_address,
@@ -42,8 +43,7 @@ def non_blank_raw_rows(rows: DataFrame) -> DataFrame:
 def _holds_value(raw_rows: DataFrame) -> str:
     # The lambda also keeps a projection of all cells out of whole-stage code generation, whose one
     # method would be too long for the JVM to compile. Spark then generates a small one per cell.
-    cells = f"cast(array({', '.join(map(quoted, cell_names(raw_rows)))}) AS array<string>)"
-    return f"exists({cells}, _cell -> {is_missing('_cell')} IS FALSE)"
+    return f"exists({cell_array(cell_names(raw_rows))}, _cell -> {is_missing('_cell')} IS FALSE)"
 
 
 def clean_sheets(sheets: Sheets) -> dict[str, DataFrame]:
@@ -77,9 +77,10 @@ def melt(
 ) -> DataFrame:
     """One row per cell of a row table: its address, its ``value`` and the row's ``keep`` columns."""
     names = only or cell_names(rows)
-    cells = F.expr(f"posexplode(array({', '.join(map(quoted, names))})) AS (_at, value)")
+    cells = F.expr(f"posexplode({cell_array(names)}) AS (_at, value)")
+    column_name = f"cast({literal(names)} AS array<string>)[_at] AS column_name"
     return rows.select(*sheet_row_address(tab), cells, *keep).selectExpr(
-        *SHEET_ROW_KEY, f"{literal(names)}[_at] AS column_name", "value", *keep
+        *SHEET_ROW_KEY, column_name, "value", *keep
     )
 
 

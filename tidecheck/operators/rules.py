@@ -23,9 +23,9 @@ HAS_OBSERVATORY = f"{OBSERVATORY} IS NOT NULL"
 class CellRule:
     """Flags ``column`` in each row of a tab where ``fails`` is true.
 
-    All cell rules of a tab share one pass over it. ``fails``, ``message`` and ``repair`` are SQL
-    over the row; the last two are evaluated only for flagged cells. Through ``observatory_cell``
-    they may also read the ``observatory_cells`` of the site's first observatory row.
+    ``fails``, ``message`` and ``repair`` are SQL over the row; the last two are evaluated only for
+    flagged cells. Through ``observatory_cell`` they may also read the ``observatory_cells`` of the
+    site's first observatory row.
     """
 
     name: str

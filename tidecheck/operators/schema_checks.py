@@ -32,6 +32,15 @@ def split_by_presence(
     return held, lacking
 
 
+def declared_cells_only(schemas: SheetSchemas, sheets: Sheets) -> dict[str, DataFrame]:
+    """The row tables without the cells that none of their sheets declares."""
+    declared = {(SHEETS[column.sheet][1], column.column_name) for column in schemas.columns}
+    return {
+        tab: rows.drop(*(name for name in cell_names(rows) if (tab, name) not in declared))
+        for tab, rows in sheets.items()
+    }
+
+
 def _habitats_by(columns: Iterable[DeclaredColumn], *fields: str) -> dict[tuple, tuple[str, ...]]:
     """Group declarations by tab and fields, so that habitats which agree share one rule."""
     habitats = defaultdict(tuple)

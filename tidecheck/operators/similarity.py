@@ -2,40 +2,47 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import literal
 from tidecheck.operators.joins import attach, with_keys
+from tidecheck.sources.scratch import checkpoint
+
+_STRETCHES = 6
 
 
 def within_one_edit(probes: DataFrame, targets: DataFrame, within: Sequence[str]) -> DataFrame:
     """All pairs of a ``probe`` and a ``target`` text at edit ``distance`` 0 or 1 in one group.
 
-    Both inputs are distinct. Two texts are one edit apart when they have the same head and the same
-    tail around a gap that is at most one character wide on each side. So each text is filed under a
-    hash of every such head and tail, and an equi-join on it meets true neighbours only.
+    Both inputs are distinct, and no target is empty. Texts one edit apart have the same head and the
+    same tail around the edit, so they meet in an equi-join on a hash of the two. That is done twice.
+    First a sixth of the text is left out at a time, which rules out most texts with a few keys each.
+    Then single characters are, but only within the stretches that found a partner.
     """
-    length = F.length("probe")
-    lengths = probes.select(*within, F.explode(F.sequence(length - 1, length + 1)).alias("_length"))
-    in_reach = with_keys(
-        targets.withColumn("_length", F.length("target")), lengths.distinct(), [*within, "_length"]
-    ).drop("_length")
+    start, end = (f"{step} * _length div {_STRETCHES}" for step in ("_stretch", "(_stretch + 1)"))
 
-    # The gap behind a text's end holds nothing: that key stands for the whole text.
-    target_keys = _at_each_place(in_reach, "target").select(
-        *targets.columns, F.xxhash64(*_around("target", width=1)).alias("_key")
-    )
-    head, tail = _around("probe", width=1)
-    replaced = F.xxhash64(head, tail)
-    inserted = F.xxhash64(*_around("probe", width=0))
-    deleted = F.xxhash64(F.concat(head, tail), F.lit(""))
-    probe_keys = (
-        _at_each_place(probes, "probe")
-        .select(*probes.columns, F.explode(F.array(replaced, inserted, deleted)).alias("_key"))
-        .distinct()
-    )
+    def keyed(texts: DataFrame, text: str, head: str, tail_from: str) -> DataFrame:
+        around = f"left({text}, int({head})), right({text}, int(_length - {tail_from}))"
+        key = f"xxhash64({', '.join(within)}, _length, {head}, {around})"
+        return texts.withColumn("_key", F.expr(key))
+
+    def by_stretch(texts: DataFrame, text: str) -> DataFrame:
+        stretches = texts.selectExpr("*", f"explode(sequence(0, {_STRETCHES - 1})) AS _stretch")
+        return keyed(stretches.where(f"{start} < {end}"), text, start, end)
+
+    def by_character(stretches: DataFrame, text: str) -> DataFrame:
+        places = stretches.selectExpr("*", f"explode(sequence({start}, {end} - 1)) AS _at")
+        return keyed(places, text, "_at", "(_at + 1)").drop("_length", "_stretch", "_at")
+
+    target_lengths = "explode(sequence(length(probe) - 1, length(probe) + 1)) AS _length"
+    asked = by_stretch(probes.selectExpr("*", target_lengths), "probe")
+    offered = by_stretch(targets.selectExpr("*", "length(target) AS _length"), "target")
+    offered = checkpoint(with_keys(offered, asked.select("_key").distinct(), ["_key"]))
+    asked = with_keys(asked, offered.select("_key").distinct(), ["_key"])
     return (
-        target_keys.join(probe_keys, [*within, "_key"])
+        by_character(offered, "target")
+        .join(by_character(asked, "probe"), [*within, "_key"])
         .drop("_key")
         .distinct()
         .withColumn("distance", F.levenshtein("probe", "target", 1))
@@ -43,15 +50,6 @@ def within_one_edit(probes: DataFrame, targets: DataFrame, within: Sequence[str]
     )
 
 
-def _at_each_place(texts: DataFrame, text: str) -> DataFrame:
-    return texts.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
-
-
-def _around(text: str, width: int) -> tuple[Column, Column]:
-    at = F.col("_at")
-    return F.left(text, at), F.substr(text, at + width + 1)
-
-
 def links_by_match_keys(
     rows: DataFrame, within: Sequence[str], row_id: str, match_keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -61,16 +59,13 @@ def links_by_match_keys(
     id among the rows that agree, which is also linked to itself. So n such rows give n links, and
     not one per pair.
     """
+    # Concatenating gives null, and so no link, as soon as one column is null.
     signatures = (
-        F.struct(
-            F.lit(name).alias("matched_on"),
-            F.array(*(F.col(column).cast("string") for column in columns)).alias("_signature"),
-        )
+        literal(name) + ", " + " || char(0) || ".join(f"string({column})" for column in columns)
         for name, columns in match_keys.items()
     )
-    keyed = rows.select(*within, row_id, F.inline(F.array(*signatures))).where(
-        F.forall("_signature", F.isnotnull)
-    )
+    exploded = f"explode(map({', '.join(signatures)})) AS (matched_on, _signature)"
+    keyed = rows.selectExpr(*within, row_id, exploded).where("_signature IS NOT NULL")
     key = [*within, "matched_on", "_signature"]
     shared = (
         keyed.groupBy(*key)

@@ -1,9 +1,11 @@
 """Running rules over cleaned sheets into one table of cell-level findings.
 
-The cost does not grow by a scan per rule. A tab's cell rules are evaluated together in one pass
-without a shuffle, and all name rules go through one join of narrow rows.
+The cost does not grow by a scan per rule. A tab's cell rules are evaluated together, in one pass
+without a shuffle. Those that need the site's observatory share a second pass, and the name rules a
+third; both read only a few columns, so whole rows never go through a join.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -49,14 +51,18 @@ def validate(
         return {number: rule for number, rule in enumerate(rules) if isinstance(rule, kind)}
 
     parts = [_table_findings(sheets, number, rule) for number, rule in numbered(TableRule).items()]
-    for tab in sheets:
-        if of_tab := {n: rule for n, rule in numbered(CellRule).items() if rule.tab == tab}:
-            parts.append(_cell_findings(sheets, tab, of_tab, keep))
+    passes = defaultdict(dict)
+    for number, rule in numbered(CellRule).items():
+        passes[rule.tab, bool(rule.observatory_cells)][number] = rule
+    for (tab, _), together in passes.items():
+        if tab in sheets:
+            parts.append(_cell_findings(sheets, tab, together, keep))
     if lookups := {n: rule for n, rule in numbered(NameRule).items() if rule.tab in sheets}:
         parts.append(_name_findings(sheets, lookups, names))
     if not parts:
-        nothing = F.lit(None).cast(f"array<struct<{FINDING_SCHEMA}>>")
-        parts.append(next(iter(sheets.values())).where(F.lit(False)).select(F.inline(nothing), *keep))
+        no_rows = next(iter(sheets.values())).where("false")
+        nothing = f"inline(cast(NULL AS array<struct<{FINDING_SCHEMA}>>))"
+        parts.append(no_rows.selectExpr(nothing, *keep))
     return stack_findings(*parts)
 
 

@@ -1,9 +1,12 @@
 """Filling the gaps in the lookup tables by asking the authorities."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.answers import name_in_page, name_in_record
+from tidecheck.operators.picking import greatest_per_key
 from tidecheck.operators.validation import AUTHORITY_KEY
 from tidecheck.plans.authorities.keys import distinct_lookup_keys, unresolved_keys
 from tidecheck.plans.authorities.names import TAXON, read_answers, summarize_answers
@@ -19,7 +22,16 @@ DEFAULT_CONNECTIONS = 4
 
 def answer_store(folder: Folder) -> KeyedTable:
     """Every answer fetched into this folder so far, with the ``name`` found in it."""
-    return KeyedTable(folder / "answers", (*AUTHORITY_KEY, "fetched_at"), f"{ANSWER_SCHEMA}, name string")
+    schema = f"{ANSWER_SCHEMA}, name string"
+    return KeyedTable(folder / "answers", (*AUTHORITY_KEY, "fetched_at"), schema)
+
+
+def known_names(folder: Folder, earlier_answers: DataFrame | None = None) -> DataFrame:
+    """The official names according to the folder's answers and any ``earlier_answers``."""
+    answers = answer_store(folder).read()
+    if earlier_answers is not None:
+        answers = earlier_answers.unionByName(answers.select(*earlier_answers.columns))
+    return summarize_answers(answers)
 
 
 def fetch_unresolved(
@@ -28,28 +40,37 @@ def fetch_unresolved(
     client: Client,
     earlier_answers: DataFrame | None = None,
     connections: int = DEFAULT_CONNECTIONS,
+    ids_per_task: int = 2000,
 ) -> DataFrame:
-    """Ask once about each key that neither ``earlier_answers`` nor the folder has a name for.
+    """Ask once about each key that has none of the ``known_names``, and return the answers.
 
-    The new answers are added to the folder's ``answer_store`` and returned. Those without a name
-    are also published as ``failures``, and will be asked for again next time.
+    They are added to the folder's ``answer_store`` in waves, so that a lost task or a stopped job
+    repeats only a few requests. Those without a name are also published as ``failures``, and will
+    be asked for again next time.
     """
+    wanted = checkpoint(unresolved_keys(keys, known_names(folder, earlier_answers)).select(*AUTHORITY_KEY))
+    waves = math.ceil(wanted.count() / (connections * ids_per_task))
+    page, record = F.expr(name_in_page("body")), F.expr(name_in_record("body"))
+    name = F.when(F.col("status") == 200, F.when(F.col("authority") == TAXON, page).otherwise(record))
+
     store = answer_store(folder)
-    known = store.read()
-    if earlier_answers is not None:
-        known = earlier_answers.unionByName(known.select(*earlier_answers.columns))
-    wanted = unresolved_keys(keys, summarize_answers(known))
+    for wave in range(waves):
+        due = wanted.where(F.pmod(F.xxhash64("lookup_id"), F.lit(waves)) == wave)
+        store.merge(checkpoint(ask_authorities(due, client, connections)).withColumn("name", name))
 
-    page, record = F.expr(name_in_page("body")), F.expr(name_in_record("body"))
-    name = F.when(F.col("authority") == TAXON, page).otherwise(record)
-    answers = ask_authorities(wanted, client, connections)
-    answers = checkpoint(answers.withColumn("name", F.when(F.col("status") == 200, name)))
-    store.merge(answers)
+    asked = store.read().join(wanted, list(AUTHORITY_KEY), "left_semi")
+    answers = greatest_per_key(asked, AUTHORITY_KEY, ["fetched_at"])
     with new_edition(folder) as edition:
         edition.write("failures", answers.where(F.isnull("name")).drop("body", "name"))
     return answers
 
 
+def read_fetched_names(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """A data folder's official names, with those that ``fetch_authority_answers`` has added."""
+    folder = job_folder(spark, output_dir, "fetch_authority_answers")
+    return known_names(folder, read_answers(spark, data_dir))
+
+
 def fetch_authority_answers(
     spark: SparkSession,
     data_dir: str,

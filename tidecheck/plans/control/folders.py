@@ -9,9 +9,8 @@ from tidecheck.functions.datatypes import require_date
 from tidecheck.layout import FILE_NAMES, HABITATS, SHEETS, STANDARD_CELLS, TABS
 from tidecheck.operators.catalog import SheetSchemas
 from tidecheck.operators.rules import Rule
-from tidecheck.plans.authorities.fetching import answer_store, fetch_unresolved
+from tidecheck.plans.authorities.fetching import fetch_unresolved, known_names
 from tidecheck.plans.authorities.keys import keys_in_use
-from tidecheck.plans.authorities.names import summarize_answers
 from tidecheck.plans.control.files import control_files
 from tidecheck.plans.preparation.settings import plan_runs
 from tidecheck.plans.validation.rulebook import logsheet_rules
@@ -75,7 +74,7 @@ def control_site(
     standards = Standards(
         SheetSchemas.from_catalog(scan_catalog(spark, catalog_file)),
         logsheet_rules() if rules is None else rules,
-        summarize_answers(answer_store(folder / "authorities").read()),
+        known_names(folder / "authorities"),
     )
     with new_edition(folder) as edition:
         report = control_files(files, plans, standards, edition)

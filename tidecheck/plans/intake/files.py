@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidecheck.functions import csv_text
 from tidecheck.layout import CELL_KEY, FILE_NAMES, SHEET_KEY, decode, sheet_of_file
-from tidecheck.operators.joins import without_keys
+from tidecheck.operators.joins import with_keys, without_keys
 from tidecheck.operators.picking import computed_once
 from tidecheck.operators.reporting import with_declaration
 from tidecheck.plans.preparation.catalog import read_schemas
@@ -94,24 +94,39 @@ def check_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_datasets(files: DataFrame, plans: DataFrame, edition: Edition) -> DataFrame:
-    """The latest file of every chosen sheet, with its ``header``, for sites where all are readable.
+def _latest_sheets(files: DataFrame) -> DataFrame:
+    pushes = pushed_files.sheet_pushes(files)
+    return pushes.join(pushed_files.latest_pushes(pushes), "file_id", "left_semi")
+
 
-    All other sites are written to the edition's ``rejected_sites``, one row per reason. An older
-    file never stands in for a broken one: its findings would not match what the site sees.
+def rejected_sites(files: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each ``reason`` why a site's files cannot be checked: its settings, or a chosen sheet.
+
+    An older file never stands in for a broken one: its findings would not match what the site sees.
     """
-    pushes = pushed_files.sheet_pushes(files)
-    latest = pushes.join(pushed_files.latest_pushes(pushes), "file_id", "left_semi")
-    wanted = chosen_sheets(plans)
     status = F.coalesce("status", F.lit("not delivered"))
     faults = (
-        wanted.join(pushed_files.inspect_files(latest), list(SHEET_KEY), "left")
-        .where(~pushed_files.is_readable().eqNullSafe(True))
+        chosen_sheets(plans)
+        .join(pushed_files.inspect_files(_latest_sheets(files)), list(SHEET_KEY), "left")
+        .where(status != csv_text.READABLE)
         .select("site_id", F.concat_ws(": ", decode("sheet", FILE_NAMES), status).alias("reason"))
     )
-    rejected = edition.write("rejected_sites", rejected_settings(plans).unionByName(faults))
-    accepted = without_keys(wanted, rejected, ["site_id"])
-    return pushed_files.with_header(latest.join(accepted, list(SHEET_KEY), "left_semi"))
+    return rejected_settings(plans).unionByName(faults)
+
+
+def list_rejected_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site has to put right before its files can be checked, one row per reason."""
+    return rejected_sites(read_table(spark, data_dir, "sheet_files"), plan_site_runs(spark, data_dir))
+
+
+def current_datasets(files: DataFrame, plans: DataFrame, edition: Edition) -> DataFrame:
+    """The latest file of every chosen sheet, with its ``header``, but for the ``rejected_sites``.
+
+    Those are written to the edition under that name.
+    """
+    rejected = edition.write("rejected_sites", rejected_sites(files, plans))
+    accepted = without_keys(chosen_sheets(plans), rejected, ["site_id"])
+    return pushed_files.with_header(with_keys(_latest_sheets(files), accepted, SHEET_KEY))
 
 
 def load_site_datasets(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidecheck.functions.text import clean
 from tidecheck.layout import CELL_KEY, ISSUE_KEY, Sheets, decode
 from tidecheck.operators.catalog import SheetSchemas
-from tidecheck.operators.cleaning import clean_rows
+from tidecheck.operators.cleaning import clean_sheets
 from tidecheck.operators.joins import attach, without_keys
 from tidecheck.operators.picking import greatest_per_key
 from tidecheck.operators.repairs import (
@@ -24,8 +24,8 @@ from tidecheck.operators.repairs import (
 from tidecheck.operators.reporting import with_declaration
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
 from tidecheck.sources.editions import concurrently, publish
-from tidecheck.sources.scratch import checkpoint, stage
-from tidecheck.sources.tables import read_table
+from tidecheck.sources.scratch import checkpoint
+from tidecheck.sources.tables import read_sheets, read_table
 
 # What counts as a slot, from the most literal kind of rewrite to the most general.
 SLOT_PATTERNS = {"value": "(?!)", "numbers": "[0-9]+", "words": r"[0-9]+|\p{L}[\p{L}\p{M}]*"}
@@ -129,14 +129,13 @@ def _with_scope(cells: DataFrame, schemas: SheetSchemas) -> DataFrame:
     return with_declaration(cells, schemas).select(*cells.columns, scope.alias("scope"))
 
 
-def _still_flagged(sheets: Sheets, proposals: DataFrame, standards: Standards) -> DataFrame:
+def _still_flagged(raw: Sheets, proposals: DataFrame, standards: Standards) -> DataFrame:
     """The open findings of the rows concerned, once the proposals are written into them."""
-    repairs = proposals.select(*CELL_KEY, "repair").distinct()
-    patched = {
-        tab: clean_rows(overwrite_cells(rows if tab == "observatory" else rows.dropna(subset=REPAIRS)))
-        for tab, rows in with_stored_repairs(sheets, repairs).items()
-    }
-    return standards.check(patched).where(~has_repair())
+    patched = {}
+    for tab, rows in with_stored_repairs(raw, proposals.select(*CELL_KEY, "repair").distinct()).items():
+        concerned = rows if tab == "observatory" else rows.where(F.isnotnull(REPAIRS))
+        patched[tab] = checkpoint(overwrite_cells(concerned).drop(REPAIRS))
+    return standards.check(clean_sheets(patched)).where(~has_repair())
 
 
 def learn_repair_rewrites(
@@ -148,24 +147,26 @@ def learn_repair_rewrites(
     are kept. They are published as ``proposals``, beside the ``rewrites``; no sheet is changed.
     """
     standards = Standards.read(spark, data_dir)
-    sheets = read_cleaned_sheets(spark, data_dir)
     logged = (
         read_table(spark, data_dir, "finding_log")
         .select("sheet", "column_name", F.expr(clean("value")).alias("value"), *ACROSS_RUNS)
         .where(has_repair() & (F.col("value") != F.col("repair")))
     )
-    examples = greatest_per_key(_with_scope(logged, standards.schemas), ["scope", "value"], ACROSS_RUNS)
-    unrepaired = standards.check(sheets).where(~has_repair() & F.isnotnull("value"))
+    scoped = _with_scope(logged, standards.schemas).select("scope", "value", *ACROSS_RUNS)
+    examples = greatest_per_key(scoped, ["scope", "value"], ACROSS_RUNS)
+    today = standards.check(read_cleaned_sheets(spark, data_dir))
+    unrepaired = today.where(~has_repair() & F.isnotnull("value")).select(*ISSUE_KEY, "value")
 
     with publish(spark, output_dir, "learn_repair_rewrites") as edition:
         rewrites, findings = concurrently(
             spark,
-            lambda: edition.write("rewrites", learn_rewrites(examples.select("scope", "value", "repair"))),
-            lambda: checkpoint(_with_scope(unrepaired.select(*ISSUE_KEY, "value"), standards.schemas)),
+            lambda: edition.write("rewrites", learn_rewrites(examples)),
+            lambda: checkpoint(_with_scope(unrepaired, standards.schemas)),
         )
-        proposals = attach(findings, apply_rewrites(findings, rewrites), ["scope", "value"], "inner")
-        proposals = stage(
-            proposals.select(*ISSUE_KEY, "value", "repair", "frame", "template", "support", "confidence")
+        proposals = checkpoint(
+            attach(findings, apply_rewrites(findings, rewrites), ["scope", "value"], "inner").select(
+                *ISSUE_KEY, "value", "repair", "frame", "template", "support", "confidence"
+            )
         )
-        verified = without_keys(proposals, _still_flagged(sheets, proposals, standards), CELL_KEY)
-        return edition.write("proposals", verified)
+        failed = _still_flagged(read_sheets(spark, data_dir), proposals, standards)
+        return edition.write("proposals", without_keys(proposals, failed, CELL_KEY))

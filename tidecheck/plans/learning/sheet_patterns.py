@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import is_date
-from tidecheck.functions.quoting import quoted
-from tidecheck.functions.text import shape_of
-from tidecheck.layout import CELL_KEY, cell_names
-from tidecheck.operators.cleaning import clean_rows, present_cells
+from tidecheck.functions.text import clean, shape_of
+from tidecheck.layout import CELL_KEY, cell_array, cell_names
+from tidecheck.operators.cleaning import present_cells
 from tidecheck.operators.joins import attach
 from tidecheck.operators.picking import computed_once
 from tidecheck.plans.profiling.columns import COLUMN_KEY
@@ -46,18 +45,20 @@ def discover_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     A row matters only through its outline: which cells are present, and in which order its dates
     stand. Rows are counted by outline first, and columns are paired within the few outlines.
     """
-    rows = clean_rows(read_rows(spark, data_dir, "sampling", spread=True))
+    rows = read_rows(spark, data_dir, "sampling", spread=True)
     names = cell_names(rows)
-    present = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)
-    days = ", ".join(f"if({is_date(quoted(name))}, {quoted(name)}, NULL)" for name in names)
-    ranks = ", ".join(f"array_position(calendar, days[{at}])" for at in range(len(names)))
-    dated = computed_once(rows, "days", f"array({days})")
-    outlines = (
-        computed_once(dated, "calendar", "sort_array(array_distinct(days))")
-        .selectExpr("habitat", f"array({present}) AS present", f"array({ranks}) AS rank")
-        .groupBy("habitat", "present", "rank")
-        .count()
+    steps = {
+        "cells": f"transform({cell_array(names)}, cell -> {clean('cell')})",
+        "days": f"filter(cells, cell -> octet_length(cell) = 10 AND {is_date('cell')})",
+        "calendar": "sort_array(array_distinct(days))",
+    }
+    for name, step in steps.items():
+        rows = computed_once(rows, name, step)
+    outline = (
+        "transform(cells, cell -> cell IS NOT NULL) AS present",
+        "transform(cells, cell -> nullif(array_position(calendar, cell), 0)) AS rank",
     )
+    outlines = rows.selectExpr("habitat", *outline).groupBy("habitat", "present", "rank").count()
 
     support, holds, weight = F.col("support"), F.col("holds"), F.col("count")
     columns = F.arrays_zip("name", "present", "rank")

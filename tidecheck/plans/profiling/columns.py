@@ -7,8 +7,8 @@ from tidecheck.functions.datatypes import BUILT_IN_TYPES, URI_TYPE
 from tidecheck.functions.text import is_present, strip
 from tidecheck.layout import SHEET_KEY, union_all
 from tidecheck.operators.cleaning import melt, non_blank_raw_rows, present_cells
+from tidecheck.operators.schema_checks import check_cells, declared_cells_only
 from tidecheck.plans.preparation.catalog import read_schemas
-from tidecheck.plans.validation.schema import type_mismatches
 from tidecheck.sources.tables import read_sheets
 
 COLUMN_KEY = ("sheet", "column_name")
@@ -28,14 +28,14 @@ INFERENCE_PERCENT = 90
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and declared column: how many cells are filled, padded or spelt as missing."""
-    cells = union_all(
-        melt(non_blank_raw_rows(rows), tab)
-        for tab, rows in read_sheets(spark, data_dir, spread=True).items()
-    )
+    schemas = read_schemas(spark, data_dir)
+    raw = read_sheets(spark, data_dir, spread=True)
+    sheets = declared_cells_only(schemas, {tab: non_blank_raw_rows(raw[tab]) for tab in raw})
+    cells = union_all(melt(rows, tab) for tab, rows in sheets.items())
     stripped = F.col("stripped")
     present = F.expr(is_present("stripped"))
     return (
-        cells.join(read_schemas(spark, data_dir).to_frame(spark), list(COLUMN_KEY), "left_semi")
+        cells.join(schemas.to_frame(spark), list(COLUMN_KEY), "left_semi")
         .withColumn("stripped", F.expr(strip("value")))
         .groupBy(*SHEET_KEY, "column_name")
         .agg(
@@ -58,7 +58,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*COLUMN_KEY)
         .agg(
             F.count("*").alias("present"),
-            *(F.count_if(test).alias(name) for name, test in tests.items()),
+            *(F.count(F.when(test, 1)).alias(name) for name, test in tests.items()),
         )
     )
 
@@ -96,7 +96,10 @@ def approx_frequent_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     10,000 items, it is off by less than 0.03% of a column's findings, and no more than 100 values
     can reach the threshold.
     """
-    mismatches = type_mismatches(spark, data_dir, read_schemas(spark, data_dir), spread=True)
+    tested_types = (name for name, test in BUILT_IN_TYPES.items() if test)
+    schemas = read_schemas(spark, data_dir).of_types(*tested_types)
+    sheets = declared_cells_only(schemas, read_sheets(spark, data_dir, spread=True))
+    mismatches = check_cells(schemas, present_cells(sheets))
     top, total = F.expr("approx_top_k(value, 100, 10000)"), F.col("column_findings")
     return (
         mismatches.groupBy("column_name")

@@ -3,51 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecheck.layout import union_all
-from tidecheck.operators.cleaning import drop_blank_rows
+from tidecheck.layout import ISSUE_KEY, SHEET_ROW_KEY, union_all
+from tidecheck.operators.cleaning import non_blank_raw_rows
 from tidecheck.operators.repairs import has_repair
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
 from tidecheck.sources.scratch import checkpoint
+from tidecheck.sources.tables import read_sheets
 
 
 def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings, sites and rows by sheet, column and rule, with subtotals and a grand total.
 
-    The distinct counts are exact. They come from adding up in steps, by row and then by site, which
-    shuffles far less than two distinct aggregates at four levels would.
+    The distinct counts are exact. Marking the first finding of each row and of each cell turns them
+    into sums, so the findings are shuffled once and the levels are formed from counts per site.
     """
     findings = Standards.read(spark, data_dir).check(read_cleaned_sheets(spark, data_dir))
     levels = ("sheet", "column_name", "rule_name")
-    group = ("detail", *levels)
-    detail = F.col("detail")
-
-    def totals(*names: str):
-        return (F.sum(name).alias(name) for name in names)
-
-    by_row = (
-        findings.withColumn("detail", F.explode(F.lit(list(range(len(levels) + 1)))))
-        .groupBy(
-            detail,
-            *(F.when(detail > depth, F.col(name)).alias(name) for depth, name in enumerate(levels)),
-            "site_id",
-            F.col("sheet").alias("row_sheet"),
-            "row_no",
+    in_row = Window.partitionBy(*SHEET_ROW_KEY).orderBy("column_name")
+    row_no, detail = F.col("row_no"), F.col("detail")
+    by_rule = (
+        findings.select(*ISSUE_KEY, has_repair().alias("repairable"))
+        .withColumn("column_before", F.lag("column_name").over(in_row))
+        .groupBy("site_id", *levels)
+        .agg(
+            F.count("*").alias("findings"),
+            F.count_if("repairable").alias("repairable"),
+            F.count(row_no).alias("of_rule"),
+            F.count(F.when(~F.equal_null("column_before", "column_name"), row_no)).alias("of_cell"),
+            F.count(F.when(F.isnull("column_before"), row_no)).alias("of_row"),
         )
-        .agg(F.count("*").alias("findings"), F.count_if(has_repair()).alias("repairable"))
     )
-    by_site = by_row.groupBy(*group, "site_id").agg(
-        *totals("findings", "repairable"), F.count("row_no").alias("flagged_rows")
-    )
-    return by_site.groupBy(*group).agg(
-        *totals("findings", "repairable"), F.count("*").alias("sites"), *totals("flagged_rows")
+    totals = [F.sum(name).alias(name) for name in ("findings", "repairable")]
+    distinct_rows = F.expr("CASE detail WHEN 3 THEN of_rule WHEN 2 THEN of_cell ELSE of_row END")
+    return (
+        by_rule.withColumn("detail", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumns({name: F.when(detail > n, F.col(name)) for n, name in enumerate(levels)})
+        .groupBy(detail, *levels, "site_id")
+        .agg(*totals, F.sum(distinct_rows).alias("rows"))
+        .groupBy(detail, *levels)
+        .agg(*totals, F.count("*").alias("sites"), F.sum("rows").alias("flagged_rows"))
     )
 
 
 def site_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sites by their share of rows that need no manual fix, and name their worst column."""
-    sheets = read_cleaned_sheets(spark, data_dir)
-    findings = Standards.read(spark, data_dir).check(sheets)
-    checked = union_all(drop_blank_rows(rows).select("site_id") for rows in sheets.values())
+    findings = Standards.read(spark, data_dir).check(read_cleaned_sheets(spark, data_dir))
+    raw = read_sheets(spark, data_dir).values()
+    checked = union_all(non_blank_raw_rows(rows).select("site_id") for rows in raw)
     scores = checkpoint(
         checked.groupBy("site_id")
         .agg(F.count("*").alias("checked_rows"))

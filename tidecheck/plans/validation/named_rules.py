@@ -47,6 +47,12 @@ def rule_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select(*RULE_COLUMNS)
 
 
+def rule_depth_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth rule with cells compared as text, to reconcile reports that were made that way."""
+    findings = _run(spark, data_dir, rulebook.depth_rules(as_text=True), "sampling", "observatory")
+    return findings.select(*RULE_COLUMNS)
+
+
 def rule_sample_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample ids that are missing, or differ from what the row and its observatory spell."""
     findings = _run(spark, data_dir, rulebook.sample_id_rules(), "sampling", "observatory")

@@ -1,5 +1,6 @@
 """The network's 19 named rules, in nine families."""
 
+from dataclasses import replace
 from functools import partial
 
 from tidecheck.functions.quoting import literal
@@ -70,19 +71,18 @@ def depth_rules(as_text: bool = False) -> list[Rule]:
 
 def sample_id_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[Rule]:
     """Every sample has an id, and it is the one that its row and its observatory spell."""
+    name, diagnosis = "source_mat_id", "source_mat_id error"
     expected = _expected_sample_id(id_prefix)
-    differs = f"{rules.HAS_OBSERVATORY} AND source_mat_id != {expected}"
-    should_match = fill_template("source_mat_id should match ^{expected}$", expected=expected)
-    rule = CellRule(
-        name="source_mat_id",
-        tab="sampling",
-        column="source_mat_id",
-        fails=f"{rules.is_left_out('source_mat_id')} OR {differs}",
-        diagnosis="source_mat_id error",
-        message=f"if(source_mat_id IS NULL, 'source_mat_id is missing', {should_match})",
+    missing = CellRule(
+        name, "sampling", name, rules.is_left_out(name), diagnosis, "'source_mat_id is missing'"
+    )
+    different = replace(
+        missing,
+        fails=f"{rules.HAS_OBSERVATORY} AND source_mat_id != {expected}",
+        message=fill_template("source_mat_id should match ^{expected}$", expected=expected),
         observatory_cells=("so_id", "wa_id"),
     )
-    return [rule]
+    return [missing, different]
 
 
 def _expected_sample_id(prefix: str) -> str:

@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import URI_TYPE, is_uri
-from tidecheck.layout import CELL_KEY, SHEETS, TABS, cell_names
+from tidecheck.layout import CELL_KEY, SHEETS, TABS
 from tidecheck.operators.catalog import SheetSchemas
-from tidecheck.operators.cleaning import clean_rows
-from tidecheck.operators.schema_checks import requirement_rules, type_rules
+from tidecheck.operators.cleaning import clean_sheets
+from tidecheck.operators.schema_checks import declared_cells_only, requirement_rules, type_rules
 from tidecheck.operators.validation import validate
-from tidecheck.plans.preparation.catalog import read_schemas
+from tidecheck.plans.preparation.catalog import load_schema_catalog, read_schemas
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
+from tidecheck.sources.editions import publish
 from tidecheck.sources.tables import read_sheets
 
 
-def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing columns, missing mandatory values and cells of the wrong type, in all sheets."""
+def check_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Missing columns, missing mandatory values and cells of the wrong type, in all sheets.
+
+    Catalog entries whose type is unknown let any text pass; they are listed in ``unknown_types``.
+    """
+    unknown = load_schema_catalog(spark, data_dir).where("NOT known_type")
+    with publish(spark, output_dir, "check_schema") as edition:
+        edition.write("unknown_types", unknown)
     findings = Standards(read_schemas(spark, data_dir)).check(read_cleaned_sheets(spark, data_dir))
     return findings.select(*CELL_KEY, "diagnosis", "value")
 
@@ -25,19 +32,14 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells of mandatory columns, outside blank rows."""
     sheets = read_cleaned_sheets(spark, data_dir)
-    return validate(sheets, requirement_rules(read_schemas(spark, data_dir), sheets)).select(*CELL_KEY)
+    rules = requirement_rules(read_schemas(spark, data_dir), sheets)
+    return validate(sheets, rules).select(*CELL_KEY)
 
 
-def type_mismatches(
-    spark: SparkSession, data_dir: str, schemas: SheetSchemas, spread: bool = False
-) -> DataFrame:
+def type_mismatches(spark: SparkSession, data_dir: str, schemas: SheetSchemas) -> DataFrame:
     """The address and ``value`` of each cell that fails its type. Only declared cells are read."""
-    declared = {(SHEETS[column.sheet][1], column.column_name) for column in schemas.columns}
-    tabs = sorted({tab for tab, _ in declared}) or TABS
-    sheets = {
-        tab: clean_rows(rows, [name for name in cell_names(rows) if (tab, name) in declared])
-        for tab, rows in read_sheets(spark, data_dir, tabs, spread).items()
-    }
+    tabs = sorted({SHEETS[column.sheet][1] for column in schemas.columns}) or TABS
+    sheets = clean_sheets(declared_cells_only(schemas, read_sheets(spark, data_dir, tabs)))
     return validate(sheets, type_rules(schemas, sheets)).select(*CELL_KEY, "value")
 
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +11,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, made ready to take checkpoints.
 
     A local session without that setting gets a temporary folder. A cluster must name a shared one.
     """
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if urlparse(named).path.strip("./") + "/" not in (in_use or ""):
+            context.setCheckpointDir(named)
+        return named.rstrip("/")
+    if in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tidecheck-"))
-    return (named or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidecheck-"))
+    return context.getCheckpointDir()
 
 
 def folder_or_new(spark: SparkSession, output_dir: str | None) -> str:
@@ -35,7 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, whose true size Spark knows when it plans a join."""
+    """Like ``checkpoint``, but as Parquet, whose true size Spark knows when it plans a join."""
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     rows.write.parquet(path)

@@ -51,21 +51,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_rows(spark: SparkSession, data_dir: str, tab: str, spread: bool = False) -> DataFrame:
-    """A tab's row table, with whatever cells it holds.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a row table that is too small to give every core a split of its files.
 
-    Jobs that do much work per cell ask to ``spread`` it. A table too small to give every core a
-    split is then dealt out by row address; a larger one is never shuffled for this.
+    This is for jobs that do much work per cell. A larger table is never shuffled for it.
     """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files, size = Folder(spark, path).files_and_bytes()
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    is_small = files < tasks and size < cores * _SPLIT_BYTES_PER_CORE
+    return rows.repartition(tasks, *ROW_KEY) if is_small else rows
+
+
+def read_rows(spark: SparkSession, data_dir: str, tab: str, spread: bool = False) -> DataFrame:
+    """A tab's row table, with whatever cells it holds; on request ``spread_if_small``."""
     path = table_path(data_dir, f"{tab}_rows")
     rows = spark.read.parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        files, size = Folder(spark, path).files_and_bytes()
-        tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-        if files < tasks and size < cores * _SPLIT_BYTES_PER_CORE:
-            return rows.repartition(tasks, *ROW_KEY)
-    return rows
+    return spread_if_small(rows, path) if spread else rows
 
 
 def read_sheets(

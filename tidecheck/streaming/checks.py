@@ -20,7 +20,7 @@ from tidecheck.sources.editions import job_folder
 from tidecheck.sources.keyed_table import KeyedTable
 from tidecheck.sources.pushed_files import PUSH_ORDER
 from tidecheck.sources.scratch import checkpoint, stage
-from tidecheck.sources.tables import read_rows
+from tidecheck.sources.tables import read_rows, spread_if_small, table_path
 from tidecheck.streaming.running import catch_up, for_each_batch, read_stream
 
 _COUNTS = ("checked_rows", "missing_values", "type_mismatches", "missing_columns")
@@ -43,8 +43,9 @@ def stream_sampling_checks(
     from joins with the observatories and the official names.
     """
     standards = Standards.read(spark, data_dir)
+    arriving = read_stream(spark, data_dir, "sampling_rows", files_per_batch)
     sheets = {
-        "sampling": clean_rows(read_stream(spark, data_dir, "sampling_rows", files_per_batch)),
+        "sampling": clean_rows(spread_if_small(arriving, table_path(data_dir, "sampling_rows"))),
         "observatory": clean_rows(read_rows(spark, data_dir, "observatory")),
     }
     rules = [*standards.rules, *schema_rules(standards.schemas, sheets)]
