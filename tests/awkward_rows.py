@@ -37,7 +37,8 @@ URIS = (
 
 TYPICAL = {
     "source_mat_id": (
-        "SAMPLE_A_B_240229_3um_1 sample_a_b_240229_3um_1 SAMPLE_A_B_240229_meio_1 SAMPLE___um_ S1 S2"
+        "SAMPLE_A_B_240229_3um_1 sample_a_b_240229_3um_1 SAMPLE_A_B_240229_meio_1 "
+        "SAMPLE___um_ S1 S2"
     ).split(),
     "samp_start": (
         "2021-06-08T10:30 2021-06-08T23:59Z 2021-06-08T10:30+23:59 2021-06-08T10:30-0200 "
@@ -49,7 +50,7 @@ TYPICAL = {
     "tax_id": TAXA,
     "scientific_name": ("Alga (one)", "Alga & <two>", "Alga &lt;"),
     "failure": ("TRUE", "false", "1", "0.0", "y", "falſe"),
-    "biomass": ("a 1.5E-3", "x; b 2", "a 1; x", "a 1e-3", "a\nb\x1c٣;", "a 1|2", "a 1; " * 900 + "b"),
+    "biomass": (*"a 1.5E-3,x; b 2,a 1; x,a 1e-3,a\nb\x1c٣;,a 1|2".split(","), "a 1; " * 900 + "b"),
     "chem_administration": (
         "CHEBI:12345 2021-99-99",
         "CHEBI:1234 2021-06-08",
@@ -102,7 +103,9 @@ RECORDS = (
 )
 
 BROKEN_FILES = (None, "", " \t\r\n\n", BYTE_ORDER_MARK, 'a\n"x""', "a,b\n1,2,3", 'a\n1,2\n"open')
-ODD_FILES = 'a|""\n""\n|,\n,\n|a,b\n"x"y"z,w"\n|a,b\r\n1\r2,3\r|a\n \n" "\n\t|a,a,\n1,2,3'.split("|")
+ODD_FILES = (
+    'a|""\n""\n|,\n,\n|a,b\n"x"y"z,w"\n|a,b\r\n1\r2,3\r|a\n \n" "\n\t|a,a,\n1,2,3'
+).split("|")
 
 
 def _cell(lot, name):

@@ -7,10 +7,15 @@ from urllib.response import addinfourl
 
 import pytest
 
-from tests.support import assert_same_rows, bag, sheet_row, write_tables
-from tidecheck.plans.authorities.fetching import fetch_authority_answers
+from tests.support import assert_same_rows, bag, frame, sheet_row, write_tables
+from tidecheck.plans.authorities.fetching import (
+    fetch_authority_answers,
+    fetch_unresolved,
+    read_fetched_names,
+)
 from tidecheck.sources.authority_client import Answer, HttpClient
 from tidecheck.sources.editions import current_edition
+from tidecheck.sources.folders import Folder
 
 
 def refusal(status):
@@ -66,3 +71,15 @@ def test_each_unresolved_id_is_asked_for_once_and_only_failures_again(spark, tmp
     assert requests.value == 3
     failures = current_edition(spark, tmp_path / "out", "fetch_authority_answers").read("failures")
     assert_same_rows(bag(failures.select("lookup_id", "error")), [("failing", "busy")])
+    names = read_fetched_names(spark, data_dir, tmp_path / "out").select("lookup_id", "name")
+    assert_same_rows(bag(names), [("known", "Alga"), ("new", "Alga"), ("failing", None)])
+
+
+def test_an_unreachable_authority_is_logged_wave_by_wave(spark, tmp_path):
+    client = HttpClient({"taxon": f"file://{tmp_path}/absent/{{id}}"}, pause_seconds=0)
+    keys = frame(spark, [("taxon", str(n)) for n in range(9)], "authority string, lookup_id string")
+    folder = Folder(spark, str(tmp_path))
+    answers = fetch_unresolved(keys, folder, client, connections=2, ids_per_task=2).collect()
+    assert sorted(row.lookup_id for row in answers) == list("012345678")
+    assert all(row.status is None and "URLError" in row.error for row in answers)
+    assert len((folder / "answers").children()) == 3

@@ -103,7 +103,8 @@ def test_possessive_biomass_pattern_accepts_what_the_plain_one_does(spark):
 
 
 def test_very_long_cells_are_judged_like_short_ones(spark):
-    chemicals, biomass = (matches_whole("text", form) for form in (CHEMICAL_PATTERN, BIOMASS_PATTERN))
+    chemicals = matches_whole("text", CHEMICAL_PATTERN)
+    biomass = matches_whole("text", BIOMASS_PATTERN)
     items = "CHEBI:12345 2021-06-08; " * 50_000
     assert evaluate(spark, chemicals, [items, items + "x"]) == [True, False]
     assert evaluate(spark, biomass, ["a " + "1" * 10**6 + "x"]) == [False]
@@ -182,10 +183,13 @@ def test_every_short_csv_text_is_read_like_the_plain_reader_does(spark):
     header = csv_text.split_fields(csv_text.header_record("text"))
     verdict = csv_text.file_status("text", f"size({header})")
     parts = f"transform({csv_text.split_records('text')}, r -> {csv_text.split_fields('r')})"
-    found = evaluate(spark, f"struct({verdict}, {parts})", texts)
-    for text, (status, records) in zip(texts, found):
+    shorts = csv_text.count_short_records("text", f"size({header})")
+    found = evaluate(spark, f"struct({verdict}, {parts}, {shorts})", texts)
+    for text, (status, records, short) in zip(texts, found):
         wanted = read_character_by_character(text)
         assert (status, records if status == "ok" else None) == wanted, repr(text)
+        if status == "ok":
+            assert short == sum(len(record) < len(records[0]) for record in records), repr(text)
 
 
 def test_joined_fields_read_back_in_another_reader(spark):

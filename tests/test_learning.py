@@ -79,7 +79,11 @@ def test_triage_ignores_the_verdicts_that_it_predicts(spark, tmp_path, past_verd
 def test_rewrites_carry_over_to_unseen_values(spark):
     days = ("2022-08-14", "2022-09-09", "2025-05-13")
     examples = {
-        "number": [("7,84", "7.84"), ("1,1", "1.1"), ("12,5", "12.5"), ("3 m", "3"), ("4 m", "4")],
+        "number": [
+            *((f"{n},84", f"{n}.84") for n in (7, 8, 9)),
+            *((f"{n} m", f"{n}") for n in (2, 3, 4)),
+            *((f"{n}m", f"{n}") for n in (3, 4)),
+        ],
         "date": [("/".join(reversed(day.split("-"))), day) for day in days],
         "name": [("reef, ada", "Ada Reef"), ("kelp, bo", "Bo Kelp"), ("cove, cy", "Cy Cove")],
         "braces": [("{1}", "{}1"), ("{2}", "{}2"), ("{3}", "{}3"), ("none", "{0}")],
@@ -87,13 +91,14 @@ def test_rewrites_carry_over_to_unseen_values(spark):
     }
     repairs = [
         ("number", "100,25", "100.25"),
-        ("number", "3 m", "3"),
+        ("number", "5 m", "5"),
         ("date", "01/02/2003", "2003-02-01"),
         ("name", "éstuary, di", "Di Éstuary"),
         ("braces", "{44}", "{}44"),
         ("braces", "none", "{0}"),
     ]
-    left_alone = [("number", "5 m"), ("date", "1,5"), ("guesswork", "99"), ("number", None)]
+    left_alone = [("number", "5m"), ("number", None), ("date", "1,5")]
+    left_alone += [("guesswork", "99"), ("guesswork", "570")]
     rows = [(scope, *pair) for scope, pairs in examples.items() for pair in pairs]
     rewrites = learn_rewrites(frame(spark, rows, "scope string, value string, repair string"))
     values = frame(spark, repairs + left_alone, "scope string, value string")
@@ -124,10 +129,11 @@ def retyped(row, lot):
     year, month, day = row["collection_date"].split("-")
     given, family = row["sampl_person"].split(" ", 1)
     sample_id = row["source_mat_id"]
+    names = [f"{family}, {given}", f"{given[0]}. {family}", f"{given} {family.upper()}"]
     variants = {
         "source_mat_id": [sample_id.lower(), sample_id.replace("_", " "), sample_id[7:], "?", None],
         "collection_date": [f"{day}/{month}/{year}", year + month + day, f"1999-{month}-{day}", ""],
-        "sampl_person": [f"{family}, {given}", f"{given[0]}. {family}", f"{given} {family.upper()}"],
+        "sampl_person": names,
         "depth": [row["depth"].replace(".", ",") + " m"],
         "replicate": [row["replicate"] + ".0", None],
         "samp_start": [None],
@@ -136,6 +142,18 @@ def retyped(row, lot):
     return dict(row, **changes, row_no=row["row_no"] + 10**6)
 
 
+def test_a_wrong_cell_does_not_turn_a_sample_into_its_sibling(spark):
+    outing = dict(collection_date="2021-06-08", depth="5", replicate="1", sampl_person="Ada Reef")
+    entries = [("3um", "3"), ("200um", "3"), ("3um", "3.0 µm")]
+    rows = [
+        sheet_row(row_no, source_mat_id=f"SAMPLE_210608_{in_id}_1", size_frac_up=in_cell, **outing)
+        for row_no, (in_id, in_cell) in enumerate(entries)
+    ]
+    linked = link_samples(frame(spark, rows, SCHEMAS["sampling_rows"]))
+    groups = linked.select("row_no", "first_row_no", "entries")
+    assert_same_rows(bag(groups), [(0, 0, 2), (2, 0, 2)])
+
+
 def test_reentered_samples_are_linked_and_their_siblings_are_not(spark, medium_dir):
     lot = random.Random(0)
     forms = {

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, bag, run_sql, write_tables
 from tidecheck.cli import main
 from tidecheck.layout import TABS, union_all
 from tidecheck.operators.cleaning import melt
+from tidecheck.plans.control.files import quality_control_files
 from tidecheck.plans.control.folders import control_repositories, control_site
 from tidecheck.plans.control.tables import quality_control_run
 from tidecheck.plans.validation.rulebook import ENVIRONMENT_URI, ORGANIZATION_URI, logsheet_rules
@@ -161,3 +162,35 @@ def test_transformed_tables_hold_the_filtered_values_with_their_repairs(spark, m
         LEFT JOIN (FROM findings WHERE repair <> '') USING (site_id, sheet, row_no, column_name)
     """
     assert_same_rows(bag(cells), bag(run_sql(wanted, mixed_dir)))
+
+
+def test_written_files_hold_every_field_of_the_pushed_ones(spark, mixed_dir, tmp_path):
+    quality_control_files(spark, mixed_dir, tmp_path)
+    edition = current_edition(spark, tmp_path, "quality_control_files")
+
+    def fields_written(step):
+        for path in Path(edition.path(step)).glob("*/*/part-*"):
+            site_id, habitat, tab = path.parent.name.removeprefix("sheet=").split("_")
+            with open(path, newline="", encoding="utf-8") as file:
+                header, *records = csv.reader(file)
+            names = [name if header.index(name) == n else "" for n, name in enumerate(header)]
+            for record_no, record in enumerate(records, start=1):
+                for name, field in zip(names, record, strict=True):
+                    yield int(site_id), habitat[0] + tab[0], record_no, name or None, field
+
+    steps = f"""
+        WITH current AS ({statement("dataset_files")}),
+             pushed AS (FROM ({statement("pushed_cells")}) SEMI JOIN current USING (file_id)),
+             kept AS ({statement("filtered_cells", raw_cells="pushed")}),
+             cells AS ({statement("clean_cells", raw_cells="kept")}),
+             findings AS ({statement("validate_logsheets", raw_cells="kept")})
+    """
+    filtered = "SELECT site_id, sheet, row_no, column_name, raw FROM kept"
+    transformed = """
+        SELECT site_id, sheet, dense_rank() OVER (PARTITION BY site_id, sheet ORDER BY row_no),
+               column_name, coalesce(repair, cells.value, '')
+        FROM cells
+        LEFT JOIN (FROM findings WHERE repair <> '') USING (site_id, sheet, row_no, column_name)
+    """
+    assert_same_rows(fields_written("filtered"), bag(run_sql(steps + filtered, mixed_dir)))
+    assert_same_rows(fields_written("transformed"), bag(run_sql(steps + transformed, mixed_dir)))

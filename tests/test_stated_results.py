@@ -1,9 +1,13 @@
 """Every batch job whose result is stated in SQL gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 import pytest
 
-from tests.support import assert_as_stated, plan_of
+from tests.support import assert_as_stated, plan_of, sheet_row, write_tables
 from tidecheck.jobs import JOBS
+from tidecheck.sources.pushed_files import RECORDS_PER_CHUNK
 from tidecheck.sql_statements import statement_names
 
 STATED = sorted(name for name in JOBS.keys() & statement_names() if not name.startswith("stream_"))
@@ -15,3 +19,40 @@ def test_job_gives_the_stated_result(spark, mixed_dir, name):
     assert assert_as_stated(result, name, mixed_dir).num_rows > 0
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert unwanted not in plan_of(result)
+
+
+def test_every_job_copes_with_tables_that_hold_no_values(spark, tmp_path):
+    day = datetime(2025, 11, 1)
+    blank_rows = [sheet_row(1), sheet_row(2, received_at=day)]
+    data_dir = write_tables(
+        tmp_path,
+        sampling_rows=blank_rows,
+        measured_rows=blank_rows,
+        sheet_files=[(1, 1, "water_sampling.csv", day)],
+        site_settings=[(1,)],
+        schema_catalog=[(1,)],
+        person_responses=[("1", day)],
+        finding_log=[(1, day, "ws", None, "depth", "rule", 1, "odd")],
+    )
+
+    def check(name):
+        result = JOBS[name](spark, data_dir)
+        if name in statement_names():
+            assert_as_stated(result, name, data_dir)
+        else:
+            assert result.count() == (name == "learn_finding_triage"), name
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(check, JOBS))
+
+
+def test_row_numbers_run_on_across_the_chunks_of_a_long_file(spark, tmp_path):
+    def push(file_id, size):
+        records = "".join(f'{n},"a\n{n % size}"\n\n' for n in range(1, size + 1))
+        return file_id, 1, "water_sampling.csv", datetime(2025, 1, 1), "n,note\n" + records
+
+    sizes = (RECORDS_PER_CHUNK, 2 * RECORDS_PER_CHUNK + 1, RECORDS_PER_CHUNK - 1)
+    files = [push(file_id, size) for file_id, size in enumerate(sizes)]
+    data_dir = write_tables(tmp_path, sheet_files=files)
+    for name in ("scan_sheet_files", "diff_sheet_pushes"):
+        assert_as_stated(JOBS[name](spark, data_dir), name, data_dir)

@@ -25,7 +25,8 @@ from tidecheck.sources.text_formats import (
     write_text_table,
 )
 
-TEXTS = [*ANY_TEXT, *PADDING, BYTE_ORDER_MARK, *'\r|NA|007|\\|\\"| a |a\x00b'.split("|"), "x" * 10**5]
+TEXTS = [*ANY_TEXT, *PADDING, BYTE_ORDER_MARK, "x" * 10**5]
+TEXTS += ["\r", "NA", "007", "\\", '\\"', " a ", "a\x00b"]
 
 
 def records_of(path):

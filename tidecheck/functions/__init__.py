@@ -1,6 +1,6 @@
 """Expressions over text. They all run in the JVM and never raise on dirty input.
 
 Each function takes and returns Spark SQL, so ``is_date(strip("ship_date"))`` can go straight into
-``where``, ``selectExpr`` or ``expr``. A rule set has thousands of expression nodes: as text it needs
-no session and reaches the JVM in one call, instead of one call per node.
+``where``, ``selectExpr`` or ``expr``. A rule set has thousands of expression nodes: as text it
+needs no session and reaches the JVM in one call, instead of one call per node.
 """

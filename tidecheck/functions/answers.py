@@ -38,7 +38,7 @@ def name_in_record(body: str) -> str:
     """The given and family name of a JSON person record; null unless both are JSON strings.
 
     Spark stops reading after the first JSON value and would overlook damage behind it. So the body
-    is parsed in a list between two seals, which stand one item apart only if all of it is one value.
+    is parsed in a list between two seals, which end up one item apart only if it is one value.
     """
     seal = f"string(xxhash64({body}))"
     envelope = fill_template(

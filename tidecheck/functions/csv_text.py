@@ -1,8 +1,8 @@
 """Splitting and joining CSV text that is held in a column.
 
 Spark's CSV reader wants one header for all files, whereas every pushed file has its own, so the
-text is cut with patterns instead. All their repeats are possessive: matching takes linear time and
-constant stack, however long the file.
+text is cut with patterns instead. They never backtrack into a field: matching takes linear time
+and constant stack, however long the file.
 
 A field that opens with a quote may hold commas, line breaks and doubled quotes; any other quote is
 text. Lines end in LF or CRLF. A byte-order mark and lines of only spaces and tabs are skipped.
@@ -13,8 +13,8 @@ from tidecheck.functions.text import or_empty, replace_matches
 
 READABLE = "ok"
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_QUOTED_TEXT = r'(?>[^"]*(?:""[^"]*)*+)'
+_FIELD = rf'(?>(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"(?:\r?\n|\z)"
 _START = r"\A\x{FEFF}?+"
@@ -52,10 +52,14 @@ def _with_count(before: str, count: str, after: str) -> str:
     return f"concat({literal(before)}, {count}, {literal(after)})"
 
 
-def count_short_records(records: str, header_fields: str) -> str:
-    """How many of these record texts have fewer fields than the header."""
-    full = _with_count(rf"\A{_FIELD}(?:,{_FIELD}){{", f"{header_fields} - 1", "}+")
-    return f"size(filter({records}, record -> NOT record RLIKE {full}))"
+def count_short_records(content: str, header_fields: str) -> str:
+    """How many records of a readable file have fewer fields than its header."""
+    up_to_a_short_record = _with_count(
+        rf"(?>{_START}|\G)(?:{_SKIPPED_LINES}{_FIELD}(?:,{_FIELD}){{",
+        f"{header_fields} - 1",
+        rf"}}+{_LINE_END})*+{_SKIPPED_LINES}(?!\z){_RECORD}{_LINE_END}",
+    )
+    return f"regexp_count({content}, {up_to_a_short_record})"
 
 
 def file_status(content: str, header_fields: str) -> str:

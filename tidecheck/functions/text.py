@@ -83,7 +83,8 @@ def ascii_lower(text: str) -> str:
 
 def regex(pattern: str) -> str:
     r"""A Java pattern as a constant, in which ``\s`` is ``WHITE_SPACE`` and ``\d`` any digit."""
-    return literal(re.sub(r"\\.", lambda escape: _UNICODE_CLASSES.get(escape[0], escape[0]), pattern))
+    widened = re.sub(r"\\.", lambda escape: _UNICODE_CLASSES.get(escape[0], escape[0]), pattern)
+    return literal(widened)
 
 
 def matches_whole(text: str, pattern: str) -> str:
@@ -93,7 +94,7 @@ def matches_whole(text: str, pattern: str) -> str:
 
 
 def first_match(text: str, pattern: str, group: int = 0) -> str:
-    """What a ``regex``, or one of its groups, first matches in the text; null if that is nothing."""
+    """What a ``regex``, or one of its groups, first matches in the text; null if nothing."""
     return empty_to_null(f"regexp_extract({text}, {regex(pattern)}, {group})")
 
 

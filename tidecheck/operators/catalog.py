@@ -53,7 +53,8 @@ def _declarations(catalog: DataFrame) -> DataFrame:
     the tab's name.
     """
     named_sheets = (
-        f"if(contains(logsheet_type, '{habitat[0]}') AND contains(logsheet_tab, '{tab}'), '{alias}', NULL)"
+        f"if(contains(logsheet_type, '{habitat[0]}') AND contains(logsheet_tab, '{tab}'), "
+        f"'{alias}', NULL)"
         for alias, (habitat, tab) in SHEETS.items()
     )
     exempt = f"array_contains({literal(ALWAYS_OPTIONAL)}, array(sheet, logsheet_column_title))"
@@ -135,7 +136,9 @@ class SheetSchemas:
 
     def declared_names(self) -> Column:
         """The array of the column names that are declared for each row's ``sheet``."""
-        names = {alias: [c.column_name for c in self.columns if c.sheet == alias] for alias in SHEETS}
+        names = {alias: [] for alias in SHEETS}
+        for column in self.columns:
+            names[column.sheet].append(column.column_name)
         return F.expr(f"cast({literal(names)} AS map<string, array<string>>)[sheet]")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

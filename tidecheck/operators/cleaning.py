@@ -41,9 +41,13 @@ def non_blank_raw_rows(rows: DataFrame) -> DataFrame:
 
 
 def _holds_value(raw_rows: DataFrame) -> str:
+    names = cell_names(raw_rows)
+    # The first cell nearly always settles it, and then the array of the others is never built.
+    in_first = [f"{is_missing(quoted(name))} IS FALSE" for name in names[:1]]
     # The lambda also keeps a projection of all cells out of whole-stage code generation, whose one
     # method would be too long for the JVM to compile. Spark then generates a small one per cell.
-    return f"exists({cell_array(cell_names(raw_rows))}, _cell -> {is_missing('_cell')} IS FALSE)"
+    in_others = f"exists({cell_array(names[1:])}, _cell -> {is_missing('_cell')} IS FALSE)"
+    return f"({' OR '.join([*in_first, in_others])})"
 
 
 def clean_sheets(sheets: Sheets) -> dict[str, DataFrame]:
@@ -75,7 +79,7 @@ def first_rows(cleaned: DataFrame, cells: Sequence[str]) -> DataFrame:
 def melt(
     rows: DataFrame, tab: str, only: Sequence[str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per cell of a row table: its address, its ``value`` and the row's ``keep`` columns."""
+    """One row per cell of a row table: its address, its ``value`` and the ``keep`` columns."""
     names = only or cell_names(rows)
     cells = F.expr(f"posexplode({cell_array(names)}) AS (_at, value)")
     column_name = f"cast({literal(names)} AS array<string>)[_at] AS column_name"

@@ -38,9 +38,7 @@ def follow_pointers(pointers: DataFrame, within: Sequence[str] = ()) -> DataFram
     )
     progress = True
     while progress:
-        onward = paths.select(
-            *within, F.col("node").alias("final"), F.struct("final", "hops", "_ended").alias("_step")
-        )
+        onward = paths.selectExpr(*within, "node AS final", "struct(final, hops, _ended) AS _step")
         ends_now = ~stepped | F.col("_step._ended")
         jumped = attach(paths, onward, [*within, "final"]).select(
             *pointers.columns,

@@ -40,7 +40,8 @@ def _over_preceding_rows(
     return attach(sliced.withColumn("_within", within), summaries, slice_key).drop("_slice")
 
 
-def _hour(time: str) -> Column:
+def hour_of(time: str) -> Column:
+    """The slice of a time column: its hour, counted from 1970."""
     return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
 
 
@@ -67,7 +68,7 @@ def with_neighbour(
     """
     stamped = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
     nearest = F.min if following else F.max
-    found = _over_preceding_rows(rows, key, _hour(order[0]), order, stamped, nearest, following)
+    found = _over_preceding_rows(rows, key, hour_of(order[0]), order, stamped, nearest, following)
     return found.withColumn(name, F.coalesce("_within", "_across")["_value"]).drop(
         "_within", "_across"
     )

@@ -44,7 +44,7 @@ def winning_repairs(findings: DataFrame, precedence: Sequence[str] = ACROSS_RUNS
 def repairs_by_row(
     winners: DataFrame, tab: str, cells: Sequence[str], entry: Column | str = "repair"
 ) -> DataFrame:
-    """A tab's winning repairs as one ``REPAIRS`` map per row, with an ``entry`` per cell at most."""
+    """A tab's winning repairs as one ``REPAIRS`` map per row: one ``entry`` per cell."""
     aliases = [habitat[0] + tab[0] for habitat in HABITATS]
     entries = F.map_from_entries(F.collect_list(F.struct("column_name", entry)))
     return (

@@ -15,10 +15,10 @@ _STRETCHES = 6
 def within_one_edit(probes: DataFrame, targets: DataFrame, within: Sequence[str]) -> DataFrame:
     """All pairs of a ``probe`` and a ``target`` text at edit ``distance`` 0 or 1 in one group.
 
-    Both inputs are distinct, and no target is empty. Texts one edit apart have the same head and the
-    same tail around the edit, so they meet in an equi-join on a hash of the two. That is done twice.
-    First a sixth of the text is left out at a time, which rules out most texts with a few keys each.
-    Then single characters are, but only within the stretches that found a partner.
+    Both inputs are distinct, and no target is empty. Texts one edit apart have the same head and
+    the same tail around the edit, so they meet in an equi-join on a hash of the two. That is done
+    twice. First a sixth of the text is left out at a time, which rules out most texts with a few
+    keys each. Then single characters are, but only within the stretches that found a partner.
     """
     start, end = (f"{step} * _length div {_STRETCHES}" for step in ("_stretch", "(_stretch + 1)"))
 

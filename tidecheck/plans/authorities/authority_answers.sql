@@ -3,7 +3,8 @@ WITH titles AS (
     SELECT *, regexp_extract(html, '(?is)<title(?:\s[^>]*)?>(.*?)</title(?:\s[^>]*)?>', 1) AS title
     FROM taxon_pages
 ), records AS (
-    SELECT *, (CASE WHEN status = 200 AND json_valid(body) THEN body END) -> '$.person.name' AS parts
+    SELECT *, (CASE WHEN status = 200 AND json_valid(body) THEN body END) -> '$.person.name'
+               AS parts
     FROM person_responses
 )
 SELECT 'taxon' AS authority, tax_id AS lookup_id, fetched_at,

@@ -48,10 +48,12 @@ def fetch_unresolved(
     repeats only a few requests. Those without a name are also published as ``failures``, and will
     be asked for again next time.
     """
-    wanted = checkpoint(unresolved_keys(keys, known_names(folder, earlier_answers)).select(*AUTHORITY_KEY))
+    unresolved = unresolved_keys(keys, known_names(folder, earlier_answers))
+    wanted = checkpoint(unresolved.select(*AUTHORITY_KEY))
     waves = math.ceil(wanted.count() / (connections * ids_per_task))
     page, record = F.expr(name_in_page("body")), F.expr(name_in_record("body"))
-    name = F.when(F.col("status") == 200, F.when(F.col("authority") == TAXON, page).otherwise(record))
+    in_body = F.when(F.col("authority") == TAXON, page).otherwise(record)
+    name = F.when(F.col("status") == 200, in_body)
 
     store = answer_store(folder)
     for wave in range(waves):

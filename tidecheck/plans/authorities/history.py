@@ -50,6 +50,7 @@ def explain_taxon_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(then == entered, "renamed since")
         .otherwise("wrong then")
     )
-    return attach_as_of(mismatches, versions, ["tax_id"], "received_at", "name_when_received").select(
+    explained = attach_as_of(mismatches, versions, ["tax_id"], "received_at", "name_when_received")
+    return explained.select(
         *ROW_KEY, "tax_id", entered, "current_name", then, verdict.alias("verdict")
     )

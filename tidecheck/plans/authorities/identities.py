@@ -25,7 +25,9 @@ def follow_registry_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pointers = greatest_per_key(redirects, ["node"], ["fetched_at", "target"]).drop("fetched_at")
     names = read_names(spark, data_dir, [PERSON]).select(F.col("lookup_id").alias("final"), "name")
-    outcome = F.when(F.isnull("final"), "loop").when(F.isnull("name"), "dead end").otherwise("resolved")
+    outcome = (
+        F.when(F.isnull("final"), "loop").when(F.isnull("name"), "dead end").otherwise("resolved")
+    )
     return attach(follow_pointers(pointers), names, ["final"]).select(
         F.col("node").alias("orcid"),
         outcome.alias("outcome"),

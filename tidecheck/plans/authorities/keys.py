@@ -1,5 +1,6 @@
 """The ids that the sheets need resolved, and those for which no name is known."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ PERSON_PAIRS = (
 )
 ALL_PAIRS = (TAXON_PAIR, *PERSON_PAIRS)
 
+_log = logging.getLogger(__name__)
+
 
 def read_pairs(spark: SparkSession, data_dir: str, pairs: Sequence[NamePair]) -> Sheets:
     """The cleaned row tables, with only the cells of these pairs."""
@@ -53,7 +56,10 @@ def unresolved_keys(keys: DataFrame, names: DataFrame) -> DataFrame:
 
 def log_unresolved_people(edition: Edition, sheets: Sheets, names: DataFrame) -> None:
     """Write ``unresolved_person_ids``: the ids whose names passed without being checked."""
-    edition.write("unresolved_person_ids", unresolved_keys(keys_in_use(sheets, PERSON_PAIRS), names))
+    table = "unresolved_person_ids"
+    unresolved = edition.write(table, unresolved_keys(keys_in_use(sheets, PERSON_PAIRS), names))
+    if count := unresolved.count():
+        _log.warning("%d person ids have no official name; see %s", count, edition.path(table))
 
 
 def distinct_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:

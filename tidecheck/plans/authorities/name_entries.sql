@@ -4,7 +4,8 @@ SELECT site_id, sheet, row_no, 'taxon' AS authority, 'tax_id' AS id_column,
        'scientific_name' AS name_column, tax_id AS lookup_id, scientific_name AS entered
 FROM clean_sampling
 UNION ALL
-SELECT site_id, sheet, row_no, 'person', 'contact_orcid', 'contact_name', contact_orcid, contact_name
+SELECT site_id, sheet, row_no, 'person', 'contact_orcid', 'contact_name', contact_orcid,
+       contact_name
 FROM clean_observatory
 UNION ALL
 SELECT site_id, sheet, row_no, 'person',

@@ -2,4 +2,5 @@
 -- uses: authority_answers
 SELECT * FROM authority_answers
 WHERE name IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY authority, lookup_id ORDER BY fetched_at DESC, name DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY authority, lookup_id ORDER BY fetched_at DESC,
+name DESC) = 1

@@ -7,10 +7,10 @@ in, declared or not, in the same order.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.layout import SHEET_KEY, STANDARD_CELLS, Sheets, sheet_row_address, union_all
+from tidecheck.layout import SHEET_KEY, STANDARD_CELLS, TABS, Sheets
 from tidecheck.operators.cleaning import BLANK
 from tidecheck.operators.masking import MASKED
 from tidecheck.operators.repairs import REPAIRS, with_repairs_of_run
@@ -90,27 +90,14 @@ def control_files(
     return report
 
 
-def _as_records(sheets: Sheets, fields: Column) -> DataFrame:
-    return union_all(
-        rows.select(*sheet_row_address(tab), F.col("_header").alias("header"), fields.alias("fields"))
-        for tab, rows in sheets.items()
-    )
-
-
 def _filter_records(records: DataFrame, plans: DataFrame) -> DataFrame:
     """The records, with null ``fields`` where the filter stage masks them."""
-    sheets = {
-        tab: pushed_files.as_row_table(records, tab, ["source_mat_id", "collection_date"])
-        for tab in STANDARD_CELLS
-    }
-    return _as_records(filter_sheets(sheets, plans), F.when(~F.col(MASKED), F.col("_fields")))
+    deciding = ["source_mat_id", "collection_date"]
+    sheets = {tab: pushed_files.as_row_table(records, tab, deciding) for tab in TABS}
+    return pushed_files.as_records(filter_sheets(sheets, plans), f"if({MASKED}, NULL, _fields)")
 
 
 def _repair_records(sheets: Sheets) -> DataFrame:
-    """The records, with each repair written under the first header field of its column's name."""
-    fields = F.zip_with(
-        pushed_files.counted_names(F.col("_header")),
-        "_fields",
-        lambda name, field: F.coalesce(F.col(REPAIRS)[name], field),
-    )
-    return _as_records(sheets, fields)
+    """The records, with each of their repairs written into the field of that name."""
+    repaired = f"zip_with(_names, _fields, (name, field) -> coalesce({REPAIRS}[name], field))"
+    return pushed_files.as_records(sheets, repaired)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.layout import SHEET_KEY, Sheets, sheet_alias, union_all
@@ -58,19 +58,21 @@ def quality_control_run(
         return edition.write("summary", _account_for_sheets(filtered, findings, transformed))
 
 
-def _account_for_sheets(filtered: Sheets, findings: DataFrame, transformed: Sheets) -> DataFrame:
-    def by_sheet(sheets: Sheets, *columns: str):
-        rows = union_all(rows.select("site_id", sheet_alias(tab), *columns) for tab, rows in sheets.items())
-        return rows.groupBy(*SHEET_KEY)
+def _by_sheet(sheets: Sheets, *columns: str) -> GroupedData:
+    addressed = (rows.select("site_id", sheet_alias(tab), *columns) for tab, rows in sheets.items())
+    return union_all(addressed).groupBy(*SHEET_KEY)
+
 
-    read = by_sheet(filtered, MASKED).agg(
+def _account_for_sheets(filtered: Sheets, findings: DataFrame, transformed: Sheets) -> DataFrame:
+    read = _by_sheet(filtered, MASKED).agg(
         F.count("*").alias("rows_read"), F.count_if(MASKED).alias("rows_masked")
     )
-    written = by_sheet(transformed).agg(F.count("*").alias("rows_written"))
+    written = _by_sheet(transformed).agg(F.count("*").alias("rows_written"))
     found = findings.groupBy(*SHEET_KEY).agg(
         F.count("*").alias("findings"),
         F.count_if(has_repair()).alias("repaired"),
         F.count_if(~has_repair()).alias("reported"),
         F.count_distinct(F.when(~has_repair(), F.col("row_no"))).alias("flagged_rows"),
     )
-    return read.join(written, list(SHEET_KEY), "left").join(found, list(SHEET_KEY), "left").fillna(0)
+    key = list(SHEET_KEY)
+    return read.join(written, key, "left").join(found, key, "left").fillna(0)

@@ -11,12 +11,14 @@ WITH tokens AS (
 ), lined AS (
     SELECT *, regexp_replace(token, '(,|\r?\n)\z', '') AS text,
            count(*) FILTER (ends_with(token, chr(10))) OVER (
-               PARTITION BY file_id ORDER BY token_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               PARTITION BY file_id ORDER BY token_no ROWS BETWEEN UNBOUNDED PRECEDING
+                   AND 1 PRECEDING
            ) AS line_no
     FROM tokens
 ), kept AS (
     SELECT * FROM lined
-    QUALIFY count(*) OVER (PARTITION BY file_id, line_no) > 1 OR NOT regexp_full_match(text, '[ \t]*')
+    QUALIFY count(*) OVER (PARTITION BY file_id, line_no) > 1
+        OR NOT regexp_full_match(text, '[ \t]*')
 )
 SELECT file_id,
        dense_rank() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS row_no,

@@ -15,14 +15,17 @@ from tidecheck.sources.editions import Edition, publish
 from tidecheck.sources.tables import read_table
 
 
-def scan_sheet_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_sheet_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every field of every readable file, as raw text. The others are listed in ``unreadable``."""
     files = pushed_files.inspect_files(read_table(spark, data_dir, "sheet_files"))
     readable = pushed_files.is_readable()
     with publish(spark, output_dir, "scan_sheet_files") as edition:
         edition.write("unreadable", files.where(~readable).drop("content", "header"))
+    records = pushed_files.record_texts(files.where(readable), keep=["file_id", "header"])
     return (
-        pushed_files.read_records(files.where(readable), keep=["file_id"])
+        computed_once(records, "fields", csv_text.split_fields("record"))
         .selectExpr("file_id", "row_no", "fields", "posexplode(header) AS (place, name)")
         .selectExpr(
             "file_id",
@@ -40,27 +43,23 @@ def triage_sheet_files(
     """Each file's status and size, and whether it is current. Bad ones go to ``quarantine``."""
     pushed = read_table(spark, data_dir, "sheet_files")
     files = pushed_files.inspect_files(pushed)
-    readable, width = pushed_files.is_readable(), F.size("header")
+    readable = pushed_files.is_readable()
     with publish(spark, output_dir, "triage_sheet_files") as edition:
         edition.write("quarantine", files.where(~readable).drop("header"))
-    short_records = F.expr(csv_text.count_short_records("texts", "size(header)"))
-    sizes = computed_once(files, "texts", csv_text.split_records("content")).select(
+    counts = {
+        "header_fields": "size(header)",
+        "records": f"bigint(size({csv_text.split_records('content')}) - 1)",
+        "short_records": f"bigint({csv_text.count_short_records('content', 'size(header)')})",
+    }
+    sizes = files.select(
         "file_id",
         "site_id",
         sheet_of_file().alias("sheet"),
         "status",
-        F.when(readable, width).alias("header_fields"),
-        F.when(readable, F.size("texts") - 1).cast("bigint").alias("records"),
-        F.when(readable, short_records).cast("bigint").alias("short_records"),
+        *(F.when(readable, F.expr(count)).alias(name) for name, count in counts.items()),
     )
     return sizes.join(pushed_files.latest_pushes(pushed), "file_id", "left").select(
-        "file_id",
-        *SHEET_KEY,
-        "status",
-        F.isnotnull("pushes").alias("is_latest"),
-        "header_fields",
-        "records",
-        "short_records",
+        "file_id", *SHEET_KEY, "status", F.isnotnull("pushes").alias("is_latest"), *counts
     )
 
 
@@ -116,7 +115,8 @@ def rejected_sites(files: DataFrame, plans: DataFrame) -> DataFrame:
 
 def list_rejected_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site has to put right before its files can be checked, one row per reason."""
-    return rejected_sites(read_table(spark, data_dir, "sheet_files"), plan_site_runs(spark, data_dir))
+    files = read_table(spark, data_dir, "sheet_files")
+    return rejected_sites(files, plan_site_runs(spark, data_dir))
 
 
 def current_datasets(files: DataFrame, plans: DataFrame, edition: Edition) -> DataFrame:

@@ -3,7 +3,8 @@
 WITH unbroken AS (
     SELECT * FROM pushed_cells JOIN push_order USING (file_id, site_id, sheet)
     WHERE column_name IS NOT NULL AND raw <> ''
-    QUALIFY age + 1 = row_number() OVER (PARTITION BY site_id, sheet, row_no, column_name, raw ORDER BY age)
+    QUALIFY age + 1 = row_number() OVER (PARTITION BY site_id, sheet, row_no, column_name, raw
+        ORDER BY age)
 )
 SELECT site_id, sheet, row_no, column_name, raw AS value, arg_max(file_id, age) AS since_file_id,
        arg_max(pushed_at, age) AS since_at

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.csv_text import split_fields
-from tidecheck.functions.text import empty_to_null
+from tidecheck.functions.text import empty_to_null, or_empty
 from tidecheck.layout import CELL_KEY, SHEET_KEY
 from tidecheck.operators.joins import with_keys
 from tidecheck.operators.ordering import with_neighbour
@@ -17,6 +17,7 @@ from tidecheck.sources.pushed_files import PUSH_ORDER
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_table
 
+_SIDES = ("old", "new")
 _CELL_SCHEMA = (
     "site_id bigint, sheet string, row_no bigint, column_name string, value string, "
     "since_file_id bigint, since_at timestamp_ntz"
@@ -31,42 +32,41 @@ def _succession(pushes: DataFrame) -> DataFrame:
     )
 
 
-def _cell_changes(pushes: DataFrame, steps: DataFrame) -> DataFrame:
-    """The ``old_value`` and ``new_value`` of each cell that one of these steps changed.
+def _changed_records(pushes: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per ``step`` and row, the ``old`` and the ``new`` record with its header, where they differ.
 
-    A record meets the same row of the previous file under the key (file, row), so even a very large
-    sheet is compared in parallel. Only records whose text or header differs are cut into cells.
+    A record meets the same row of the previous file under the key (step, row), so even a very large
+    sheet is compared in parallel.
     """
-    step = F.struct(*steps.columns).alias("step")
-    roles = F.array(
-        F.struct(F.col("file_id"), F.lit("new").alias("side"), step),
-        F.struct(F.col("previous_file_id").alias("file_id"), F.lit("old").alias("side"), step),
-    )
-    compared = pushes.select("file_id", "content").join(steps.select(F.inline(roles)), "file_id")
-    records = pushed_files.record_texts(pushed_files.with_header(compared), ["step", "side", "header"])
-    sides = ("old", "new")
-    line = F.struct("header", "record")
-    pairs = (
-        records.groupBy("step", "row_no")
-        .agg(*(F.any_value(F.when(F.col("side") == side, line), True).alias(side) for side in sides))
-        .where(~F.equal_null(*sides))
+    roles = steps.select(
+        F.struct(*steps.columns).alias("step"),
+        F.expr("stack(2, 'old', previous_file_id, 'new', file_id) AS (side, file_id)"),
     )
-    for side in sides:
-        pairs = computed_once(pairs, f"{side}_fields", split_fields(f"{side}.record"))
-    names = F.array_union(*(F.coalesce(f"{side}.header", F.array()) for side in sides))
-    fields = {
-        side: pushed_files.field_named("column_name", f"{side}.header", f"{side}_fields")
-        for side in sides
-    }
-    values = {f"{side}_value": F.expr(empty_to_null(field)) for side, field in fields.items()}
+    files = pushed_files.with_header(pushes.select("file_id", "content").join(roles, "file_id"))
+    lines = {side: F.when(F.col("side") == side, F.struct("header", "record")) for side in _SIDES}
     return (
-        pairs.withColumn("column_name", F.explode(F.array_remove(names, "")))
-        .withColumns(values)
-        .where(~F.equal_null(*values))
-        .select("step.*", "row_no", "column_name", *values)
+        pushed_files.record_texts(files, ["step", "side", "header"])
+        .groupBy("step", "row_no")
+        .agg(*(F.first(line, ignorenulls=True).alias(side) for side, line in lines.items()))
+        .where(~F.equal_null(*_SIDES))
     )
 
 
+def _cell_changes(pushes: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``old_value`` and ``new_value`` of each cell that one of these steps changed."""
+    records = _changed_records(pushes, steps)
+    for side in _SIDES:
+        records = computed_once(records, f"{side}_fields", split_fields(f"{side}.record"))
+    names = F.array_union(*(F.coalesce(f"{side}.header", F.array()) for side in _SIDES))
+    cells = records.withColumn("column_name", F.explode(F.array_remove(names, "")))
+    for side in _SIDES:
+        field = pushed_files.field_named("column_name", f"{side}.header", f"{side}_fields")
+        cells = computed_once(cells, f"{side}_text", or_empty(field))
+    values = (f"{empty_to_null(f'{side}_text')} AS {side}_value" for side in _SIDES)
+    changed = cells.where("old_text != new_text")
+    return changed.selectExpr("step.*", "row_no", "column_name", *values)
+
+
 def diff_sheet_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that each readable push added, changed or removed since the one before it."""
     pushes = pushed_files.sheet_pushes(read_table(spark, data_dir, "sheet_files"))
@@ -95,12 +95,11 @@ def merge_pushes(files: DataFrame, folder: Folder) -> DataFrame:
     touched = arrivals.select(*SHEET_KEY).distinct()
 
     history = with_keys(pushes, touched, SHEET_KEY)
-    changes = _cell_changes(history, _succession(history)).select(*CELL_KEY, "new_value", *PUSH_ORDER)
-    current = (
-        greatest_per_key(changes, CELL_KEY, PUSH_ORDER)
-        .where(F.isnotnull("new_value"))
-        .withColumnsRenamed({"new_value": "value", "file_id": "since_file_id", "pushed_at": "since_at"})
+    changes = _cell_changes(history, _succession(history)).selectExpr(
+        *CELL_KEY, "new_value AS value", "file_id AS since_file_id", "pushed_at AS since_at"
     )
+    last_changes = greatest_per_key(changes, CELL_KEY, ["since_at", "since_file_id"])
+    current = last_changes.where(F.isnotnull("value"))
     stored = with_keys(cells.read(), touched, SHEET_KEY)
     cells.merge(differences(stored, current, CELL_KEY))
     merged.merge(arrivals.select("file_id"))

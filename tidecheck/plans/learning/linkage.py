@@ -6,12 +6,12 @@ would link the wrong rows. Instead each row's telling facts are brought into a s
 rows are linked when they agree in all facts of one of a few match keys.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.datatypes import leading_date
+from tidecheck.functions.datatypes import leading_date, to_date
 from tidecheck.functions.quoting import literal
-from tidecheck.functions.text import empty_to_null, first_match, replace_matches
+from tidecheck.functions.text import empty_to_null, first_match, regex, replace_matches
 from tidecheck.layout import ROW_KEY, SITE_HABITAT
 from tidecheck.operators.cleaning import clean_rows
 from tidecheck.operators.graphs import connected_components
@@ -22,14 +22,14 @@ from tidecheck.plans.validation.rulebook import COMMUNITIES
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_rows
 
-# Siblings differ only in fraction and replicate, so every key has both. The first keys cover a
-# mistyped or missing id, the fourth a mistyped date, and the last both at once.
+# Siblings differ only in their "part", the fraction and replicate, so every key has it. Keys that
+# do without the id need a "sure_part": one that the id does not contradict.
 MATCH_KEYS = {
-    "day and id": ("fraction", "replicate", "day", "label"),
-    "day and time": ("fraction", "replicate", "day", "time"),
-    "day, depth and person": ("fraction", "replicate", "day", "depth", "person"),
-    "id, depth and person": ("fraction", "replicate", "label", "depth", "person"),
-    "storage, depth and person": ("fraction", "replicate", "stored", "depth", "person"),
+    "id and day": ("part", "label", "day"),
+    "id, depth and person": ("part", "label", "depth", "person"),
+    "day and time": ("sure_part", "day", "time"),
+    "day, depth and person": ("sure_part", "day", "depth", "person"),
+    "storage, depth and person": ("sure_part", "stored", "depth", "person"),
 }
 
 _CELLS = (
@@ -40,35 +40,38 @@ _CELLS = (
 # The end of a sample id: day, fraction and replicate, however they are separated.
 _ID_TAIL = r"(?<![0-9])([0-9]{6})[_ -]+([a-z]+|[0-9][0-9.,]*)(?: ?[uµ]m)?[_ -]+([0-9]+)"
 
+# Ways of writing a day, each with how to put its parts in the order year, month, day.
+_DAY_FORMS = {
+    "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})": "$1-$2-$3",
+    "^([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])": "$1-$2-$3",
+    "^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{4})": "$3-$2-$1",
+}
+
 # The day from which spreadsheets count, when a date has been turned into a plain number.
 _SERIAL_EPOCH = "1899-12-30"
 
 
 def _day(text: str) -> str:
     """A day written year first, day first, as eight digits or as a spreadsheet's day number."""
-    year_first = first_match(text, "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
-    day_first = first_match(text, "^[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}")
-    compact, serial = (first_match(text, f"^[0-9]{{{digits}}}(?![0-9])") for digits in (8, 5))
-    return f"""
-        coalesce(
-            try_cast({year_first} AS date),
-            try_cast({replace_matches(day_first, "([0-9]+).([0-9]+).([0-9]+)", "$3-$2-$1")} AS date),
-            try_cast({replace_matches(compact, "(....)(..)(..)", "$1-$2-$3")} AS date),
-            date_add({literal(_SERIAL_EPOCH)}, int({serial}))
-        )
-    """
+    readings = (
+        f"WHEN {text} RLIKE {regex(form)} THEN "
+        f"try_cast({replace_matches(text, form + '(?s).*', year_first)} AS date)"
+        for form, year_first in _DAY_FORMS.items()
+    )
+    serial = f"date_add({literal(_SERIAL_EPOCH)}, int({first_match(text, '^[0-9]{5}(?![0-9])')}))"
+    return f"coalesce({to_date(text)}, CASE {' '.join(readings)} ELSE {serial} END)"
 
 
 def _quantity(text: str) -> str:
-    """The number with which a cell starts, whatever its decimal mark or unit, as standard text."""
-    digits = first_match(text, "^[+]?([0-9]+(?:[.,][0-9]+)?)", 1)
-    return f"string(double(replace({digits}, ',', '.')))"
+    """The number with which a cell starts, whatever its decimal mark or unit."""
+    digits = replace_matches(text, "(?s)^[+]?([0-9]+)(?:[.,]([0-9]+))?.*", "$1.$2")
+    return f"if({text} RLIKE '^[+]?[0-9]', try_cast({digits} AS double), NULL)"
 
 
-def _fraction(community: str, size: str) -> str:
-    words = "|".join(COMMUNITIES)
-    word = first_match(f"lower({community})", rf"^\P{{L}}*({words})\P{{L}}*$", 1)
-    return f"if(habitat = 'sediment', {word}, {_quantity(size)})"
+def _fraction(text: str) -> str:
+    """A known community in sediment, a filter size in water; otherwise null."""
+    community = first_match(text, rf"(?i)^\P{{L}}*({'|'.join(COMMUNITIES)})\P{{L}}*$", 1)
+    return f"if(habitat = 'sediment', lower({community}), string({_quantity(text)}))"
 
 
 def _person(name: str) -> str:
@@ -79,29 +82,31 @@ def _person(name: str) -> str:
 
 def _standard_facts(rows: DataFrame) -> DataFrame:
     """Each row's facts in standard form. What a cell does not tell is taken from the id."""
-    id_day, id_middle, id_replicate = (first_match("id_tail", _ID_TAIL, part) for part in (1, 2, 3))
-    day_from_id = f"try_cast({replace_matches('id_day', '(..)(..)(..)', '20$1-$2-$3')} AS date)"
+    id_tail = replace_matches("source_mat_id", rf"(?is)^(?:.*?{_ID_TAIL})?.*", "$1 $2 $3")
+    day_in_id = replace_matches("id_parts[0]", "(..)(..)(..)", "20$1-$2-$3")
     replicate = replace_matches("lower(replicate)", r"[.,]0+$|[^\p{L}\p{N}]", "")
-    return (
-        computed_once(clean_rows(rows, _CELLS), "id_tail", first_match("lower(source_mat_id)", _ID_TAIL))
-        .selectExpr(
-            "*",
-            f"{id_day} AS id_day",
-            f"{_fraction(id_middle, id_middle)} AS id_fraction",
-            f"{id_replicate} AS id_replicate",
-        )
-        .selectExpr(
-            *ROW_KEY,
-            "source_mat_id",
-            f"coalesce({_day('collection_date')}, {leading_date('samp_start')}, {day_from_id}) AS day",
-            f"coalesce({_fraction('comm_samp', 'size_frac_up')}, id_fraction) AS fraction",
-            f"coalesce({empty_to_null(replicate)}, id_replicate) AS replicate",
-            "concat(id_day, '_', id_fraction, '_', id_replicate) AS label",
-            f"{first_match('samp_start', '[0-9]{2}:[0-9]{2}')} AS time",
-            f"{_day('samp_store_date')} AS stored",
-            f"{_quantity('depth')} AS depth",
-            f"{_person('sampl_person')} AS person",
-        )
+    steps = {
+        "id_parts": f"nullif(split({id_tail}, ' '), array('', '', ''))",
+        "id_fraction": _fraction("id_parts[1]"),
+        "fraction": _fraction("if(habitat = 'sediment', comm_samp, size_frac_up)"),
+        "number": empty_to_null(replicate),
+        "part": "coalesce(fraction, id_fraction) || '_' || coalesce(number, id_parts[2])",
+        "collected": f"coalesce({_day('collection_date')}, {leading_date('samp_start')})",
+    }
+    facts = clean_rows(rows, _CELLS)
+    for name, step in steps.items():
+        facts = computed_once(facts, name, step)
+    return facts.selectExpr(
+        *ROW_KEY,
+        "source_mat_id",
+        "part",
+        "if(fraction != id_fraction OR number != id_parts[2], NULL, part) AS sure_part",
+        "concat(id_parts[0], '_', id_fraction, '_', id_parts[2]) AS label",
+        f"coalesce(collected, try_cast({day_in_id} AS date)) AS day",
+        f"{first_match('samp_start', '[0-9]{2}:[0-9]{2}')} AS time",
+        f"{_day('samp_store_date')} AS stored",
+        f"{_quantity('depth')} AS depth",
+        f"{_person('sampl_person')} AS person",
     )
 
 
@@ -113,11 +118,11 @@ def link_samples(rows: DataFrame) -> DataFrame:
     """
     facts = checkpoint(_standard_facts(rows))
     links = checkpoint(links_by_match_keys(facts, SITE_HABITAT, "row_no", MATCH_KEYS))
-
-    def node(row_no: str) -> Column:
-        return F.struct(*SITE_HABITAT, F.col(row_no).alias("row_no"))
-
-    roots = connected_components(links.select(node("row_no").alias("a"), node("linked_to").alias("b")))
+    ends = (
+        F.struct(*SITE_HABITAT, F.col(end).alias("row_no")).alias(end)
+        for end in ("row_no", "linked_to")
+    )
+    roots = connected_components(links.select(*ends))
     members = (
         links.groupBy(*ROW_KEY)
         .agg(F.array_join(F.sort_array(F.collect_set("matched_on")), "; ").alias("matched_on"))

@@ -92,25 +92,27 @@ def learn_rewrites(examples: DataFrame) -> DataFrame:
     """The reliable ``template`` of each frame, from one ``repair`` per ``scope`` and ``value``.
 
     A frame's most common template is tried on all its examples: ``support`` counts those that it
-    reproduces, and ``confidence`` is their share.
+    reproduces, and ``confidence`` is their share. A single example is enough to replace the very
+    same words again, but not a number: that 330 was once a slip for 39 says nothing about the next.
     """
     framed = checkpoint(_framed(examples))
     templates = framed.groupBy(*_FRAME_KEY, _template_of(F.col("repair")).alias("template")).count()
     commonest = greatest_per_key(templates, _FRAME_KEY, ["count", "template"])
+    same_words = (F.col("slots_are") == "value") & ~F.col("frame").rlike("[0-9]")
     reproduced = _filled(F.col("template")) == F.col("repair")
     return (
         attach(framed, commonest, _FRAME_KEY, "inner")
         .groupBy(*_FRAME_KEY, "template")
         .agg(F.count_if(reproduced).alias("support"), F.count("*").alias("examples"))
         .withColumn("confidence", F.col("support") / F.col("examples"))
-        .where((F.col("slots_are") == "value") | (F.col("support") >= LEAST_SUPPORT))
+        .where(same_words | (F.col("support") >= LEAST_SUPPORT))
         .where(F.col("confidence") >= LEAST_CONFIDENCE)
         .drop("examples")
     )
 
 
 def apply_rewrites(values: DataFrame, rewrites: DataFrame) -> DataFrame:
-    """The ``repair`` of each ``scope`` and ``value`` by the most literal rewrite that changes it."""
+    """The ``repair`` of each ``scope`` and ``value`` by the most literal fitting rewrite."""
     literalness = -F.array_position(F.lit(list(SLOT_PATTERNS)), F.col("slots_are"))
     candidates = (
         attach(_framed(values.select("scope", "value").distinct()), rewrites, _FRAME_KEY, "inner")
@@ -131,8 +133,8 @@ def _with_scope(cells: DataFrame, schemas: SheetSchemas) -> DataFrame:
 
 def _still_flagged(raw: Sheets, proposals: DataFrame, standards: Standards) -> DataFrame:
     """The open findings of the rows concerned, once the proposals are written into them."""
-    patched = {}
-    for tab, rows in with_stored_repairs(raw, proposals.select(*CELL_KEY, "repair").distinct()).items():
+    repairs, patched = proposals.select(*CELL_KEY, "repair").distinct(), {}
+    for tab, rows in with_stored_repairs(raw, repairs).items():
         concerned = rows if tab == "observatory" else rows.where(F.isnotnull(REPAIRS))
         patched[tab] = checkpoint(overwrite_cells(concerned).drop(REPAIRS))
     return standards.check(clean_sheets(patched)).where(~has_repair())
@@ -163,8 +165,9 @@ def learn_repair_rewrites(
             lambda: edition.write("rewrites", learn_rewrites(examples)),
             lambda: checkpoint(_with_scope(unrepaired, standards.schemas)),
         )
+        repairs = apply_rewrites(findings, rewrites)
         proposals = checkpoint(
-            attach(findings, apply_rewrites(findings, rewrites), ["scope", "value"], "inner").select(
+            attach(findings, repairs, ["scope", "value"], "inner").select(
                 *ISSUE_KEY, "value", "repair", "frame", "template", "support", "confidence"
             )
         )

@@ -70,7 +70,8 @@ def discover_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("a.name") != F.col("b.name"))
         .select("*", F.explode(_verdicts(F.col("a"), F.col("b"))).alias("kind", "verdict"))
         .where(F.isnotnull("verdict"))
-        .groupBy("habitat", "kind", F.col("a.name").alias("column_a"), F.col("b.name").alias("column_b"))
+        .withColumns({"column_a": F.col("a.name"), "column_b": F.col("b.name")})
+        .groupBy("habitat", "kind", "column_a", "column_b")
         .agg(F.sum(weight).alias("support"), F.sum(F.when(F.col("verdict"), weight)).alias("holds"))
         .where((support >= LEAST_SUPPORT) & (holds * 100 >= support * LEAST_CONFIDENCE_PERCENT))
         .withColumn("confidence", holds / support)
@@ -78,5 +79,5 @@ def discover_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(a: Column, b: Column) -> Column:
-    """Whether each kind of rule holds from a present cell to another; null where it says nothing."""
+    """Whether each kind of rule holds from a present cell to another; null if it cannot apply."""
     return F.create_map(F.lit("requires"), b["present"], F.lit("after"), a["rank"] >= b["rank"])

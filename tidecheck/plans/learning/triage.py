@@ -18,8 +18,13 @@ FINDING_KEY = ("site_id", "run_at", "sheet", "row_no", "column_name", "rule_name
 # Each rule starts with this many imagined verdicts at the overall rate.
 PRIOR_VERDICTS = 2
 
+# A site's effect is a first-order estimate, which overshoots where a rule is rarely dismissed.
+LARGEST_EFFECT = 5.0
 
-def learn_finding_triage(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01") -> DataFrame:
+
+def learn_finding_triage(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01"
+) -> DataFrame:
     """Score the findings from the ``cutoff`` day on, having learnt from the verdicts before it."""
     log = read_table(spark, data_dir, "finding_log")
     is_past = F.expr(f"run_at < {require_date(cutoff)}")
@@ -30,19 +35,21 @@ def learn_finding_triage(spark: SparkSession, data_dir: str, cutoff: str = "2025
         .groupBy("site_id", "rule_name")
         .agg(F.count("*").alias("judged"), F.count_if("dismissed").alias("dismissed"))
     )
-    overall = tallies.select(F.coalesce(F.sum("dismissed") / F.sum("judged"), F.lit(0.5))).first()[0]
-    smoothed = (F.sum("dismissed") + PRIOR_VERDICTS * overall) / (F.sum("judged") + PRIOR_VERDICTS)
+    dismissed, judged = F.sum("dismissed"), F.sum("judged")
+    overall = tallies.select(F.coalesce(dismissed / judged, F.lit(0.5))).first()[0]
+    smoothed = (dismissed + PRIOR_VERDICTS * overall) / (judged + PRIOR_VERDICTS)
     rates = tallies.groupBy("rule_name").agg(smoothed.alias("rate"))
 
-    recent = log.where(~is_past).select(*FINDING_KEY).distinct()
-    scored = attach(attach(recent, rates, ["rule_name"]), _site_effects(tallies, rates), ["site_id"])
+    recent = attach(log.where(~is_past).select(*FINDING_KEY).distinct(), rates, ["rule_name"])
     rate = F.coalesce("rate", F.lit(overall))
     tilted = rate * F.exp(F.zeroifnull("effect"))
-    return scored.select(*FINDING_KEY, (tilted / (tilted + (1 - rate))).alias("dismiss_probability"))
+    return attach(recent, _site_effects(tallies, rates), ["site_id"]).select(
+        *FINDING_KEY, (tilted / (tilted + (1 - rate))).alias("dismiss_probability")
+    )
 
 
 def _site_effects(tallies: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each site's shift in log-odds: its excess of dismissals, shrunk as far as chance explains it."""
+    """Each site's shift in log-odds: its excess of dismissals, less what chance explains."""
     rate, judged = F.col("rate"), F.col("judged")
     sites = checkpoint(
         attach(tallies, rates, ["rule_name"], "inner")
@@ -58,4 +65,5 @@ def _site_effects(tallies: DataFrame, rates: DataFrame) -> DataFrame:
     moments = F.try_divide(F.sum(weight * (excess**2 - by_chance)), F.sum(weight * by_chance**2))
     variance = sites.select(F.greatest(moments, F.lit(0.0))).first()[0]
     effect = variance * excess / (variance * by_chance + 1)
-    return sites.select("site_id", F.least(F.greatest(effect, F.lit(-5)), F.lit(5)).alias("effect"))
+    bounded = F.signum(effect) * F.least(F.abs(effect), F.lit(LARGEST_EFFECT))
+    return sites.select("site_id", bounded.alias("effect"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import leading_date, require_date
 from tidecheck.functions.quoting import quoted
-from tidecheck.functions.text import empty_to_null, or_empty
+from tidecheck.functions.text import empty_to_null
 from tidecheck.layout import ROW_KEY, SITE_HABITAT, Sheets, cell_names, sheet_row_address, union_all
 from tidecheck.operators.joins import attach, with_keys
 from tidecheck.operators.masking import MASKED, mask_dated_from, mask_without_parent
@@ -28,9 +28,12 @@ def filter_sheets(sheets: Sheets, plans: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def filter_logsheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def filter_logsheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the sheets to ``filtered/{tab}``, and say what is left of each row."""
-    sheets = filter_sheets(read_sheets(spark, data_dir, spread=True), plan_site_runs(spark, data_dir))
+    raw = read_sheets(spark, data_dir, spread=True)
+    sheets = filter_sheets(raw, plan_site_runs(spark, data_dir))
     with publish(spark, output_dir, "filter_logsheets") as edition:
         stored = edition.write_sheets("filtered", sheets)
     return union_all(_what_is_left(rows, tab) for tab, rows in stored.items())
@@ -38,19 +41,20 @@ def filter_logsheets(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _what_is_left(rows: DataFrame, tab: str) -> DataFrame:
     sample_id = "string(NULL)" if tab == "observatory" else empty_to_null("source_mat_id")
-    cells = ", ".join(or_empty(quoted(name)) for name in cell_names(rows))
+    filled = " + ".join(f"if({quoted(name)} != '', 1, 0)" for name in cell_names(rows))
     return rows.select(
         *sheet_row_address(tab),
         F.col(MASKED).alias("masked"),
         F.expr(sample_id).alias("source_mat_id"),
-        F.expr(f"size(array_remove(array({cells}), ''))").alias("filled_cells"),
+        F.expr(filled).alias("filled_cells"),
     )
 
 
 def mask_from_date(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01") -> DataFrame:
     """All sampling rows, with those collected on or after one network-wide cutoff emptied."""
     first_masked_day = require_date(cutoff)
-    return _with_mask_flag(mask_dated_from(read_rows(spark, data_dir, "sampling"), first_masked_day))
+    samples = read_rows(spark, data_dir, "sampling")
+    return _with_mask_flag(mask_dated_from(samples, first_masked_day))
 
 
 def mask_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH stripped AS (
     SELECT entry_no, nullif(regexp_replace(
-        COLUMNS(* EXCLUDE (entry_no)), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+        COLUMNS(* EXCLUDE (entry_no)), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '',
+        'g'
     ), '')
     FROM schema_catalog
 ), folded AS (

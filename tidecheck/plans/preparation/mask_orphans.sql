@@ -1,5 +1,6 @@
 SELECT site_id, habitat, row_no, masked,
-       CASE WHEN NOT masked THEN COLUMNS(* EXCLUDE (site_id, habitat, row_no, received_at, masked)) END
+       CASE WHEN NOT masked THEN COLUMNS(* EXCLUDE (site_id, habitat, row_no, received_at,
+       masked)) END
 FROM (
     SELECT *, NOT EXISTS (
         SELECT 1 FROM sampling_rows s

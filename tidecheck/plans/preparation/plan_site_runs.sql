@@ -3,7 +3,8 @@ WITH chosen AS (
            CASE WHEN water_logsheet_url <> '' AND sediment_logsheet_url <> '' THEN 'all'
                 WHEN water_logsheet_url <> '' THEN 'water'
                 WHEN sediment_logsheet_url <> '' THEN 'sediment' END AS habitat,
-           CASE WHEN regexp_full_match(threshold_date, '\d{4}-\d\d-\d\d') AND threshold_date >= '0001'
+           CASE WHEN regexp_full_match(threshold_date, '\d{4}-\d\d-\d\d')
+               AND threshold_date >= '0001'
                 THEN try_cast(threshold_date AS DATE) END AS threshold
     FROM site_settings
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import to_date
 from tidecheck.functions.text import is_filled
-from tidecheck.layout import HABITATS, SHEETS, decode
+from tidecheck.layout import HABITATS, SHEETS, TABS, decode
 from tidecheck.sources.tables import read_table
 
 ACCEPTED = "accepted"
@@ -21,10 +21,8 @@ def plan_runs(settings: DataFrame) -> DataFrame:
         .when(F.isnull("habitat"), "no habitat")
         .otherwise(ACCEPTED)
     )
-    sheets = {
-        choice: ",".join(alias for alias, (own, _) in SHEETS.items() if choice in (own, ALL_HABITATS))
-        for choice in (*HABITATS, ALL_HABITATS)
-    }
+    sheets = {own: ",".join(own[0] + tab[0] for tab in TABS) for own in HABITATS}
+    sheets[ALL_HABITATS] = ",".join(SHEETS)
     chosen = {"habitat": habitat, "threshold": F.expr(to_date("threshold_date"))}
     return settings.withColumns(chosen).select(
         "site_id", status.alias("status"), *chosen, decode("habitat", sheets).alias("sheets")
@@ -48,7 +46,7 @@ def chosen_sheets(plans: DataFrame) -> DataFrame:
 
 def rejected_settings(plans: DataFrame) -> DataFrame:
     """The sites that cannot be run, with the ``reason``."""
-    return plans.where(F.col("status") != ACCEPTED).select("site_id", F.col("status").alias("reason"))
+    return plans.where(F.col("status") != ACCEPTED).selectExpr("site_id", "status AS reason")
 
 
 def plan_site_runs(spark: SparkSession, data_dir: str) -> DataFrame:

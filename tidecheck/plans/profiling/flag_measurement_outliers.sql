@@ -7,7 +7,8 @@ WITH centred AS (
     WINDOW same_column AS (PARTITION BY site_id, sheet, column_name)
     QUALIFY count(*) OVER same_column >= 10
 ), spread AS (
-    SELECT *, median(abs(number - site_median)) OVER (PARTITION BY site_id, sheet, column_name) AS mad
+    SELECT *, median(abs(number - site_median))
+               OVER (PARTITION BY site_id, sheet, column_name) AS mad
     FROM centred
 )
 SELECT site_id, sheet, row_no, column_name, value, site_median, mad,

@@ -25,8 +25,10 @@ from tidecheck.sources.tables import read_rows, read_sheets
 
 
 def _id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sheet and cleaned sample id: its ``samples``, its ``measurements``, and how many of
-    those are ``unmatched`` by any sample as written."""
+    """Per habitat of a site and cleaned sample id, its ``samples`` and its ``measurements``.
+
+    ``unmatched`` counts the measurements whose id no sample has exactly as they wrote it.
+    """
     samples, measurements = F.col("samples"), F.col("measurements")
     ids = union_all(
         rows.select(*SITE_HABITAT, F.col("source_mat_id").alias("raw_id"), F.lit(tab).alias("tab"))
@@ -63,8 +65,9 @@ def reconcile_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         _id_counts(spark, data_dir)
-        .select(*SAMPLE_KEY, status.alias("status"), samples, measurements, lost.alias("lost_to_padding"))
+        .withColumns({"status": status, "lost_to_padding": lost})
         .where(F.isnotnull("status"))
+        .select(*SAMPLE_KEY, "status", samples, measurements, "lost_to_padding")
     )
 
 
@@ -129,14 +132,11 @@ def custody_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = read_rows(spark, data_dir, "sampling").selectExpr(
         "site_id", *(f"{to_date(strip(step))} AS {step}" for step in steps)
     )
-    legs = (
-        F.struct(F.lit(f"{later}_after_{earlier}").alias("leg"), F.datediff(later, earlier).alias("days"))
-        for later, earlier in CUSTODY_LEGS
-    )
+    legs = [F.datediff(*leg).alias("_after_".join(leg)) for leg in CUSTODY_LEGS]
     days = F.col("days")
     forward = F.when(days >= 0, days)
     return (
-        dates.select("site_id", F.inline(F.array(*legs)))
+        dates.unpivot("site_id", legs, "leg", "days")
         .where(days.isNotNull())
         .groupBy("site_id", "leg")
         .agg(
@@ -148,7 +148,9 @@ def custody_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def draw_audit_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
+def draw_audit_sample(
+    spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0
+) -> DataFrame:
     """Draw up to ``size`` rows from every sampling sheet, to be checked by hand.
 
     The rows with the lowest hash of seed and address win, so the draw does not depend on the order

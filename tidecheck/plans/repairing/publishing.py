@@ -1,5 +1,7 @@
 """Releasing checked data: standard observatories, a quarantine, and a typed table of samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +82,8 @@ def quarantine_flagged_samples(
     own_status = F.when(F.isnotnull("failed_columns"), "flagged")
     with publish(spark, output_dir, "quarantine_flagged_samples") as edition:
         samples = edition.write("sampling", _shelve(samples, own_status), partition_by=["shelf"])
-        held_back = samples.where((F.col("shelf") != RELEASED) & F.isnotnull("source_mat_id")).select(
-            *SAMPLE_KEY, F.lit("sample flagged").alias("status")
-        )
+        flagged = samples.where((F.col("shelf") != RELEASED) & F.isnotnull("source_mat_id"))
+        held_back = flagged.select(*SAMPLE_KEY, F.lit("sample flagged").alias("status"))
         measured = attach(measured, held_back.distinct(), SAMPLE_KEY)
         measured = edition.write(
             "measured", _shelve(measured, F.coalesce(own_status, "status")), partition_by=["shelf"]
@@ -109,18 +110,18 @@ def publish_typed_samples(
     samples = greatest_per_key(
         _identified_rows(spark, data_dir, "sampling", described), SAMPLE_KEY, ["row_no"]
     )
+    last_readings = F.max_by(F.struct(*READINGS), "row_no")
     readings = (
-        _identified_rows(spark, data_dir, "measured", list(READINGS))
+        _identified_rows(spark, data_dir, "measured", READINGS)
         .groupBy(*SAMPLE_KEY)
-        .agg(F.count("*").alias("measurements"), F.max_by(F.struct(*READINGS), "row_no").alias("last"))
+        .agg(F.count("*").alias("measurements"), last_readings.alias("last"))
     )
     coordinates = ["latitude", "longitude"]
-    positions = first_rows(clean_rows(read_rows(spark, data_dir, "observatory")), coordinates)
-    joined = attach(
-        samples.join(readings, list(SAMPLE_KEY), "left"),
-        positions.selectExpr(*SITE_HABITAT, *(f"{to_number(name)} AS {name}" for name in coordinates)),
-        SITE_HABITAT,
+    observatories = clean_rows(read_rows(spark, data_dir, "observatory"))
+    positions = first_rows(observatories, coordinates).selectExpr(
+        *SITE_HABITAT, *(f"{to_number(name)} AS {name}" for name in coordinates)
     )
+    joined = attach(samples.join(readings, list(SAMPLE_KEY), "left"), positions, SITE_HABITAT)
     low, high = range_bounds("size_frac")
     typed = joined.selectExpr("*", f"{low} AS low", f"{high} AS high").selectExpr(
         *SAMPLE_KEY,
@@ -138,6 +139,8 @@ def publish_typed_samples(
         return edition.write("samples", typed)
 
 
-def _identified_rows(spark: SparkSession, data_dir: str, tab: str, cells: list[str]) -> DataFrame:
+def _identified_rows(
+    spark: SparkSession, data_dir: str, tab: str, cells: Sequence[str]
+) -> DataFrame:
     rows = clean_rows(read_rows(spark, data_dir, tab), ["source_mat_id", *cells])
     return rows.where(F.isnotnull("source_mat_id")).drop("received_at")

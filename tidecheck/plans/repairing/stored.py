@@ -15,7 +15,7 @@ from tidecheck.layout import (
     tab_of,
     union_all,
 )
-from tidecheck.operators.cleaning import clean_rows, drop_blank_rows, melt, non_blank_raw_rows
+from tidecheck.operators.cleaning import clean_rows, melt, non_blank_raw_rows, normalize_rows
 from tidecheck.operators.graphs import follow_pointers
 from tidecheck.operators.picking import greatest_per_key
 from tidecheck.operators.repairs import (
@@ -29,7 +29,6 @@ from tidecheck.operators.repairs import (
 from tidecheck.operators.schema_checks import schema_rules
 from tidecheck.operators.validation import validate
 from tidecheck.plans.preparation.catalog import read_schemas
-from tidecheck.plans.validation.stage import read_cleaned_sheets
 from tidecheck.sources.editions import publish
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_sheets, read_table
@@ -57,7 +56,8 @@ def transform_logsheets(
 
     Beside its cells, each stored row lists the columns that were overwritten, as ``_repaired``.
     """
-    sheets = {tab: drop_blank_rows(rows) for tab, rows in read_cleaned_sheets(spark, data_dir).items()}
+    raw = read_sheets(spark, data_dir, spread=True)
+    sheets = {tab: normalize_rows(rows) for tab, rows in raw.items()}
     transformed = {
         tab: overwrite_cells(rows).withColumn("_repaired", F.map_keys(REPAIRS)).drop(REPAIRS)
         for tab, rows in with_stored_repairs(sheets, _read_winners(spark, data_dir)).items()
@@ -130,7 +130,7 @@ def revalidate_after_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _before_and_after(rows: DataFrame) -> DataFrame:
-    """A row with repairs as it is ``_before`` and ``_after`` them; any other row stands for both."""
+    """A row with repairs as it is ``_before`` and ``_after`` them; any other stands for both."""
     untouched, after = F.isnull(REPAIRS), F.col("_after")
     stages = F.when(untouched, F.lit([True])).otherwise(F.lit([False, True]))
     staged = rows.withColumn("_after", F.explode(stages)).withColumns(

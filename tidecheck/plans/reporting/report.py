@@ -33,7 +33,9 @@ def annotate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate(findings, read_schemas(spark, data_dir))
 
 
-def violation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def violation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write as CSV, and return, the ``report`` of all logged findings that need a person."""
     findings = annotate(read_table(spark, data_dir, "finding_log"), read_schemas(spark, data_dir))
     report = to_report(findings, RUN_KEY)
@@ -42,26 +44,33 @@ def violation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return report
 
 
-def split_repairable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the log to ``findings/handling=repairable`` and ``…=manual``, and count both by rule."""
+def split_repairable(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the log to ``findings/handling=repairable`` and ``…=manual``, and count both."""
     handling = F.when(has_repair(), "repairable").otherwise("manual")
     findings = read_table(spark, data_dir, "finding_log").withColumn("handling", handling)
     with publish(spark, output_dir, "split_repairable") as edition:
         stored = edition.write("findings", findings, partition_by=["handling"])
-    counts = (F.count_if(F.col("handling") == kind).alias(kind) for kind in ("repairable", "manual"))
-    return stored.groupBy(*RUN_KEY, "rule_name").agg(*counts)
+    return stored.groupBy(*RUN_KEY, "rule_name").agg(
+        *(F.count_if(F.col("handling") == kind).alias(kind) for kind in ("repairable", "manual"))
+    )
 
 
-def archive_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_findings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the log as ``csv`` and as ``json``, and return both as they read back."""
     findings = read_table(spark, data_dir, "finding_log").drop("dismissed")
+
+    def store_and_reread(path: str, file_format: str) -> DataFrame:
+        write_text_table(findings, path, file_format)
+        stored = read_text_table(spark, path, findings.schema, file_format)
+        return stored.select(F.lit(file_format).alias("stored_as"), "*")
+
     with publish(spark, output_dir, "archive_findings") as edition:
-        paths = {file_format: edition.path(file_format) for file_format in ("csv", "json")}
-        concurrently(spark, *(partial(write_text_table, findings, paths[name], name) for name in paths))
-    return union_all(
-        read_text_table(spark, path, findings.schema, name).select(F.lit(name).alias("stored_as"), "*")
-        for name, path in paths.items()
-    )
+        copies = (partial(store_and_reread, edition.path(name), name) for name in ("csv", "json"))
+        return union_all(concurrently(spark, *copies))
 
 
 def outbox(spark: SparkSession, output_dir: str | None) -> KeyedTable:
@@ -70,12 +79,15 @@ def outbox(spark: SparkSession, output_dir: str | None) -> KeyedTable:
     return KeyedTable(folder, RUN_KEY, _NOTICE_SCHEMA)
 
 
-def assignee_notices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assignee_notices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The notice about each site's newest run. New ones go to the ``outbox``; nothing is sent."""
+    repaired = has_repair()
     runs = (
         read_table(spark, data_dir, "finding_log")
         .groupBy(*RUN_KEY)
-        .agg(F.count_if(~has_repair()).alias("reported"), F.count_if(has_repair()).alias("repaired"))
+        .agg(F.count_if(~repaired).alias("reported"), F.count_if(repaired).alias("repaired"))
     )
     outcome = fill_template(
         "The check of {day} left {reported} finding(s) for you and repaired {repaired}.",

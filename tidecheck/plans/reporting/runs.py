@@ -1,7 +1,6 @@
 """How a site's issues come and go from run to run.
 
-An *issue* is a cell and a rule, whatever the value. Windows here see only distinct runs, so their
-size follows how often a site is checked and not how many findings it has.
+An *issue* is a cell and a rule, whatever the value.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,24 +8,34 @@ from pyspark.sql import functions as F
 
 from tidecheck.layout import ISSUE_KEY
 from tidecheck.operators.joins import attach
+from tidecheck.operators.ordering import hour_of, with_position
 from tidecheck.plans.reporting.report import RUN_KEY
+from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_table
 
 
 def diff_last_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issues of each site's last two runs: ``new``, ``fixed`` or still ``open``."""
+    """The issues of each site's last two runs: ``new``, ``fixed`` or still ``open``.
+
+    Spark keeps only two runs per site and task before it shuffles them for ranking.
+    """
     findings = read_table(spark, data_dir, "finding_log").select(*ISSUE_KEY, "run_at")
     run_at, age = F.col("run_at"), F.col("age")
+    newest_first = Window.partitionBy("site_id").orderBy(run_at.desc())
     last_two = (
         findings.select(*RUN_KEY)
         .distinct()
-        .withColumn("age", F.row_number().over(Window.partitionBy("site_id").orderBy(run_at.desc())))
+        .withColumn("age", F.row_number().over(newest_first))
         .where(age <= 2)
         .groupBy("site_id")
-        .agg(F.max(run_at).alias("last_run_at"), F.max(F.when(age == 2, run_at)).alias("previous_run_at"))
+        .agg(
+            F.max(run_at).alias("last_run_at"),
+            F.max(F.when(age == 2, run_at)).alias("previous_run_at"),
+        )
     )
     last, previous = F.col("last_run_at"), F.col("previous_run_at")
-    status = F.when(F.min(run_at) == last, "new").when(F.max(run_at) == last, "open").otherwise("fixed")
+    only_in_last, in_last = F.min(run_at) == last, F.max(run_at) == last
+    status = F.when(only_in_last, "new").when(in_last, "open").otherwise("fixed")
     return (
         attach(findings, last_two, ["site_id"], "inner")
         .where(run_at.isin(last, previous))
@@ -37,24 +46,29 @@ def diff_last_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finding_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken stretch of runs in which an issue occurred, and the run that closed it."""
+    """Each unbroken stretch of runs in which an issue occurred, and the run that closed it.
+
+    An occurrence marks its own run and the next. Within a stretch every run is marked twice, so the
+    runs marked once are the turning points, where the issue opens and closes by turns.
+    """
     findings = read_table(spark, data_dir, "finding_log").select(*ISSUE_KEY, "run_at")
-    by_time = Window.partitionBy("site_id").orderBy("run_at")
-    runs = (
-        findings.select(*RUN_KEY)
-        .distinct()
-        .withColumns({"run_no": F.row_number().over(by_time), "next_at": F.lead("run_at").over(by_time)})
+    times = findings.select(*RUN_KEY).distinct()
+    runs = checkpoint(with_position(times, ["site_id"], hour_of("run_at"), ["run_at"], "run_no"))
+    turns = (
+        attach(findings, runs, RUN_KEY, "inner")
+        .selectExpr(*ISSUE_KEY, "posexplode(array(run_no, run_no + 1)) AS (mark, run_no)")
+        .groupBy(*ISSUE_KEY, "run_no")
+        .agg((F.min("mark") == F.max("mark")).alias("marked_once"))
+        .where("marked_once")
     )
-    of_issue = Window.partitionBy(*ISSUE_KEY).orderBy("run_no")
-    opens = ~F.lag("run_no").over(of_issue).eqNullSafe(F.col("run_no") - 1)
+    in_order = with_position(turns, ISSUE_KEY, F.expr("run_no div 4096"), ["run_no"], "turn")
+    opens = F.col("turn") % 2 == 1
     return (
-        attach(findings.distinct(), runs, RUN_KEY, "inner")
-        .withColumn("opens", opens)
-        .withColumn("episode", F.count_if("opens").over(of_issue).cast("int"))
-        .groupBy(*ISSUE_KEY, "episode")
+        attach(in_order, runs, ["site_id", "run_no"])
+        .groupBy(*ISSUE_KEY, F.expr("int((turn + 1) div 2) AS episode"))
         .agg(
             F.min("run_at").alias("opened_at"),
-            F.max_by("next_at", "run_no").alias("closed_at"),
-            F.count("*").alias("runs_open"),
+            F.max(F.when(~opens, F.col("run_at"))).alias("closed_at"),
+            (F.max("run_no") - F.min("run_no")).alias("runs_open"),
         )
     )

@@ -46,7 +46,7 @@ def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the sites by their share of rows that need no manual fix, and name their worst column."""
+    """Rank sites by their share of rows that need no manual fix, and name their worst column."""
     findings = Standards.read(spark, data_dir).check(read_cleaned_sheets(spark, data_dir))
     raw = read_sheets(spark, data_dir).values()
     checked = union_all(non_blank_raw_rows(rows).select("site_id") for rows in raw)
@@ -91,4 +91,4 @@ def _ranks(scores: DataFrame) -> DataFrame:
     """The rank of each score. There are at most 1,001 scores, so the sites are never sorted."""
     better = Window.orderBy(F.desc("clean_permille")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.zeroifnull(F.sum("count").over(better)) + 1
-    return scores.groupBy("clean_permille").count().select("clean_permille", rank.alias("site_rank"))
+    return scores.groupBy("clean_permille").count().withColumn("site_rank", rank).drop("count")

@@ -10,6 +10,7 @@ SELECT site_id, sheet, row_no, x.column_name, x.value, y.column_name AS earlier_
        x.day - y.day AS days
 FROM dates x JOIN dates y USING (site_id, sheet, row_no)
 WHERE leg IN (
-    'ship_date_after_samp_store_date', 'ship_date_seq_after_ship_date', 'arr_date_hq_after_ship_date',
+    'ship_date_after_samp_store_date', 'ship_date_seq_after_ship_date',
+    'arr_date_hq_after_ship_date',
     'arr_date_seq_after_arr_date_hq', 'arr_date_seq_after_ship_date_seq'
 )

@@ -25,8 +25,8 @@ def check_custom_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repeated_sample_ids(sheets: Sheets) -> DataFrame:
-    ids = sheets["sampling"].select(*sheet_row_address("sampling"), F.col("source_mat_id").alias("value"))
-    ids = ids.where(F.isnotnull("value"))
+    identified = sheets["sampling"].where(F.isnotnull("source_mat_id"))
+    ids = identified.select(*sheet_row_address("sampling"), F.col("source_mat_id").alias("value"))
     occurrences = F.col("occurrences")
     repeated = ids.groupBy("value").agg(F.count("*").alias("occurrences")).where(occurrences > 1)
     message = fill_template("source_mat_id occurs {n} times in the network", n="occurrences")

@@ -30,7 +30,7 @@ def revalidate_sites(
     arrivals = union_all(rows.where(is_new).select("site_id") for rows in sheets.values())
     changed = checkpoint(arrivals.groupBy("site_id").agg(F.count("*").alias("new_rows")))
     before = with_keys(table.read(), changed, ["site_id"])
-    after = standards.check({tab: with_keys(rows, changed, ["site_id"]) for tab, rows in sheets.items()})
+    after = standards.check({tab: with_keys(sheets[tab], changed, ["site_id"]) for tab in sheets})
     changes = checkpoint(differences(before, after.select(*before.columns), ISSUE_KEY))
     table.merge(changes)
 

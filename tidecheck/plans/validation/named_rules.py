@@ -66,7 +66,9 @@ def rule_taxon_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(sheets, rulebook.taxon_rules(), names).select(*RULE_COLUMNS)
 
 
-def rule_person_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rule_person_name(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Names that are not the registry's, and ids without a name. Unresolved ids are logged."""
     sheets = read_pairs(spark, data_dir, PERSON_PAIRS)
     names = read_names(spark, data_dir, [PERSON])

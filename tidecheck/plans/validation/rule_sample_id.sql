@@ -4,7 +4,8 @@ WITH spelt AS (
            CASE WHEN o.row_no IS NOT NULL THEN concat(
                'SAMPLE_', replace(if(sheet = 'ss', so_id, wa_id), ' ', '_'),
                '_', replace(collection_date[3:10], '-', ''),
-               '_', if(sheet = 'ss', comm_samp, concat(regexp_replace(size_frac_up, '\.0$', ''), 'um')),
+               '_', if(sheet = 'ss', comm_samp,
+               concat(regexp_replace(size_frac_up, '\.0$', ''), 'um')),
                '_', replicate
            ) END AS expected
     FROM clean_sampling s LEFT JOIN first_observatory_row o USING (site_id, habitat)

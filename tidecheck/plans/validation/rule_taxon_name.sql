@@ -1,7 +1,8 @@
 -- uses: clean_sampling, taxon_names_from_pages
 SELECT site_id, sheet, row_no, 'scientific_name' AS column_name,
        'tax_id_versus_scientific_name' AS rule_name, scientific_name AS value,
-       'scientific name error' AS diagnosis, 'scientific_name should be ' || name AS extended_diagnosis
+       'scientific name error' AS diagnosis, 'scientific_name should be ' || name
+           AS extended_diagnosis
 FROM clean_sampling JOIN taxon_names_from_pages USING (tax_id)
 WHERE scientific_name <> name
 UNION ALL

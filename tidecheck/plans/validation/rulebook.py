@@ -43,20 +43,34 @@ TERM_COLUMNS = (
     ("sampling", "env_material"),
 )
 
+# The wording of findings: each diagnosis, followed by its messages.
+DEPTH_DIAGNOSIS = "illegal depth"
+ID_DIAGNOSIS = "source_mat_id error"
+WRONG_ID = "source_mat_id should match ^{expected}$"
+MISSING_ID = "source_mat_id is missing"
+TAXON_DIAGNOSIS = "scientific name error"
+WRONG_TAXON = "scientific_name should be {name}"
+PERSON_DIAGNOSIS = "orcid error"
+WRONG_PERSON = "orcid {id} corresponds to person name {name}"
+MISSING_PERSON = "no person name was provided for this orcid"
+ORGANIZATION_DIAGNOSIS = "organization edmoid error"
+ORGANIZATION_MESSAGE = "organization edmoid should be a list of URIs"
+TERM_DIAGNOSIS = "envo term error"
+TERM_MESSAGE = "envo term should be a list of URIs"
+
 
 def pattern_rules() -> list[Rule]:
     """Biomass and chemical administration have a fixed form."""
+    biomass, chemicals = "a list like 'algae 1.5E-3'", "a list like 'CHEBI:12345 2021-06-08'"
     return [
-        rules.must_match("measured", "biomass", BIOMASS_PATTERN, "a list like 'algae 1.5E-3'"),
-        rules.must_match(
-            "measured", "chem_administration", CHEMICAL_PATTERN, "a list like 'CHEBI:12345 2021-06-08'"
-        ),
+        rules.must_match("measured", "biomass", BIOMASS_PATTERN, biomass),
+        rules.must_match("measured", "chem_administration", CHEMICAL_PATTERN, chemicals),
     ]
 
 
 def date_order_rules(strict: bool = False) -> list[Rule]:
     """No step of custody comes before the one it follows."""
-    return [rules.must_follow("sampling", later, earlier, strict) for later, earlier in CUSTODY_LEGS]
+    return [rules.must_follow("sampling", *leg, strict) for leg in CUSTODY_LEGS]
 
 
 def community_rules() -> list[Rule]:
@@ -66,20 +80,19 @@ def community_rules() -> list[Rule]:
 
 def depth_rules(as_text: bool = False) -> list[Rule]:
     """No sample is taken below the sea floor."""
-    return [rules.must_not_exceed("sampling", "depth", "tot_depth_water_col", "illegal depth", as_text)]
+    water_depth = "tot_depth_water_col"
+    return [rules.must_not_exceed("sampling", "depth", water_depth, DEPTH_DIAGNOSIS, as_text)]
 
 
 def sample_id_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[Rule]:
     """Every sample has an id, and it is the one that its row and its observatory spell."""
-    name, diagnosis = "source_mat_id", "source_mat_id error"
-    expected = _expected_sample_id(id_prefix)
-    missing = CellRule(
-        name, "sampling", name, rules.is_left_out(name), diagnosis, "'source_mat_id is missing'"
-    )
+    name, expected = "source_mat_id", _expected_sample_id(id_prefix)
+    left_out = rules.is_left_out(name)
+    missing = CellRule(name, "sampling", name, left_out, ID_DIAGNOSIS, literal(MISSING_ID))
     different = replace(
         missing,
         fails=f"{rules.HAS_OBSERVATORY} AND source_mat_id != {expected}",
-        message=fill_template("source_mat_id should match ^{expected}$", expected=expected),
+        message=fill_template(WRONG_ID, expected=expected),
         observatory_cells=("so_id", "wa_id"),
     )
     return [missing, different]
@@ -103,36 +116,26 @@ def taxon_rules() -> list[Rule]:
     """A taxon's id and name come together, and the name is the taxonomy's."""
     name = "tax_id_versus_scientific_name"
     return [
-        NameRule(name, TAXON_PAIR, "scientific name error", "scientific_name should be {name}"),
+        NameRule(name, TAXON_PAIR, TAXON_DIAGNOSIS, WRONG_TAXON),
         *rules.must_come_together(name, "sampling", "tax_id", "scientific_name"),
     ]
 
 
 def person_rules() -> list[Rule]:
     """A registry id comes with a name, and the name is the registry's."""
-    diagnosis = "orcid error"
-    wrong_name = "orcid {id} corresponds to person name {name}"
-    no_name = "no person name was provided for this orcid"
-    return [
-        rule
-        for pair in PERSON_PAIRS
-        for rule in (
-            NameRule(pair.id_column, pair, diagnosis, wrong_name),
-            rules.must_come_with(pair.tab, pair.id_column, pair.name_column, diagnosis, no_name),
-        )
+    wrong = [NameRule(p.id_column, p, PERSON_DIAGNOSIS, WRONG_PERSON) for p in PERSON_PAIRS]
+    missing = [
+        rules.must_come_with(p.tab, p.id_column, p.name_column, PERSON_DIAGNOSIS, MISSING_PERSON)
+        for p in PERSON_PAIRS
     ]
+    return [*wrong, *missing]
 
 
 def organization_rules() -> list[Rule]:
     """Organisation numbers are to be replaced by their URIs."""
-    rule = rules.must_be_rewritten(
-        "observatory",
-        "organization_edmoid",
-        partial(integers_to_uris, prefix=ORGANIZATION_URI),
-        "organization edmoid error",
-        "organization edmoid should be a list of URIs",
-    )
-    return [rule]
+    to_uris = partial(integers_to_uris, prefix=ORGANIZATION_URI)
+    wording = (ORGANIZATION_DIAGNOSIS, ORGANIZATION_MESSAGE)
+    return [rules.must_be_rewritten("observatory", "organization_edmoid", to_uris, *wording)]
 
 
 def environment_uris(terms: str) -> str:
@@ -142,15 +145,14 @@ def environment_uris(terms: str) -> str:
 
 def environment_rules() -> list[Rule]:
     """Labelled environment terms are to be replaced by their URIs."""
-    message = "envo term should be a list of URIs"
     return [
-        rules.must_be_rewritten(tab, column, environment_uris, "envo term error", message)
+        rules.must_be_rewritten(tab, column, environment_uris, TERM_DIAGNOSIS, TERM_MESSAGE)
         for tab, column in TERM_COLUMNS
     ]
 
 
 def logsheet_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[Rule]:
-    """All named rules. Each applies to the habitats it is meant for, so one list serves any site."""
+    """All named rules. Each knows its habitats, so one list serves any site."""
     return [
         *pattern_rules(),
         *date_order_rules(),

@@ -26,5 +26,6 @@ def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` counts."""
-    builder = SparkSession.builder.appName("tidecheck").config(map={**SETTINGS, **(overrides or {})})
+    settings = {**SETTINGS, **(overrides or {})}
+    builder = SparkSession.builder.appName("tidecheck").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,7 +1,7 @@
 """Raw CSV sheets held as a table with one row per pushed file, and each file's own header.
 
 A file passes through three forms: *files* (with ``content``, later ``header`` and ``status``),
-*records* (``row_no`` and ``fields``) and *cells* (``column_name`` and ``value``).
+*records* (``row_no``, ``names`` and ``fields``) and *cells* (``column_name`` and ``value``).
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,19 @@ from pyspark.sql import functions as F
 
 from tidecheck.functions import csv_text
 from tidecheck.functions.quoting import literal, quoted
-from tidecheck.functions.text import missing_to_null, strip
-from tidecheck.layout import FILE_NAMES, SHEET_KEY, decode, habitat_of, sheet_of_file
+from tidecheck.functions.text import clean
+from tidecheck.layout import (
+    CELL_KEY,
+    FILE_NAMES,
+    SHEET_KEY,
+    SHEET_ROW_KEY,
+    Sheets,
+    decode,
+    habitat_of,
+    sheet_of_file,
+    sheet_row_address,
+    union_all,
+)
 from tidecheck.operators.picking import computed_once
 from tidecheck.sources.text_formats import file_per_sheet
 
@@ -79,69 +90,70 @@ def record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, keep: Sequence[str] = SHEET_KEY) -> DataFrame:
-    """One row per data record of readable files: ``keep``, ``header``, ``row_no``, ``fields``."""
-    texts = record_texts(files, [*keep, "header"])
+def read_records(files: DataFrame) -> DataFrame:
+    """One row per data record of readable sheets: its address, its ``fields`` and their ``names``.
+
+    A field has no name where its header field is empty, or equals an earlier one.
+    """
+    counts = "name != '' AND array_position(header, name) = place + 1"
+    names = f"transform(header, (name, place) -> if({counts}, name, NULL))"
+    texts = record_texts(computed_once(files, "names", names), [*SHEET_KEY, "names"])
     return computed_once(texts, "fields", csv_text.split_fields("record")).drop("record")
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Clean every field, and drop the records in which nothing is left."""
-    cleaned = f"transform(transform(fields, f -> {strip('f')}), f -> {missing_to_null('f')})"
     return (
-        computed_once(records, "_cleaned", cleaned)
+        computed_once(records, "_cleaned", f"transform(fields, field -> {clean('field')})")
         .where(F.array_max("_cleaned").isNotNull())
         .drop("fields")
         .withColumnRenamed("_cleaned", "fields")
     )
 
 
-def counted_names(header: Column) -> Column:
-    """The header, with null in place of empty names and of all but the first of equal names."""
-    return F.transform(
-        header,
-        lambda name, at: F.when((name != "") & (F.array_position(header, name) == at + 1), name),
-    )
-
-
-def field_named(name: str, header: str = "header", fields: str = "fields") -> str:
-    """SQL for the field under the first header field that equals ``name``; null if none does."""
-    return f"get({fields}, int(array_position({header}, {name})) - 1)"
+def field_named(name: str, names: str = "names", fields: str = "fields") -> str:
+    """SQL for the field under the first of the names that equals ``name``; null if none does."""
+    return f"get({fields}, int(array_position({names}, {name})) - 1)"
 
 
-def named_cells(records: DataFrame, keep: Sequence[str] = SHEET_KEY) -> DataFrame:
-    """One row per record and distinct header name: ``column_name`` and the field's ``value``."""
-    name, at = F.col("column_name"), F.col("_at")
+def named_cells(records: DataFrame) -> DataFrame:
+    """One row per record and named field: the cell's address and its ``value``."""
     return (
-        records.select("*", F.posexplode_outer("header").alias("_at", "column_name"))
-        .where((name != "") & (F.array_position("header", name) == at + 1))
-        .select(*keep, "row_no", name, F.get("fields", at).alias("value"))
+        records.selectExpr(*SHEET_ROW_KEY, "fields", "posexplode(names) AS (place, column_name)")
+        .where("column_name IS NOT NULL")
+        .selectExpr(*CELL_KEY, "get(fields, place) AS value")
     )
 
 
 def as_row_table(records: DataFrame, tab: str, cells: Sequence[str]) -> DataFrame:
     """A tab's records as a row table with these cells, null where a file lacks the column.
 
-    The whole record stays alongside, as ``_header`` and ``_fields``.
+    The whole record stays alongside, as ``_names`` and ``_fields``.
     """
     return records.where(F.col("sheet").endswith(tab[0])).select(
         "site_id",
         habitat_of("sheet").alias("habitat"),
         "row_no",
         *(F.expr(f"{field_named(literal(name))} AS {quoted(name)}") for name in cells),
-        F.col("header").alias("_header"),
+        F.col("names").alias("_names"),
         F.col("fields").alias("_fields"),
     )
 
 
+def as_records(sheets: Sheets, fields: str) -> DataFrame:
+    """The reverse of ``as_row_table`` for all tabs; ``fields`` is SQL for the new fields."""
+    record = (F.col("_names").alias("names"), F.expr(fields).alias("fields"))
+    return union_all(rows.select(*sheet_row_address(tab), *record) for tab, rows in sheets.items())
+
+
 def write_sheet_files(files: DataFrame, records: DataFrame, path: str) -> None:
     """Write each sheet as CSV under its own header, to ``shard=…/sheet={site_id}_{file name}/``.
 
     Lines are formatted in parallel; a sheet's task only sorts and stores them, and they came from
     one pushed file. Short records and null ``fields`` are filled up with empty fields.
     """
-    padded = "transform(header, (name, place) -> get(fields, place))"
-    lines = files.selectExpr(*SHEET_KEY, "0 AS row_no", f"{csv_text.join_fields('header')} AS line").union(
-        records.selectExpr(*SHEET_KEY, "row_no", csv_text.join_fields(padded))
-    )
+    padded = "zip_with(names, coalesce(fields, array()), (name, field) -> field)"
+    headers = files.selectExpr(*SHEET_KEY, "0", csv_text.join_fields("header"))
+    rows = records.selectExpr(*SHEET_KEY, "row_no", csv_text.join_fields(padded))
+    lines = headers.union(rows).toDF(*SHEET_KEY, "row_no", "line")
     file_per_sheet(lines, decode("sheet", FILE_NAMES), ["line"]).text(path)

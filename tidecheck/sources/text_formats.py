@@ -111,14 +111,14 @@ def file_per_sheet(rows: DataFrame, name: Column, columns: Sequence[str]) -> Dat
     small they are. No checksum files are left beside them, since people go on to edit these sheets.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    folders = {"shard": F.pmod("site_id", F.lit(SHARDS)), "sheet": F.concat_ws("_", "site_id", name)}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod("site_id", F.lit(SHARDS)).alias("shard")
     return (
-        rows.select(*(value.alias(key) for key, value in folders.items()), "row_no", *columns)
-        .repartition(tasks, "sheet")
-        .sortWithinPartitions(*folders, "row_no")
+        rows.select(shard, F.concat_ws("_", "site_id", name).alias("sheet"), "row_no", *columns)
+        .repartition(max(partitions, spark.sparkContext.defaultParallelism), "sheet")
+        .sortWithinPartitions("shard", "sheet", "row_no")
         .drop("row_no")
-        .write.partitionBy(*folders)
+        .write.partitionBy("shard", "sheet")
         .options(**_NO_CHECKSUM_FILES)
     )
 

@@ -85,7 +85,8 @@ def _status_of_newest(pushes: DataFrame, schemas: SheetSchemas) -> DataFrame:
     newest = pushes.join(pushed_files.latest_pushes(pushes), "file_id")
     files = checkpoint(pushed_files.inspect_files(newest))
     readable = pushed_files.is_readable()
-    records = checkpoint(pushed_files.clean_records(pushed_files.read_records(files.where(readable))))
+    raw_records = pushed_files.read_records(files.where(readable))
+    records = checkpoint(pushed_files.clean_records(raw_records))
 
     diagnosis = F.col("diagnosis")
     counts = (
@@ -115,7 +116,8 @@ def _status_of_newest(pushes: DataFrame, schemas: SheetSchemas) -> DataFrame:
 def _combine_statuses(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The newer file wins and pushes add up, unless the stored row has this batch in it already."""
     newest = F.max(F.struct(*PUSH_ORDER, "readable", *_COUNTS)).alias("newest")
-    pushes = F.when(F.min("batch_no") < F.max("batch_no"), F.sum("pushes")).otherwise(F.max("pushes"))
+    is_new_batch = F.min("batch_no") < F.max("batch_no")
+    pushes = F.when(is_new_batch, F.sum("pushes")).otherwise(F.max("pushes"))
     return (
         stored.unionByName(arrived)
         .groupBy(*SHEET_KEY)

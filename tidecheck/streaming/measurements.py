@@ -17,7 +17,9 @@ from tidecheck.streaming.running import for_each_batch, read_stream
 
 _APPLIED = "_applied"
 _APPLIED_TYPE = "map<string, struct<run_at: timestamp_ntz, rule_seq: int, repair: string>>"
-_SAMPLE_SCHEMA = "site_id bigint, habitat string, source_mat_id string, sample_received_at timestamp_ntz"
+_SAMPLE_SCHEMA = (
+    "site_id bigint, habitat string, source_mat_id string, sample_received_at timestamp_ntz"
+)
 
 
 def stream_repair_upserts(
@@ -38,18 +40,21 @@ def stream_repair_upserts(
     table = KeyedTable(folder / "table", ROW_KEY, start.schema)
     if not table.exists():
         table.merge(start)
+    stamped = F.struct(*ACROSS_RUNS)
     winners = F.map_zip_with(_APPLIED, REPAIRS, lambda _, old, new: F.greatest(old, new))
 
     def repaired(name: str) -> str:
         return f"coalesce({_APPLIED}[{literal(name)}].repair, {quoted(name)})"
 
     def merge_batch(findings: DataFrame, _: int) -> None:
-        arrived = repairs_by_row(winning_repairs(findings), "measured", cells, F.struct(*ACROSS_RUNS))
+        arrived = repairs_by_row(winning_repairs(findings), "measured", cells, stamped)
         addressed = table.read().join(arrived, list(ROW_KEY))
         table.merge(map_cells(addressed.withColumn(_APPLIED, winners).drop(REPAIRS), repaired))
 
-    for_each_batch(read_stream(spark, data_dir, "finding_log", files_per_batch), folder, merge_batch)
-    return table.read().select(*ROW_KEY, *map(quoted, cells), F.size(_APPLIED).alias("repaired_cells"))
+    log = read_stream(spark, data_dir, "finding_log", files_per_batch)
+    for_each_batch(log, folder, merge_batch)
+    overwritten = F.size(_APPLIED).alias("repaired_cells")
+    return table.read().select(*ROW_KEY, *map(quoted, cells), overwritten)
 
 
 def stream_waiting_measurements(
@@ -79,13 +84,14 @@ def stream_waiting_measurements(
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         batch = checkpoint(batch)
-        sampled, measured = (batch.where(F.col("tab") == tab).drop("tab") for tab in ("sampling", "measured"))
+        sampled, measured = batch.where("tab = 'sampling'"), batch.where("tab = 'measured'")
         arrived = sampled.groupBy(*SAMPLE_KEY).agg(F.min("received_at").alias("arrived_at"))
-        earliest = F.least(sample_at, "arrived_at").alias("sample_received_at")
-        samples.merge(samples.read().join(arrived, list(SAMPLE_KEY), "right").select(*SAMPLE_KEY, earliest))
+        known = attach(arrived, with_keys(samples.read(), arrived, SAMPLE_KEY), SAMPLE_KEY)
+        samples.merge(known.withColumn("sample_received_at", F.least(sample_at, "arrived_at")))
 
-        released = with_keys(statuses.read(), arrived, SAMPLE_KEY).select(*measured.columns)
-        affected = released.join(measured, list(ROW_KEY), "left_anti").unionByName(measured)
+        columns = (*ROW_KEY, "received_at", "source_mat_id")
+        released = with_keys(statuses.read(), arrived, SAMPLE_KEY)
+        affected = released.select(*columns).union(measured.select(*columns)).distinct()
         statuses.merge(attach(affected, samples.read(), SAMPLE_KEY).withColumn("status", status))
 
     arrivals = union_all(

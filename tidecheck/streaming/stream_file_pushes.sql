@@ -1,6 +1,7 @@
 -- uses: triage_sheet_files, pushed_cells, header_fields
 WITH newest AS (
-    SELECT site_id, sheet, file_id, pushed_at, count(*) OVER (PARTITION BY site_id, sheet) AS pushes,
+    SELECT site_id, sheet, file_id, pushed_at, count(*)
+               OVER (PARTITION BY site_id, sheet) AS pushes,
            status = 'ok' AS readable
     FROM triage_sheet_files JOIN sheet_files USING (file_id, site_id)
     WHERE sheet IS NOT NULL

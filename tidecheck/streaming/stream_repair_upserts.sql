@@ -1,7 +1,8 @@
 -- uses: repaired_cells
 WITH cells AS (
     SELECT site_id, habitat, row_no, column_name, nullif(raw, '') AS value,
-           (count(*) FILTER (repaired) OVER (PARTITION BY site_id, habitat, row_no))::INT AS overwritten
+           (count(*) FILTER (repaired) OVER (PARTITION BY site_id, habitat, row_no))::INT
+               AS overwritten
     FROM repaired_cells WHERE sheet[2] = 'm'
 )
 SELECT * EXCLUDE (overwritten), overwritten AS repaired_cells
