@@ -24,7 +24,7 @@ _ARROW_TYPES = {
 
 
 def _arrow_table(rows, schema):
-    fields = dict(field.split() for field in schema.split(","))
+    fields = dict(field.split() for field in schema.replace("`", "").split(","))
     rows = [row if isinstance(row, dict) else dict(zip(fields, row)) for row in rows]
     types = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields.items())
     return pa.Table.from_pylist(rows, types)

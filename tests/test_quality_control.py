@@ -98,8 +98,8 @@ def test_one_site_from_csv_files_to_csv_files(spark, site, tmp_path):
     assert_same_rows(bag(addressed), REPORTED)
 
     edition = current_edition(spark, output, "control_site")
-    assert len(rows_of(edition.path("findings"), "*/*.csv")) == 15
-    assert len(rows_of(edition.path("report"), "*/*.csv")) == 12
+    assert len(rows_of(edition.folder.path, "findings.csv")) == 15
+    assert len(rows_of(edition.folder.path, "report.csv")) == 12
     unresolved = edition.read("unresolved_person_ids").collect()
     assert [row.lookup_id for row in unresolved] == ["0000-0000-0000-0002"]
 

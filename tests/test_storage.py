@@ -15,7 +15,7 @@ from tidecheck.plans.intake.export import read_sheet_csv, write_sheet_csv
 from tidecheck.plans.reporting.report import violation_report
 from tidecheck.sources.editions import current_edition, publish
 from tidecheck.sources.folders import Folder
-from tidecheck.sources.keyed_table import KeyedTable, differences
+from tidecheck.sources.keyed_table import DELETED, KeyedTable, differences
 from tidecheck.sources.scratch import checkpoint, folder_or_new, shared_folder
 from tidecheck.sources.tables import SCHEMAS
 from tidecheck.sources.text_formats import (
@@ -66,6 +66,18 @@ def test_a_keyed_table_follows_its_merges_through_folding(spark, tmp_path):
     assert len(list(tmp_path.glob("*/rows"))) == 2
 
 
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    schema = "key bigint, value string"
+    table = KeyedTable(Folder(spark, str(tmp_path)), ["key"], schema, fold_after=2)
+    table.merge(spark.range(10_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    changes = [(0, None, True), (1, "a", False), (2, None, True), (1, "b", False), (2, "c", False)]
+    for change in changes:
+        table.merge(frame(spark, [change], f"{schema}, {DELETED} boolean"))
+    assert_same_rows(bag(table.read().where("key < 3")), [(1, "b"), (2, "c")])
+    assert table.read().count() == 9999
+    assert [len(list(tmp_path.glob(f"*/{kind}"))) for kind in ("rows", "folded_changes")] == [1, 2]
+
+
 def test_working_storage_lies_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(named).rglob("rdd-*"))
@@ -107,6 +119,7 @@ def test_a_site_can_fetch_its_own_report(spark, mixed_dir, tmp_path):
         assert found.columns == report.columns
         wanted = report.where(F.col("site_id") == site_id)
         assert_same_rows(bag(found.select("value")), bag(wanted.select("value")))
+    assert read_csv_of_site(spark, path, 555_555).count() == 0
 
 
 def test_each_sheet_is_one_ordered_file_that_other_programs_can_read(spark, tmp_path):

@@ -23,14 +23,12 @@ from tidecheck.operators.picking import computed_once, filter_in_place
 BLANK = "_blank"
 
 
-def clean_rows(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+def clean_rows(rows: DataFrame) -> DataFrame:
     """Strip the cells and turn missing ones into null; ``BLANK`` marks rows with nothing left.
 
     Blank rows are marked and not dropped, so that a job which does not ask about them reads only
-    the columns that it uses. With ``only``, the other cells are left out first.
+    the columns that it uses.
     """
-    if only is not None:
-        rows = rows.drop(*(name for name in cell_names(rows) if name not in only))
     marked = rows.withColumn(BLANK, F.expr(f"NOT {_holds_value(rows)}"))
     return map_cells(marked, lambda name: clean(quoted(name)))
 
@@ -76,11 +74,9 @@ def first_rows(cleaned: DataFrame, cells: Sequence[str]) -> DataFrame:
     )
 
 
-def melt(
-    rows: DataFrame, tab: str, only: Sequence[str] | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
+def melt(rows: DataFrame, tab: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of a row table: its address, its ``value`` and the ``keep`` columns."""
-    names = only or cell_names(rows)
+    names = cell_names(rows)
     cells = F.expr(f"posexplode({cell_array(names)}) AS (_at, value)")
     column_name = f"cast({literal(names)} AS array<string>)[_at] AS column_name"
     return rows.select(*sheet_row_address(tab), cells, *keep).selectExpr(
@@ -88,10 +84,9 @@ def melt(
     )
 
 
-def present_cells(sheets: Sheets, only: Sequence[str] | None = None) -> DataFrame:
+def present_cells(sheets: Sheets) -> DataFrame:
     """The address and cleaned ``value`` of every present cell of raw row tables."""
     cells = union_all(
-        computed_once(melt(rows, tab, only), "_stripped", strip("value"))
-        for tab, rows in sheets.items()
+        computed_once(melt(rows, tab), "_stripped", strip("value")) for tab, rows in sheets.items()
     )
     return cells.where(is_present("_stripped")).selectExpr(*CELL_KEY, "_stripped AS value")

@@ -7,7 +7,7 @@ a lost executor costs. Neither function has a limit on passes: both stop when th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecheck.operators.joins import attach
@@ -15,10 +15,9 @@ from tidecheck.sources.scratch import checkpoint
 
 
 def _checkpoint_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """Checkpoint rows, and learn in the same pass whether any of them meets a condition."""
-    seen = Observation()
-    stored = checkpoint(rows.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, bool(seen.get.get("rows"))
+    """Checkpoint rows, and say whether any of them meets a condition."""
+    stored = checkpoint(rows)
+    return stored, not stored.where(condition).isEmpty()
 
 
 def follow_pointers(pointers: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecheck.functions.quoting import literal
 from tidecheck.operators.joins import attach, with_keys
-from tidecheck.sources.scratch import checkpoint
+from tidecheck.sources.scratch import stage
 
 _STRETCHES = 6
 
@@ -38,11 +38,12 @@ def within_one_edit(probes: DataFrame, targets: DataFrame, within: Sequence[str]
     target_lengths = "explode(sequence(length(probe) - 1, length(probe) + 1)) AS _length"
     asked = by_stretch(probes.selectExpr("*", target_lengths), "probe")
     offered = by_stretch(targets.selectExpr("*", "length(target) AS _length"), "target")
-    offered = checkpoint(with_keys(offered, asked.select("_key").distinct(), ["_key"]))
+    # Spark does not foresee how exploding multiplies rows; staged keys tell it their true size.
+    offered = stage(with_keys(offered, stage(asked.select("_key").distinct()), ["_key"]))
     asked = with_keys(asked, offered.select("_key").distinct(), ["_key"])
     return (
         by_character(offered, "target")
-        .join(by_character(asked, "probe"), [*within, "_key"])
+        .join(by_character(asked, "probe").hint("merge"), [*within, "_key"])
         .drop("_key")
         .distinct()
         .withColumn("distance", F.levenshtein("probe", "target", 1))

@@ -32,7 +32,7 @@ def read_pairs(spark: SparkSession, data_dir: str, pairs: Sequence[NamePair]) ->
     cells: dict[str, list[str]] = {}
     for pair in pairs:
         cells.setdefault(pair.tab, []).extend((pair.id_column, pair.name_column))
-    return {tab: clean_rows(read_rows(spark, data_dir, tab), only) for tab, only in cells.items()}
+    return {tab: clean_rows(read_rows(spark, data_dir, tab, only)) for tab, only in cells.items()}
 
 
 def keys_in_use(sheets: Sheets, pairs: Sequence[NamePair] = ALL_PAIRS) -> DataFrame:

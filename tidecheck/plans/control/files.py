@@ -4,13 +4,13 @@ Every file keeps its own header throughout, so the sheets that come out have the
 in, declared or not, in the same order.
 """
 
-from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.layout import SHEET_KEY, STANDARD_CELLS, TABS, Sheets
+from tidecheck.concurrency import concurrently
+from tidecheck.layout import SHEET_KEY, TABS, Sheets
 from tidecheck.operators.cleaning import BLANK
 from tidecheck.operators.masking import MASKED
 from tidecheck.operators.repairs import REPAIRS, with_repairs_of_run
@@ -23,7 +23,7 @@ from tidecheck.plans.preparation.filtering import filter_sheets
 from tidecheck.plans.preparation.settings import plan_site_runs
 from tidecheck.plans.validation.stage import Standards
 from tidecheck.sources import pushed_files
-from tidecheck.sources.editions import Edition, concurrently, publish
+from tidecheck.sources.editions import Edition, publish
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_table
 from tidecheck.sources.text_formats import write_csv_by_site
@@ -46,17 +46,13 @@ def quality_control_files(
 
 
 def control_files(
-    files: DataFrame,
-    plans: DataFrame,
-    standards: Standards,
-    edition: Edition,
-    rule_cells: Mapping[str, Sequence[str]] = STANDARD_CELLS,
+    files: DataFrame, plans: DataFrame, standards: Standards, edition: Edition
 ) -> DataFrame:
     """Run the whole job on a table of pushed files, and return the report.
 
     The edition receives ``rejected_sites`` and ``unresolved_person_ids``, and as CSV the
-    ``filtered`` and ``transformed`` sheets, the ``findings`` and the ``report``. ``rule_cells``
-    names, per tab, the columns that the rules read; where a file lacks one it counts as empty.
+    ``filtered`` and ``transformed`` sheets, the ``findings`` and the ``report``. To the filter
+    and the named rules, a column that a file lacks is empty.
     """
     current = current_datasets(files, plans, edition)
     headers, filtered = concurrently(
@@ -68,7 +64,7 @@ def control_files(
     cleaned = checkpoint(pushed_files.clean_records(filtered))
     sheets = {
         tab: pushed_files.as_row_table(cleaned, tab, cells).withColumn(BLANK, F.lit(False))
-        for tab, cells in rule_cells.items()
+        for tab, cells in standards.rule_cells.items()
     }
     findings = stack_findings(
         validate(sheets, standards.rules, standards.names),

@@ -20,7 +20,7 @@ from tidecheck.sources.authority_client import Client
 from tidecheck.sources.editions import Edition, job_folder, new_edition, publish
 from tidecheck.sources.site_folders import scan_catalog, scan_folders
 from tidecheck.sources.tables import read_table
-from tidecheck.sources.text_formats import sheet_folder
+from tidecheck.sources.text_formats import sheet_folder, site_group_folder
 
 RAW_FOLDER = "logsheets/raw"
 _ONLY_SITE = 1
@@ -63,8 +63,8 @@ def control_site(
 
     With a ``client``, the authorities are first asked about the ids that have no name yet in this
     output folder. Bad settings and absent or unreadable sheets are errors. Besides the outputs of
-    ``control_files``, the edition has the sheets under their own names, in ``logsheets/filtered``
-    and ``logsheets/transformed``.
+    ``control_files``, the edition has ``findings.csv`` and ``report.csv``, unless they would be
+    empty, and the sheets under their own names in ``logsheets/filtered`` and ``…/transformed``.
     """
     plans = _plan_only_site(spark, threshold, habitats)
     files = scan_folders(spark, raw_dir).withColumn("site_id", F.lit(_ONLY_SITE).cast("bigint"))
@@ -80,7 +80,7 @@ def control_site(
         report = control_files(files, plans, standards, edition)
         if reasons := edition.read("rejected_sites").take(len(SHEETS)):
             raise ValueError("; ".join(sorted(row.reason for row in reasons)))
-        _name_sheet_files(edition)
+        _copy_under_own_names(edition)
     return report
 
 
@@ -102,9 +102,15 @@ def _keys_in_files(files: DataFrame) -> DataFrame:
     return keys_in_use(sheets)
 
 
-def _name_sheet_files(edition: Edition) -> None:
-    for step in ("filtered", "transformed"):
-        for name in FILE_NAMES.values():
-            sheet = edition.folder / step / sheet_folder(_ONLY_SITE, name)
-            for part in sheet.children():
-                (sheet / part).copy_to(edition.folder / "logsheets" / step / name)
+def _copy_under_own_names(edition: Edition) -> None:
+    folders = {
+        f"logsheets/{step}/{name}": f"{step}/{sheet_folder(_ONLY_SITE, name)}"
+        for step in ("filtered", "transformed")
+        for name in FILE_NAMES.values()
+    }
+    for table in ("findings", "report"):
+        folders[f"{table}.csv"] = f"{table}/{site_group_folder(_ONLY_SITE)}"
+    for name, folder in folders.items():
+        for number, part in enumerate((edition.folder / folder).children()):
+            target = name.replace(".csv", f"-{number + 1}.csv") if number else name
+            (edition.folder / folder / part).copy_to(edition.folder / target)

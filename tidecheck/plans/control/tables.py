@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.concurrency import concurrently
 from tidecheck.layout import SHEET_KEY, Sheets, sheet_alias, union_all
 from tidecheck.operators.cleaning import clean_sheets, drop_blank_rows
 from tidecheck.operators.masking import MASKED
@@ -14,7 +15,7 @@ from tidecheck.plans.authorities.keys import log_unresolved_people
 from tidecheck.plans.preparation.filtering import filter_sheets
 from tidecheck.plans.preparation.settings import plan_site_runs, rejected_settings
 from tidecheck.plans.validation.stage import Standards
-from tidecheck.sources.editions import concurrently, publish
+from tidecheck.sources.editions import publish
 from tidecheck.sources.tables import read_sheets
 from tidecheck.sources.text_formats import write_csv_by_site
 

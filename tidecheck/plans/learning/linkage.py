@@ -93,7 +93,7 @@ def _standard_facts(rows: DataFrame) -> DataFrame:
         "part": "coalesce(fraction, id_fraction) || '_' || coalesce(number, id_parts[2])",
         "collected": f"coalesce({_day('collection_date')}, {leading_date('samp_start')})",
     }
-    facts = clean_rows(rows, _CELLS)
+    facts = clean_rows(rows.select(*ROW_KEY, *_CELLS))
     for name, step in steps.items():
         facts = computed_once(facts, name, step)
     return facts.selectExpr(
@@ -140,4 +140,4 @@ def link_samples(rows: DataFrame) -> DataFrame:
 
 def link_reentered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sampling rows that describe one physical sample, one row per member."""
-    return link_samples(read_rows(spark, data_dir, "sampling", spread=True))
+    return link_samples(read_rows(spark, data_dir, "sampling", _CELLS, spread=True))

@@ -26,7 +26,7 @@ def learn_ph_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     The fit needs only means and covariances, which one aggregate gives; just one row of those per
     habitat leaves the cluster.
     """
-    rows = clean_rows(read_rows(spark, data_dir, "measured"), _VARIABLES)
+    rows = clean_rows(read_rows(spark, data_dir, "measured", _VARIABLES, spread=True))
     usable = ", ".join(f"{_usable(name)} AS {name}" for name in _VARIABLES)
     readings = (
         computed_once(rows, "usable", f"struct({usable})")

@@ -8,12 +8,14 @@ A value is cut into *slots* and the fixed text between them: ``14/08/2022`` has
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.text import clean
+from tidecheck.concurrency import concurrently
+from tidecheck.functions.quoting import literal
+from tidecheck.functions.text import clean, replace_matches
 from tidecheck.layout import CELL_KEY, ISSUE_KEY, Sheets, decode
 from tidecheck.operators.catalog import SheetSchemas
 from tidecheck.operators.cleaning import clean_sheets
 from tidecheck.operators.joins import attach, without_keys
-from tidecheck.operators.picking import greatest_per_key
+from tidecheck.operators.picking import computed_once, greatest_per_key
 from tidecheck.operators.repairs import (
     ACROSS_RUNS,
     REPAIRS,
@@ -23,7 +25,7 @@ from tidecheck.operators.repairs import (
 )
 from tidecheck.operators.reporting import with_declaration
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
-from tidecheck.sources.editions import concurrently, publish
+from tidecheck.sources.editions import publish
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_sheets, read_table
 
@@ -31,61 +33,57 @@ from tidecheck.sources.tables import read_sheets, read_table
 SLOT_PATTERNS = {"value": "(?!)", "numbers": "[0-9]+", "words": r"[0-9]+|\p{L}[\p{L}\p{M}]*"}
 
 # The ways in which a template can recase a slot, by the mark that follows its number.
-CASINGS = {"": lambda text: text, ":title": F.initcap, ":lower": F.lower, ":upper": F.upper}
+CASINGS = {"": "slot", ":title": "initcap(slot)", ":lower": "lower(slot)", ":upper": "upper(slot)"}
 
 # A general rewrite must reproduce this many logged values, and this share of those in its frame.
 LEAST_SUPPORT = 3
 LEAST_CONFIDENCE = 0.6
 
 _FRAME_KEY = ("scope", "slots_are", "frame")
-_SLOT = r"\{([0-9]+)(:[a-z]+)?\}"
+_EVIDENCE = ("frame", "template", "support", "confidence")
 
 
-def _escaped(text: Column) -> Column:
-    return F.regexp_replace(text, "[{}]", "$0$0")
+def _escaped(text: str) -> str:
+    """Braces that are only text are doubled, in frames and in templates."""
+    return replace_matches(text, "[{}]", "$0$0")
 
 
 def _framed(values: DataFrame) -> DataFrame:
-    """One row per value and kind of slot, with the value's ``frame`` and ``slots``."""
-    value = F.col("value")
-    readings = (
-        F.struct(
-            F.lit(kind).alias("slots_are"),
-            F.lit(pattern).alias("slot_pattern"),
-            F.regexp_replace(_escaped(value), pattern, "{}").alias("frame"),
-            F.regexp_extract_all(value, F.lit(pattern), 0).alias("slots"),
-        )
-        for kind, pattern in SLOT_PATTERNS.items()
-    )
-    return values.select("*", F.inline(F.array(*readings)))
+    """One row per value and kind of slot, with the value's ``frame``."""
+    kinds = f"explode({literal(SLOT_PATTERNS)}) AS (slots_are, slot_pattern)"
+    frame = f"regexp_replace({_escaped('value')}, slot_pattern, '{{}}') AS frame"
+    return values.selectExpr("*", kinds).selectExpr("*", frame)
 
 
-def _template_of(repair: Column) -> Column:
-    """Spell a repair in terms of the row's slots. Text that no slot yields stays as it is."""
+def _with_slots(framed: DataFrame) -> DataFrame:
+    """Add all ``marks`` that a template can use here, and the ``texts`` they stand for."""
+    marks = (f"transform(slots, (slot, n) -> '{{' || (n + 1) || '{mark}}}')" for mark in CASINGS)
+    texts = (f"transform(slots, slot -> {recased})" for recased in CASINGS.values())
+    slots = computed_once(framed, "slots", "regexp_extract_all(value, slot_pattern, 0)")
+    marked = computed_once(slots, "marks", f"concat({', '.join(marks)})")
+    return computed_once(marked, "texts", f"concat({', '.join(texts)})")
 
-    def spelt(piece: Column) -> Column:
-        places = (
-            (mark, F.nullifzero(F.array_position(F.transform("slots", recase), piece)))
-            for mark, recase in CASINGS.items()
-        )
-        slots = (F.concat(F.lit("{"), place, F.lit(mark + "}")) for mark, place in places)
-        return F.coalesce(*slots, _escaped(piece))
 
-    pieces = F.regexp_extract_all(repair, F.concat("slot_pattern", F.lit("|(?s).")), 0)
-    return F.array_join(F.transform(pieces, spelt), "")
+def _translated(pieces: str, sources: str, targets: str, otherwise: str) -> Column:
+    """Join pieces of text, each replaced by its counterpart if it is one of the ``sources``."""
+    counterpart = f"get({targets}, int(array_position({sources}, piece)) - 1)"
+    translated = f"transform({pieces}, piece -> coalesce({counterpart}, {otherwise}))"
+    return F.expr(f"array_join({translated}, '')")
 
 
-def _filled(template: Column) -> Column:
-    """Put the row's slots into a template."""
+def _template_of_repair() -> Column:
+    """The row's repair, spelt in terms of its slots. Text that no slot yields stays as it is."""
+    slot_or_gap = "concat('(?s)', slot_pattern, '|(?:(?!', slot_pattern, ').)++')"
+    pieces = f"regexp_extract_all(repair, {slot_or_gap}, 0)"
+    return _translated(pieces, "texts", "marks", _escaped("piece"))
 
-    def text_of(piece: Column) -> Column:
-        slot = F.try_element_at("slots", F.regexp_extract(piece, _SLOT, 1).try_cast("int"))
-        mark = F.regexp_extract(piece, _SLOT, 2)
-        recased = (F.when(mark == own, recase(slot)) for own, recase in CASINGS.items())
-        return F.coalesce(*recased, F.substring(piece, 1, 1))
 
-    pieces = F.regexp_extract_all(template, F.lit(r"(?s)\{\{|\}\}|" + _SLOT + "|."), 0)
-    return F.array_join(F.transform(pieces, text_of), "")
+def _filled_template() -> Column:
+    """The row's template, with its slots put in."""
+    mark_or_text = literal(r"\{\{|\}\}|\{[^{}]+\}|[^{}]+")
+    unescaped = "if(piece IN ('{{', '}}'), left(piece, 1), piece)"
+    pieces = f"regexp_extract_all(template, {mark_or_text}, 0)"
+    return _translated(pieces, "marks", "texts", unescaped)
 
 
 def learn_rewrites(examples: DataFrame) -> DataFrame:
@@ -95,11 +93,11 @@ def learn_rewrites(examples: DataFrame) -> DataFrame:
     reproduces, and ``confidence`` is their share. A single example is enough to replace the very
     same words again, but not a number: that 330 was once a slip for 39 says nothing about the next.
     """
-    framed = checkpoint(_framed(examples))
-    templates = framed.groupBy(*_FRAME_KEY, _template_of(F.col("repair")).alias("template")).count()
+    framed = checkpoint(_with_slots(_framed(examples)))
+    templates = framed.groupBy(*_FRAME_KEY, _template_of_repair().alias("template")).count()
     commonest = greatest_per_key(templates, _FRAME_KEY, ["count", "template"])
     same_words = (F.col("slots_are") == "value") & ~F.col("frame").rlike("[0-9]")
-    reproduced = _filled(F.col("template")) == F.col("repair")
+    reproduced = _filled_template() == F.col("repair")
     return (
         attach(framed, commonest, _FRAME_KEY, "inner")
         .groupBy(*_FRAME_KEY, "template")
@@ -114,11 +112,12 @@ def learn_rewrites(examples: DataFrame) -> DataFrame:
 def apply_rewrites(values: DataFrame, rewrites: DataFrame) -> DataFrame:
     """The ``repair`` of each ``scope`` and ``value`` by the most literal fitting rewrite."""
     literalness = -F.array_position(F.lit(list(SLOT_PATTERNS)), F.col("slots_are"))
+    framed = _framed(values.select("scope", "value").distinct())
     candidates = (
-        attach(_framed(values.select("scope", "value").distinct()), rewrites, _FRAME_KEY, "inner")
-        .withColumns({"repair": _filled(F.col("template")), "literalness": literalness})
+        _with_slots(attach(framed, rewrites, _FRAME_KEY, "inner"))
+        .withColumns({"repair": _filled_template(), "literalness": literalness})
         .where(F.col("repair") != F.col("value"))
-        .drop("slots", "slot_pattern", "slots_are")
+        .select("scope", "value", "repair", *_EVIDENCE, "literalness")
     )
     return greatest_per_key(candidates, ["scope", "value"], ["literalness"]).drop("literalness")
 
@@ -165,11 +164,7 @@ def learn_repair_rewrites(
             lambda: edition.write("rewrites", learn_rewrites(examples)),
             lambda: checkpoint(_with_scope(unrepaired, standards.schemas)),
         )
-        repairs = apply_rewrites(findings, rewrites)
-        proposals = checkpoint(
-            attach(findings, repairs, ["scope", "value"], "inner").select(
-                *ISSUE_KEY, "value", "repair", "frame", "template", "support", "confidence"
-            )
-        )
+        matched = attach(findings, apply_rewrites(findings, rewrites), ["scope", "value"], "inner")
+        proposals = checkpoint(matched.select(*ISSUE_KEY, "value", "repair", *_EVIDENCE))
         failed = _still_flagged(read_sheets(spark, data_dir), proposals, standards)
         return edition.write("proposals", without_keys(proposals, failed, CELL_KEY))

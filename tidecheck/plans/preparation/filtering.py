@@ -59,8 +59,8 @@ def mask_from_date(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01
 
 def mask_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measured rows, with those whose sample is not in the site's sampling sheet emptied."""
-    sheets = read_sheets(spark, data_dir, ["measured", "sampling"])
-    return _with_mask_flag(mask_without_parent(sheets["measured"], sheets["sampling"]))
+    samples = read_rows(spark, data_dir, "sampling", ["source_mat_id"])
+    return _with_mask_flag(mask_without_parent(read_rows(spark, data_dir, "measured"), samples))
 
 
 def _with_mask_flag(rows: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _with_mask_flag(rows: DataFrame) -> DataFrame:
 def threshold_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and month, the samples behind its threshold and how many a later one would free."""
     day = F.expr(leading_date("collection_date"))
-    samples = read_rows(spark, data_dir, "sampling").withColumn("day", day)
+    samples = read_rows(spark, data_dir, "sampling", ["collection_date"]).withColumn("day", day)
     chosen = chosen_habitats(plan_site_runs(spark, data_dir))
     months_so_far = Window.partitionBy("site_id").orderBy("month_start")
     return (

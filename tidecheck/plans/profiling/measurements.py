@@ -12,7 +12,7 @@ from tidecheck.operators.joins import attach
 from tidecheck.operators.medians import exact_medians
 from tidecheck.operators.picking import computed_once
 from tidecheck.sources.scratch import checkpoint
-from tidecheck.sources.tables import read_sheets
+from tidecheck.sources.tables import read_rows
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -23,7 +23,8 @@ LEAST_NUMBERS = 10
 
 
 def _numbers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    cells = present_cells(read_sheets(spark, data_dir, ["measured"], spread=True), only=columns)
+    rows = read_rows(spark, data_dir, "measured", columns, spread=True)
+    cells = present_cells({"measured": rows})
     return computed_once(cells, "number", to_number("value")).where(F.isnotnull("number"))
 
 

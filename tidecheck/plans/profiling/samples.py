@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import to_date
-from tidecheck.functions.quoting import quoted
-from tidecheck.functions.text import ascii_lower, clean, strip
+from tidecheck.functions.quoting import literal, quoted
+from tidecheck.functions.text import ascii_lower, clean
 from tidecheck.layout import (
     ROW_KEY,
     SAMPLE_KEY,
@@ -13,13 +13,14 @@ from tidecheck.layout import (
     SHEET_ROW_KEY,
     SITE_HABITAT,
     cell_names,
+    map_cells,
     sheet_row_address,
     union_all,
 )
-from tidecheck.operators.cleaning import non_blank_raw_rows, normalize_rows
+from tidecheck.operators.cleaning import clean_rows, non_blank_raw_rows, normalize_rows
 from tidecheck.operators.joins import attach
 from tidecheck.operators.similarity import within_one_edit
-from tidecheck.plans.validation.rulebook import CUSTODY_LEGS
+from tidecheck.plans.validation.rulebook import CUSTODY_DATES, CUSTODY_LEGS
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_rows, read_sheets
 
@@ -31,8 +32,10 @@ def _id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples, measurements = F.col("samples"), F.col("measurements")
     ids = union_all(
-        rows.select(*SITE_HABITAT, F.col("source_mat_id").alias("raw_id"), F.lit(tab).alias("tab"))
-        for tab, rows in read_sheets(spark, data_dir, ["sampling", "measured"]).items()
+        read_rows(spark, data_dir, tab, ["source_mat_id"]).selectExpr(
+            *SITE_HABITAT, "source_mat_id AS raw_id", f"{literal(tab)} AS tab"
+        )
+        for tab in ("sampling", "measured")
     )
     return (
         ids.groupBy(*SITE_HABITAT, "raw_id")
@@ -128,10 +131,8 @@ def custody_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The median is exact. It is built from counts per number of days, which the calendar bounds.
     """
-    steps = sorted({step for leg in CUSTODY_LEGS for step in leg})
-    dates = read_rows(spark, data_dir, "sampling").selectExpr(
-        "site_id", *(f"{to_date(strip(step))} AS {step}" for step in steps)
-    )
+    rows = clean_rows(read_rows(spark, data_dir, "sampling", CUSTODY_DATES, spread=True))
+    dates = map_cells(rows, to_date)
     legs = [F.datediff(*leg).alias("_after_".join(leg)) for leg in CUSTODY_LEGS]
     days = F.col("days")
     forward = F.when(days >= 0, days)

@@ -142,5 +142,5 @@ def publish_typed_samples(
 def _identified_rows(
     spark: SparkSession, data_dir: str, tab: str, cells: Sequence[str]
 ) -> DataFrame:
-    rows = clean_rows(read_rows(spark, data_dir, tab), ["source_mat_id", *cells])
+    rows = clean_rows(read_rows(spark, data_dir, tab, ["source_mat_id", *cells], spread=True))
     return rows.where(F.isnotnull("source_mat_id")).drop("received_at")

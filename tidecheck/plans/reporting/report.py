@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.concurrency import concurrently
 from tidecheck.functions.text import fill_template
 from tidecheck.layout import union_all
 from tidecheck.operators.joins import without_keys
@@ -12,7 +13,7 @@ from tidecheck.operators.picking import greatest_per_key
 from tidecheck.operators.repairs import has_repair
 from tidecheck.operators.reporting import annotate, to_report
 from tidecheck.plans.preparation.catalog import read_schemas
-from tidecheck.sources.editions import concurrently, job_folder, publish
+from tidecheck.sources.editions import job_folder, publish
 from tidecheck.sources.keyed_table import KeyedTable
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_table

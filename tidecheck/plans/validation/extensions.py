@@ -44,5 +44,5 @@ UNIQUE_SAMPLE_IDS = TableRule("unique_source_mat_id", _repeated_sample_ids)
 
 def custom_rule_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sampling row whose id also stands in another row, at any site."""
-    sheets = {"sampling": clean_rows(read_rows(spark, data_dir, "sampling"), ["source_mat_id"])}
+    sheets = {"sampling": clean_rows(read_rows(spark, data_dir, "sampling", ["source_mat_id"]))}
     return validate(sheets, [UNIQUE_SAMPLE_IDS]).select(*RULE_COLUMNS, "occurrences")

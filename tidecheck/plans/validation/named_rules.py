@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecheck.layout import ISSUE_KEY
 from tidecheck.operators.cleaning import clean_sheets
-from tidecheck.operators.rules import Rule
+from tidecheck.operators.rules import CellRule
 from tidecheck.operators.validation import validate
 from tidecheck.plans.authorities.keys import (
     PERSON_PAIRS,
@@ -17,46 +17,53 @@ from tidecheck.plans.authorities.keys import (
 from tidecheck.plans.authorities.names import PERSON, TAXON, read_names
 from tidecheck.plans.validation import rulebook
 from tidecheck.sources.editions import publish
-from tidecheck.sources.tables import read_sheets
+from tidecheck.sources.tables import read_rows
 
 RULE_COLUMNS = (*ISSUE_KEY, "value", "diagnosis", "extended_diagnosis")
 
+# Whether a row is blank shows only in all of its cells.
+_ALL = None
 
-def _run(spark: SparkSession, data_dir: str, rules: Sequence[Rule], *tabs: str) -> DataFrame:
-    return validate(clean_sheets(read_sheets(spark, data_dir, tabs)), rules)
+
+def _run(
+    spark: SparkSession, data_dir: str, rules: Sequence[CellRule], **cells: Sequence[str] | None
+) -> DataFrame:
+    """Run rules on the given cells of each tab. The findings have a ``repair`` if a rule does."""
+    sheets = {tab: read_rows(spark, data_dir, tab, names) for tab, names in cells.items()}
+    repair = ["repair"] if any(rule.repair for rule in rules) else []
+    return validate(clean_sheets(sheets), rules).select(*RULE_COLUMNS, *repair)
 
 
 def rule_measured_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biomass and chemical administration cells that do not have their required form."""
-    return _run(spark, data_dir, rulebook.pattern_rules(), "measured").select(*RULE_COLUMNS)
+    rules = rulebook.pattern_rules()
+    return _run(spark, data_dir, rules, measured=[rule.column for rule in rules])
 
 
 def rule_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping and arrival dates that lie before the step they must follow."""
-    return _run(spark, data_dir, rulebook.date_order_rules(), "sampling").select(*RULE_COLUMNS)
+    return _run(spark, data_dir, rulebook.date_order_rules(), sampling=rulebook.CUSTODY_DATES)
 
 
 def rule_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sediment samples whose community is not one of the four known."""
-    return _run(spark, data_dir, rulebook.community_rules(), "sampling").select(*RULE_COLUMNS)
+    return _run(spark, data_dir, rulebook.community_rules(), sampling=["comm_samp"])
 
 
 def rule_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples taken deeper than their site's water column."""
-    findings = _run(spark, data_dir, rulebook.depth_rules(), "sampling", "observatory")
-    return findings.select(*RULE_COLUMNS)
+    return _run(spark, data_dir, rulebook.depth_rules(), sampling=["depth"], observatory=_ALL)
 
 
 def rule_depth_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth rule with cells compared as text, to reconcile reports that were made that way."""
-    findings = _run(spark, data_dir, rulebook.depth_rules(as_text=True), "sampling", "observatory")
-    return findings.select(*RULE_COLUMNS)
+    rules = rulebook.depth_rules(as_text=True)
+    return _run(spark, data_dir, rules, sampling=["depth"], observatory=_ALL)
 
 
 def rule_sample_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample ids that are missing, or differ from what the row and its observatory spell."""
-    findings = _run(spark, data_dir, rulebook.sample_id_rules(), "sampling", "observatory")
-    return findings.select(*RULE_COLUMNS)
+    return _run(spark, data_dir, rulebook.sample_id_rules(), sampling=_ALL, observatory=_ALL)
 
 
 def rule_taxon_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +86,9 @@ def rule_person_name(
 
 def rule_organization_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list of organisation numbers, with its list of URIs as the repair where possible."""
-    findings = _run(spark, data_dir, rulebook.organization_rules(), "observatory")
-    return findings.select(*RULE_COLUMNS, "repair")
+    return _run(spark, data_dir, rulebook.organization_rules(), observatory=["organization_edmoid"])
 
 
 def rule_environment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list of environment terms, with its list of URIs as the repair where possible."""
-    findings = _run(spark, data_dir, rulebook.environment_rules(), "sampling", "observatory")
-    return findings.select(*RULE_COLUMNS, "repair")
+    return _run(spark, data_dir, rulebook.environment_rules(), **rulebook.TERM_COLUMNS)

@@ -23,6 +23,7 @@ CUSTODY_LEGS = (
     ("arr_date_seq", "arr_date_hq"),
     ("arr_date_seq", "ship_date_seq"),
 )
+CUSTODY_DATES = sorted({step for leg in CUSTODY_LEGS for step in leg})
 
 # The communities that are sampled from sediment.
 COMMUNITIES = ("micro", "meio", "macro", "blank")
@@ -36,12 +37,8 @@ WATER_ID = "{prefix}_{wa_id}_{day}_{size_frac_up}um_{replicate}"
 ORGANIZATION_URI = "https://edmo.seadatanet.org/report/"
 ENVIRONMENT_URI = "http://purl.obolibrary.org/obo/ENVO_"
 
-# The tabs and columns that hold environment terms.
-TERM_COLUMNS = (
-    ("observatory", "env_broad_biome"),
-    ("observatory", "env_local"),
-    ("sampling", "env_material"),
-)
+# The columns that hold environment terms, by tab.
+TERM_COLUMNS = {"observatory": ("env_broad_biome", "env_local"), "sampling": ("env_material",)}
 
 # The wording of findings: each diagnosis, followed by its messages.
 DEPTH_DIAGNOSIS = "illegal depth"
@@ -59,7 +56,7 @@ TERM_DIAGNOSIS = "envo term error"
 TERM_MESSAGE = "envo term should be a list of URIs"
 
 
-def pattern_rules() -> list[Rule]:
+def pattern_rules() -> list[CellRule]:
     """Biomass and chemical administration have a fixed form."""
     biomass, chemicals = "a list like 'algae 1.5E-3'", "a list like 'CHEBI:12345 2021-06-08'"
     return [
@@ -68,23 +65,23 @@ def pattern_rules() -> list[Rule]:
     ]
 
 
-def date_order_rules(strict: bool = False) -> list[Rule]:
+def date_order_rules(strict: bool = False) -> list[CellRule]:
     """No step of custody comes before the one it follows."""
     return [rules.must_follow("sampling", *leg, strict) for leg in CUSTODY_LEGS]
 
 
-def community_rules() -> list[Rule]:
+def community_rules() -> list[CellRule]:
     """A sediment sample names one of the known communities."""
     return [rules.must_be_one_of("sampling", "comm_samp", COMMUNITIES, habitats=("sediment",))]
 
 
-def depth_rules(as_text: bool = False) -> list[Rule]:
+def depth_rules(as_text: bool = False) -> list[CellRule]:
     """No sample is taken below the sea floor."""
     water_depth = "tot_depth_water_col"
     return [rules.must_not_exceed("sampling", "depth", water_depth, DEPTH_DIAGNOSIS, as_text)]
 
 
-def sample_id_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[Rule]:
+def sample_id_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[CellRule]:
     """Every sample has an id, and it is the one that its row and its observatory spell."""
     name, expected = "source_mat_id", _expected_sample_id(id_prefix)
     left_out = rules.is_left_out(name)
@@ -131,7 +128,7 @@ def person_rules() -> list[Rule]:
     return [*wrong, *missing]
 
 
-def organization_rules() -> list[Rule]:
+def organization_rules() -> list[CellRule]:
     """Organisation numbers are to be replaced by their URIs."""
     to_uris = partial(integers_to_uris, prefix=ORGANIZATION_URI)
     wording = (ORGANIZATION_DIAGNOSIS, ORGANIZATION_MESSAGE)
@@ -143,11 +140,12 @@ def environment_uris(terms: str) -> str:
     return terms_to_uris(terms, "ENVO", ENVIRONMENT_URI)
 
 
-def environment_rules() -> list[Rule]:
+def environment_rules() -> list[CellRule]:
     """Labelled environment terms are to be replaced by their URIs."""
     return [
         rules.must_be_rewritten(tab, column, environment_uris, TERM_DIAGNOSIS, TERM_MESSAGE)
-        for tab, column in TERM_COLUMNS
+        for tab, columns in TERM_COLUMNS.items()
+        for column in columns
     ]
 
 

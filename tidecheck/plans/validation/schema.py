@@ -83,6 +83,6 @@ def check_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_uris(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of URI columns that are no absolute URI or lie outside their base, and which."""
+    """Cells of URI columns that are no absolute URI or lie outside their base URI."""
     reason = F.when(F.expr(is_uri("value")), "outside base").otherwise("not a uri")
     return _check_types(spark, data_dir, [URI_TYPE]).withColumn("reason", reason)

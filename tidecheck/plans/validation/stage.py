@@ -1,11 +1,12 @@
 """The validation stage: the catalog's schema and the named rules, over all sheets at once."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecheck.layout import Sheets
+from tidecheck.concurrency import concurrently
+from tidecheck.layout import STANDARD_CELLS, Sheets
 from tidecheck.operators.catalog import SheetSchemas
 from tidecheck.operators.cleaning import clean_sheets
 from tidecheck.operators.reporting import annotate
@@ -16,17 +17,21 @@ from tidecheck.plans.authorities.keys import log_unresolved_people
 from tidecheck.plans.authorities.names import read_names
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.validation.rulebook import logsheet_rules
-from tidecheck.sources.editions import concurrently, publish
+from tidecheck.sources.editions import publish
 from tidecheck.sources.tables import read_sheets
 
 
 @dataclass(frozen=True)
 class Standards:
-    """All that sheets are judged by: declared columns, named rules and official names."""
+    """All that sheets are judged by: declared columns, named rules and official names.
+
+    ``rule_cells`` lists, by tab, the columns of a pushed file that the named rules can read.
+    """
 
     schemas: SheetSchemas
     rules: Sequence[Rule] = ()
     names: DataFrame | None = None
+    rule_cells: Mapping[str, Sequence[str]] = field(default_factory=STANDARD_CELLS.copy)
 
     @classmethod
     def read(

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no strategy hints: Spark measures each side, and splits hot keys of large ones.
+    # Spark measures the sides of a join before it broadcasts one, and splits hot keys otherwise.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

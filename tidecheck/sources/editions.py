@@ -8,15 +8,14 @@ superseded editions are kept is up to the owner of the folder. A folder has one
 
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecheck.concurrency import concurrently
 from tidecheck.functions.quoting import quoted
 from tidecheck.layout import Sheets
 from tidecheck.sources.folders import Folder
@@ -24,7 +23,6 @@ from tidecheck.sources.scratch import folder_or_new
 
 _COMPLETE = "_COMPLETE"
 _log = logging.getLogger(__name__)
-T = TypeVar("T")
 
 
 @dataclass(frozen=True)
@@ -53,17 +51,10 @@ class Edition:
 
     def write_sheets(self, name: str, sheets: Sheets) -> dict[str, DataFrame]:
         """Write row tables to ``{name}/{tab}`` and return them as stored."""
-        writes = (lambda tab=tab: self.write(f"{name}/{tab}", sheets[tab]) for tab in sheets)
+        writes = (partial(self.write, f"{name}/{tab}", rows) for tab, rows in sheets.items())
         return dict(zip(sheets, concurrently(self.folder.spark, *writes)))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions together, so that one's last tasks leave no cores idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
     """A job's own folder within an output folder."""
     return Folder(spark, folder_or_new(spark, output_dir)) / job
@@ -93,7 +84,9 @@ def new_edition(folder: Folder) -> Iterator[Edition]:
     _log.info("published %s", edition.folder.path)
 
 
-def publish(spark: SparkSession, output_dir: str | None, job: str):
+def publish(
+    spark: SparkSession, output_dir: str | None, job: str
+) -> AbstractContextManager[Edition]:
     """Open the next edition of a job's outputs; use it in a ``with`` block."""
     return new_edition(job_folder(spark, output_dir, job))
 

@@ -42,8 +42,9 @@ class Folder:
         system.create(path, False).close()
 
     def copy_to(self, target: "Folder") -> None:
-        """Copy the file at this path. Fails if the target is taken."""
+        """Copy the file at this path, without a checksum file. Fails if the target is taken."""
+        system, path = target._resolve()
+        system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
         copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         delete_source = overwrite = False
-        configuration = self.spark._jsc.hadoopConfiguration()
-        copy(*self._resolve(), *target._resolve(), delete_source, overwrite, configuration)
+        copy(*self._resolve(), system, path, delete_source, overwrite, system.getConf())

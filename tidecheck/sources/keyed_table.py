@@ -1,8 +1,8 @@
 """A stored Parquet table that takes upserts and deletes by key.
 
 Each merge is published as an edition that holds only the changed rows, so what it writes follows
-the size of the change and not that of the table. Now and then the changes are folded into a full
-edition, which keeps reading cheap.
+the size of the change and not that of the table. To keep reading cheap, a run of such editions is
+folded into one, and the whole table is written again only once the changes amount to much of it.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,17 @@ from tidecheck.functions.quoting import quoted
 from tidecheck.layout import union_all
 from tidecheck.operators.joins import without_keys
 from tidecheck.operators.picking import greatest_per_key
-from tidecheck.sources.editions import Edition, complete_editions, new_edition
+from tidecheck.sources.editions import complete_editions, new_edition
 from tidecheck.sources.folders import Folder
+from tidecheck.sources.scratch import checkpoint
 
 DELETED = "_deleted"
-_FULL, _CHANGES = "rows", "changes"
+
+# What an edition holds: the whole table, all changes since then, or the changes of one merge.
+_FULL, _FOLDED, _CHANGES = "rows", "folded_changes", "changes"
+
+# The table is written again when its changes take this share of its bytes.
+_REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -34,22 +40,18 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold_after = fold_after
 
-    def _live_editions(self) -> list[Edition]:
-        """The last full edition, followed by the changes since."""
-        live = []
-        for edition in complete_editions(self._folder):
-            live.insert(0, edition)
-            if edition.has(_FULL):
-                break
-        return live
-
     def exists(self) -> bool:
         """Whether anything was merged yet."""
-        return bool(self._live_editions())
+        return bool(self._live_parts())
 
     def read(self) -> DataFrame:
         """The rows as of now. Later merges do not change the returned frame."""
-        return self._combine(self._live_editions())
+        spark, parts = self._folder.spark, self._live_parts()
+        if not parts:
+            no_rows = spark.range(0).select(F.lit(None).cast(self._schema).alias("row"))
+            return no_rows.select("row.*")
+        full = spark.read.schema(self._schema).parquet(parts[0].path)
+        return self._apply(full, self._last_changes(parts[1:])) if parts[1:] else full
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key, and delete those whose ``DELETED`` is true.
@@ -58,27 +60,44 @@ class KeyedTable:
         """
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.select(*map(quoted, self._schema.names), deleted.alias(DELETED))
-        live = self._live_editions()
+        parts = self._live_parts()
+        if not parts:
+            kind, rows = _FULL, changes.where(~F.col(DELETED)).drop(DELETED)
+        elif len(parts) <= self._fold_after:
+            kind, rows = _CHANGES, changes
+        elif _bytes_in(parts[1:]) < _REWRITE_SHARE * _bytes_in(parts[:1]):
+            kind, rows = _FOLDED, self._last_changes(parts[1:], changes)
+        else:
+            kind, rows = _FULL, self._apply(self.read(), checkpoint(changes))
         with new_edition(self._folder) as edition:
-            if not live:
-                changes.where(~F.col(DELETED)).drop(DELETED).write.parquet(edition.path(_FULL))
-            elif len(live) > self._fold_after:
-                self._combine(live, changes).write.parquet(edition.path(_FULL))
-            else:
-                changes.write.parquet(edition.path(_CHANGES))
-
-    def _combine(self, live: list[Edition], *pending: DataFrame) -> DataFrame:
-        spark = self._folder.spark
-        full_paths = [edition.path(_FULL) for edition in live[:1]]
-        full = spark.read.schema(self._schema).parquet(*full_paths)
-        reader = spark.read.schema(StructType([*self._schema]).add(DELETED, "boolean"))
-        steps = [*(reader.parquet(edition.path(_CHANGES)) for edition in live[1:]), *pending]
-        if not steps:
-            return full
+            rows.write.parquet(edition.path(kind))
+
+    def _live_parts(self) -> list[Folder]:
+        """The last full table, followed by the changes that count since, the oldest first."""
+        parts, is_folded = [], False
+        for edition in complete_editions(self._folder):
+            if edition.has(_FULL):
+                return [edition.folder / _FULL, *reversed(parts)]
+            if not is_folded:
+                is_folded = edition.has(_FOLDED)
+                parts.append(edition.folder / (_FOLDED if is_folded else _CHANGES))
+        if parts:
+            raise FileNotFoundError(f"{self._folder.path} has changes but lacks their table")
+        return []
+
+    def _last_changes(self, parts: list[Folder], *pending: DataFrame) -> DataFrame:
+        reader = self._folder.spark.read.schema(StructType([*self._schema]).add(DELETED, "boolean"))
+        steps = [*(reader.parquet(part.path) for part in parts), *pending]
         numbered = union_all(step.withColumn("_step", F.lit(n)) for n, step in enumerate(steps))
-        last = greatest_per_key(numbered, self._key, ["_step"])
-        kept = last.where(~F.col(DELETED)).drop(DELETED, "_step")
-        return without_keys(full, last, self._key).unionByName(kept)
+        return greatest_per_key(numbered, self._key, ["_step"]).drop("_step")
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        kept = changes.where(~F.col(DELETED)).drop(DELETED)
+        return without_keys(rows, changes, self._key).unionByName(kept)
+
+
+def _bytes_in(parts: list[Folder]) -> int:
+    return sum(part.files_and_bytes()[1] for part in parts)
 
 
 def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,14 +105,17 @@ def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Dat
 
     ``_change`` says whether each is an ``insert``, an ``update`` or a ``delete``.
     """
-    values = [name for name in wanted.columns if name not in key]
-    old, new = (
-        rows.select(F.struct(*key).alias("_key"), F.struct(*values).alias(name))
-        for rows, name in ((stored, "_old"), (wanted, "_new"))
-    )
-    change = F.when(F.isnull("_old"), "insert").when(F.isnull("_new"), "delete").otherwise("update")
+    values = F.struct(*(quoted(name) for name in wanted.columns if name not in key)).alias("_rest")
+    old, new = stored.select(*key, values).alias("old"), wanted.select(*key, values).alias("new")
+    same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))
+    is_new, is_gone = F.isnull("old._rest"), F.isnull("new._rest")
     return (
-        old.join(new, "_key", "full")
-        .where(~F.col("_old").eqNullSafe(F.col("_new")))
-        .select("_key.*", "_new.*", F.isnull("_new").alias(DELETED), change.alias("_change"))
+        old.join(new, same_key, "full")
+        .where("old._rest IS DISTINCT FROM new._rest")
+        .select(
+            *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in key),
+            "new._rest.*",
+            is_gone.alias(DELETED),
+            F.when(is_new, "insert").when(is_gone, "delete").otherwise("update").alias("_change"),
+        )
     )

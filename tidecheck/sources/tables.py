@@ -1,19 +1,24 @@
 """The input tables: one ``{name}.parquet`` file or folder each, within a data folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidecheck.layout import ROW_KEY, STANDARD_CELLS, TABS
+from tidecheck.concurrency import concurrently
+from tidecheck.functions.quoting import quoted
+from tidecheck.layout import SITE_HABITAT, STANDARD_CELLS, TABS
 from tidecheck.sources.folders import Folder
 
-_ROW_ADDRESS = "site_id bigint, habitat string, row_no bigint, received_at timestamp_ntz"
+
+def _row_schema(cells: Sequence[str]) -> str:
+    address = "site_id bigint, habitat string, row_no bigint, received_at timestamp_ntz"
+    return ", ".join([address, *(f"{quoted(name)} string" for name in cells)])
+
 
 SCHEMAS = {
-    **{
-        f"{tab}_rows": ", ".join([_ROW_ADDRESS, *(f"{name} string" for name in cells)])
-        for tab, cells in STANDARD_CELLS.items()
-    },
+    **{f"{tab}_rows": _row_schema(cells) for tab, cells in STANDARD_CELLS.items()},
     "sheet_files": (
         "file_id bigint, site_id bigint, file_name string, pushed_at timestamp_ntz, content string"
     ),
@@ -61,18 +66,26 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     files, size = Folder(spark, path).files_and_bytes()
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     is_small = files < tasks and size < cores * _SPLIT_BYTES_PER_CORE
-    return rows.repartition(tasks, *ROW_KEY) if is_small else rows
-
-
-def read_rows(spark: SparkSession, data_dir: str, tab: str, spread: bool = False) -> DataFrame:
-    """A tab's row table, with whatever cells it holds; on request ``spread_if_small``."""
+    # Neighbouring rows resemble each other, so keeping short runs together halves the shuffle.
+    return rows.repartition(tasks, *SITE_HABITAT, F.expr("row_no div 256")) if is_small else rows
+
+
+def read_rows(
+    spark: SparkSession,
+    data_dir: str,
+    tab: str,
+    cells: Sequence[str] | None = None,
+    spread: bool = False,
+) -> DataFrame:
+    """A tab's row table with these ``cells``, or all it has; on request ``spread_if_small``."""
     path = table_path(data_dir, f"{tab}_rows")
-    rows = spark.read.parquet(path)
-    return spread_if_small(rows, path) if spread else rows
+    reader = spark.read if cells is None else spark.read.schema(_row_schema(cells))
+    return spread_if_small(reader.parquet(path), path) if spread else reader.parquet(path)
 
 
 def read_sheets(
     spark: SparkSession, data_dir: str, tabs: Sequence[str] = TABS, spread: bool = False
 ) -> dict[str, DataFrame]:
-    """The row tables by tab, as they were loaded."""
-    return {tab: read_rows(spark, data_dir, tab, spread) for tab in tabs}
+    """The row tables by tab, with all their cells."""
+    reads = (partial(read_rows, spark, data_dir, tab, spread=spread) for tab in tabs)
+    return dict(zip(tabs, concurrently(spark, *reads)))

@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 from tidecheck.functions.quoting import quoted
 from tidecheck.functions.text import empty_to_null
 from tidecheck.operators.ordering import with_position
+from tidecheck.sources.folders import Folder
 
 SITES_PER_FOLDER = 100
 SHARDS = 100
 _SITE_GROUP = "sites_from"
+_READING_ORDER = (
+    "site_id run_at sheet logsheet_type logsheet_tab row_no column_name diagnosis"
+).split()
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -86,22 +90,30 @@ def write_csv_by_site(rows: DataFrame, path: str) -> None:
     """Write CSV from which ``read_csv_of_site`` gets one site's rows without reading the rest.
 
     Neighbouring sites share a folder, which spares the storage a tiny file per site. Rebalancing
-    spreads a folder with very many rows over several tasks.
+    spreads a folder with very many rows over several tasks. Each file runs sheet by sheet and row
+    by row, as a curator works through it.
     """
-    grouped = rows.withColumn(_SITE_GROUP, _site_group(F.col("site_id")))
-    balanced = grouped.hint("rebalance", _SITE_GROUP).sortWithinPartitions(_SITE_GROUP, "site_id")
+    grouped = rows.withColumn(_SITE_GROUP, F.expr(f"site_id - pmod(site_id, {SITES_PER_FOLDER})"))
+    order = [name for name in _READING_ORDER if name in rows.columns]
+    balanced = grouped.hint("rebalance", _SITE_GROUP).sortWithinPartitions(_SITE_GROUP, *order)
     write_text_table(balanced, path, partition_by=[_SITE_GROUP])
 
 
-def read_csv_of_site(spark: SparkSession, path: str, site_id: int) -> DataFrame:
-    """One site's rows of what ``write_csv_by_site`` wrote, as text."""
-    rows = spark.read.load(path, "csv", **LOSSLESS["csv"])
-    own_folder = F.col(_SITE_GROUP) == _site_group(F.lit(site_id))
-    return rows.where(own_folder & (F.col("site_id") == str(site_id))).drop(_SITE_GROUP)
+def site_group_folder(site_id: int) -> str:
+    """Where ``write_csv_by_site`` puts a site's rows."""
+    return f"{_SITE_GROUP}={site_id - site_id % SITES_PER_FOLDER}"
+
 
+def read_csv_of_site(spark: SparkSession, path: str, site_id: int) -> DataFrame:
+    """One site's rows of what ``write_csv_by_site`` wrote, as text.
 
-def _site_group(site_id: Column) -> Column:
-    return site_id - F.pmod(site_id, F.lit(SITES_PER_FOLDER))
+    If nothing was written for it or its neighbours, the empty result has only ``site_id``.
+    """
+    folder = Folder(spark, path) / site_group_folder(site_id)
+    if not folder.exists():
+        return spark.range(0).selectExpr("string(id) AS site_id")
+    rows = spark.read.load(folder.path, "csv", **LOSSLESS["csv"])
+    return rows.where(F.col("site_id") == str(site_id))
 
 
 def file_per_sheet(rows: DataFrame, name: Column, columns: Sequence[str]) -> DataFrameWriter:

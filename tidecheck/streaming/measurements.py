@@ -33,7 +33,8 @@ def stream_repair_upserts(
     A row remembers which repair each cell has had, so an older or repeated one changes nothing.
     Only the rows that a batch addresses are rewritten.
     """
-    cleaned = normalize_rows(read_rows(spark, data_dir, "measured")).drop("received_at")
+    raw = read_rows(spark, data_dir, "measured", spread=True)
+    cleaned = normalize_rows(raw).drop("received_at")
     cells = cell_names(cleaned)
     start = cleaned.withColumn(_APPLIED, F.create_map().cast(_APPLIED_TYPE))
     folder = job_folder(spark, output_dir, "stream_repair_upserts")
