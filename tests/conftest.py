@@ -9,6 +9,14 @@ from pyspark.sql import SparkSession
 from tests.awkward_rows import awkward_tables
 from tests.support import read_tables, write_tables
 
+# These change no plan. They shorten the time spent compiling, which is most of a small query's.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config(map=QUICK_START)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )

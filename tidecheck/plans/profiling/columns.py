@@ -13,16 +13,17 @@ from tidecheck.sources.tables import read_sheets
 
 COLUMN_KEY = ("sheet", "column_name")
 
-# The types that a column may be found to have, the most specific first.
-INFERABLE_TYPES = (
-    "xsd:boolean",
-    "xsd:integer",
-    "xsd:double",
-    "xsd:date",
-    "xsd:datetime",
-    "range",
-    URI_TYPE,
-)
+# The types that a column may be found to have, the most specific first. Beside each stands a cheap
+# condition that all its values meet; digits, signs and the point sort before the colon.
+INFERABLE_TYPES = {
+    "xsd:boolean": "octet_length(value) <= 5",
+    "xsd:integer": "value < ':'",
+    "xsd:double": "value < ':'",
+    "xsd:date": "octet_length(value) = 10",
+    "xsd:datetime": "value < ':' AND contains(value, 'T')",
+    "range": "value < ':' AND octet_length(replace(value, '-')) = octet_length(value) - 1",
+    URI_TYPE: "contains(value, ':')",
+}
 INFERENCE_PERCENT = 90
 
 
@@ -52,7 +53,10 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most specific type that nine in ten of a column's cells have, beside the declared one."""
     present = F.col("present")
-    tests = {name: F.expr(BUILT_IN_TYPES[name]("value")) for name in INFERABLE_TYPES}
+    tests = {
+        name: F.expr(f"{plausible} AND {BUILT_IN_TYPES[name]('value')}")
+        for name, plausible in INFERABLE_TYPES.items()
+    }
     counts = (
         present_cells(read_sheets(spark, data_dir, spread=True))
         .groupBy(*COLUMN_KEY)

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecheck.layout import ISSUE_KEY, SHEET_ROW_KEY, union_all
-from tidecheck.operators.cleaning import non_blank_raw_rows
+from tidecheck.layout import ISSUE_KEY, SHEET_ROW_KEY, cell_names
+from tidecheck.operators.cleaning import BLANK
 from tidecheck.operators.repairs import has_repair
+from tidecheck.operators.rules import CellRule
+from tidecheck.plans.validation.rulebook import logsheet_rules
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
 from tidecheck.sources.scratch import checkpoint
-from tidecheck.sources.tables import read_sheets
+
+_CHECKED = "checked row"
 
 
 def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +49,18 @@ def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank sites by their share of rows that need no manual fix, and name their worst column."""
-    findings = Standards.read(spark, data_dir).check(read_cleaned_sheets(spark, data_dir))
-    raw = read_sheets(spark, data_dir).values()
-    checked = union_all(non_blank_raw_rows(rows).select("site_id") for rows in raw)
-    scores = checkpoint(
-        checked.groupBy("site_id")
-        .agg(F.count("*").alias("checked_rows"))
-        .join(_open_findings_by_site(findings), "site_id", "left")
-        .fillna(0, ["flagged_rows", "open_findings"])
-        .withColumn(
-            "clean_permille", F.expr("int(1000 * (checked_rows - flagged_rows) div checked_rows)")
-        )
+    """Rank sites by their share of rows that need no manual fix, and name their worst column.
+
+    One more rule flags every row that is not blank, so that validation also counts the rows.
+    """
+    sheets = read_cleaned_sheets(spark, data_dir)
+    counting = (
+        CellRule(_CHECKED, tab, cell_names(rows)[0], f"NOT {BLANK}", _CHECKED)
+        for tab, rows in sheets.items()
     )
+    findings = Standards.read(spark, data_dir, [*logsheet_rules(), *counting]).check(sheets)
+    permille = F.expr("int(1000 * (checked_rows - flagged_rows) div checked_rows)")
+    scores = checkpoint(_counts_by_site(findings).withColumn("clean_permille", permille))
     return scores.join(F.broadcast(_ranks(scores)), "clean_permille").select(
         "site_id",
         "checked_rows",
@@ -70,18 +72,27 @@ def site_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _open_findings_by_site(findings: DataFrame) -> DataFrame:
-    by_row, by_column = ["site_id", "sheet", "row_no"], ["site_id", "column_name"]
-    is_column, count = F.isnotnull("column_name"), F.col("count")
-    worst = F.min_by("column_name", F.when(is_column, F.struct(-count, "column_name")))
+def _counts_by_site(findings: DataFrame) -> DataFrame:
+    """An open finding is tallied under its row and its column, a checked row under neither."""
+    is_open, tally = F.col("rule_name") != _CHECKED, F.col("tally")
+    tallies = F.when(is_open, F.lit(["row", "column"])).otherwise(F.lit([_CHECKED]))
+    by_row, by_column, count = tally == "row", tally == "column", F.col("count")
+    worst = F.min_by("column_name", F.when(by_column, F.struct(-count, "column_name")))
     return (
         findings.where(~has_repair() & F.isnotnull("row_no"))
-        .groupingSets([by_row, by_column], *by_row, "column_name")
+        .withColumn("tally", F.explode(tallies))
+        .groupBy(
+            "site_id",
+            tally,
+            *(F.when(by_row, F.col(name)) for name in ("sheet", "row_no")),
+            F.when(by_column, F.col("column_name")).alias("column_name"),
+        )
         .count()
         .groupBy("site_id")
         .agg(
-            F.count("row_no").alias("flagged_rows"),
-            F.sum(F.when(is_column, count)).alias("open_findings"),
+            F.sum(F.when(tally == _CHECKED, count)).alias("checked_rows"),
+            F.count_if(by_row).alias("flagged_rows"),
+            F.sum(F.when(by_column, count).otherwise(0)).alias("open_findings"),
             worst.alias("worst_column"),
         )
     )

@@ -17,6 +17,7 @@ from tidecheck.plans.authorities.keys import (
 from tidecheck.plans.authorities.names import PERSON, TAXON, read_names
 from tidecheck.plans.validation import rulebook
 from tidecheck.sources.editions import publish
+from tidecheck.sources.scratch import stage
 from tidecheck.sources.tables import read_rows
 
 RULE_COLUMNS = (*ISSUE_KEY, "value", "diagnosis", "extended_diagnosis")
@@ -78,7 +79,7 @@ def rule_person_name(
 ) -> DataFrame:
     """Names that are not the registry's, and ids without a name. Unresolved ids are logged."""
     sheets = read_pairs(spark, data_dir, PERSON_PAIRS)
-    names = read_names(spark, data_dir, [PERSON])
+    names = stage(read_names(spark, data_dir, [PERSON]))
     with publish(spark, output_dir, "rule_person_name") as edition:
         log_unresolved_people(edition, sheets, names)
     return validate(sheets, rulebook.person_rules(), names).select(*RULE_COLUMNS)

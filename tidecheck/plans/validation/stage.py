@@ -18,6 +18,7 @@ from tidecheck.plans.authorities.names import read_names
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.validation.rulebook import logsheet_rules
 from tidecheck.sources.editions import publish
+from tidecheck.sources.scratch import stage
 from tidecheck.sources.tables import read_sheets
 
 
@@ -37,9 +38,14 @@ class Standards:
     def read(
         cls, spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None
     ) -> "Standards":
-        """The catalog and the authorities of a data folder, with the network's rules or others."""
-        rules = logsheet_rules() if rules is None else rules
-        return cls(read_schemas(spark, data_dir), rules, read_names(spark, data_dir))
+        """The catalog and the authorities of a data folder, with the network's rules or others.
+
+        The names are staged, so that the answers are parsed once however often they are used.
+        """
+        schemas, names = concurrently(
+            spark, lambda: read_schemas(spark, data_dir), lambda: stage(read_names(spark, data_dir))
+        )
+        return cls(schemas, logsheet_rules() if rules is None else rules, names)
 
     def check(self, sheets: Sheets) -> DataFrame:
         """All findings in cleaned row tables."""

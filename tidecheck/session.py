@@ -13,11 +13,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text checks cost much CPU per byte, so even small shuffles are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Inferring constraints gains nothing here, and its cost grows with the square of the columns.
+    "spark.sql.constraintPropagation.enabled": "false",
     # Let a query's planning and its tasks share compiled code, and keep it for the next query.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression makes building a rule set 4x slower.
+    # Recording the Python call site of every expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

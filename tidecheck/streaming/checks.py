@@ -19,7 +19,7 @@ from tidecheck.sources import pushed_files
 from tidecheck.sources.editions import job_folder
 from tidecheck.sources.keyed_table import KeyedTable
 from tidecheck.sources.pushed_files import PUSH_ORDER
-from tidecheck.sources.scratch import checkpoint, stage
+from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_rows, spread_if_small, table_path
 from tidecheck.streaming.running import catch_up, for_each_batch, read_stream
 
@@ -49,9 +49,8 @@ def stream_sampling_checks(
         "observatory": clean_rows(read_rows(spark, data_dir, "observatory")),
     }
     rules = [*standards.rules, *schema_rules(standards.schemas, sheets)]
-    findings = validate(
-        sheets, [rule for rule in rules if rule.tab == "sampling"], stage(standards.names)
-    ).select(*FINDING_COLUMNS)
+    of_samples = [rule for rule in rules if rule.tab == "sampling"]
+    findings = validate(sheets, of_samples, standards.names).select(*FINDING_COLUMNS)
 
     folder = job_folder(spark, output_dir, "stream_sampling_checks")
     path = (folder / "table").path
