@@ -15,36 +15,42 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _resolve(self):
+    def resolve(self):
+        """Hadoop's file system and path objects for this folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        system, path = self.resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def children(self) -> list[str]:
         """The names within the folder, sorted; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def files_and_bytes(self) -> tuple[int, int]:
         """How many files lie at or below this path, and their total size."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         summary = system.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
 
     def touch(self) -> None:
         """Create an empty file here. Fails if the path is taken."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         system.create(path, False).close()
 
     def copy_to(self, target: "Folder") -> None:
         """Copy the file at this path, without a checksum file. Fails if the target is taken."""
-        system, path = target._resolve()
+        system, path = target.resolve()
         system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
         copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         delete_source = overwrite = False
-        copy(*self._resolve(), system, path, delete_source, overwrite, system.getConf())
+        copy(*self.resolve(), system, path, delete_source, overwrite, system.getConf())

@@ -3,11 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecheck.functions.quoting import quoted
+from tidecheck.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +45,55 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, whose true size Spark knows when it plans a join."""
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: scans are pruned, and joins know the true size.
+
+    The table lasts until the application ends.
+    """
+    return Workspace(rows.sparkSession).stage(rows, partition_by)
+
+
+class Workspace:
+    """A new folder for intermediate results, within the shared one.
+
+    It is removed at the end of a ``with`` block, and otherwise when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, shared_folder(spark)) / f"staged-{uuid.uuid4().hex}"
+        self._system, self._path = self._folder.resolve()
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+    def new_folder(self) -> Folder:
+        """A name in the workspace that nothing has used."""
+        return self._folder / uuid.uuid4().hex
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write rows as Parquet and return them as stored, without their lineage."""
+        path = self.new_folder().path
+        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return stored.select(*map(quoted, rows.columns)) if partition_by else stored
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark frees a query's shuffle files as soon as the query has ended.
+
+    Otherwise they stay until a garbage collection, and a job of several stored steps needs disk
+    for the sum of its shuffles instead of for the largest.
+    """
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
