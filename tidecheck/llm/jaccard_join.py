@@ -81,9 +81,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with Workspace(spark) as workspace, releasing_shuffles(spark):
         members = _members(docs, similarity, workspace)
         cells = _cells(docs, members, similarity, workspace)
-        tiles = _own_tiles(cells, similarity)
-        roots = connected_components(_join_tiles(tiles, similarity, spanning=True))
-        crossings = _crossed_tiles(_with_strays(cells, roots, similarity), similarity)
+        roots = connected_components(_join_tiles(_own_tiles(cells), similarity, spanning=True))
+        crossings = _crossed_tiles(_with_strays(cells, roots), similarity)
         further = workspace.stage(_join_tiles(crossings, similarity, spanning=True))
         if not further.isEmpty():
             roots = connected_components(roots.union(further))
@@ -243,14 +242,16 @@ def _rarest_groups(shared: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
 
 
-def _weight() -> Column:
-    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+def _tiles_for(chosen: Column, similarity: Similarity) -> Column:
+    """An aggregate: how many tiles the chosen documents fill."""
+    weight = F.sum(F.when(chosen, F.col("n_shingles") + _DOCUMENT_WEIGHT))
+    return F.least(F.ceil(weight / similarity.tile_shingles), F.count_if(chosen))
 
 
 def _cells(
     docs: DataFrame, members: DataFrame, similarity: Similarity, workspace: Workspace
 ) -> DataFrame:
-    """One row per ``cell`` and document, with its text and the cell's ``weight`` and ``hub``.
+    """One row per ``cell`` and document, with its text and the cell's ``tiles`` and ``hub``.
 
     The hub is the document that has most in common with the others.
     """
@@ -265,31 +266,30 @@ def _cells(
     )
     cells = seats.groupBy("cell").agg(
         F.count("*").alias("documents"),
-        F.sum(_weight()).alias("weight"),
+        _tiles_for(F.lit(True), similarity).alias("tiles"),
         F.max_by("doc_id", F.struct("in_common", "doc_id")).alias("hub"),
     )
     seated = (
         attach(seats, cells.where("documents > 1"), ["cell"], "inner")
         .groupBy(*document, "n_shingles")
-        .agg(F.collect_list(F.struct("cell", "weight", "hub")).alias("cells"))
+        .agg(F.collect_list(F.struct("cell", "tiles", "hub")).alias("cells"))
     )
     with_text = workspace.stage(_texts(docs).join(seated, document).dropDuplicates(document))
     return with_text.select("doc_id", "n_shingles", "text", F.inline("cells"))
 
 
-def _own_tiles(cells: DataFrame, similarity: Similarity) -> DataFrame:
+def _own_tiles(cells: DataFrame) -> DataFrame:
     """Deal each cell's documents to its tiles. The hub goes to all, and so ties them together."""
-    count = F.ceil(F.col("weight") / similarity.tile_shingles)
+    count = F.col("tiles")
     tiles = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), count - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("cell", "doc_id"), count))
     )
     return cells.withColumns({"task": F.explode(tiles), "label": F.col("doc_id")})
 
 
-def _with_strays(cells: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_strays(cells: DataFrame, roots: DataFrame) -> DataFrame:
     """The cells of several tiles, with ``label`` and whether that differs from the hub's."""
-    large = cells.where(F.col("weight") > similarity.tile_shingles)
-    labelled = attach(large, roots.toDF("doc_id", "root"), ["doc_id"])
+    labelled = attach(cells.where("tiles > 1"), roots.toDF("doc_id", "root"), ["doc_id"])
     labelled = attach(labelled, roots.toDF("hub", "hub_root"), ["hub"])
     label = F.coalesce("root", "doc_id")
     is_stray = label != F.coalesce("hub_root", "hub")
@@ -299,12 +299,9 @@ def _with_strays(cells: DataFrame, roots: DataFrame, similarity: Similarity) ->
 def _crossed_tiles(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """Tile strays and other documents apart, and pair each tile of strays with every other."""
     is_stray = F.col("is_stray")
-
-    def tiles_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, _weight()).otherwise(0)) / similarity.tile_shingles)
-
     layouts = cells.groupBy("cell").agg(
-        tiles_for(is_stray).alias("strays"), tiles_for(~is_stray).alias("others")
+        _tiles_for(is_stray, similarity).alias("strays"),
+        _tiles_for(~is_stray, similarity).alias("others"),
     )
     strays, others, tile, partner = map(F.col, ["strays", "others", "tile", "partner"])
     lot = F.xxhash64("doc_id")

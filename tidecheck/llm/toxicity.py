@@ -48,10 +48,10 @@ IDENTITY_TERMS = (
 
 _STEM_BYTES = 5
 _COUNTERFACTUALS = 2
-# The gain in log-likelihood, in nats, that chance gives to about one feature in a million.
-_BEYOND_DOUBT = 12
+# The gain in log-likelihood, in nats, that chance gives to about one feature in 100,000.
+_BEYOND_DOUBT = 10
 # Penalties on the weights' distances from their priors, and on the squares of these.
-_SPARSITY, _SHRINKAGE = 0.3, 0.01
+_SPARSITY, _SHRINKAGE = 0.5, 0.01
 _SWEEPS = 40
 
 
@@ -162,7 +162,8 @@ def _telling_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nd
 
     all_toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
     toxic, having = F.sum("toxic_sum"), F.sum("toxic_count")
-    gain = fit_of(toxic, having) + fit_of(all_toxic - toxic, total - having)
+    apart = fit_of(toxic, having) + fit_of(all_toxic - toxic, total - having)
+    gain = apart - fit_of(F.lit(all_toxic), F.lit(total))
     base_rate = (all_toxic + 0.5) / (total + 1)
     ratio = (toxic / base_rate + 1) / ((having - toxic) / (1 - base_rate) + 1)
     prior = F.when((gain > _BEYOND_DOUBT) & (ratio > 1), F.log(ratio)).otherwise(0.0)
