@@ -44,9 +44,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occur earlier, and documents that held no more."""
+    """Delete runs of three or more lines that occur earlier, and documents that held no more.
+
+    Where the documents have ``n_chars``, it becomes the length of the text that is left.
+    """
     stays = (F.size("removed_lines") == 0) | F.col("text").rlike(WORD)
-    return _keeping_columns(docs, lambda rows: remove_repeated_lines(rows).where(stays))
+    kept = _keeping_columns(docs, lambda rows: remove_repeated_lines(rows).where(stays))
+    length = F.length("text").cast("long")
+    return kept.withColumn("n_chars", length) if "n_chars" in docs.columns else kept
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
