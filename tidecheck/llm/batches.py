@@ -123,7 +123,9 @@ class Words:
         spans = zip(self._starts[starts].tolist(), self._stops[stops - 1].tolist())
         return pa.array([self._data[start:stop] for start, stop in spans], pa.binary())
 
-    def hashes(self, words: np.ndarray | slice = slice(None), most: int | None = None) -> np.ndarray:
+    def hashes(
+        self, words: np.ndarray | slice = slice(None), most: int | None = None
+    ) -> np.ndarray:
         """A 64-bit hash of each of these words, or of its first ``most`` bytes."""
         starts = self._starts[words]
         lengths = (self._stops[words] - starts).clip(max=most)
@@ -145,10 +147,17 @@ def parts(texts: pa.Array, size: int = PART_BYTES) -> Iterator[slice]:
     return (slice(*run) for run in pairwise([*firsts, len(texts)]))
 
 
+def in_parts(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PART_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into the ``parts`` of one column."""
+    return (batch[part] for batch in batches for part in parts(batch[column], size))
+
+
 def per_batch(
     compute: Callable[[pa.Array], Mapping], schema: str, column: str, size: int = PART_BYTES
 ) -> Column:
-    """A struct for each row, whose fields ``compute`` makes from many values of a column at once."""
+    """A struct per row, whose fields ``compute`` makes from many values of a column at once."""
 
     def records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:

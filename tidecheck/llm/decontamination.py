@@ -104,7 +104,7 @@ class _Patterns:
     def _bucket_keys(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """The bucket of the last block, followed by a hash of the words before it.
 
-        A bucket is sorted by that second hash, so that a common ending costs no more than a rare one.
+        A bucket is sorted by that second hash, so a common ending costs no more than a rare one.
         """
         prefix = self._hash(words, starts, self.length - self._block)
         return self._slots(words, starts + self.length) << 32 | prefix >> 32
@@ -181,7 +181,7 @@ def _segments(benchmark: DataFrame, window: int) -> DataFrame:
         last = F.greatest(F.size(terms) - window, F.lit(0))
         length = _SEGMENT_WINDOWS + window - 1
         starts = F.sequence(F.lit(0), last, F.lit(_SEGMENT_WINDOWS))
-        return F.transform(starts, lambda start: F.array_join(F.slice(terms, start + 1, length), " "))
+        return F.transform(starts, lambda at: F.array_join(F.slice(terms, at + 1, length), " "))
 
     pieces = F.explode(let(terms_of(text_or_empty()), cut)).alias("text")
     return benchmark.select(F.col("item_id").cast("string"), pieces).where("text != ''").distinct()

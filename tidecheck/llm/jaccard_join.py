@@ -228,7 +228,9 @@ def _rarest_groups(shared: DataFrame, sets: DataFrame, similarity: Similarity) -
     The first group that two similar sets have in common, in this order, is kept by both.
     """
     overlap, whole = similarity.ratio.as_integer_ratio()
-    holders = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("cell"))
+    holders = shared.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("cell")
+    )
     scale = F.expr(f"shiftleft(1L, int(key & {_LEVEL_MASK}))")
     differences = F.least(
         F.expr(f"n_shingles * {whole - overlap} div {overlap}"), _most_differences(scale)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tidecheck.llm.batches import (
     binary_array,
     bytes_and_offsets,
+    in_parts,
     owners,
-    parts,
     per_batch,
     per_worker,
     ranges,
@@ -104,7 +104,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         return {"lang_pred": names.take(best), "lang_score": score.round(6)}
 
     size = _PART_BYTES // (1 + len(models.languages) // 32)
-    return with_fields(docs, per_batch(identified, "lang_pred string, lang_score double", "text", size))
+    schema = "lang_pred string, lang_score double"
+    return with_fields(docs, per_batch(identified, schema, "text", size))
 
 
 def _log_likelihoods(texts: pa.Array, lattice: PieceLattice, table: np.ndarray) -> np.ndarray:
@@ -119,7 +120,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     """The ``frequency`` of each ``word`` in each ``lang``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in parts(batch["text"], _PART_BYTES)):
+        for rows in in_parts(batches, size=_PART_BYTES):
             for lang in rows["lang"].unique():
                 words, _ = _words(rows["text"].filter(pc.equal(rows["lang"], lang)))
                 distinct, counts = words.value_counts().flatten()
@@ -143,9 +144,10 @@ def _expected_counts(
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros_like(shared.value)
-        for rows in (batch[part] for batch in batches for part in parts(batch["word"])):
+        for rows in in_parts(batches, "word"):
             for lang in rows["lang"].unique():
-                own, model = rows.filter(pc.equal(rows["lang"], lang)), languages.index(lang.as_py())
+                own = rows.filter(pc.equal(rows["lang"], lang))
+                model = languages.index(lang.as_py())
                 counts[model] += lattice().expected_counts(
                     own["word"], own["frequency"].to_numpy(), shared.value[model]
                 )

@@ -2,9 +2,9 @@
 
 Of every ``min_lines`` consecutive line hashes, the least is a fingerprint. Equal runs pick the same
 one, so every repeated run of that length is found (Schleimer et al., "Winnowing: Local Algorithms
-for Document Fingerprinting", 2003). A fingerprint travels with the hashes around it. Where it occurs
-twice, it is extended to the left and right, and each extension is joined with its earliest position
-only, so a line that millions of documents share yields no pairs.
+for Document Fingerprinting", 2003). A fingerprint travels with the hashes around it. Where it
+occurs twice, it is extended to the left and right, and each extension is joined with its earliest
+position only, so a line that millions of documents share yields no pairs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -60,9 +60,9 @@ def winnow(docs: DataFrame, window: int) -> DataFrame:
         return F.transform(picked, in_context)
 
     lines = F.array_compact(F.transform(F.split(text_or_empty(), "\n"), described))
-    return docs.select("doc_id", text_hash().alias("text_hash"), "text").select(
-        "doc_id", "text_hash", F.inline(let(lines, fingerprints))
-    )
+    # Hashing first keeps Spark from hashing the text again for each of its fingerprints.
+    hashed = docs.select("doc_id", text_hash().alias("text_hash"), "text")
+    return hashed.select("doc_id", "text_hash", F.inline(let(lines, fingerprints)))
 
 
 def _extend(matches: DataFrame, window: int) -> DataFrame:

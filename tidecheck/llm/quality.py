@@ -39,7 +39,8 @@ def _word_hashes(words: Column) -> Column:
 
 def _buckets(hashes: Column, count: int) -> Column:
     """The bucket of every word and of every pair of neighbouring words."""
-    pairs = F.transform(positions(F.size(hashes) - 1), lambda i: F.xxhash64(hashes[i], hashes[i + 1]))
+    starts = positions(F.size(hashes) - 1)
+    pairs = F.transform(starts, lambda i: F.xxhash64(hashes[i], hashes[i + 1]))
     return F.transform(F.concat(hashes, pairs), lambda gram: F.pmod(gram, count).cast("int"))
 
 

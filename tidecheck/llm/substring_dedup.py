@@ -31,6 +31,7 @@ from tidecheck.llm.batches import (
     bytes_and_offsets,
     find,
     gram_hashes,
+    in_parts,
     merge_spans,
     owners,
     parts,
@@ -118,7 +119,7 @@ def _stretches(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in parts(batch["text"])):
+        for rows in in_parts(batches):
             words = Words(rows["text"])
             text = owners(rows["anchors"].value_lengths().to_numpy())
             anchor = rows["anchors"].flatten().to_numpy()
@@ -157,7 +158,7 @@ class _Suffixes(NamedTuple):
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[_Suffixes]:
-    for rows in (batch[part] for batch in batches for part in parts(batch["text"])):
+    for rows in in_parts(batches):
         words = Words(rows["text"])
         counts = words.counts - window + 1
         yield _Suffixes(
@@ -187,7 +188,7 @@ def _descend(suffixes: _Suffixes, crowded: list, window: int) -> tuple[np.ndarra
 
 
 def _crowded_prefixes(stretches: DataFrame, shorter: list, window: int, most: int) -> dict:
-    """Of the next length, each sorted ``prefix`` with over ``most`` suffixes, and its ``first`` id."""
+    """Each next longer ``prefix`` with over ``most`` suffixes, sorted, and its ``first`` id."""
     known = stretches.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +210,7 @@ def _crowded_prefixes(stretches: DataFrame, shorter: list, window: int, most: in
 
 
 def _earliest_leaves(paths: np.ndarray, doc_id: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Build the tree of these paths, one per row, and pick the earliest leaf of each deepest node."""
+    """Build the tree of these paths, and pick the earliest leaf of each deepest node."""
     depth = paths.shape[1]
     by_position = np.lexsort((place, doc_id))
     spelled = paths[by_position].view(f"S{depth}").ravel()
@@ -271,7 +272,7 @@ def _first_occurrences(stretches: DataFrame, window: int, subtree_size: int) ->
 
 
 def _repeated_spans(stretches: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
-    """For each text with repeats, the ``starts`` and ``stops`` of the maximal runs of their words."""
+    """For each text with repeats, the ``starts`` and ``stops`` of their maximal spans."""
     inserted = stretches.groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("place", "suffixes")).alias("stretches")
     )

@@ -24,9 +24,9 @@ from tidecheck.llm.batches import (
     bounds_of,
     find,
     gram_hashes,
+    in_parts,
     mix,
     owners,
-    parts,
     per_batch,
 )
 from tidecheck.llm.columns import TERM, sample_by_id, with_fields
@@ -65,7 +65,7 @@ class ToxicityModel:
 
 
 def swap_identities(text: str, groups: Sequence[Sequence[str]], turn: int) -> str:
-    """Lower-case A to Z, and replace each identity term by another of its group, as ``turn`` picks."""
+    """Lower-case A to Z, and swap each identity term for another, which ``turn`` picks."""
     others = {
         term: group[(position + 1 + turn % (len(group) - 1)) % len(group)]
         for group in groups
@@ -148,7 +148,7 @@ def _telling_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nd
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in parts(batch["text"])):
+        for rows in in_parts(batches):
             text, feature = _features(rows["text"])
             toxic = np.asarray(rows["toxic"], np.int64)[text]
             pairs = pa.table({"feature": feature, "text": text, "toxic": toxic})
@@ -199,7 +199,8 @@ def _encode_examples(
         gained, lost = ([[] for _ in present] for _ in range(2))
         for row in np.unique(words.text_of(find(identities, words.hashes())[0])).tolist():
             text = texts[row].as_py()
-            swapped = [swap_identities(text, groups, len(text) + n) for n in range(_COUNTERFACTUALS)]
+            turns = range(len(text), len(text) + _COUNTERFACTUALS)
+            swapped = [swap_identities(text, groups, turn) for turn in turns]
             for n, other in enumerate(feature_sets(pa.array(swapped))):
                 gained[row] += (n * len(features) + np.setdiff1d(other, present[row])).tolist()
                 lost[row] += (n * len(features) + np.setdiff1d(present[row], other)).tolist()

@@ -24,9 +24,9 @@ from tidecheck.llm.batches import (
     binary_array,
     bounds_of,
     bytes_and_offsets,
+    in_parts,
     mix,
     owners,
-    parts,
     per_batch,
     per_worker,
     ranges,
@@ -132,7 +132,8 @@ def write_training_shards(
         for first in range(0, max(layout.shards, 1), per_wave):
             pieces = _pieces(stream, block_starts, layout, key, range(first, first + per_wave))
             shard = F.expr(f"int(slot div {sequences_per_shard})")
-            ordered = pieces.repartitionById(per_wave, shard).sortWithinPartitions("slot", "position")
+            by_range = pieces.repartitionById(per_wave, shard)
+            ordered = by_range.sortWithinPartitions("slot", "position")
             _write(ordered, layout, target.uri()).write.parquet(index, mode="append")
     with TaskFolder(target.uri()).create(LAYOUT_FILE) as file:
         file.write(json.dumps(asdict(layout)).encode())
@@ -164,8 +165,8 @@ def _stream(
         bounds = bounds + np.arange(len(bounds))
         return {"n_tokens": np.diff(bounds), "tokens": binary_array(ended, ended.itemsize * bounds)}
 
-    lot = F.xxhash64(F.lit(key), "doc_id", "text")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("block", F.pmod(lot, _BLOCKS))
+    block = F.pmod(F.xxhash64(F.lit(key), "doc_id", "text"), _BLOCKS)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("block", block)
     tokens = per_batch(encoded, "n_tokens long, tokens binary", "text", ENCODING_PART_BYTES)
     so_far = Window.partitionBy("block").orderBy("doc_id", "tokens")
     stop = F.sum("n_tokens").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
@@ -187,7 +188,7 @@ def _pieces(
     length, itemsize = layout.sequence_length, np.dtype(layout.dtype).itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in parts(batch["tokens"])):
+        for rows in in_parts(batches, "tokens"):
             data, offsets = bytes_and_offsets(rows["tokens"])
             start = shared.value[rows["block"].to_numpy()] + rows["start"].to_numpy()
             counts = (start + rows["n_tokens"].to_numpy() - 1) // length - start // length + 1

@@ -58,7 +58,7 @@ class MergeTransducer:
         return pc.coalesce(whole, merged.take(np.argsort(order)))
 
     def _run(self, pieces: pa.Array) -> pa.Array:
-        """Feed pieces, sorted by falling length, through the transducer, each up to its end mark."""
+        """Feed pieces, the longest first, through the transducer, each up to its end mark."""
         data, offsets = bytes_and_offsets(pieces)
         symbols = np.insert(data.astype(np.int16), offsets[1:], _END)
         offsets = offsets + np.arange(len(offsets))
@@ -108,7 +108,7 @@ class MergeTransducer:
         return certain, pending[sum(map(len, certain)) :]
 
     def _merged(self, pending: bytes) -> tuple[bytes, ...]:
-        """The tokens of a few bytes when nothing follows: the lowest rank merges first, leftmost."""
+        """The tokens of a few bytes if nothing follows: the leftmost lowest rank merges first."""
         if pending not in self._readings:
             tokens = [pending[i : i + 1] for i in range(len(pending))]
             while len(tokens) > 1:
