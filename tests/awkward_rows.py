@@ -187,7 +187,7 @@ def _finding(lot):
 
 
 def awkward_tables(seed):
-    """Rows for all nine tables, under sites and ids that the ordinary test tables do not use."""
+    """Rows for all ten tables, under sites and ids that the ordinary test tables do not use."""
     lot = random.Random(seed)
     findings = [_finding(lot) for _ in range(1500)]
     return {
@@ -220,4 +220,5 @@ def awkward_tables(seed):
             )
         ],
         "finding_log": findings + findings[:100],
+        "retyped_rows": _row_table(lot, "sampling", 10),
     }

@@ -19,11 +19,18 @@ from tests.support import (
     write_tables,
 )
 from tidecheck.layout import ROW_KEY
-from tidecheck.plans.learning.linkage import link_samples
+from tidecheck.plans.learning.linkage import link_samples, match_forms
 from tidecheck.plans.learning.ph import PREDICTORS, learn_ph_estimates
-from tidecheck.plans.learning.rewrites import apply_rewrites, learn_repair_rewrites, learn_rewrites
+from tidecheck.plans.learning.rewrites import (
+    apply_rewrites,
+    learn_repair_rewrites,
+    learn_rewrites,
+    propose_repairs,
+    rewrites_from_log,
+)
 from tidecheck.plans.learning.triage import FINDING_KEY, learn_finding_triage
-from tidecheck.sources.tables import SCHEMAS
+from tidecheck.plans.preparation.catalog import read_schemas
+from tidecheck.sources.tables import SCHEMAS, read_table
 
 
 def test_ph_estimates_are_those_of_least_squares(spark, tmp_path):
@@ -124,6 +131,67 @@ def test_only_rewrites_that_mend_their_cell_are_proposed(spark, tmp_path):
     assert_same_rows(bag(proposals), [(0, "12.25", "{1}.{2}")])
 
 
+def test_a_unit_is_dropped_only_where_that_unit_was_dropped_before(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        finding_log=[dict(sheet="ws", column_name="depth", value=f"{n} m", repair=n) for n in "678"],
+        schema_catalog=[
+            (1, "water", "measured", "temperature", "xsd:float"),
+            (2, "water", "sampling", "depth", "xsd:float"),
+        ],
+        sampling_rows=[
+            sheet_row(n, depth=text) for n, text in enumerate(["5 m", "2 km", "50 cm", "30 ft"])
+        ],
+        measured_rows=[sheet_row(1, temperature="68 F"), sheet_row(2, temperature="9 m")],
+    )
+    proposals = learn_repair_rewrites(spark, data_dir).select("column_name", "value", "repair")
+    assert_same_rows(bag(proposals), [("depth", "5 m", "5")])
+
+
+def test_rewrites_predict_the_repairs_of_later_runs(spark, large_dir):
+    log, schemas = read_table(spark, large_dir, "finding_log"), read_schemas(spark, large_dir)
+    times = sorted(row.run_at for row in log.select("run_at").distinct().collect())
+    earlier = log.where(log.run_at < times[len(times) // 2])
+    unseen = log.where("repair != ''").join(earlier, ["column_name", "value"], "left_anti")
+    cells = unseen.selectExpr("sheet", "column_name", "value", "repair AS logged").distinct()
+    proposed = propose_repairs(cells, rewrites_from_log(earlier, schemas), schemas).collect()
+    assert len(proposed) >= 100
+    assert statistics.mean(row.repair == row.logged for row in proposed) >= 0.9
+    # Some logged repairs swap day and month, as in 2023-25-08; there it is the log that is wrong.
+    unswapped = (re.sub(r"-(\d\d)-(\d\d)$", r"-\2-\1", row.logged) for row in proposed)
+    agrees = (row.repair in (row.logged, other) for row, other in zip(proposed, unswapped))
+    assert statistics.mean(agrees) >= 0.99
+
+
+def stored_together(row_no, day=None, **cells):
+    batch = dict(samp_store_date="2021-06-10", depth="5", sampl_person="Ada Reef")
+    if day:
+        cells = {"source_mat_id": f"SAMPLE_21060{day}_3um_1", **cells}
+        cells = {"collection_date": f"2021-06-0{day}", **cells}
+    return sheet_row(row_no, **{"size_frac_up": "3", "replicate": "1", **batch, **cells})
+
+
+def test_samples_of_different_days_stay_apart_although_stored_together(spark):
+    rows = [stored_together(day, day, samp_start=f"2021-06-0{day}T10:00") for day in (7, 8, 9)]
+    rows += [stored_together(1), stored_together(2, 6, source_mat_id=None), stored_together(3, 8)]
+    linked = link_samples(frame(spark, rows, SCHEMAS["sampling_rows"]))
+    assert_same_rows(bag(linked.select("row_no", "first_row_no")), [(3, 3), (8, 3)])
+
+
+def test_retyped_forms_find_their_row_or_count_as_new(spark):
+    forms = [
+        stored_together(1, 8, collection_date="2021-08-06", replicate="01"),
+        stored_together(2, 8, source_mat_id=None, collection_date="08/06/2021"),
+        stored_together(3, 7),
+        stored_together(4, 7, sampl_person="A. Reef"),
+        stored_together(5, 8, source_mat_id="sample 210608 3um 2", replicate="rep 2"),
+    ]
+    tables = (frame(spark, rows, SCHEMAS["retyped_rows"]) for rows in ([stored_together(9, 8)], forms))
+    matched = match_forms(*tables).select("row_no", "sampling_row_no", "first_form_no")
+    wanted = [(1, 9, None), (2, 9, None), (3, None, 3), (4, None, 3), (5, None, 5)]
+    assert_same_rows(bag(matched), wanted)
+
+
 def retyped(row, lot):
     """A made-up second entry of a sample, corrupted on purpose in three of six ways."""
     year, month, day = row["collection_date"].split("-")

@@ -3,6 +3,9 @@
 A value is cut into *slots* and the fixed text between them: ``14/08/2022`` has three slots and the
 *frame* ``{}/{}/{}``. Its repair is then spelt in terms of those slots, as ``{3}-{2}-{1}``. That
 *template* fits every value with the same frame, so applying what was learnt is an equi-join.
+
+A rewrite must not change what a value means. So a template may leave out only the very words that
+it left out of its examples, and it carries over to other columns only if it drops nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,12 +89,19 @@ def _filled_template() -> Column:
     return _translated(pieces, "marks", "texts", unescaped)
 
 
+def _discarded() -> Column:
+    """The slots that the row's template does not use."""
+    is_used = "template RLIKE '[{]' || (n + 1) || '[:}]'"
+    return F.expr(f"array_join(filter(slots, (slot, n) -> NOT {is_used}), ' ')")
+
+
 def learn_rewrites(examples: DataFrame) -> DataFrame:
     """The reliable ``template`` of each frame, from one ``repair`` per ``scope`` and ``value``.
 
-    A frame's most common template is tried on all its examples: ``support`` counts those that it
-    reproduces, and ``confidence`` is their share. A single example is enough to replace the very
-    same words again, but not a number: that 330 was once a slip for 39 says nothing about the next.
+    A frame's most common template is tried on its examples, apart for each set of ``discarded``
+    words: ``support`` counts those that it reproduces, and ``confidence`` is their share. A single
+    example is enough to replace the very same words again, but not a number: that 330 was once a
+    slip for 39 says nothing about the next.
     """
     framed = checkpoint(_with_slots(_framed(examples)))
     templates = framed.groupBy(*_FRAME_KEY, _template_of_repair().alias("template")).count()
@@ -100,7 +110,7 @@ def learn_rewrites(examples: DataFrame) -> DataFrame:
     reproduced = _filled_template() == F.col("repair")
     return (
         attach(framed, commonest, _FRAME_KEY, "inner")
-        .groupBy(*_FRAME_KEY, "template")
+        .groupBy(*_FRAME_KEY, "template", _discarded().alias("discarded"))
         .agg(F.count_if(reproduced).alias("support"), F.count("*").alias("examples"))
         .withColumn("confidence", F.col("support") / F.col("examples"))
         .where(same_words | (F.col("support") >= LEAST_SUPPORT))
@@ -113,8 +123,11 @@ def apply_rewrites(values: DataFrame, rewrites: DataFrame) -> DataFrame:
     """The ``repair`` of each ``scope`` and ``value`` by the most literal fitting rewrite."""
     literalness = -F.array_position(F.lit(list(SLOT_PATTERNS)), F.col("slots_are"))
     framed = _framed(values.select("scope", "value").distinct())
+    templates = rewrites.select(*_FRAME_KEY, "template").distinct()
+    fitting = _with_slots(attach(framed, templates, _FRAME_KEY, "inner"))
+    rewrite_key = [*_FRAME_KEY, "template", "discarded"]
     candidates = (
-        _with_slots(attach(framed, rewrites, _FRAME_KEY, "inner"))
+        attach(fitting.withColumn("discarded", _discarded()), rewrites, rewrite_key, "inner")
         .withColumns({"repair": _filled_template(), "literalness": literalness})
         .where(F.col("repair") != F.col("value"))
         .select("scope", "value", "repair", *_EVIDENCE, "literalness")
@@ -122,12 +135,40 @@ def apply_rewrites(values: DataFrame, rewrites: DataFrame) -> DataFrame:
     return greatest_per_key(candidates, ["scope", "value"], ["literalness"]).drop("literalness")
 
 
-def _with_scope(cells: DataFrame, schemas: SheetSchemas) -> DataFrame:
-    """Columns that pass the same type test share their rewrites; any other column has its own."""
+def _with_scopes(cells: DataFrame, schemas: SheetSchemas) -> DataFrame:
+    """One row for the ``scope`` of the cell's own column, and one for all with its type test."""
     first_with_test = {test: name for name, test in reversed(schemas.types.items()) if test}
-    kinds = {name: first_with_test[test] for name, test in schemas.types.items() if test}
-    scope = F.coalesce(decode("data_type", kinds), "column_name")
-    return with_declaration(cells, schemas).select(*cells.columns, scope.alias("scope"))
+    kinds = {name: f"type {first_with_test[test]}" for name, test in schemas.types.items() if test}
+    scopes = F.array(decode("data_type", kinds), F.concat(F.lit("column "), "column_name"))
+    declared = with_declaration(cells, schemas)
+    scoped = declared.select(*cells.columns, F.posexplode(scopes).alias("is_own", "scope"))
+    return scoped.where(F.isnotnull("scope"))
+
+
+def rewrites_from_log(log: DataFrame, schemas: SheetSchemas) -> DataFrame:
+    """``learn_rewrites`` from the last logged repair of each value."""
+    logged = log.select("sheet", "column_name", F.expr(clean("value")).alias("value"), *ACROSS_RUNS)
+    repaired = logged.where(has_repair() & (F.col("value") != F.col("repair")))
+    scoped = _with_scopes(repaired, schemas).select("scope", "value", *ACROSS_RUNS)
+    return learn_rewrites(greatest_per_key(scoped, ["scope", "value"], ACROSS_RUNS))
+
+
+def propose_repairs(cells: DataFrame, rewrites: DataFrame, schemas: SheetSchemas) -> DataFrame:
+    """The cells for whose ``value`` a rewrite gives a ``repair``, with the evidence for it.
+
+    Evidence from other columns counts only for a repair that rearranges the value: one of the same
+    length, with the same letters and digits.
+    """
+
+    def content(text: str) -> Column:
+        return F.sort_array(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]"), 0))
+
+    key = ["sheet", "column_name", "value"]
+    values = checkpoint(_with_scopes(cells.select(*key).distinct(), schemas))
+    rearranges = (F.length("value") == F.length("repair")) & (content("value") == content("repair"))
+    options = attach(values, apply_rewrites(values, rewrites), ["scope", "value"], "inner")
+    best = greatest_per_key(options.where((F.col("is_own") == 1) | rearranges), key, ["is_own"])
+    return attach(cells, best.select(*key, "repair", *_EVIDENCE), key, "inner")
 
 
 def _still_flagged(raw: Sheets, proposals: DataFrame, standards: Standards) -> DataFrame:
@@ -140,31 +181,27 @@ def _still_flagged(raw: Sheets, proposals: DataFrame, standards: Standards) -> D
 
 
 def learn_repair_rewrites(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    standards: Standards | None = None,
 ) -> DataFrame:
     """Propose a repair, by a learnt rewrite, for today's findings that have none.
 
     The proposals are tried out on their rows, and only those whose cell then needs no manual fix
     are kept. They are published as ``proposals``, beside the ``rewrites``; no sheet is changed.
     """
-    standards = Standards.read(spark, data_dir)
-    logged = (
-        read_table(spark, data_dir, "finding_log")
-        .select("sheet", "column_name", F.expr(clean("value")).alias("value"), *ACROSS_RUNS)
-        .where(has_repair() & (F.col("value") != F.col("repair")))
-    )
-    scoped = _with_scope(logged, standards.schemas).select("scope", "value", *ACROSS_RUNS)
-    examples = greatest_per_key(scoped, ["scope", "value"], ACROSS_RUNS)
+    standards = standards or Standards.read(spark, data_dir, output_dir)
+    log = read_table(spark, data_dir, "finding_log")
     today = standards.check(read_cleaned_sheets(spark, data_dir))
     unrepaired = today.where(~has_repair() & F.isnotnull("value")).select(*ISSUE_KEY, "value")
 
     with publish(spark, output_dir, "learn_repair_rewrites") as edition:
         rewrites, findings = concurrently(
             spark,
-            lambda: edition.write("rewrites", learn_rewrites(examples)),
-            lambda: checkpoint(_with_scope(unrepaired, standards.schemas)),
+            lambda: edition.write("rewrites", rewrites_from_log(log, standards.schemas)),
+            lambda: checkpoint(unrepaired),
         )
-        matched = attach(findings, apply_rewrites(findings, rewrites), ["scope", "value"], "inner")
-        proposals = checkpoint(matched.select(*ISSUE_KEY, "value", "repair", *_EVIDENCE))
+        proposals = checkpoint(propose_repairs(findings, rewrites, standards.schemas))
         failed = _still_flagged(read_sheets(spark, data_dir), proposals, standards)
         return edition.write("proposals", without_keys(proposals, failed, CELL_KEY))

@@ -19,6 +19,7 @@ def _row_schema(cells: Sequence[str]) -> str:
 
 SCHEMAS = {
     **{f"{tab}_rows": _row_schema(cells) for tab, cells in STANDARD_CELLS.items()},
+    "retyped_rows": _row_schema(STANDARD_CELLS["sampling"]),
     "sheet_files": (
         "file_id bigint, site_id bigint, file_name string, pushed_at timestamp_ntz, content string"
     ),
