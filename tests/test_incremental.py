@@ -48,6 +48,7 @@ def test_a_stream_resumes_with_nothing_lost_or_doubled(spark, mixed_tables, tmp_
     forget_last_commit(output)
     write_tables(data_dir, **second)
     assert_as_stated(JOBS[name](spark, data_dir, output, files_per_batch=1), name, data_dir)
+    assert "RocksDBStateStoreProvider" in next(output.glob("*/progress/offsets/0")).read_text()
 
 
 def test_pushes_can_be_merged_late_and_twice(spark, mixed_tables, tmp_path):
@@ -58,6 +59,15 @@ def test_pushes_can_be_merged_late_and_twice(spark, mixed_tables, tmp_path):
         assert_as_stated(merged, "merge_pushed_sheets", data_dir)
 
 
+def test_a_push_in_order_is_merged_without_the_earlier_files(spark, tmp_path):
+    for file_id, content in enumerate(["a,b,c\n1,2,3", "a,b\n1,5"], 1):
+        push = (file_id, 1, "water_sampling.csv", datetime(2025, 1, file_id), content)
+        data_dir = write_tables(tmp_path / f"only-{file_id}", sheet_files=[push])
+        cells = merge_pushed_sheets(spark, data_dir, tmp_path / "out")
+    found = bag(cells.select("column_name", "value", "since_file_id"))
+    assert_same_rows(found, [("a", "1", 1), ("b", "5", 2)])
+
+
 def test_rerunning_changed_sites_equals_validating_everything(spark, mixed_dir, tmp_path):
     rerun_changed_sites(spark, mixed_dir, tmp_path)
     again = rerun_changed_sites(spark, mixed_dir, tmp_path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidecheck.functions.csv_text import split_fields
 from tidecheck.functions.text import empty_to_null, or_empty
 from tidecheck.layout import CELL_KEY, SHEET_KEY
-from tidecheck.operators.joins import with_keys
+from tidecheck.operators.joins import attach, with_keys, without_keys
 from tidecheck.operators.ordering import with_neighbour
 from tidecheck.operators.picking import computed_once, greatest_per_key
 from tidecheck.sources import pushed_files
@@ -22,6 +22,7 @@ _CELL_SCHEMA = (
     "site_id bigint, sheet string, row_no bigint, column_name string, value string, "
     "since_file_id bigint, since_at timestamp_ntz"
 )
+_PUSH_SCHEMA = "file_id bigint, site_id bigint, sheet string, pushed_at timestamp_ntz"
 
 
 def _succession(pushes: DataFrame) -> DataFrame:
@@ -85,24 +86,40 @@ def diff_sheet_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_pushes(files: DataFrame, folder: Folder) -> DataFrame:
     """Bring the folder's table of current cells up to date with all pushed files, and return it.
 
-    Only sheets with a push that was not merged before are read. Their history is replayed in order,
-    so that a push which arrives late still takes its proper place.
+    Only new pushes are read, and compared with the stored cells of their sheets. Just where one
+    arrives after a later push was merged is that sheet's history replayed, to put it in its place.
     """
-    cells = KeyedTable(folder / "cells", CELL_KEY, _CELL_SCHEMA)
-    merged = KeyedTable(folder / "merged_files", ["file_id"], "file_id bigint")
-    pushes = pushed_files.sheet_pushes(files)
-    arrivals = pushes.select("file_id", *SHEET_KEY).join(merged.read(), "file_id", "left_anti")
-    touched = arrivals.select(*SHEET_KEY).distinct()
-
-    history = with_keys(pushes, touched, SHEET_KEY)
-    changes = _cell_changes(history, _succession(history)).selectExpr(
-        *CELL_KEY, "new_value AS value", "file_id AS since_file_id", "pushed_at AS since_at"
+    cells = KeyedTable(folder / "cells", CELL_KEY, _CELL_SCHEMA, bucket_by=SHEET_KEY)
+    merged = KeyedTable(folder / "merged_files", ["file_id"], _PUSH_SCHEMA)
+    pushes, known = pushed_files.sheet_pushes(files), merged.read()
+    arrivals = checkpoint(pushes.select(*known.columns).join(known, "file_id", "left_anti"))
+
+    order = F.struct(*PUSH_ORDER)
+    newest = known.groupBy(*SHEET_KEY).agg(F.max(order).alias("newest"))
+    overtaken = attach(arrivals, newest, SHEET_KEY, "inner").where(order < F.col("newest"))
+    replayed = checkpoint(overtaken.select(*SHEET_KEY).distinct())
+    due = arrivals.unionByName(with_keys(known, replayed, SHEET_KEY))
+    history = pushes.join(due, "file_id", "left_semi")
+    steps = _succession(history)
+
+    changes = _cell_changes(history, steps).selectExpr(
+        *CELL_KEY,
+        "new_value AS value",
+        "struct(pushed_at AS since_at, file_id AS since_file_id) AS since",
+        "previous_file_id IS NULL AS from_the_start",
+    )
+    current = greatest_per_key(changes, CELL_KEY, ["since"]).where(F.isnotnull("value"))
+    touched = steps.select(*SHEET_KEY).distinct()
+    stored = with_keys(cells.read(near=touched), touched, SHEET_KEY)
+    # A value that all new pushes hold may go back further, if the stored cell has it too.
+    earlier = without_keys(stored, replayed, SHEET_KEY).selectExpr(
+        *CELL_KEY, "value AS stored_value", "struct(since_at, since_file_id) AS stored_since"
     )
-    last_changes = greatest_per_key(changes, CELL_KEY, ["since_at", "since_file_id"])
-    current = last_changes.where(F.isnotnull("value"))
-    stored = with_keys(cells.read(), touched, SHEET_KEY)
-    cells.merge(differences(stored, current, CELL_KEY))
-    merged.merge(arrivals.select("file_id"))
+    since = "if(from_the_start AND value = stored_value, least(since, stored_since), since)"
+    wanted = attach(current, earlier, CELL_KEY).withColumn("since", F.expr(since))
+    wanted = wanted.select(*CELL_KEY, "value", "since.*")
+    cells.merge(differences(stored, wanted, CELL_KEY))
+    merged.merge(arrivals)
     return cells.read()
 
 

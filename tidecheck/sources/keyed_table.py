@@ -3,11 +3,14 @@
 Each merge is published as an edition that holds only the changed rows, so what it writes follows
 the size of the change and not that of the table. To keep reading cheap, a run of such editions is
 folded into one, and the whole table is written again only once the changes amount to much of it.
+
+Rows lie in one folder per bucket, so that a batch reads only the buckets that its keys fall in.
+Whenever the whole table is written, it gets as many buckets as the session has shuffle partitions.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +27,8 @@ DELETED = "_deleted"
 # What an edition holds: the whole table, all changes since then, or the changes of one merge.
 _FULL, _FOLDED, _CHANGES = "rows", "folded_changes", "changes"
 
+_BUCKET, _BUCKET_COUNT = "bucket_no", "_BUCKETS-"
+
 # The table is written again when its changes take this share of its bytes.
 _REWRITE_SHARE = 0.25
 
@@ -32,26 +37,40 @@ class KeyedTable:
     """One row per key, where null key values equal each other."""
 
     def __init__(
-        self, folder: Folder, key: Sequence[str], schema: StructType | str, fold_after: int = 16
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        schema: StructType | str,
+        bucket_by: Sequence[str] | None = None,
+        fold_after: int = 16,
     ):
-        """Open the table in a folder; it is empty until the first merge."""
+        """Open the table in a folder; it is empty until the first merge.
+
+        Rows are looked up by the key, or by ``bucket_by`` columns that never change for a key.
+        """
         self._folder = folder
         self._key = tuple(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._bucket_by = tuple(bucket_by or key)
         self._fold_after = fold_after
 
     def exists(self) -> bool:
         """Whether anything was merged yet."""
         return bool(self._live_parts())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later merges do not change the returned frame."""
-        spark, parts = self._folder.spark, self._live_parts()
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now: all, or those in the buckets that the rows of ``near`` fall in.
+
+        Later merges do not change the returned frame.
+        """
+        parts, buckets = self._live_parts(), None
         if not parts:
-            no_rows = spark.range(0).select(F.lit(None).cast(self._schema).alias("row"))
-            return no_rows.select("row.*")
-        full = spark.read.schema(self._schema).parquet(parts[0].path)
-        return self._apply(full, self._last_changes(parts[1:])) if parts[1:] else full
+            return self._scan([], self._schema)
+        if near is not None:
+            touched = near.select(self._bucket(_bucket_count(parts))).distinct()
+            buckets = {f"{_BUCKET}={number}" for (number,) in touched.collect()}
+        full = self._scan(_paths(parts[0], buckets), self._schema)
+        return self._apply(full, self._last_changes(parts[1:], buckets)) if parts[1:] else full
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key, and delete those whose ``DELETED`` is true.
@@ -66,11 +85,26 @@ class KeyedTable:
         elif len(parts) <= self._fold_after:
             kind, rows = _CHANGES, changes
         elif _bytes_in(parts[1:]) < _REWRITE_SHARE * _bytes_in(parts[:1]):
-            kind, rows = _FOLDED, self._last_changes(parts[1:], changes)
+            kind, rows = _FOLDED, self._last_changes(parts[1:], None, changes)
         else:
             kind, rows = _FULL, self._apply(self.read(), checkpoint(changes))
+        partitions = int(self._folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        count = partitions if kind == _FULL else _bucket_count(parts)
+        bucketed = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
         with new_edition(self._folder) as edition:
-            rows.write.parquet(edition.path(kind))
+            bucketed.write.parquet(edition.path(kind), partitionBy=_BUCKET)
+            if kind == _FULL:
+                (edition.folder / kind / f"{_BUCKET_COUNT}{count}").touch()
+
+    def _bucket(self, count: int) -> Column:
+        typed = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*typed), count)
+
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        spark = self._folder.spark
+        if not paths:
+            return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _live_parts(self) -> list[Folder]:
         """The last full table, followed by the changes that count since, the oldest first."""
@@ -85,9 +119,11 @@ class KeyedTable:
             raise FileNotFoundError(f"{self._folder.path} has changes but lacks their table")
         return []
 
-    def _last_changes(self, parts: list[Folder], *pending: DataFrame) -> DataFrame:
-        reader = self._folder.spark.read.schema(StructType([*self._schema]).add(DELETED, "boolean"))
-        steps = [*(reader.parquet(part.path) for part in parts), *pending]
+    def _last_changes(
+        self, parts: list[Folder], buckets: set[str] | None, *pending: DataFrame
+    ) -> DataFrame:
+        schema = StructType([*self._schema]).add(DELETED, "boolean")
+        steps = [*(self._scan(_paths(part, buckets), schema) for part in parts), *pending]
         numbered = union_all(step.withColumn("_step", F.lit(n)) for n, step in enumerate(steps))
         return greatest_per_key(numbered, self._key, ["_step"]).drop("_step")
 
@@ -96,6 +132,17 @@ class KeyedTable:
         return without_keys(rows, changes, self._key).unionByName(kept)
 
 
+def _bucket_count(parts: list[Folder]) -> int:
+    marker = next(name for name in parts[0].children() if name.startswith(_BUCKET_COUNT))
+    return int(marker.removeprefix(_BUCKET_COUNT))
+
+
+def _paths(part: Folder, buckets: set[str] | None) -> list[str]:
+    if buckets is None:
+        return [part.path]
+    return [(part / name).path for name in part.children() if name in buckets]
+
+
 def _bytes_in(parts: list[Folder]) -> int:
     return sum(part.files_and_bytes()[1] for part in parts)
 

@@ -3,13 +3,14 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecheck.functions.quoting import quoted
+from tidecheck.session import using_settings
 from tidecheck.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -84,16 +85,10 @@ class Workspace:
         return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, Spark frees a query's shuffle files as soon as the query has ended.
 
     Otherwise they stay until a garbage collection, and a job of several stored steps needs disk
     for the sum of its shuffles instead of for the largest.
     """
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SETTING, before)
+    return using_settings(spark, {_RELEASE_SETTING: "true"})

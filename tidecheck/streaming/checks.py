@@ -36,13 +36,14 @@ def stream_sampling_checks(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    standards: Standards | None = None,
 ) -> DataFrame:
     """Append the findings of arriving sampling rows to a stored table.
 
     These are the batch job's own rules. They keep no state: all they need besides the row comes
     from joins with the observatories and the official names.
     """
-    standards = Standards.read(spark, data_dir)
+    standards = standards or Standards.read(spark, data_dir, output_dir)
     arriving = read_stream(spark, data_dir, "sampling_rows", files_per_batch)
     sheets = {
         "sampling": clean_rows(spread_if_small(arriving, table_path(data_dir, "sampling_rows"))),
@@ -71,7 +72,8 @@ def stream_file_pushes(
 
     def merge_batch(pushes: DataFrame, batch_no: int) -> None:
         arrived = _status_of_newest(pushes, schemas).withColumn("batch_no", F.lit(batch_no))
-        stored = table.read().join(pushes.select(*SHEET_KEY).distinct(), list(SHEET_KEY))
+        touched = pushes.select(*SHEET_KEY).distinct()
+        stored = table.read(near=touched).join(touched, list(SHEET_KEY))
         table.merge(_combine_statuses(stored, arrived))
 
     files = read_stream(spark, data_dir, "sheet_files", files_per_batch)

@@ -31,7 +31,7 @@ def stream_repair_upserts(
     """Keep the cleaned measured rows, with each cell's winning repair so far written in.
 
     A row remembers which repair each cell has had, so an older or repeated one changes nothing.
-    Only the rows that a batch addresses are rewritten.
+    A batch reads only the buckets of the rows that it addresses, and rewrites only those rows.
     """
     raw = read_rows(spark, data_dir, "measured", spread=True)
     cleaned = normalize_rows(raw).drop("received_at")
@@ -48,8 +48,8 @@ def stream_repair_upserts(
         return f"coalesce({_APPLIED}[{literal(name)}].repair, {quoted(name)})"
 
     def merge_batch(findings: DataFrame, _: int) -> None:
-        arrived = repairs_by_row(winning_repairs(findings), "measured", cells, stamped)
-        addressed = table.read().join(arrived, list(ROW_KEY))
+        arrived = checkpoint(repairs_by_row(winning_repairs(findings), "measured", cells, stamped))
+        addressed = table.read(near=arrived).join(arrived, list(ROW_KEY))
         table.merge(map_cells(addressed.withColumn(_APPLIED, winners).drop(REPAIRS), repaired))
 
     log = read_stream(spark, data_dir, "finding_log", files_per_batch)
@@ -75,6 +75,7 @@ def stream_waiting_measurements(
         folder / "table",
         ROW_KEY,
         f"{_SAMPLE_SCHEMA}, row_no bigint, received_at timestamp_ntz, status string",
+        bucket_by=SAMPLE_KEY,
     )
     sample_at = F.col("sample_received_at")
     status = (
@@ -87,13 +88,15 @@ def stream_waiting_measurements(
         batch = checkpoint(batch)
         sampled, measured = batch.where("tab = 'sampling'"), batch.where("tab = 'measured'")
         arrived = sampled.groupBy(*SAMPLE_KEY).agg(F.min("received_at").alias("arrived_at"))
-        known = attach(arrived, with_keys(samples.read(), arrived, SAMPLE_KEY), SAMPLE_KEY)
+        stored = with_keys(samples.read(near=sampled), arrived, SAMPLE_KEY)
+        known = attach(arrived, stored, SAMPLE_KEY)
         samples.merge(known.withColumn("sample_received_at", F.least(sample_at, "arrived_at")))
 
         columns = (*ROW_KEY, "received_at", "source_mat_id")
-        released = with_keys(statuses.read(), arrived, SAMPLE_KEY)
+        released = with_keys(statuses.read(near=sampled), arrived, SAMPLE_KEY)
         affected = released.select(*columns).union(measured.select(*columns)).distinct()
-        statuses.merge(attach(affected, samples.read(), SAMPLE_KEY).withColumn("status", status))
+        matched = attach(affected, samples.read(near=batch), SAMPLE_KEY)
+        statuses.merge(matched.withColumn("status", status))
 
     arrivals = union_all(
         read_stream(spark, data_dir, f"{tab}_rows", files_per_batch).selectExpr(

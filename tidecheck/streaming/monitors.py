@@ -45,12 +45,10 @@ def stream_daily_findings(
     A stream cannot count distinct values directly. So each log row states up to three facts (this
     finding exists, it is repairable, this site is affected), and each fact counts when first seen.
     """
-    finding = F.to_json(F.struct(F.col("run_at").cast("string"), *CELL_KEY))
-    facts = {
-        "findings": finding,
-        "repairable": F.when(has_repair(), finding),
-        "sites": F.col("site_id").cast("string"),
-    }
+    details = ["run_at", *CELL_KEY[1:]]
+    finding = F.struct("site_id", *details)
+    site = F.struct("site_id", *(F.lit(None).alias(name) for name in details))
+    facts = {"findings": finding, "repairable": F.when(has_repair(), finding), "sites": site}
     key = ["run_date", "rule_name"]
     counts = (
         read_stream(spark, data_dir, "finding_log", files_per_batch)

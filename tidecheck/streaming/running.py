@@ -5,10 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidecheck.session import using_settings
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.keyed_table import KeyedTable
 from tidecheck.sources.tables import SCHEMAS, table_path
 
+# No late row may be dropped, so state only grows. It is kept on disk unless the session says else.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
@@ -24,7 +33,9 @@ def read_stream(
 def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
     """Process all that has arrived, keeping offsets and state in the job's folder."""
     progress = (folder / "progress").path
-    writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+    chosen = {name: folder.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with using_settings(folder.spark, chosen):
+        writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
 
 
 def for_each_batch(
