@@ -2,7 +2,9 @@
 
 import io
 from datetime import datetime
+from email import message_from_string
 from urllib.error import HTTPError, URLError
+from urllib.request import BaseHandler
 from urllib.response import addinfourl
 
 import pytest
@@ -13,7 +15,8 @@ from tidecheck.plans.authorities.fetching import (
     fetch_unresolved,
     read_fetched_names,
 )
-from tidecheck.sources.authority_client import Answer, HttpClient
+from tidecheck.plans.validation.stage import validate_logsheets
+from tidecheck.sources.authority_client import Answer, HttpClient, opener
 from tidecheck.sources.editions import current_edition
 from tidecheck.sources.folders import Folder
 
@@ -83,3 +86,36 @@ def test_an_unreachable_authority_is_logged_wave_by_wave(spark, tmp_path):
     assert sorted(row.lookup_id for row in answers) == list("012345678")
     assert all(row.status is None and "URLError" in row.error for row in answers)
     assert len((folder / "answers").children()) == 3
+
+
+def test_a_redirect_is_stored_and_not_followed():
+    asked = []
+
+    class Registry(BaseHandler):
+        def default_open(self, request):
+            asked.append(request.full_url)
+            headers = message_from_string("Location: https://registry.example.org/v3/new")
+            response = addinfourl(io.BytesIO(), headers, request.full_url, 301)
+            response.msg = "Moved Permanently"
+            return response
+
+    endpoints = {"person": "https://registry.example.org/v3/{id}"}
+    answer = HttpClient(endpoints, pause_seconds=0, open_url=opener(Registry).open)("person", "old")
+    assert (answer.status, answer.body, answer.moved_to) == (301, None, "new")
+    assert asked == ["https://registry.example.org/v3/old"]
+
+
+def test_a_fetched_name_changes_the_next_validation(spark, tmp_path):
+    def open_url(request, timeout):
+        return addinfourl(io.BytesIO(b"<title>Taxon (Alga)</title>"), {}, request.full_url, 200)
+
+    rows = [sheet_row(1, tax_id="7", scientific_name="Kelp")]
+    data_dir, output = write_tables(tmp_path / "data", sampling_rows=rows), tmp_path / "out"
+
+    def name_findings():
+        findings = validate_logsheets(spark, data_dir, output).where("value = 'Kelp'")
+        return [row.extended_diagnosis for row in findings.collect()]
+
+    assert name_findings() == []
+    fetch_authority_answers(spark, data_dir, output, HttpClient(pause_seconds=0, open_url=open_url))
+    assert name_findings() == ["scientific_name should be Alga"]

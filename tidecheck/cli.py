@@ -11,12 +11,14 @@ from tidecheck.jobs import JOBS
 from tidecheck.layout import HABITATS
 from tidecheck.plans.control.folders import control_site
 from tidecheck.plans.validation.rulebook import DEFAULT_ID_PREFIX, logsheet_rules
+from tidecheck.plans.validation.stage import Standards
 from tidecheck.session import build_session
 from tidecheck.sources.authority_client import HttpClient
 from tidecheck.sources.editions import current_edition, publish
 
 # The job parameters that can be given as options, with their types.
 _JOB_OPTIONS = {"cutoff": str, "connections": int, "files_per_batch": int, "seed": int, "size": int}
+_ID_PREFIX = {"default": DEFAULT_ID_PREFIX, "help": "how sample ids begin"}
 
 
 def _summary(function: Callable) -> str:
@@ -33,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     site.add_argument("--threshold", required=True, help="the first day not to check, YYYY-MM-DD")
     site.add_argument("--habitat", required=True, nargs="+", choices=HABITATS)
     site.add_argument("--output", required=True, help="the folder that receives the results")
-    site.add_argument("--id-prefix", default=DEFAULT_ID_PREFIX, help="how sample ids begin")
+    site.add_argument("--id-prefix", **_ID_PREFIX)
     site.add_argument("--fetch", action="store_true", help="send new ids to the public authorities")
 
     for name, job in JOBS.items():
@@ -42,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder of input tables")
         command.add_argument("--output", required=True, help="the folder that receives the results")
         for option, parameter in inspect.signature(job).parameters.items():
-            if option in _JOB_OPTIONS:
+            if option in ("standards", "id_prefix"):
+                command.add_argument("--id-prefix", **_ID_PREFIX)
+            elif option in _JOB_OPTIONS:
                 flag = "--" + option.replace("_", "-")
                 kind, default = _JOB_OPTIONS[option], parameter.default
                 command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
@@ -62,8 +66,14 @@ def _run_site(spark: SparkSession, given: argparse.Namespace) -> str:
 def _run_job(spark: SparkSession, given: argparse.Namespace) -> str:
     job = JOBS[given.command]
     options = {name: value for name, value in vars(given).items() if name in _JOB_OPTIONS}
-    if "output_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "output_dir" in parameters:
         options["output_dir"] = given.output
+    if "id_prefix" in parameters:
+        options["id_prefix"] = given.id_prefix
+    if "standards" in parameters:
+        rules = logsheet_rules(given.id_prefix)
+        options["standards"] = Standards.read(spark, given.data, given.output, rules)
     result = job(spark, given.data, **options)
     with publish(spark, given.output, f"results/{given.command}") as edition:
         rows = edition.write("rows", result).count()

@@ -14,12 +14,17 @@ from tidecheck.sources.authority_client import ANSWER_SCHEMA, Client, HttpClient
 from tidecheck.sources.editions import job_folder, new_edition
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.keyed_table import KeyedTable
-from tidecheck.sources.scratch import checkpoint
+from tidecheck.sources.scratch import checkpoint, stage
 
 # The public services allow a few requests per second, however large the cluster.
 DEFAULT_CONNECTIONS = 4
 
 
+def answers_folder(spark: SparkSession, output_dir: str | None) -> Folder:
+    """Where an output folder keeps the answers that its validations use besides the tables'."""
+    return job_folder(spark, output_dir, "fetch_authority_answers")
+
+
 def answer_store(folder: Folder) -> KeyedTable:
     """Every answer fetched into this folder so far, with the ``name`` found in it."""
     schema = f"{ANSWER_SCHEMA}, name string"
@@ -49,15 +54,17 @@ def fetch_unresolved(
     be asked for again next time.
     """
     unresolved = unresolved_keys(keys, known_names(folder, earlier_answers))
-    wanted = checkpoint(unresolved.select(*AUTHORITY_KEY))
+    wanted = stage(unresolved.select(*AUTHORITY_KEY))
     waves = math.ceil(wanted.count() / (connections * ids_per_task))
+    wave_of = F.pmod(F.xxhash64("lookup_id"), max(waves, 1))
+    scheduled = stage(wanted.withColumn("wave", wave_of).repartition("wave"), ["wave"])
     page, record = F.expr(name_in_page("body")), F.expr(name_in_record("body"))
     in_body = F.when(F.col("authority") == TAXON, page).otherwise(record)
     name = F.when(F.col("status") == 200, in_body)
 
     store = answer_store(folder)
     for wave in range(waves):
-        due = wanted.where(F.pmod(F.xxhash64("lookup_id"), F.lit(waves)) == wave)
+        due = scheduled.where(F.col("wave") == wave)
         store.merge(checkpoint(ask_authorities(due, client, connections)).withColumn("name", name))
 
     asked = store.read().join(wanted, list(AUTHORITY_KEY), "left_semi")
@@ -67,10 +74,12 @@ def fetch_unresolved(
     return answers
 
 
-def read_fetched_names(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """A data folder's official names, with those that ``fetch_authority_answers`` has added."""
-    folder = job_folder(spark, output_dir, "fetch_authority_answers")
-    return known_names(folder, read_answers(spark, data_dir))
+def read_fetched_names(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """A data folder's official names, with those that were fetched into the output folder."""
+    answers = read_answers(spark, data_dir)
+    if not output_dir:
+        return summarize_answers(answers)
+    return known_names(answers_folder(spark, output_dir), answers)
 
 
 def fetch_authority_answers(
@@ -86,7 +95,7 @@ def fetch_authority_answers(
     """
     answers = fetch_unresolved(
         distinct_lookup_keys(spark, data_dir),
-        job_folder(spark, output_dir, "fetch_authority_answers"),
+        answers_folder(spark, output_dir),
         client or HttpClient(),
         read_answers(spark, data_dir),
         connections,
@@ -95,6 +104,8 @@ def fetch_authority_answers(
         F.when(F.isnotnull("name"), "resolved")
         .when(F.isnull("status"), "no response")
         .when(F.col("status") == 200, "no name in answer")
+        .when(F.isnotnull("moved_to"), "moved")
         .otherwise("refused")
     )
-    return answers.select(*AUTHORITY_KEY, outcome.alias("outcome"), "status", "name", "error")
+    details = ("status", "name", "moved_to", "error")
+    return answers.select(*AUTHORITY_KEY, outcome.alias("outcome"), *details)

@@ -7,20 +7,23 @@ from tidecheck.layout import ISSUE_KEY, SHEET_ROW_KEY, cell_names
 from tidecheck.operators.cleaning import BLANK
 from tidecheck.operators.repairs import has_repair
 from tidecheck.operators.rules import CellRule
-from tidecheck.plans.validation.rulebook import logsheet_rules
+from tidecheck.plans.validation.rulebook import DEFAULT_ID_PREFIX, logsheet_rules
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
 from tidecheck.sources.scratch import checkpoint
 
 _CHECKED = "checked row"
 
 
-def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_rollup(
+    spark: SparkSession, data_dir: str, id_prefix: str = DEFAULT_ID_PREFIX
+) -> DataFrame:
     """Findings, sites and rows by sheet, column and rule, with subtotals and a grand total.
 
     The distinct counts are exact. Marking the first finding of each row and of each cell turns them
     into sums, so the findings are shuffled once and the levels are formed from counts per site.
     """
-    findings = Standards.read(spark, data_dir).check(read_cleaned_sheets(spark, data_dir))
+    standards = Standards.read(spark, data_dir, rules=logsheet_rules(id_prefix))
+    findings = standards.check(read_cleaned_sheets(spark, data_dir))
     levels = ("sheet", "column_name", "rule_name")
     in_row = Window.partitionBy(*SHEET_ROW_KEY).orderBy("column_name")
     row_no, detail = F.col("row_no"), F.col("detail")
@@ -48,7 +51,9 @@ def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def site_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_quality_scorecard(
+    spark: SparkSession, data_dir: str, id_prefix: str = DEFAULT_ID_PREFIX
+) -> DataFrame:
     """Rank sites by their share of rows that need no manual fix, and name their worst column.
 
     One more rule flags every row that is not blank, so that validation also counts the rows.
@@ -58,7 +63,8 @@ def site_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         CellRule(_CHECKED, tab, cell_names(rows)[0], f"NOT {BLANK}", _CHECKED)
         for tab, rows in sheets.items()
     )
-    findings = Standards.read(spark, data_dir, [*logsheet_rules(), *counting]).check(sheets)
+    rules = [*logsheet_rules(id_prefix), *counting]
+    findings = Standards.read(spark, data_dir, rules=rules).check(sheets)
     permille = F.expr("int(1000 * (checked_rows - flagged_rows) div checked_rows)")
     scores = checkpoint(_counts_by_site(findings).withColumn("clean_permille", permille))
     return scores.join(F.broadcast(_ranks(scores)), "clean_permille").select(

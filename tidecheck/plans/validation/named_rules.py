@@ -62,9 +62,12 @@ def rule_depth_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, rules, sampling=["depth"], observatory=_ALL)
 
 
-def rule_sample_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_sample_id(
+    spark: SparkSession, data_dir: str, id_prefix: str = rulebook.DEFAULT_ID_PREFIX
+) -> DataFrame:
     """Sample ids that are missing, or differ from what the row and its observatory spell."""
-    return _run(spark, data_dir, rulebook.sample_id_rules(), sampling=_ALL, observatory=_ALL)
+    rules = rulebook.sample_id_rules(id_prefix)
+    return _run(spark, data_dir, rules, sampling=_ALL, observatory=_ALL)
 
 
 def rule_taxon_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from tidecheck.operators.reporting import annotate
 from tidecheck.operators.rules import Rule
 from tidecheck.operators.schema_checks import columns_missing_from_tables, schema_rules
 from tidecheck.operators.validation import stack_findings, validate
+from tidecheck.plans.authorities.fetching import read_fetched_names
 from tidecheck.plans.authorities.keys import log_unresolved_people
-from tidecheck.plans.authorities.names import read_names
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.validation.rulebook import logsheet_rules
 from tidecheck.sources.editions import publish
@@ -36,14 +36,21 @@ class Standards:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        rules: Sequence[Rule] | None = None,
     ) -> "Standards":
         """The catalog and the authorities of a data folder, with the network's rules or others.
 
-        The names are staged, so that the answers are parsed once however often they are used.
+        Answers that were fetched into ``output_dir`` count too. The names are staged, so that the
+        answers are parsed once however often they are used.
         """
         schemas, names = concurrently(
-            spark, lambda: read_schemas(spark, data_dir), lambda: stage(read_names(spark, data_dir))
+            spark,
+            lambda: read_schemas(spark, data_dir),
+            lambda: stage(read_fetched_names(spark, data_dir, output_dir)),
         )
         return cls(schemas, logsheet_rules() if rules is None else rules, names)
 
@@ -70,7 +77,7 @@ def validate_logsheets(
 
     Ids whose names could not be checked are written to ``unresolved_person_ids``.
     """
-    standards = standards or Standards.read(spark, data_dir)
+    standards = standards or Standards.read(spark, data_dir, output_dir)
     sheets = read_cleaned_sheets(spark, data_dir)
     findings = annotate(standards.check(sheets), standards.schemas)
     with publish(spark, output_dir, "validate_logsheets") as edition:

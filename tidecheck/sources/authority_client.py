@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import Request, urlopen
+from urllib.parse import quote, unquote, urlsplit
+from urllib.request import HTTPRedirectHandler, Request, build_opener
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,7 +23,7 @@ PUBLIC_ENDPOINTS = {
 
 ANSWER_SCHEMA = (
     "authority string, lookup_id string, fetched_at timestamp_ntz, "
-    "status int, body string, error string"
+    "status int, body string, error string, moved_to string"
 )
 
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
@@ -33,17 +33,46 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Answer(NamedTuple):
-    """What came back. Without any response, ``status`` is null and ``error`` says why."""
+    """What came back. Without any response, ``status`` is null and ``error`` says why.
+
+    ``moved_to`` is the id that replaces this one, according to a permanent redirect.
+    """
 
     status: int | None
     body: str | None = None
     error: str | None = None
+    moved_to: str | None = None
 
 
 Client = Callable[[str, str], Answer]
 """Asks an authority about an id."""
 
 
+class _StopAtRedirects(HTTPRedirectHandler):
+    """Following a redirect would store another record's name under the id that was asked for."""
+
+    def redirect_request(self, *_) -> None:
+        return None
+
+
+def opener(*handlers):
+    """A ``urllib`` opener that reports a redirect as an error instead of following it."""
+    return build_opener(_StopAtRedirects, *handlers)
+
+
+def _open_without_redirects(request: Request, timeout: float):
+    return opener().open(request, timeout=timeout)
+
+
+def _moved_to(refusal: HTTPError) -> str | None:
+    """The id at the end of the address to which a permanent redirect leads."""
+    if refusal.code not in (301, 308):
+        return None
+    address = urlsplit(refusal.headers.get("Location", ""))
+    last = address.query.rpartition("=")[2] or address.path.rstrip("/").rpartition("/")[2]
+    return unquote(last) or None
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """A ``Client`` that pauses before each request, and twice as long before each retry."""
@@ -52,7 +81,7 @@ class HttpClient:
     pause_seconds: float = 1.5
     timeout_seconds: float = 20
     attempts: int = 3
-    open_url: Callable = urlopen
+    open_url: Callable = field(default_factory=lambda: _open_without_redirects)
 
     def __call__(self, authority: str, lookup_id: str) -> Answer:
         url = self.endpoints[authority].format(id=quote(lookup_id, safe=""))
@@ -69,7 +98,7 @@ class HttpClient:
             with self.open_url(request, timeout=self.timeout_seconds) as response:
                 return Answer(response.status, response.read().decode("utf-8", "replace"))
         except HTTPError as refusal:
-            return Answer(refusal.code, error=str(refusal))
+            return Answer(refusal.code, error=str(refusal), moved_to=_moved_to(refusal))
         except (OSError, HTTPException) as failure:
             return Answer(None, error=repr(failure))
 
