@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.support import plan_of
 from tidecheck.jobs import JOBS
 from tidecheck.layout import STANDARD_CELLS
 from tidecheck.operators.catalog import DeclaredColumn, SheetSchemas
@@ -20,6 +20,7 @@ from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.profiling.samples import draw_audit_sample
 from tidecheck.plans.validation.rulebook import logsheet_rules
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
+from tidecheck.session import using_settings
 from tidecheck.sources.scratch import checkpoint
 from tidecheck.sources.tables import read_sheets
 
@@ -36,14 +37,14 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped(spark, how):
     numbers = spark.range(30_000, numPartitions=8)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
     lookup = numbers.groupBy((F.col("id") % 20_000).alias("key")).count()
-    with settings(spark, NO_BROADCAST | EARLY_SKEW_SPLITS):
+    with using_settings(spark, NO_BROADCAST | EARLY_SKEW_SPLITS):
         joined = attach(rows, lookup, ["key"], how)
         joined.collect()
         assert "skew=true" in plan_of(joined)
 
 
 def test_only_the_catalog_is_broadcast_regardless_of_size(spark, small_dir):
-    with settings(spark, NO_BROADCAST):
+    with using_settings(spark, NO_BROADCAST):
         standards = Standards.read(spark, small_dir)
         findings = standards.check(read_cleaned_sheets(spark, small_dir))
         assert plan_of(annotate(findings, standards.schemas)).count("BroadcastExchange") == 1
@@ -75,7 +76,7 @@ def test_the_repairs_of_cell_rules_need_no_join(spark, small_dir):
     ],
 )
 def test_a_job_reads_only_the_sampling_cells_that_it_needs(spark, small_dir, name, cells):
-    with settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+    with using_settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
         scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(JOBS[name](spark, small_dir)))
     assert set(re.findall(r"(\w+)#", " ".join(scans))) & set(STANDARD_CELLS["sampling"]) == cells
 

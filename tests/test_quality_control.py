@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, bag, run_sql, write_tables
 from tidecheck.cli import main
 from tidecheck.layout import TABS, union_all
 from tidecheck.operators.cleaning import melt
+from tidecheck.operators.reporting import REPORT_HEADER
 from tidecheck.plans.control.files import quality_control_files
 from tidecheck.plans.control.folders import control_repositories, control_site
 from tidecheck.plans.control.tables import quality_control_run
@@ -99,7 +100,8 @@ def test_one_site_from_csv_files_to_csv_files(spark, site, tmp_path):
 
     edition = current_edition(spark, output, "control_site")
     assert len(rows_of(edition.folder.path, "findings.csv")) == 15
-    assert len(rows_of(edition.folder.path, "report.csv")) == 12
+    written = rows_of(edition.folder.path, "report.csv")
+    assert len(written) == 12 and list(written[0]) == REPORT_HEADER
     unresolved = edition.read("unresolved_person_ids").collect()
     assert [row.lookup_id for row in unresolved] == ["0000-0000-0000-0002"]
 
@@ -145,7 +147,8 @@ def test_repositories_are_matched_to_their_sites(spark, site, tmp_path):
     report = control_repositories(spark, data_dir, str(tmp_path), tmp_path / "out")
     assert_same_rows(bag(report.where("rule_name = 'depth'").select("site_id", "row_no")), [(7, 3)])
     edition = current_edition(spark, tmp_path / "out", "control_repositories")
-    wanted = [(9, "invalid threshold"), *((8, f"water_{tab}.csv: not delivered") for tab in TABS)]
+    wanted = [(8, f"water_{tab}.csv: not delivered") for tab in TABS]
+    wanted += [(9, "invalid threshold"), (9, "no habitat")]
     assert_same_rows(bag(edition.read("rejected_sites")), wanted)
 
 
@@ -169,8 +172,8 @@ def test_written_files_hold_every_field_of_the_pushed_ones(spark, mixed_dir, tmp
     edition = current_edition(spark, tmp_path, "quality_control_files")
 
     def fields_written(step):
-        for path in Path(edition.path(step)).glob("*/*/part-*"):
-            site_id, habitat, tab = path.parent.name.removeprefix("sheet=").split("_")
+        for path in Path(edition.path("sites")).glob(f"*/*/logsheets/{step}/*.csv"):
+            site_id, (habitat, tab) = path.parents[2].name, path.stem.split("_")
             with open(path, newline="", encoding="utf-8") as file:
                 header, *records = csv.reader(file)
             names = [name if header.index(name) == n else "" for n, name in enumerate(header)]

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_rows import ANY_TEXT, BYTE_ORDER_MARK, PADDING
-from tests.support import assert_same_rows, bag, frame, settings, sheet_row
+from tests.support import assert_same_rows, bag, frame, plan_of, sheet_row
 from tidecheck.layout import STANDARD_CELLS
 from tidecheck.plans.intake.export import read_sheet_csv, write_sheet_csv
 from tidecheck.plans.reporting.report import violation_report
-from tidecheck.sources.editions import current_edition, publish
+from tidecheck.session import using_settings
+from tidecheck.sources.editions import Edition, current_edition, publish
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.keyed_table import DELETED, KeyedTable, differences
-from tidecheck.sources.scratch import checkpoint, folder_or_new, shared_folder
+from tidecheck.sources.scratch import Workspace, checkpoint, folder_or_new, shared_folder
 from tidecheck.sources.tables import SCHEMAS
 from tidecheck.sources.text_formats import (
     read_csv_of_site,
@@ -24,6 +25,7 @@ from tidecheck.sources.text_formats import (
     scan_csv,
     write_text_table,
 )
+from tidecheck.sources.whole_files import ROWS_PER_BLOCK, site_folder
 
 TEXTS = [*ANY_TEXT, *PADDING, BYTE_ORDER_MARK, "x" * 10**5]
 TEXTS += ["\r", "NA", "007", "\\", '\\"', " a ", "a\x00b"]
@@ -50,8 +52,10 @@ def test_a_rerun_replaces_all_outputs_and_a_stopped_run_none(spark, tmp_path):
     with pytest.raises(InterruptedError):
         run(5, stop=True)
     assert published() == 3
+    assert (tmp_path / "job" / "CURRENT").read_text() == "edition-000001\n"
     run(2)
     assert published() == 2
+    assert (tmp_path / "job" / "CURRENT").read_text() == "edition-000003\n"
 
 
 def test_a_keyed_table_follows_its_merges_through_folding(spark, tmp_path):
@@ -105,7 +109,7 @@ def test_text_files_give_back_every_value(spark, tmp_path, file_format):
 def test_records_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     for name, count in (("long.csv", 20_000), ("short.csv", 3)):
         (tmp_path / name).write_text("n,text\n" + "".join(f"{n},NA\n" for n in range(1, count + 1)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         rows = scan_csv(spark, str(tmp_path), multiline=False).collect()
     assert len(rows) == 20_003
     assert all((row.n, row.text) == (str(row.row_no), "NA") for row in rows)
@@ -125,17 +129,41 @@ def test_a_site_can_fetch_its_own_report(spark, mixed_dir, tmp_path):
 def test_each_sheet_is_one_ordered_file_that_other_programs_can_read(spark, tmp_path):
     rows = [sheet_row(7 * n, notes=text) for n, text in enumerate(TEXTS, start=1)]
     table = frame(spark, [*reversed(rows), sheet_row(1, site_id=2)], SCHEMAS["sampling_rows"])
-    write_sheet_csv(table.repartition(3), str(tmp_path / "out"))
+    write_sheet_csv(table.repartition(3), "sampling", Edition(Folder(spark, f"{tmp_path}/out")))
     first, second = (records_of(path) for path in sorted(tmp_path.glob("out/**/*.csv")))
     assert first[0] == list(STANDARD_CELLS["sampling"])
     assert [record[-1] for record in first[1:]] == TEXTS
     assert second[1:] == [[""] * len(first[0])]
 
 
-def test_a_sheet_too_long_for_one_file_goes_on_in_others(spark, tmp_path):
-    rows = [sheet_row(n * n, notes=str(n)) for n in range(1, 26)] + [sheet_row(99, 2, notes="1")]
-    folder = tmp_path / "out"
-    write_sheet_csv(frame(spark, rows, SCHEMAS["sampling_rows"]), str(folder), rows_per_file=10)
-    assert sorted(len(records_of(path)) - 1 for path in folder.rglob("*.csv")) == [1, 5, 10, 10]
-    found = read_sheet_csv(spark, str(folder), STANDARD_CELLS["sampling"]).collect()
-    assert len(found) == 26 and all(row.notes == str(row.record_no) for row in found)
+def test_a_sheet_from_many_partitions_and_blocks_is_one_file(spark, tmp_path):
+    count, edition = 150 * ROWS_PER_BLOCK, Edition(Folder(spark, str(tmp_path)))
+    rows = spark.range(count, 0, -1, 7).selectExpr(
+        "1L AS site_id", "'water' AS habitat", "3 * id - 5000 AS row_no", "string(id) AS notes"
+    )
+    files = write_sheet_csv(rows, "sampling", edition)
+    (path,) = (tmp_path / site_folder(1)).iterdir()
+    assert path.name == "water_sampling.csv"
+    assert records_of(path) == [["notes"], *([str(n)] for n in range(1, count + 1))]
+    found = read_sheet_csv(files, edition, ["notes"])
+    assert found.where("notes = string(record_no)").count() == count
+    assert "hashpartitioning" not in plan_of(found) and "Window" not in plan_of(found)
+
+
+def test_a_one_row_batch_reads_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), ["key"], "key bigint, value int")
+    for value in (1, 2):
+        table.merge(spark.range(1000).selectExpr("id AS key", f"{value} AS value"))
+    near = table.read(near=frame(spark, [(7,)], "key int"))
+    assert len({Path(path).parent.name for path in table.read().inputFiles()}) == 8
+    assert len({Path(path).parent.name for path in near.inputFiles()}) == 1
+    assert_same_rows(bag(near.where("key = 7")), [(7, 2)])
+
+
+def test_a_workspace_leaves_nothing_behind(spark):
+    named = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(named.glob("staged-*"))
+    with Workspace(spark) as workspace:
+        assert workspace.stage(spark.range(3)).count() == 3
+        assert len(set(named.glob("staged-*")) - before) == 1
+    assert set(named.glob("staged-*")) == before

@@ -9,8 +9,12 @@ from tidecheck.plans.authorities.identities import (
 )
 from tidecheck.plans.authorities.keys import distinct_lookup_keys, unresolved_lookup_keys
 from tidecheck.plans.authorities.names import person_names_from_responses, taxon_names_from_pages
-from tidecheck.plans.control.files import quality_control_files
+from tidecheck.plans.authorities.refreshing import refresh_names_and_revalidate
+from tidecheck.plans.control.backfill import backfill_push_runs
+from tidecheck.plans.control.delivery import deliver_site_reports
+from tidecheck.plans.control.files import quality_control_files, transformed_sheet_files
 from tidecheck.plans.control.tables import quality_control_run
+from tidecheck.plans.intake.conforming import conform_sheet_columns
 from tidecheck.plans.intake.export import export_sampling_files
 from tidecheck.plans.intake.files import (
     check_sheet_headers,
@@ -20,7 +24,7 @@ from tidecheck.plans.intake.files import (
     triage_sheet_files,
 )
 from tidecheck.plans.intake.pushes import diff_sheet_pushes, merge_pushed_sheets
-from tidecheck.plans.learning.linkage import link_reentered_samples
+from tidecheck.plans.learning.linkage import link_reentered_samples, match_retyped_forms
 from tidecheck.plans.learning.ph import learn_ph_estimates
 from tidecheck.plans.learning.rewrites import learn_repair_rewrites
 from tidecheck.plans.learning.sheet_patterns import discover_column_rules, learn_cell_formats
@@ -199,5 +203,11 @@ JOBS = {
         link_reentered_samples,
         list_rejected_sites,
         rule_depth_as_text,
+        backfill_push_runs,
+        conform_sheet_columns,
+        deliver_site_reports,
+        refresh_names_and_revalidate,
+        transformed_sheet_files,
+        match_retyped_forms,
     )
 }

@@ -18,6 +18,12 @@ UNKNOWN_LABEL = "NULL"
 EMPTY_VALUE = "<empty>"
 NO_MESSAGE = "\\"
 
+# The names under which curators know the report's ten columns.
+REPORT_HEADER = (
+    "Diagnosis LogsheetType LogsheetTab Column Row Value ExtendedDiagnosis FilePath DataType "
+    "Requirement"
+).split()
+
 
 def with_declaration(cells: DataFrame, schemas: SheetSchemas) -> DataFrame:
     """Add the ``data_type`` and ``nullable`` declared for each row's sheet and column, or null."""

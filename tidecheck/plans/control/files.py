@@ -1,8 +1,4 @@
-"""Quality control of raw CSV logsheets, for all sites at once.
-
-Every file keeps its own header throughout, so the sheets that come out have the columns that went
-in, declared or not, in the same order.
-"""
+"""Quality control of raw CSV logsheets, for all sites at once."""
 
 from functools import partial
 
@@ -10,23 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.concurrency import concurrently
-from tidecheck.layout import SHEET_KEY, TABS, Sheets
-from tidecheck.operators.cleaning import BLANK
-from tidecheck.operators.masking import MASKED
-from tidecheck.operators.repairs import REPAIRS, with_repairs_of_run
-from tidecheck.operators.reporting import annotate, to_report
-from tidecheck.operators.schema_checks import check_cells, columns_missing_from_files
-from tidecheck.operators.validation import stack_findings, validate
+from tidecheck.layout import sheet_of_file
+from tidecheck.operators.reporting import to_report
 from tidecheck.plans.authorities.keys import log_unresolved_people
+from tidecheck.plans.control.checked_files import TRANSFORMED_FOLDER, check_files
 from tidecheck.plans.intake.files import current_datasets
-from tidecheck.plans.preparation.filtering import filter_sheets
 from tidecheck.plans.preparation.settings import plan_site_runs
 from tidecheck.plans.validation.stage import Standards
-from tidecheck.sources import pushed_files
-from tidecheck.sources.editions import Edition, publish
-from tidecheck.sources.scratch import checkpoint
+from tidecheck.sources.editions import Edition, current_edition, publish
+from tidecheck.sources.scratch import folder_or_new
 from tidecheck.sources.tables import read_table
 from tidecheck.sources.text_formats import write_csv_by_site
+from tidecheck.sources.whole_files import read_csv_files, write_whole_files
 
 
 def quality_control_files(
@@ -36,64 +27,59 @@ def quality_control_files(
     standards: Standards | None = None,
 ) -> DataFrame:
     """Filter, validate, report and repair each site's latest pushed files; returns the report."""
+    files, plans = read_table(spark, data_dir, "sheet_files"), plan_site_runs(spark, data_dir)
     with publish(spark, output_dir, "quality_control_files") as edition:
-        return control_files(
-            read_table(spark, data_dir, "sheet_files"),
-            plan_site_runs(spark, data_dir),
-            standards or Standards.read(spark, data_dir),
-            edition,
+        current, standards = concurrently(
+            spark,
+            partial(current_datasets, files, plans, edition),
+            lambda: standards or Standards.read(spark, data_dir, output_dir),
         )
+        return control_files(current, standards, edition)
 
 
-def control_files(
-    files: DataFrame, plans: DataFrame, standards: Standards, edition: Edition
-) -> DataFrame:
-    """Run the whole job on a table of pushed files, and return the report.
+def control_files(current: DataFrame, standards: Standards, edition: Edition) -> DataFrame:
+    """Run the whole job on the ``current_datasets``, and return the report.
 
-    The edition receives ``rejected_sites`` and ``unresolved_person_ids``, and as CSV the
-    ``filtered`` and ``transformed`` sheets, the ``findings`` and the ``report``. To the filter
-    and the named rules, a column that a file lacks is empty.
+    Each site's folder receives its sheets under ``logsheets/filtered`` and ``…/transformed``. The
+    edition also gets ``unresolved_person_ids``, and as CSV the ``findings`` and the ``report``.
     """
-    current = current_datasets(files, plans, edition)
-    headers, filtered = concurrently(
-        files.sparkSession,
-        partial(checkpoint, current.select(*SHEET_KEY, "header")),
-        lambda: checkpoint(_filter_records(checkpoint(pushed_files.read_records(current)), plans)),
-    )
-
-    cleaned = checkpoint(pushed_files.clean_records(filtered))
-    sheets = {
-        tab: pushed_files.as_row_table(cleaned, tab, cells).withColumn(BLANK, F.lit(False))
-        for tab, cells in standards.rule_cells.items()
-    }
-    findings = stack_findings(
-        validate(sheets, standards.rules, standards.names),
-        check_cells(standards.schemas, pushed_files.named_cells(cleaned)),
-        columns_missing_from_files(standards.schemas, headers),
-    )
-    findings = checkpoint(annotate(findings, standards.schemas))
-    report = to_report(findings, ["site_id", "rule_name"])
-    repaired = _repair_records(with_repairs_of_run(sheets, standards.rules, findings))
-
+    checked = check_files(current, standards)
+    report = to_report(checked.findings, ["site_id", "rule_name"])
     concurrently(
-        files.sparkSession,
-        partial(pushed_files.write_sheet_files, headers, filtered, edition.path("filtered")),
-        partial(pushed_files.write_sheet_files, headers, repaired, edition.path("transformed")),
-        partial(write_csv_by_site, findings, edition.path("findings")),
+        current.sparkSession,
+        lambda: write_whole_files(checked.sheet_lines(), edition),
+        partial(write_csv_by_site, checked.findings, edition.path("findings")),
         partial(write_csv_by_site, report, edition.path("report")),
-        partial(log_unresolved_people, edition, sheets, standards.names),
+        partial(log_unresolved_people, edition, checked.sheets, standards.names),
     )
     return report
 
 
-def _filter_records(records: DataFrame, plans: DataFrame) -> DataFrame:
-    """The records, with null ``fields`` where the filter stage masks them."""
-    deciding = ["source_mat_id", "collection_date"]
-    sheets = {tab: pushed_files.as_row_table(records, tab, deciding) for tab in TABS}
-    return pushed_files.as_records(filter_sheets(sheets, plans), f"if({MASKED}, NULL, _fields)")
-
+def transformed_sheet_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    standards: Standards | None = None,
+) -> DataFrame:
+    """Run ``quality_control_files``, and return each field of its transformed files as read back.
 
-def _repair_records(sheets: Sheets) -> DataFrame:
-    """The records, with each of their repairs written into the field of that name."""
-    repaired = f"zip_with(_names, _fields, (name, field) -> coalesce({REPAIRS}[name], field))"
-    return pushed_files.as_records(sheets, repaired)
+    A file without records gives its header's names, with ``record_no`` 0.
+    """
+    output_dir = folder_or_new(spark, output_dir)
+    quality_control_files(spark, data_dir, output_dir, standards)
+    edition = current_edition(spark, output_dir, "quality_control_files")
+    files = edition.read("files").where(F.col("file_path").startswith(TRANSFORMED_FOLDER))
+    return (
+        read_csv_files(files, edition)
+        .withColumn("sheet", sheet_of_file("substring_index(file_path, '/', -1)"))
+        .selectExpr("*", "posexplode(header) AS (place, name)")
+        .selectExpr(
+            "site_id",
+            "sheet",
+            "file_path",
+            "record_no",
+            "place + 1 AS column_no",
+            "nullif(name, '') AS column_name",
+            "nullif(get(fields, place), '') AS value",
+        )
+    )

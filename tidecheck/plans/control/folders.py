@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import require_date
-from tidecheck.layout import FILE_NAMES, HABITATS, SHEETS, STANDARD_CELLS, TABS
+from tidecheck.layout import HABITATS, SHEETS, STANDARD_CELLS, TABS
 from tidecheck.operators.catalog import SheetSchemas
+from tidecheck.operators.reporting import to_report
 from tidecheck.operators.rules import Rule
 from tidecheck.plans.authorities.fetching import fetch_unresolved, known_names
-from tidecheck.plans.authorities.keys import keys_in_use
+from tidecheck.plans.authorities.keys import keys_in_use, log_unresolved_people
+from tidecheck.plans.control.checked_files import check_files
+from tidecheck.plans.control.delivery import finding_lines
 from tidecheck.plans.control.files import control_files
+from tidecheck.plans.intake.files import current_datasets
 from tidecheck.plans.preparation.settings import plan_runs
 from tidecheck.plans.validation.rulebook import logsheet_rules
 from tidecheck.plans.validation.stage import Standards
 from tidecheck.sources import pushed_files
 from tidecheck.sources.authority_client import Client
-from tidecheck.sources.editions import Edition, job_folder, new_edition, publish
+from tidecheck.sources.editions import job_folder, publish
 from tidecheck.sources.site_folders import scan_catalog, scan_folders
 from tidecheck.sources.tables import read_table
-from tidecheck.sources.text_formats import sheet_folder, site_group_folder
+from tidecheck.sources.whole_files import write_whole_files
 
 RAW_FOLDER = "logsheets/raw"
 _ONLY_SITE = 1
@@ -45,8 +49,9 @@ def control_repositories(
         .withColumn("file_id", F.xxhash64("file_id", "site_id"))
     )
     with publish(spark, output_dir, "control_repositories") as edition:
-        standards = standards or Standards.read(spark, data_dir)
-        return control_files(files, plan_runs(settings), standards, edition)
+        standards = standards or Standards.read(spark, data_dir, output_dir)
+        current = current_datasets(files, plan_runs(settings), edition)
+        return control_files(current, standards, edition)
 
 
 def control_site(
@@ -62,9 +67,9 @@ def control_site(
     """Run the whole job on one site's folder of sheet files, and return the report.
 
     With a ``client``, the authorities are first asked about the ids that have no name yet in this
-    output folder. Bad settings and absent or unreadable sheets are errors. Besides the outputs of
-    ``control_files``, the edition has ``findings.csv`` and ``report.csv``, unless they would be
-    empty, and the sheets under their own names in ``logsheets/filtered`` and ``…/transformed``.
+    output folder. Bad settings and absent or unreadable sheets are errors. The edition has the
+    sheets in ``logsheets/filtered`` and ``…/transformed``, ``unresolved_person_ids``, and
+    ``findings.csv`` and ``report.csv``, which for a clean site hold only their headers.
     """
     plans = _plan_only_site(spark, threshold, habitats)
     files = scan_folders(spark, raw_dir).withColumn("site_id", F.lit(_ONLY_SITE).cast("bigint"))
@@ -76,12 +81,15 @@ def control_site(
         logsheet_rules() if rules is None else rules,
         known_names(folder / "authorities"),
     )
-    with new_edition(folder) as edition:
-        report = control_files(files, plans, standards, edition)
+    with publish(spark, output_dir, "control_site") as edition:
+        current = current_datasets(files, plans, edition)
         if reasons := edition.read("rejected_sites").take(len(SHEETS)):
             raise ValueError("; ".join(sorted(row.reason for row in reasons)))
-        _copy_under_own_names(edition)
-    return report
+        checked = check_files(current, standards)
+        reports = finding_lines(plans, checked.findings, "findings.csv", "report.csv")
+        write_whole_files(checked.sheet_lines().union(reports), edition, F.col("file_path"))
+        log_unresolved_people(edition, checked.sheets, standards.names)
+    return to_report(checked.findings, ["rule_name"])
 
 
 def _plan_only_site(spark: SparkSession, threshold: str, habitats: Sequence[str]) -> DataFrame:
@@ -100,17 +108,3 @@ def _keys_in_files(files: DataFrame) -> DataFrame:
     records = pushed_files.clean_records(pushed_files.read_records(readable))
     sheets = {tab: pushed_files.as_row_table(records, tab, STANDARD_CELLS[tab]) for tab in TABS}
     return keys_in_use(sheets)
-
-
-def _copy_under_own_names(edition: Edition) -> None:
-    folders = {
-        f"logsheets/{step}/{name}": f"{step}/{sheet_folder(_ONLY_SITE, name)}"
-        for step in ("filtered", "transformed")
-        for name in FILE_NAMES.values()
-    }
-    for table in ("findings", "report"):
-        folders[f"{table}.csv"] = f"{table}/{site_group_folder(_ONLY_SITE)}"
-    for name, folder in folders.items():
-        for number, part in enumerate((edition.folder / folder).children()):
-            target = name.replace(".csv", f"-{number + 1}.csv") if number else name
-            (edition.folder / folder / part).copy_to(edition.folder / target)

@@ -13,10 +13,10 @@ from tidecheck.operators.repairs import REPAIRS, has_repair, overwrite_cells, wi
 from tidecheck.operators.reporting import annotate, to_report
 from tidecheck.plans.authorities.keys import log_unresolved_people
 from tidecheck.plans.preparation.filtering import filter_sheets
-from tidecheck.plans.preparation.settings import plan_site_runs, rejected_settings
+from tidecheck.plans.preparation.settings import loaded_habitats, plan_site_runs, rejected_settings
 from tidecheck.plans.validation.stage import Standards
 from tidecheck.sources.editions import publish
-from tidecheck.sources.tables import read_sheets
+from tidecheck.sources.tables import read_rows, read_sheets
 from tidecheck.sources.text_formats import write_csv_by_site
 
 
@@ -32,14 +32,15 @@ def quality_control_run(
     ``unresolved_person_ids`` and ``transformed/{tab}``. Each stage reads what the one before it
     stored, so a lost executor repeats only its part of one stage.
     """
-    standards = standards or Standards.read(spark, data_dir)
+    standards = standards or Standards.read(spark, data_dir, output_dir)
     plans = plan_site_runs(spark, data_dir)
     raw = read_sheets(spark, data_dir, spread=True)
+    loaded = loaded_habitats({tab: read_rows(spark, data_dir, tab, []) for tab in raw})
     with publish(spark, output_dir, "quality_control_run") as edition:
         filtered, _ = concurrently(
             spark,
             partial(edition.write_sheets, "filtered", filter_sheets(raw, plans)),
-            partial(edition.write, "rejected_sites", rejected_settings(plans)),
+            partial(edition.write, "rejected_sites", rejected_settings(plans, loaded)),
         )
         sheets = clean_sheets(filtered)
         findings, _ = concurrently(

@@ -5,50 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.quoting import quoted
-from tidecheck.layout import SITE_HABITAT, cell_names
-from tidecheck.operators.ordering import with_position
-from tidecheck.sources.editions import publish
+from tidecheck.functions.csv_text import join_fields
+from tidecheck.functions.quoting import literal, quoted
+from tidecheck.layout import SITE_HABITAT, cell_array, cell_names
+from tidecheck.sources.editions import Edition, publish
 from tidecheck.sources.tables import read_rows
-from tidecheck.sources.text_formats import LOSSLESS, file_per_sheet, number_records, read_text_table
+from tidecheck.sources.whole_files import file_lines, read_csv_files, write_whole_files
 
-# A file is written and read by one task. This is several times what a spreadsheet can hold.
-ROWS_PER_FILE = 5_000_000
 
+def write_sheet_csv(rows: DataFrame, tab: str, edition: Edition) -> DataFrame:
+    """Write each sheet, in row order, as ``{habitat}_{tab}.csv`` in its site's folder."""
+    name, cells = F.concat("habitat", F.lit(f"_{tab}.csv")), cell_names(rows)
+    headers = file_lines(rows.select(*SITE_HABITAT).distinct(), name, join_fields(literal(cells)))
+    records = file_lines(rows, name, join_fields(cell_array(cells)), "row_no")
+    return write_whole_files(headers.union(records), edition)
 
-def write_sheet_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write one CSV file per sheet, in row order, to ``shard=…/sheet={site_id}_{habitat}/``.
 
-    A sheet longer than ``rows_per_file`` goes on in further files, which other tasks write. Their
-    folder names end in the number of rows before them.
-    """
-    name = F.col("habitat")
-    if not rows.groupBy(*SITE_HABITAT).count().where(F.col("count") > rows_per_file).isEmpty():
-        block = F.col("row_no") - F.pmod("row_no", F.lit(rows_per_file))
-        rows = with_position(rows, SITE_HABITAT, block, ["row_no"], "_position")
-        rows_before = F.expr(f"(_position - 1) div {rows_per_file} * {rows_per_file}")
-        name = F.concat_ws("_", name, F.nullifzero(rows_before))
-    cells = [quoted(name) for name in cell_names(rows)]
-    file_per_sheet(rows, name, cells).options(**LOSSLESS["csv"]).csv(path)
-
-
-def read_sheet_csv(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:
+def read_sheet_csv(files: DataFrame, edition: Edition, cells: Sequence[str]) -> DataFrame:
     """Read what ``write_sheet_csv`` wrote; ``record_no`` is a record's position in its sheet."""
-    schema = ", ".join(f"{quoted(name)} string" for name in (*cells, "sheet"))
-    site_id, habitat, rows_before = (F.get(F.split("sheet", "_"), part) for part in range(3))
-    return number_records(read_text_table(spark, path, schema)).select(
-        site_id.cast("bigint").alias("site_id"),
-        habitat.alias("habitat"),
-        (F.zeroifnull(rows_before.cast("bigint")) + F.col("row_no")).alias("record_no"),
-        *map(quoted, cells),
+    return read_csv_files(files, edition).selectExpr(
+        "site_id",
+        "substring_index(file_path, '_', 1) AS habitat",
+        "record_no",
+        *(f"nullif(fields[{place}], '') AS {quoted(name)}" for place, name in enumerate(cells)),
     )
 
 
 def export_sampling_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each sampling sheet as a CSV file under ``sampling``, and return what reads back."""
+    """Write each sampling sheet as one CSV file under ``sites``, and return what reads back."""
     rows = read_rows(spark, data_dir, "sampling")
     with publish(spark, output_dir, "export_sampling_files") as edition:
-        write_sheet_csv(rows, edition.path("sampling"))
-    return read_sheet_csv(spark, edition.path("sampling"), cell_names(rows))
+        files = write_sheet_csv(rows, "sampling", edition)
+    return read_sheet_csv(files, edition, cell_names(rows))

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tidecheck.functions import csv_text
 from tidecheck.layout import CELL_KEY, FILE_NAMES, SHEET_KEY, decode, sheet_of_file
-from tidecheck.operators.joins import with_keys, without_keys
+from tidecheck.operators.joins import without_keys
 from tidecheck.operators.picking import computed_once
 from tidecheck.operators.reporting import with_declaration
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.preparation.settings import chosen_sheets, plan_site_runs, rejected_settings
 from tidecheck.sources import pushed_files
 from tidecheck.sources.editions import Edition, publish
+from tidecheck.sources.scratch import stage
 from tidecheck.sources.tables import read_table
 
 
@@ -98,35 +99,47 @@ def _latest_sheets(files: DataFrame) -> DataFrame:
     return pushes.join(pushed_files.latest_pushes(pushes), "file_id", "left_semi")
 
 
-def rejected_sites(files: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each ``reason`` why a site's files cannot be checked: its settings, or a chosen sheet.
+def inspect_datasets(files: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each chosen sheet with its ``threshold``, and its latest file's id, header and ``status``.
 
     An older file never stands in for a broken one: its findings would not match what the site sees.
     """
-    status = F.coalesce("status", F.lit("not delivered"))
-    faults = (
+    latest = pushed_files.inspect_files(_latest_sheets(files))
+    return (
         chosen_sheets(plans)
-        .join(pushed_files.inspect_files(_latest_sheets(files)), list(SHEET_KEY), "left")
-        .where(status != csv_text.READABLE)
-        .select("site_id", F.concat_ws(": ", decode("sheet", FILE_NAMES), status).alias("reason"))
+        .join(latest.select(*SHEET_KEY, "file_id", "header", "status"), list(SHEET_KEY), "left")
+        .fillna("not delivered", ["status"])
     )
-    return rejected_settings(plans).unionByName(faults)
+
+
+def rejected_sites(files: DataFrame, plans: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Every ``reason`` why a site's files cannot be checked: in its settings or a chosen sheet."""
+    reason = F.concat_ws(": ", decode("sheet", FILE_NAMES), "status").alias("reason")
+    faults = inspected.where(~pushed_files.is_readable()).select("site_id", reason)
+    return rejected_settings(plans, files).unionByName(faults)
 
 
 def list_rejected_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each site has to put right before its files can be checked, one row per reason."""
-    files = read_table(spark, data_dir, "sheet_files")
-    return rejected_sites(files, plan_site_runs(spark, data_dir))
+    """All that each site has to put right before its files can be checked, one row per reason."""
+    files, plans = read_table(spark, data_dir, "sheet_files"), plan_site_runs(spark, data_dir)
+    return rejected_sites(files, plans, inspect_datasets(files, plans))
+
+
+def accepted_files(files: DataFrame, inspected: DataFrame) -> DataFrame:
+    """The files of ``inspect_datasets``, with their content, for the sites without any fault."""
+    is_sound = pushed_files.is_readable() & F.isnotnull("threshold")
+    accepted = without_keys(inspected, inspected.where(~is_sound), ["site_id"]).drop("status")
+    return files.select("file_id", "file_name", "content").join(accepted, "file_id")
 
 
 def current_datasets(files: DataFrame, plans: DataFrame, edition: Edition) -> DataFrame:
-    """The latest file of every chosen sheet, with its ``header``, but for the ``rejected_sites``.
+    """The latest file of every chosen sheet, but for the ``rejected_sites``.
 
     Those are written to the edition under that name.
     """
-    rejected = edition.write("rejected_sites", rejected_sites(files, plans))
-    accepted = without_keys(chosen_sheets(plans), rejected, ["site_id"])
-    return pushed_files.with_header(with_keys(_latest_sheets(files), accepted, SHEET_KEY))
+    inspected = stage(inspect_datasets(files, plans))
+    edition.write("rejected_sites", rejected_sites(files, plans, inspected))
+    return accepted_files(files, inspected)
 
 
 def load_site_datasets(

@@ -1,26 +1,30 @@
 """Which sites are checked, in which habitats and up to which day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.datatypes import to_date
 from tidecheck.functions.text import is_filled
-from tidecheck.layout import HABITATS, SHEETS, TABS, decode
+from tidecheck.layout import HABITATS, SHEETS, SITE_HABITAT, TABS, Sheets, decode, union_all
+from tidecheck.operators.joins import with_keys, without_keys
 from tidecheck.sources.tables import read_table
 
 ACCEPTED = "accepted"
 ALL_HABITATS = "all"
 
+# Why settings are refused, each with the column of the plan that is then null.
+_FAULTS = {"invalid threshold": "threshold", "no habitat": "habitat"}
+
+
+def _faults() -> list[Column]:
+    return [F.when(F.isnull(column), fault) for fault, column in _FAULTS.items()]
+
 
 def plan_runs(settings: DataFrame) -> DataFrame:
     """Judge each site's settings. A habitat is switched on by giving its logsheet any URL."""
     sediment, water = (F.expr(is_filled(f"{habitat}_logsheet_url")) for habitat in HABITATS)
     habitat = F.when(sediment & water, ALL_HABITATS).when(sediment, "sediment").when(water, "water")
-    status = (
-        F.when(F.isnull("threshold"), "invalid threshold")
-        .when(F.isnull("habitat"), "no habitat")
-        .otherwise(ACCEPTED)
-    )
+    status = F.coalesce(*_faults(), F.lit(ACCEPTED))
     sheets = {own: ",".join(own[0] + tab[0] for tab in TABS) for own in HABITATS}
     sheets[ALL_HABITATS] = ",".join(SHEETS)
     chosen = {"habitat": habitat, "threshold": F.expr(to_date("threshold_date"))}
@@ -29,24 +33,40 @@ def plan_runs(settings: DataFrame) -> DataFrame:
     )
 
 
-def chosen_habitats(plans: DataFrame) -> DataFrame:
-    """One row per accepted site and chosen ``habitat``, with the site's ``threshold``."""
+def _by_habitat(plans: DataFrame) -> DataFrame:
     habitats = F.when(F.col("habitat") == ALL_HABITATS, F.lit(list(HABITATS))).otherwise(
         F.array("habitat")
     )
-    accepted = plans.where(F.col("status") == ACCEPTED)
-    return accepted.select("site_id", F.explode(habitats).alias("habitat"), "threshold")
+    return plans.select("site_id", F.explode(habitats).alias("habitat"), "threshold")
+
+
+def chosen_habitats(plans: DataFrame) -> DataFrame:
+    """One row per accepted site and chosen ``habitat``, with the site's ``threshold``."""
+    return _by_habitat(plans.where(F.col("status") == ACCEPTED))
 
 
 def chosen_sheets(plans: DataFrame) -> DataFrame:
-    """One row per accepted site and ``sheet`` that it has to deliver."""
-    accepted = plans.where(F.col("status") == ACCEPTED)
-    return accepted.select("site_id", F.explode(F.split("sheets", ",")).alias("sheet"))
+    """One row per site and ``sheet`` that it has to deliver, with its ``threshold`` if valid."""
+    return plans.select("site_id", F.explode(F.split("sheets", ",")).alias("sheet"), "threshold")
+
+
+def loaded_habitats(sheets: Sheets) -> DataFrame:
+    """Each site and habitat that has any row in the row tables."""
+    return union_all(rows.select(*SITE_HABITAT) for rows in sheets.values()).distinct()
+
+
+def rejected_settings(plans: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One row per site and ``reason`` in its settings, or that it ``delivered`` data without any."""
+    faults = plans.select("site_id", F.explode(F.array(*_faults())).alias("reason")).dropna()
+    unknown = without_keys(delivered.select("site_id").distinct(), plans, ["site_id"])
+    return faults.union(unknown.withColumn("reason", F.lit("no settings")))
 
 
-def rejected_settings(plans: DataFrame) -> DataFrame:
-    """The sites that cannot be run, with the ``reason``."""
-    return plans.where(F.col("status") != ACCEPTED).selectExpr("site_id", "status AS reason")
+def sites_without_rows(plans: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The sites whose chosen habitats are not among the ``loaded_habitats``, with that ``reason``."""
+    filled = with_keys(_by_habitat(plans), loaded, SITE_HABITAT)
+    empty = without_keys(plans.where(F.isnotnull("habitat")), filled, ["site_id"])
+    return empty.select("site_id", F.lit("no rows in its chosen sheets").alias("reason"))
 
 
 def plan_site_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 A job writes its tables to ``{output_dir}/{job}/edition-{n}/`` and then marks that folder complete.
 The newest complete edition is the job's output. So a rerun replaces all tables together, a run that
-stops halfway changes nothing for readers, and nothing is ever deleted or overwritten; how long
+stops halfway changes nothing for readers, and no edition is ever deleted or overwritten; how long
 superseded editions are kept is up to the owner of the folder. A folder has one writer at a time.
+
+For readers outside the library, the file ``{output_dir}/{job}/CURRENT`` names the current edition.
 """
 
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +23,7 @@ from tidecheck.layout import Sheets
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.scratch import folder_or_new
 
+POINTER = "CURRENT"
 _COMPLETE = "_COMPLETE"
 _log = logging.getLogger(__name__)
 
@@ -84,11 +87,13 @@ def new_edition(folder: Folder) -> Iterator[Edition]:
     _log.info("published %s", edition.folder.path)
 
 
-def publish(
-    spark: SparkSession, output_dir: str | None, job: str
-) -> AbstractContextManager[Edition]:
-    """Open the next edition of a job's outputs; use it in a ``with`` block."""
-    return new_edition(job_folder(spark, output_dir, job))
+@contextmanager
+def publish(spark: SparkSession, output_dir: str | None, job: str) -> Iterator[Edition]:
+    """Open the next edition of a job's outputs, and point to it once it is complete."""
+    folder = job_folder(spark, output_dir, job)
+    with new_edition(folder) as edition:
+        yield edition
+    (folder / POINTER).write_text(edition.folder.path.rpartition("/")[2] + "\n")
 
 
 def current_edition(spark: SparkSession, output_dir: str, job: str) -> Edition:

@@ -47,10 +47,11 @@ class Folder:
         system, path = self.resolve()
         system.create(path, False).close()
 
-    def copy_to(self, target: "Folder") -> None:
-        """Copy the file at this path, without a checksum file. Fails if the target is taken."""
-        system, path = target.resolve()
-        system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
-        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-        delete_source = overwrite = False
-        copy(*self.resolve(), system, path, delete_source, overwrite, system.getConf())
+    def write_text(self, text: str) -> None:
+        """Make this a small file that holds the text."""
+        system, path = self.resolve()
+        stream = system.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

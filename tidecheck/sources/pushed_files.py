@@ -17,15 +17,10 @@ from tidecheck.layout import (
     FILE_NAMES,
     SHEET_KEY,
     SHEET_ROW_KEY,
-    Sheets,
-    decode,
     habitat_of,
     sheet_of_file,
-    sheet_row_address,
-    union_all,
 )
 from tidecheck.operators.picking import computed_once
-from tidecheck.sources.text_formats import file_per_sheet
 
 PUSH_ORDER = ("pushed_at", "file_id")
 RECORDS_PER_CHUNK = 1000
@@ -90,14 +85,15 @@ def record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per data record of readable sheets: its address, its ``fields`` and their ``names``.
 
-    A field has no name where its header field is empty, or equals an earlier one.
+    A field has no name where its header field is empty, or equals an earlier one. The files'
+    ``keep`` columns come along.
     """
     counts = "name != '' AND array_position(header, name) = place + 1"
     names = f"transform(header, (name, place) -> if({counts}, name, NULL))"
-    texts = record_texts(computed_once(files, "names", names), [*SHEET_KEY, "names"])
+    texts = record_texts(computed_once(files, "names", names), [*SHEET_KEY, "names", *keep])
     return computed_once(texts, "fields", csv_text.split_fields("record")).drop("record")
 
 
@@ -128,7 +124,7 @@ def named_cells(records: DataFrame) -> DataFrame:
 def as_row_table(records: DataFrame, tab: str, cells: Sequence[str]) -> DataFrame:
     """A tab's records as a row table with these cells, null where a file lacks the column.
 
-    The whole record stays alongside, as ``_names`` and ``_fields``.
+    The whole record stays alongside, as ``_names`` and ``_fields``, and so do ``_`` helpers.
     """
     return records.where(F.col("sheet").endswith(tab[0])).select(
         "site_id",
@@ -137,23 +133,5 @@ def as_row_table(records: DataFrame, tab: str, cells: Sequence[str]) -> DataFram
         *(F.expr(f"{field_named(literal(name))} AS {quoted(name)}") for name in cells),
         F.col("names").alias("_names"),
         F.col("fields").alias("_fields"),
+        *(name for name in records.columns if name.startswith("_")),
     )
-
-
-def as_records(sheets: Sheets, fields: str) -> DataFrame:
-    """The reverse of ``as_row_table`` for all tabs; ``fields`` is SQL for the new fields."""
-    record = (F.col("_names").alias("names"), F.expr(fields).alias("fields"))
-    return union_all(rows.select(*sheet_row_address(tab), *record) for tab, rows in sheets.items())
-
-
-def write_sheet_files(files: DataFrame, records: DataFrame, path: str) -> None:
-    """Write each sheet as CSV under its own header, to ``shard=…/sheet={site_id}_{file name}/``.
-
-    Lines are formatted in parallel; a sheet's task only sorts and stores them, and they came from
-    one pushed file. Short records and null ``fields`` are filled up with empty fields.
-    """
-    padded = "zip_with(names, coalesce(fields, array()), (name, field) -> field)"
-    headers = files.selectExpr(*SHEET_KEY, "0", csv_text.join_fields("header"))
-    rows = records.selectExpr(*SHEET_KEY, "row_no", csv_text.join_fields(padded))
-    lines = headers.union(rows).toDF(*SHEET_KEY, "row_no", "line")
-    file_per_sheet(lines, decode("sheet", FILE_NAMES), ["line"]).text(path)

@@ -6,7 +6,7 @@ difference that remains is that empty text is stored as null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +16,10 @@ from tidecheck.operators.ordering import with_position
 from tidecheck.sources.folders import Folder
 
 SITES_PER_FOLDER = 100
-SHARDS = 100
 _SITE_GROUP = "sites_from"
 _READING_ORDER = (
     "site_id run_at sheet logsheet_type logsheet_tab row_no column_name diagnosis"
 ).split()
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
 _TO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _TIMES = {"timestampNTZFormat": _TO_MICROSECONDS, "timestampFormat": _TO_MICROSECONDS + "XXX"}
@@ -91,12 +86,18 @@ def write_csv_by_site(rows: DataFrame, path: str) -> None:
 
     Neighbouring sites share a folder, which spares the storage a tiny file per site. Rebalancing
     spreads a folder with very many rows over several tasks. Each file runs sheet by sheet and row
-    by row, as a curator works through it.
+    by row, as a curator works through it. Without any rows, there is one file with the header.
     """
     grouped = rows.withColumn(_SITE_GROUP, F.expr(f"site_id - pmod(site_id, {SITES_PER_FOLDER})"))
     order = [name for name in _READING_ORDER if name in rows.columns]
     balanced = grouped.hint("rebalance", _SITE_GROUP).sortWithinPartitions(_SITE_GROUP, *order)
     write_text_table(balanced, path, partition_by=[_SITE_GROUP])
+    if not _visible_children(Folder(rows.sparkSession, path)):
+        rows.limit(0).write.options(**LOSSLESS["csv"]).csv(path, mode="append")
+
+
+def _visible_children(folder: Folder) -> list[str]:
+    return [name for name in folder.children() if not name.startswith(("_", "."))]
 
 
 def site_group_folder(site_id: int) -> str:
@@ -105,36 +106,10 @@ def site_group_folder(site_id: int) -> str:
 
 
 def read_csv_of_site(spark: SparkSession, path: str, site_id: int) -> DataFrame:
-    """One site's rows of what ``write_csv_by_site`` wrote, as text.
-
-    If nothing was written for it or its neighbours, the empty result has only ``site_id``.
-    """
+    """One site's rows of what ``write_csv_by_site`` wrote, as text; there may be none."""
     folder = Folder(spark, path) / site_group_folder(site_id)
     if not folder.exists():
-        return spark.range(0).selectExpr("string(id) AS site_id")
+        anywhere = Folder(spark, path) / _visible_children(Folder(spark, path))[0]
+        return spark.read.load(anywhere.path, "csv", **LOSSLESS["csv"]).limit(0)
     rows = spark.read.load(folder.path, "csv", **LOSSLESS["csv"])
     return rows.where(F.col("site_id") == str(site_id))
-
-
-def file_per_sheet(rows: DataFrame, name: Column, columns: Sequence[str]) -> DataFrameWriter:
-    """A writer that puts each sheet's rows in one file, in ``row_no`` order, in ``sheet_folder``.
-
-    The cost here is per file and not per byte, so the sheets are spread over all cores however
-    small they are. No checksum files are left beside them, since people go on to edit these sheets.
-    """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod("site_id", F.lit(SHARDS)).alias("shard")
-    return (
-        rows.select(shard, F.concat_ws("_", "site_id", name).alias("sheet"), "row_no", *columns)
-        .repartition(max(partitions, spark.sparkContext.defaultParallelism), "sheet")
-        .sortWithinPartitions("shard", "sheet", "row_no")
-        .drop("row_no")
-        .write.partitionBy("shard", "sheet")
-        .options(**_NO_CHECKSUM_FILES)
-    )
-
-
-def sheet_folder(site_id: int, name: str) -> str:
-    """Where ``file_per_sheet`` puts a sheet. Shards keep any one folder's listing short."""
-    return f"shard={site_id % SHARDS}/sheet={site_id}_{name}"
