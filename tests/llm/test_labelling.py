@@ -19,7 +19,12 @@ from tidecheck.llm.quality import fit_log_ratios, judge_quality
 from tidecheck.llm.toxicity import fit_toxicity_model, score_toxicity, swap_identities
 from tidecheck.llm.vocabulary import load_ranks
 
-BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def assert_native_without_shuffle(result):
@@ -28,7 +33,8 @@ def assert_native_without_shuffle(result):
 
 def test_every_place_of_a_base_phrase_is_found(spark):
     rng = random.Random(8)
-    stock = [*BASE_PHRASES, *" ".join(BASE_PHRASES).split(), "Under The MİT license", "CC-BY-NC", "20"]
+    stock = [*BASE_PHRASES, *" ".join(BASE_PHRASES).split()]
+    stock += ["Under The MİT license", "CC-BY-NC", "20"]
     texts = numbered(rng, [", ".join(rng.choices(stock, k=rng.randrange(30))) for _ in range(150)])
     result = scan_licenses(documents(spark, texts))
     for doc_id, row in by_id(result).items():
@@ -45,7 +51,9 @@ def test_every_place_of_a_base_phrase_is_found(spark):
 
 
 def test_notices_may_be_reworded_but_need_their_key_phrases(spark):
-    gpl = "under the terms of the GNU General Public License {} Free Software Foundation, version {}"
+    gpl = (
+        "under the terms of the GNU General Public License {} Free Software Foundation, version {}"
+    )
     variants = {
         -1: gpl.format("(GPL) as first published by the", "3 of the License"),
         -2: gpl.format("as published by the", "7 of the License"),
@@ -55,7 +63,8 @@ def test_notices_may_be_reworded_but_need_their_key_phrases(spark):
     texts = {n: f"Some words. {template.text}" for n, template in enumerate(TEMPLATES)} | variants
     found = {i: row["licenses"] for i, row in by_id(scan_licenses(documents(spark, texts))).items()}
     for n, template in enumerate(TEMPLATES):
-        assert {(one["label"], one["start"], one["score"]) for one in found[n]} == {(template.label, 2, 1)}
+        notices = {(one["label"], one["start"], one["score"]) for one in found[n]}
+        assert notices == {(template.label, 2, 1)}
     assert [(one["label"], 0.6 < one["score"] < 1) for one in found[-1]] == [("gpl-3", True)]
     assert found[-2] == found[-3] == found[-4] == []
     with pytest.raises(ValueError, match="key phrases"):
@@ -71,7 +80,7 @@ def test_base_statistics_are_those_of_brute_force(spark):
     result = judge_quality(documents(spark, texts), [0] * 8)
     for doc_id, row in by_id(result).items():
         wanted = brute_force.base_statistics(texts[doc_id])
-        assert tuple(row.values())[2:7] == wanted
+        assert tuple(row[name] for name in STATISTICS) == wanted
         assert row["base_failed"] == (wanted[0] < 50 or 2 * wanted[4] > wanted[0]) != row["kept"]
     assert_native_without_shuffle(result)
 
@@ -89,7 +98,9 @@ def test_text_unlike_the_trusted_is_rejected_and_unseen_good_text_is_kept(spark)
 
 def segmentations(word: bytes, ranks: dict) -> list[list[int]]:
     heads = (word[:end] for end in range(1, len(word) + 1) if word[:end] in ranks)
-    ways = [[ranks[head], *rest] for head in heads for rest in segmentations(word[len(head) :], ranks)]
+    ways = [
+        [ranks[head], *rest] for head in heads for rest in segmentations(word[len(head) :], ranks)
+    ]
     return ways if word else [[]]
 
 
@@ -146,7 +157,8 @@ def test_the_counterfactual_penalty_spares_neutral_mentions(spark):
     examples += [(sentence("they", rng.choice(insults)), 1) for _ in range(20)]
     examples += [(sentence(rng.choice(["they", "citizens"]), ""), 0) for _ in range(300)]
     docs = documents(spark, {n: text for n, (text, _) in enumerate(examples)})
-    verdicts = [(n, toxic) for n, (_, toxic) in enumerate(examples)] + [(0, None), (None, 1), (1, 0)]
+    verdicts = [(n, toxic) for n, (_, toxic) in enumerate(examples)]
+    verdicts += [(0, None), (None, 1), (1, 0)]
     labels = frame(spark, verdicts, "doc_id bigint, toxic int")
     probes = {n: sentence("refugees", "") for n in range(30)}
     probes |= {n: sentence("citizens", rng.choice(insults)) for n in range(30, 60)}

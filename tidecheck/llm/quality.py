@@ -9,7 +9,8 @@ One pass counts and one scores. Both use built-in functions only, and no text is
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from tidecheck.llm.columns import (
     WORD,
     constant,
     let,
-    positions,
     sample_by_id,
     text_or_empty,
     with_fields,
@@ -33,15 +33,18 @@ _SYMBOL = "[#*$%&|<>]"
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _from_second(items: Column) -> Column:
+    return F.slice(items, 2, F.size(items))
 
 
-def _buckets(hashes: Column, count: int) -> Column:
-    """The bucket of every word and of every pair of neighbouring words."""
-    starts = positions(F.size(hashes) - 1)
-    pairs = F.transform(starts, lambda i: F.xxhash64(hashes[i], hashes[i + 1]))
-    return F.transform(F.concat(hashes, pairs), lambda gram: F.pmod(gram, count).cast("int"))
+def _pairs(words: Column) -> Column:
+    """Each ``word`` with the ``next``, which is empty after the last."""
+    return F.arrays_zip(words.alias("word"), _from_second(F.array_append(words, "")).alias("next"))
+
+
+def _buckets(word: Column, following: Column, count: int) -> list[Column]:
+    """The buckets of a word and of the pair that it begins."""
+    return [F.pmod(F.hash(word), count), F.pmod(F.hash(word, following), count)]
 
 
 def fit_log_ratios(
@@ -57,9 +60,11 @@ def fit_log_ratios(
     marked = docs.select("doc_id", "text").join(
         F.broadcast(sample.withColumn("is_trusted", F.lit(True))), "doc_id", "left"
     )
-    grams = let(_word_hashes(words_of(text_or_empty())), lambda hashes: _buckets(hashes, buckets))
+    grams = F.array(*_buckets(F.col("word"), F.col("next"), buckets))
     counts = (
-        marked.select("is_trusted", F.explode(grams).alias("bucket"))
+        marked.select("is_trusted", words_of(text_or_empty()).alias("words"))
+        .select("is_trusted", F.inline(_pairs(F.col("words"))))
+        .select("is_trusted", F.explode(grams).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("trusted"))
         .collect()
@@ -95,24 +100,29 @@ def judge_quality(
     """
     text, ratios = text_or_empty(), constant(list(log_ratios), "array<int>")
 
-    def measured(hashes: Column) -> Column:
-        grams = _buckets(hashes, len(log_ratios))
-        total = F.aggregate(grams, F.lit(0).cast("long"), lambda sum_, gram: sum_ + ratios[gram])
-        mean = total / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS_PER_NAT
-        counts = {
-            "n_words": F.size(hashes),
-            "word_chars": F.length(_without(text, _WHITE_SPACE)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": _repeated_lines(text),
-            "n_repeat_words": _repeated_words(hashes),
+    def add_ratios(total: Column, pair: Column) -> Column:
+        single, double = _buckets(pair["word"], pair["next"], len(log_ratios))
+        return total + (ratios[single] + ratios[double])
+
+    def measured(words: Column) -> Column:
+        count = F.size(words).cast("long")
+        total = F.aggregate(_pairs(words), F.lit(0).cast("long"), add_ratios)
+        return F.struct(
+            count.alias("n_words"),
+            _repeated_words(words).cast("long").alias("n_repeat_words"),
+            (total / F.greatest(2 * count, F.lit(1)) / _UNITS_PER_NAT).alias("log_ratio"),
+        )
+
+    n_words = F.col("n_words")
+    fails = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
+    return with_fields(docs, let(words_of(text), measured)).withColumns(
+        {
+            "word_chars": F.length(_without(text, _WHITE_SPACE)).cast("long"),
+            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
+            "n_dup_lines": _repeated_lines(text).cast("long"),
+            "base_failed": fails,
+            "kept": ~fails & (F.col("log_ratio") >= threshold),
         }
-        fields = (count.cast("long").alias(name) for name, count in counts.items())
-        return F.struct(*fields, mean.alias("log_ratio"))
-
-    words = F.col("n_words")
-    fails = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return with_fields(docs, let(_word_hashes(words_of(text)), measured)).withColumns(
-        {"base_failed": fails, "kept": ~fails & (F.col("log_ratio") >= threshold)}
     )
 
 
@@ -127,20 +137,35 @@ def _repeated_lines(text: Column) -> Column:
     return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Sort the windows by their 64-bit hash, so that equal ones are neighbours."""
+def _repeated_words(words: Column) -> Column:
+    """Sorting makes equal windows neighbours.
+
+    All windows are sorted as integers, with a hash in the high half and their start in the low.
+    Only those whose hash occurs twice are then sorted by their words.
+    """
+
+    def key(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), 32) + start
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.slice(words, start + 1, 3).alias("words"), start.alias("start"))
+
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
+    suspects = _with_twins(F.transform(windows, key), lambda key: F.shiftright(key, 32))
+    starts = _with_twins(F.transform(F.array_distinct(suspects), spelled), itemgetter("words"))
+    covered = F.transform(starts["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def window(start: Column) -> Column:
-        content = F.xxhash64(hashes[start], hashes[start + 1], hashes[start + 2])
-        return F.struct(content.alias("content"), start.alias("start"))
+def _with_twins(items: Column, content: Callable[[Column], Column]) -> Column:
+    """The items that, once sorted, have a neighbour of equal content; some come twice."""
 
-    def covered(windows: Column) -> Column:
-        def has_twin(one: Column, i: Column) -> Column:
-            before, after = (F.get(windows, j)["content"] for j in (i - 1, i + 1))
-            return (one["content"] == before) | (one["content"] == after)
+    def twins(ordered: Column) -> Column:
+        def both(one: Column, other: Column) -> Column:
+            return F.when(content(one) == content(other), F.array(one, other))
 
-        starts = F.filter(windows, has_twin)["start"]
-        words = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(words))
+        return F.flatten(F.array_compact(F.zip_with(ordered, _from_second(ordered), both)))
 
-    return let(F.sort_array(F.transform(positions(F.size(hashes) - 2), window)), covered)
+    return let(F.sort_array(items), twins)
