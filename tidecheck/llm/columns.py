@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space, which is all that Java takes for white space.
 WORD = r"\S+"
 # A term is a run of digits, small letters and non-ASCII characters, once A to Z are lower-cased.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+TERM = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def text_or_empty() -> Column:

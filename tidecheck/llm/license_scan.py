@@ -33,9 +33,9 @@ _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 def inverse_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """The smoothed IDF, over all documents, of every word of the templates."""
     vocabulary = sorted({term for template in templates for term in template.terms})
-    present = F.filter(terms_of(text_or_empty()), lambda term: term.isin(vocabulary))
+    present = F.array_intersect(terms_of(text_or_empty()), constant(vocabulary, "array<string>"))
     # Every document gets the empty word, which thus counts the documents.
-    counted = F.explode(F.array_append(F.array_distinct(present), "")).alias("term")
+    counted = F.explode(F.array_append(present, "")).alias("term")
     documents = dict(docs.select(counted).groupBy("term").count().collect())
     total = documents.get("", 0)
     return {term: 1 + math.log((1 + total) / (1 + documents.get(term, 0))) for term in vocabulary}
