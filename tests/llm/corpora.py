@@ -26,7 +26,8 @@ ODD_TEXTS = (
 
 
 def invented_words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
-    return [f"w{rng.randrange(vocabulary)}" + "-long-ending" * (rng.random() < 0.1) for _ in range(count)]
+    stems = (f"w{rng.randrange(vocabulary)}" for _ in range(count))
+    return [stem + "-long-ending" * (rng.random() < 0.1) for stem in stems]
 
 
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:

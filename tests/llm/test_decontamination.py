@@ -34,7 +34,8 @@ def test_hits_are_those_of_brute_force(spark, shard_bytes):
         spans = (range(span["start"], span["stop"]) for span in row["hit_spans"])
         assert [place for span in spans for place in span] == sorted(hit)
         assert row["n_words"] == len(brute_force.terms(texts[doc_id]))
-        assert (row["n_hit"], row["item_ids"], row["contaminated"]) == (len(hit), item_ids, bool(hit))
+        assert (row["n_hit"], row["contaminated"]) == (len(hit), bool(hit))
+        assert row["item_ids"] == item_ids
 
 
 def test_an_empty_benchmark_finds_nothing_and_no_text_is_shuffled(spark):

@@ -42,7 +42,8 @@ def texts():
 def test_components_are_those_of_all_links(spark, texts, similarity):
     found = by_id(near_duplicate_groups(documents(spark, texts), similarity))
     links = brute_force.links(texts, similarity.width, str(similarity.threshold))
-    assert {i: row["component_id"] for i, row in found.items()} == brute_force.components(texts, links)
+    components = {doc_id: row["component_id"] for doc_id, row in found.items()}
+    assert components == brute_force.components(texts, links)
     for doc_id, text in texts.items():
         assert found[doc_id]["n_shingles"] == len(brute_force.shingles(text, similarity.width))
 

@@ -69,7 +69,11 @@ def test_report_gives_the_stated_result(spark, small_dir, report):
 def test_digests_and_components_are_those_of_brute_force(spark, medium_dir):
     texts = column_by_id(medium_dir, "documents", "text")
     items = list(column_by_id(medium_dir, "benchmark", "text").items())
-    reports = queries.near_duplicate_components, queries.benchmark_contamination, queries.token_round_trip
+    reports = (
+        queries.near_duplicate_components,
+        queries.benchmark_contamination,
+        queries.token_round_trip,
+    )
     groups, hits, tokens = each(lambda report: by_id(report(spark, medium_dir)), reports)
     components = brute_force.components(texts, brute_force.links(texts, 4, "0.85"))
     for doc_id, (hit, ids) in brute_force.benchmark_hits(texts, items, 10).items():
@@ -157,7 +161,9 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path):
             ids.remove(doc_id)
         kept = edition.read(name)
         assert kept.dtypes == rows.dtypes
-        assert_same_rows(bag(kept.select("doc_id", "kept", "rank")), [(n, "extra", "extra") for n in ids])
+        wanted = [(doc_id, "extra", "extra") for doc_id in ids]
+        assert_same_rows(bag(kept.select("doc_id", "kept", "rank")), wanted)
     shortened = by_id(kept)[14]
-    assert (shortened["text"], shortened["n_chars"]) == ("\n".join(lines[6]), len(shortened["text"]))
+    assert shortened["text"] == "\n".join(lines[6])
+    assert shortened["n_chars"] == len(shortened["text"])
     assert result.keys() == set(ids) and all(row["is_lossless"] for row in result.values())

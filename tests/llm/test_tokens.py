@@ -115,6 +115,7 @@ def test_shards_hold_every_token_once_and_can_be_resumed(spark, ranks, tmp_path)
 
     for slot in (1, 25, 60, len(sequences), len(sequences) + 99):
         assert np.array_equal(list(read_sequences(folder, slot)), sequences[slot:])
-    assert sorted(write_training_shards(docs.repartition(5), ranks, again, waves=1, **sizes).collect()) == index
+    rewritten = write_training_shards(docs.repartition(5), ranks, again, waves=1, **sizes)
+    assert sorted(rewritten.collect()) == index
     with pytest.raises(FileExistsError):
         write_training_shards(docs, ranks, folder)
