@@ -134,7 +134,9 @@ def test_only_rewrites_that_mend_their_cell_are_proposed(spark, tmp_path):
 def test_a_unit_is_dropped_only_where_that_unit_was_dropped_before(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        finding_log=[dict(sheet="ws", column_name="depth", value=f"{n} m", repair=n) for n in "678"],
+        finding_log=[
+            dict(sheet="ws", column_name="depth", value=f"{n} m", repair=n) for n in "678"
+        ],
         schema_catalog=[
             (1, "water", "measured", "temperature", "xsd:float"),
             (2, "water", "sampling", "depth", "xsd:float"),
@@ -186,7 +188,8 @@ def test_retyped_forms_find_their_row_or_count_as_new(spark):
         stored_together(4, 7, sampl_person="A. Reef"),
         stored_together(5, 8, source_mat_id="sample 210608 3um 2", replicate="rep 2"),
     ]
-    tables = (frame(spark, rows, SCHEMAS["retyped_rows"]) for rows in ([stored_together(9, 8)], forms))
+    sheet = [stored_together(9, 8)]
+    tables = (frame(spark, rows, SCHEMAS["retyped_rows"]) for rows in (sheet, forms))
     matched = match_forms(*tables).select("row_no", "sampling_row_no", "first_form_no")
     wanted = [(1, 9, None), (2, 9, None), (3, None, 3), (4, None, 3), (5, None, 5)]
     assert_same_rows(bag(matched), wanted)

@@ -70,7 +70,9 @@ def network(tmp_path_factory):
         tmp_path_factory.mktemp("network"),
         sheet_files=numbered([*pushes, (5, "notes.txt", day(1), "")]),
         site_settings=[*map(site, (1, 2, 6, 8)), site(3, "soon", ""), site(4, None)],
-        observatory_rows=[sheet_row(1, n, wa_id="Bay", tot_depth_water_col="50") for n in (1, 6, 9)],
+        observatory_rows=[
+            sheet_row(1, n, wa_id="Bay", tot_depth_water_col="50") for n in (1, 6, 9)
+        ],
         sampling_rows=[
             sheet_row(n, 6, source_mat_id=SAMPLE_ID, depth=depth, **SAMPLE, **person)
             for n, depth in [(4, "70"), (5, "7")]
@@ -135,7 +137,8 @@ def test_an_empty_report_is_still_a_headered_file(spark, run):
 
 
 def test_transformed_files_keep_their_headers_and_take_repairs(run):
-    sampling = "env_material,,env_material,collection_date\n,NA\na [ENVO:1], x ,b [ENVO:2]\n,,,2030-01-01"
+    sampling = "env_material,,env_material,collection_date\n"
+    sampling += ",NA\na [ENVO:1], x ,b [ENVO:2]\n,,,2030-01-01"
     files = numbered(dataset(1, sampling, measured=" ph\n"))
     rows, _ = run("transformed_sheet_files", sheet_files=files, site_settings=[site(1)])
     wanted = {
@@ -229,7 +232,7 @@ def test_recorded_answers_are_stored_once_and_used(spark, run, tmp_path):
 
 
 def test_unknown_types_are_listed(run):
-    catalog = [(1, "water", "sampling", "depth", "xsd:depth"), (2, "water", "sampling", "a", "range")]
+    catalog = [(1, "water", "sampling", "a", "xsd:depth"), (2, "water", "sampling", "b", "range")]
     listed = run("check_schema", schema_catalog=catalog)[1]().read("unknown_types")
     assert [row.entry_no for row in listed.collect()] == [1]
 
@@ -274,13 +277,14 @@ def test_each_repair_has_its_outcome(spark, tmp_path):
     log = [logged(1, row_no, "5") for row_no in (1, 2, 3)]
     log += [logged(1, 4, "5", column="Depth"), logged(1, 5, "5", sheet="xs")]
     rows = [sheet_row(1, depth=" 5"), sheet_row(2, depth="5,0"), sheet_row(3, depth="NA")]
-    audit = JOBS["audit_repairs"](spark, write_tables(tmp_path, finding_log=log, sampling_rows=rows))
+    data_dir = write_tables(tmp_path, finding_log=log, sampling_rows=rows)
+    audit = JOBS["audit_repairs"](spark, data_dir)
     outcomes = ["unchanged", "changed", "unknown row", "unknown column", "unknown sheet"]
     assert_same_rows(bag(audit.select("row_no", "outcome")), list(enumerate(outcomes, 1)))
 
 
 def test_sites_are_scored_by_their_share_of_clean_rows(spark, network):
-    wanted = [(1, 1, 0, 0, 1000, 1, None), (9, 1, 0, 0, 1000, 1, None), (6, 3, 1, 1, 666, 3, "depth")]
+    wanted = [(n, 1, 0, 0, 1000, 1, None) for n in (1, 9)] + [(6, 3, 1, 1, 666, 3, "depth")]
     assert_same_rows(bag(JOBS["site_quality_scorecard"](spark, network)), wanted)
 
 

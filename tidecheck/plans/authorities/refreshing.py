@@ -1,4 +1,4 @@
-"""Filling the gaps in the lookup tables from recorded answers, and validating with the new names."""
+"""Filling gaps in the lookup tables from recorded answers, and validating with the new names."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -57,7 +57,8 @@ def backfill_push_runs(
 def _runs(files: DataFrame, plans: DataFrame) -> DataFrame:
     """Each run with its ``status``, the ``file_ids`` it sees and the ``previous_run_at``."""
     chosen = chosen_sheets(plans.where(F.col("status") == ACCEPTED))
-    pushes = pushed_files.inspect_files(with_keys(pushed_files.sheet_pushes(files), chosen, SHEET_KEY))
+    of_chosen = with_keys(pushed_files.sheet_pushes(files), chosen, SHEET_KEY)
+    pushes = pushed_files.inspect_files(of_chosen)
     newest = F.max(F.struct("file_id", pushed_files.is_readable().alias("readable")))
     versions = stage(
         pushes.groupBy(*SHEET_KEY, F.col("pushed_at").alias("run_at")).agg(newest.alias("file"))
@@ -93,9 +94,9 @@ def _account_for_runs(runs: DataFrame, history: DataFrame) -> DataFrame:
     before = counts.selectExpr("site_id", "run_at AS previous_run_at", "reported AS before")
     reported, repaired, kept, was = map(F.zeroifnull, ["reported", "repaired", "kept", "before"])
     figures = dict(reported=reported, repaired=repaired, opened=reported - kept, closed=was - kept)
-    is_checked = F.col("status") == CHECKED
+    if_checked = (F.when(F.col("status") == CHECKED, figures[name]).alias(name) for name in figures)
     return (
         runs.join(counts, list(_RUN), "left")
         .join(before, ["site_id", "previous_run_at"], "left")
-        .select(*_RUN, "status", *(F.when(is_checked, figures[name]).alias(name) for name in figures))
+        .select(*_RUN, "status", *if_checked)
     )

@@ -137,7 +137,9 @@ def _with_settled_day(facts: DataFrame) -> DataFrame:
     )
     match = [*SITE_HABITAT, "match"]
     keyed = facts.withColumn("match", F.explode(F.array(*keys))).where(F.isnotnull("match"))
-    spans = keyed.groupBy(*match).agg(F.min("sure_day").alias("from"), F.max("sure_day").alias("to"))
+    spans = keyed.groupBy(*match).agg(
+        F.min("sure_day").alias("from"), F.max("sure_day").alias("to")
+    )
     borrowed = (
         attach(keyed.where(F.isnull("sure_day")), spans, match)
         .groupBy(*ROW_KEY)
@@ -202,6 +204,6 @@ def match_forms(sheet_rows: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def match_retyped_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each field form that was typed a second time, the sampling row that it repeats, if any."""
+    """For each field form that was typed again, the sampling row that it repeats, if any."""
     sheet_rows = read_rows(spark, data_dir, "sampling", _CELLS, spread=True)
     return match_forms(sheet_rows, read_table(spark, data_dir, "retyped_rows"))

@@ -56,14 +56,14 @@ def loaded_habitats(sheets: Sheets) -> DataFrame:
 
 
 def rejected_settings(plans: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per site and ``reason`` in its settings, or that it ``delivered`` data without any."""
+    """Each ``reason`` in a site's settings, or that it ``delivered`` data without having any."""
     faults = plans.select("site_id", F.explode(F.array(*_faults())).alias("reason")).dropna()
     unknown = without_keys(delivered.select("site_id").distinct(), plans, ["site_id"])
     return faults.union(unknown.withColumn("reason", F.lit("no settings")))
 
 
 def sites_without_rows(plans: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The sites whose chosen habitats are not among the ``loaded_habitats``, with that ``reason``."""
+    """The sites with no chosen habitat among the ``loaded_habitats``, with that ``reason``."""
     filled = with_keys(_by_habitat(plans), loaded, SITE_HABITAT)
     empty = without_keys(plans.where(F.isnotnull("habitat")), filled, ["site_id"])
     return empty.select("site_id", F.lit("no rows in its chosen sheets").alias("reason"))

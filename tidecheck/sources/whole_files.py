@@ -96,7 +96,7 @@ def write_whole_files(lines: DataFrame, edition: Edition, place: Column | None =
 
 
 def read_csv_files(files: DataFrame, edition: Edition) -> DataFrame:
-    """Read written ``files`` back: ``site_id``, ``file_path``, ``record_no``, ``header``, ``fields``.
+    """Read written ``files`` back, with each record's ``record_no``, ``header`` and ``fields``.
 
     Each file may have its own header. A task streams a file and numbers its records from 1 on the
     way, so no record is shuffled. A file without records gives ``record_no`` 0 and null ``fields``.
