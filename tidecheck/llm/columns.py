@@ -80,11 +80,13 @@ def with_notes(
 ) -> DataFrame:
     """Add the fields of ``record(note)``, where ``note`` is a document's row of ``notes`` or null.
 
-    ``key`` maps the columns that identify a note to their values for a document.
+    ``key`` maps the columns that identify a note to their values for a document. Notes grow with
+    the corpus, so they are shuffled at every size; hashing them spares sorting the texts.
     """
     name = unused_name(docs, "note")
     belongs = [F.col(name)[column] == value for column, value in key.items()]
-    noted = docs.join(notes.select(F.struct(*notes.columns).alias(name)), belongs, "left")
+    packed = notes.select(F.struct(*notes.columns).alias(name))
+    noted = docs.join(packed.hint("shuffle_hash"), belongs, "left")
     return with_fields(noted, record(F.col(name))).drop(name)
 
 
