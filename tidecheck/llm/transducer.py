@@ -15,6 +15,9 @@ ID_BYTES = 4
 _NO_RANK = 1 << 32
 # The input symbol that follows the bytes of a piece.
 _END = 256
+_SYMBOLS = _END + 1
+# The key of a slot that holds no move, and an odd factor that scatters the other keys.
+_FREE, _SCATTER = -1, 0x9E3779B1
 
 
 class MergeTransducer:
@@ -26,7 +29,8 @@ class MergeTransducer:
     certain, and the move emits them. So the lookahead depends on the vocabulary, not on the piece.
 
     All states together would be far too many. A move is worked out from the merge ranks when it is
-    first needed, and when ``most_states`` are known, the table starts afresh.
+    first needed, and when ``most_states`` are known, the table starts afresh. A state meets few of
+    the 257 symbols, so the table is hashed: it takes 48 bytes a state, not a kilobyte.
     """
 
     def __init__(self, ranks: dict[bytes, int], most_states: int = 1 << 18):
@@ -40,10 +44,10 @@ class MergeTransducer:
     def _forget(self) -> None:
         self._pending, self._states = [b""], {b"": 0}
         self._readings = {}
-        # The move for each input symbol and state; move 0 stands for one that is not yet known.
-        self._table = np.zeros((_END + 1, self._most_states), np.int32)
-        self._target, self._output = np.zeros((2, 8 * self._most_states), np.int32)
-        self._moves = 1
+        # A move's key is made of its state and symbol. At most half of the slots are taken.
+        self._keys = np.full(4 * self._most_states, _FREE, np.int32)
+        self._target, self._output = np.zeros((2, len(self._keys)), np.int32)
+        self._moves = 0
 
     def encode(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, as little-endian 32-bit integers. A whole token is not merged."""
@@ -66,9 +70,10 @@ class MergeTransducer:
         states, emitted = np.zeros(len(pieces), np.int32), np.zeros(len(symbols), np.int32)
         for step, count in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
             states, places = self._with_room(states[:count]), offsets[:count] + step
-            moves = self._table[symbols[places], states]
-            for new in np.flatnonzero(moves == 0).tolist():
-                moves[new] = self._move(int(states[new]), int(symbols[places[new]]))
+            keys = states * _SYMBOLS + symbols[places]
+            moves = self._slots(keys)
+            for new in np.flatnonzero(self._keys[moves] == _FREE).tolist():
+                moves[new] = self._move(int(keys[new]), int(moves[new]))
             states, emitted[places] = self._target[moves], self._output[moves]
         places = np.flatnonzero(emitted)
         ids, bounds = bytes_and_offsets(pa.array(list(self._outputs)).take(emitted[places]))
@@ -76,7 +81,7 @@ class MergeTransducer:
 
     def _with_room(self, states: np.ndarray) -> np.ndarray:
         """These states, in a table that can take a new move from each of them."""
-        room = min(self._most_states - len(self._pending), len(self._target) - self._moves)
+        room = min(self._most_states - len(self._pending), len(self._keys) // 2 - self._moves)
         if len(states) <= room:
             return states
         pending = [self._pending[state] for state in states]
@@ -89,14 +94,27 @@ class MergeTransducer:
             self._pending.append(pending)
         return self._states[pending]
 
-    def _move(self, state: int, symbol: int) -> int:
-        if not self._table[symbol, state]:
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, the slot that holds its move, or the free one where the search ends."""
+        slots = (keys.astype(np.int64) * _SCATTER >> 12) % len(self._keys)
+        searching = np.arange(len(keys))
+        while len(searching):
+            held = self._keys[slots[searching]]
+            searching = searching[(held != keys[searching]) & (held != _FREE)]
+            slots[searching] = (slots[searching] + 1) % len(self._keys)
+        return slots
+
+    def _move(self, key: int, slot: int) -> int:
+        """The slot of a move, searched from this one on. A move that is new is worked out."""
+        while (held := self._keys.item(slot)) not in (key, _FREE):
+            slot = (slot + 1) % len(self._keys)
+        if held == _FREE:
+            state, symbol = divmod(key, _SYMBOLS)
             certain, rest = self.transition(self._pending[state], symbol)
-            move = self._table[symbol, state] = self._moves
-            self._target[move] = self._state(rest)
-            self._output[move] = self._outputs.setdefault(self._packed(certain), len(self._outputs))
+            self._keys[slot], self._target[slot] = key, self._state(rest)
+            self._output[slot] = self._outputs.setdefault(self._packed(certain), len(self._outputs))
             self._moves += 1
-        return self._table[symbol, state]
+        return slot
 
     def transition(self, pending: bytes, symbol: int) -> tuple[tuple[bytes, ...], bytes]:
         """The tokens that become certain with one more byte, and the bytes still pending."""
