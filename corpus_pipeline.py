@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``
 and ``benchmark`` tables. All but the last return the columns they were given. Nulls, repeated rows
-and empty tables are treated as ``tidecheck.llm`` describes.
+and empty tables are treated as ``tidecheck.llm`` describes. The stages that run Python
+``prefer_small_batches``, since they share executors whose heap the earlier stages have filled.
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.quoting import quoted
+from tidecheck.llm.batches import prefer_small_batches
 from tidecheck.llm.bpe import encode
 from tidecheck.llm.columns import WORD, text_or_empty
 from tidecheck.llm.decontamination import find_benchmark_passages
@@ -56,11 +58,13 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% similar five-word shingles, keep that with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter."""
+    prefer_small_batches(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return _keeping_columns(
         docs, lambda rows: find_benchmark_passages(rows, benchmark).where("NOT contaminated")
@@ -69,6 +73,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and whether decoding them gives its text again."""
+    prefer_small_batches(spark)
     return encode(docs.select("doc_id", "text"), load_ranks(), and_decode=True).select(
         "doc_id",
         "n_tokens",
