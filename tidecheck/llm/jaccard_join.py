@@ -14,7 +14,6 @@
 No step samples, caps or estimates. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -25,19 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecheck.llm.batches import (
-    Words,
-    bounds_of,
-    gram_hashes,
-    mix,
-    owners,
-    parts,
-    per_batch,
-    ranges,
-)
+from tidecheck.llm.batches import Words, bounds_of, gram_hashes, mix, owners, per_batch, ranges
 from tidecheck.llm.columns import text_hash, unused_name, with_fields, with_notes
 from tidecheck.llm.count_tree import verified_links
-from tidecheck.llm.sieve import drop_singletons, mark_repeats
+from tidecheck.llm.sieve import drop_singletons, marked_fingerprints
 from tidecheck.operators.graphs import connected_components
 from tidecheck.operators.joins import attach
 from tidecheck.sources.scratch import Workspace, releasing_shuffles, stage
@@ -208,18 +198,11 @@ def _signatures(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np
 def _shared_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``key`` and ``doc_id`` of every group that two documents have."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, ids = [], []
-            for part in parts(batch["text"]):
-                signatures, text = _signatures(batch["text"][part], similarity)
-                keys.append(signatures)
-                ids.append(batch["doc_id"][part].to_numpy()[text])
-            keys, ids = np.concatenate(keys), np.concatenate(ids)
-            yield pa.record_batch({"key": keys, "doc_id": ids, "seen": mark_repeats(keys)})
-
-    signed = texts.select("doc_id", "text").mapInArrow(sign, "key long, doc_id long, seen byte")
-    return drop_singletons(signed)
+    def sign(rows: pa.RecordBatch) -> dict:
+        keys, text = _signatures(rows["text"], similarity)
+        return {"key": keys, "doc_id": rows["doc_id"].to_numpy()[text]}
+
+    return drop_singletons(marked_fingerprints(texts, sign, "key long, doc_id long"))
 
 
 def _rarest_groups(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

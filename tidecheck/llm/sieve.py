@@ -2,12 +2,21 @@
 
 Of the occurrences of a fingerprint in one batch, only the first goes to that fingerprint's
 partition. The others are known to be repeats already and are scattered, so no partition gets hot.
+
+Where a row goes thus depends on the rows before it. When an executor is lost, some partitions have
+read a task's first attempt and the others read its second, and a row that changed sides in between
+would be lost or doubled. So a task sorts its documents first, however they arrive.
 """
 
+from collections.abc import Callable, Iterator, Mapping
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecheck.llm.batches import in_parts
+
 _ALONE, _FIRST, _AGAIN = range(3)
 
 
@@ -16,13 +25,34 @@ def mark_repeats(keys: np.ndarray) -> np.ndarray:
     order = np.argsort(keys)
     again = np.flatnonzero(np.diff(keys[order]) == 0)
     seen = np.full(len(keys), _ALONE, np.int8)
-    seen[order[again]] = _FIRST
-    seen[order[again + 1]] = _AGAIN
+    seen[order[again]] = seen[order[again + 1]] = _AGAIN
+    # How the fast sort breaks ties depends on the processor, so it must not choose the first.
+    repeats = np.flatnonzero(seen == _AGAIN)
+    seen[repeats[np.unique(keys[repeats], return_index=True)[1]]] = _FIRST
     return seen
 
 
+def marked_fingerprints(
+    texts: DataFrame, pick: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """The columns that ``pick`` makes from each ``doc_id`` and ``text``, followed by ``seen``.
+
+    ``texts`` also have their ``text_hash``. ``schema`` includes ``key`` and ``doc_id``.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked = [pick(part) for part in in_parts([batch])]
+            columns = {name: np.concatenate([part[name] for part in picked]) for name in picked[0]}
+            picked.clear()
+            yield pa.record_batch(columns | {"seen": mark_repeats(columns["key"])})
+
+    ordered = texts.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
+    return ordered.mapInArrow(mark, f"{schema}, seen byte")
+
+
 def drop_singletons(rows: DataFrame) -> DataFrame:
-    """Of rows with ``key``, ``doc_id`` and ``seen``, those whose key another row has too."""
+    """Of ``marked_fingerprints``, those whose ``key`` another row has too."""
     seen = F.col("seen")
     meeting = Window.partitionBy("key", F.when(seen == _AGAIN, F.col("doc_id")))
     is_shared = (F.count("*").over(meeting) > 1) | (seen != _ALONE)

@@ -34,11 +34,10 @@ from tidecheck.llm.batches import (
     in_parts,
     merge_spans,
     owners,
-    parts,
     ranges,
 )
 from tidecheck.llm.columns import WORD, let, text_hash, with_notes
-from tidecheck.llm.sieve import drop_singletons, mark_repeats
+from tidecheck.llm.sieve import drop_singletons, marked_fingerprints
 from tidecheck.sources.scratch import Workspace, releasing_shuffles, stage
 
 # Twice as many prefixes of one length can be crowded, which bounds what is broadcast about them.
@@ -94,20 +93,15 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 def _repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
     """Each ``doc_id`` that has ``anchors`` which occur twice, with their positions in it."""
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for part in parts(batch["text"]):
-                words = Words(batch["text"][part])
-                starts, keys = _anchors(words, window)
-                text = words.text_of(starts)
-                ids = batch["doc_id"][part].to_numpy()
-                found.append((keys, ids[text], starts - words.bounds[text]))
-            keys, ids, starts = map(np.concatenate, zip(*found))
-            columns = [keys, ids, starts, mark_repeats(keys)]
-            yield pa.record_batch(columns, ["key", "doc_id", "start", "seen"])
-
-    picked = texts.mapInArrow(pick, "key long, doc_id long, start long, seen byte")
+    def pick(rows: pa.RecordBatch) -> dict:
+        words = Words(rows["text"])
+        starts, keys = _anchors(words, window)
+        text = words.text_of(starts)
+        ids = rows["doc_id"].to_numpy()
+        return {"key": keys, "doc_id": ids[text], "start": starts - words.bounds[text]}
+
+    hashed = texts.withColumn("text_hash", text_hash())
+    picked = marked_fingerprints(hashed, pick, "key long, doc_id long, start long")
     return drop_singletons(picked).groupBy("doc_id").agg(F.collect_set("start").alias("anchors"))
 
 
