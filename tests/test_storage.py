@@ -115,6 +115,19 @@ def test_records_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path)
     assert all((row.n, row.text) == (str(row.row_no), "NA") for row in rows)
 
 
+def test_whole_files_are_numbered_without_a_shuffle(spark, tmp_path):
+    counts = [25_000, 0, *range(1, 40)]
+    for number, count in enumerate(counts):
+        records = "".join(f'{n},"two\nlines"\n' for n in range(1, count + 1))
+        (tmp_path / f"{number}.csv").write_text("n,depth.m\n" + records)
+    numbered = scan_csv(spark, str(tmp_path))
+    rows = numbered.collect()
+    assert len(rows) == sum(counts)
+    assert all((row.n, row["depth.m"]) == (str(row.row_no), "two\nlines") for row in rows)
+    assert "Exchange" not in plan_of(numbered)
+    assert {row.row_no for row in numbered.where("n = '7'").select("row_no").collect()} == {7}
+
+
 def test_a_site_can_fetch_its_own_report(spark, mixed_dir, tmp_path):
     report = violation_report(spark, mixed_dir, tmp_path)
     path = current_edition(spark, tmp_path, "violation_report").path("report")

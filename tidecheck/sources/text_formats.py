@@ -4,9 +4,13 @@ Spark's defaults trim cells, escape quotes with backslashes and cut times to mil
 difference that remains is that empty text is stored as null.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,22 +69,38 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
 def number_records(scan: DataFrame, whole_files: bool = True) -> DataFrame:
     """Add each record's ``_file``, and its position there from 1 as ``row_no``.
 
-    Apply this directly to a file scan: only there does the order of rows mean something.
+    Apply this directly to a file scan: only there does the order of rows mean something. Whole
+    files are counted by the task that reads them, with no shuffle. Splits are numbered apart, and
+    then shifted by the sizes of the splits before them.
     """
-    located = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_seen"),
-    )
+    located = scan.select("*", F.col("_metadata.file_path").alias("_file"))
     if whole_files:
-        position = F.row_number().over(Window.partitionBy("_file").orderBy("_seen"))
-        numbered = located.withColumn("row_no", position.cast("bigint"))
-    else:
-        numbered = with_position(located, ["_file"], F.col("_split"), ["_seen"], "row_no")
+        return _count_while_reading(located)
+    in_splits = located.withColumns(
+        {"_split": F.col("_metadata.file_block_start"), "_seen": F.monotonically_increasing_id()}
+    )
+    numbered = with_position(in_splits, ["_file"], F.col("_split"), ["_seen"], "row_no")
     return numbered.drop("_split", "_seen")
 
 
+def _count_while_reading(records: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch["_file"]), 0
+            for file, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                numbers = pa.array(seen[file] + 1 + np.arange(stop - start))
+                yield batch[start:stop].append_column("row_no", numbers)
+                seen[file] += stop - start
+                start = stop
+
+    # Within a struct, a header's names pass through whatever characters they hold.
+    cells = F.struct(*map(quoted, records.drop("_file", "row_no").columns)).alias("_cells")
+    packed = records.select(cells, "_file")
+    counted = packed.mapInArrow(count, StructType([*packed.schema]).add("row_no", "long"))
+    return counted.select("_cells.*", "_file", "row_no")
+
+
 def write_csv_by_site(rows: DataFrame, path: str) -> None:
     """Write CSV from which ``read_csv_of_site`` gets one site's rows without reading the rest.
 
