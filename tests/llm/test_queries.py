@@ -66,6 +66,28 @@ def test_report_gives_the_stated_result(spark, small_dir, report):
     assert any(found["n_removed"].to_pylist())
 
 
+def test_line_report_removes_repeats_however_short(spark, tmp_path):
+    passage = " ".join(invented_words(random.Random(10), 60))
+    texts_and_kept = [
+        (passage, passage),
+        (passage, ""),
+        (f"above\n{passage}\nbelow", "above\nbelow"),
+        ("a\nb", "a\nb"),
+        ("c\n\na\n\nb\n\nd", "c\n\n\nd"),
+        ("e\nb\n\na\nf", "e\n\nf"),
+        ("g\nh\ng", "g\nh"),
+    ]
+    folder = corpus_folder(spark, tmp_path, [(n, row[0]) for n, row in enumerate(texts_and_kept)])
+    wanted = [
+        (n, text.count("\n") + 1, removed, brute_force.sha256(kept))
+        for n, ((text, kept), removed) in enumerate(zip(texts_and_kept, [0, 1, 1, 0, 3, 2, 1]))
+    ]
+    assert sorted(bag(queries.repeated_lines(spark, folder))) == wanted
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
+        assert sorted(database.sql(statement("repeated_lines")).fetchall()) == wanted
+
+
 def test_digests_and_components_are_those_of_brute_force(spark, medium_dir):
     texts = column_by_id(medium_dir, "documents", "text")
     items = list(column_by_id(medium_dir, "benchmark", "text").items())

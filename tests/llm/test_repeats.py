@@ -54,6 +54,25 @@ def test_runs_of_lines_are_removed_as_by_brute_force(spark, min_lines):
     assert result.keys() == texts.keys()
 
 
+def test_blank_lines_go_from_within_repeated_runs_of_any_length(spark):
+    rng = random.Random(2)
+    stock = [f"line {n}" for n in range(15)] + ["", "", " \t", "\r"]
+    texts = numbered(rng, ["\n".join(rng.choices(stock, k=rng.randrange(12))) for _ in range(60)])
+    lines = {doc_id: (text or "").split("\n") for doc_id, text in texts.items()}
+    counted = {i: [n for n, line in enumerate(lines[i]) if brute_force.words(line)] for i in lines}
+    seen, wanted = set(), {doc_id: set() for doc_id in texts}
+    for doc_id in sorted(texts):
+        for length in range(1, len(counted[doc_id]) + 1):
+            for numbers in brute_force.windows(counted[doc_id], length):
+                run = tuple(lines[doc_id][n] for n in numbers)
+                if run in seen:
+                    wanted[doc_id].update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
+
+    result = by_id(remove_repeated_lines(documents(spark, texts), min_lines=1))
+    assert {doc_id: set(row["removed_lines"]) for doc_id, row in result.items()} == wanted
+
+
 def test_winnowing_picks_a_line_from_every_window_but_not_every_line(spark):
     text = "\n".join(f"line {n}" for n in range(1000))
     assert 1000 / 7 <= winnow(documents(spark, {1: text}), 7).count() < 1000 / 3

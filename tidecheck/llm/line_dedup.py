@@ -5,6 +5,9 @@ one, so every repeated run of that length is found (Schleimer et al., "Winnowing
 for Document Fingerprinting", 2003). A fingerprint travels with the hashes around it. Where it
 occurs twice, it is extended to the left and right, and each extension is joined with its earliest
 position only, so a line that millions of documents share yields no pairs.
+
+With ``min_lines=1`` every line is a fingerprint, so no repeat is too short to be found. Each is
+then also extended to runs of two lines, which enclose the blank lines of all longer runs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +43,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
 def winnow(docs: DataFrame, window: int) -> DataFrame:
     """One row per ``fingerprint``, with the ``hash`` and ``number`` of the lines ``around`` it."""
+    reach = max(_run_lengths(window))
 
     def described(line: Column, number: Column) -> Column:
         content = F.trim(F.replace(line, F.lit("\r")))
@@ -52,8 +56,8 @@ def winnow(docs: DataFrame, window: int) -> DataFrame:
             return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
 
         def in_context(position: Column) -> Column:
-            first = F.greatest(position - window + 1, F.lit(0))
-            around = F.slice(lines, first + 1, position + window - first)
+            first = F.greatest(position - reach + 1, F.lit(0))
+            around = F.slice(lines, first + 1, position + reach - first)
             return F.struct(lines[position]["hash"].alias("fingerprint"), around.alias("around"))
 
         picked = F.array_distinct(F.transform(positions(F.size(lines) - window + 1), least_from))
@@ -65,11 +69,20 @@ def winnow(docs: DataFrame, window: int) -> DataFrame:
     return hashed.select("doc_id", "text_hash", F.inline(let(lines, fingerprints)))
 
 
+def _run_lengths(window: int) -> list[int]:
+    """The lengths of the runs to compare. Single lines would miss the blank lines between them."""
+    return [1, 2] if window == 1 else [window]
+
+
 def _extend(matches: DataFrame, window: int) -> DataFrame:
     """Extend fingerprints both ways to each ``run`` of full length that they were picked from."""
     around = F.col("around")
-    starts = positions(F.size(around) - window + 1)
-    extensions = F.transform(starts, lambda start: F.slice(around, start + 1, window))
+
+    def runs_of(length: int) -> Column:
+        starts = positions(F.size(around) - length + 1)
+        return F.transform(starts, lambda start: F.slice(around, start + 1, length))
+
+    extensions = F.concat(*map(runs_of, _run_lengths(window)))
     return (
         matches.withColumn("lines", F.explode(extensions))
         .where(F.array_min("lines.hash") == F.col("fingerprint"))

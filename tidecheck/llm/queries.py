@@ -149,10 +149,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove runs of three or more lines that occur earlier, and digest the text that stays."""
+    """Remove every line and run of lines that occurs earlier, and digest the text that stays."""
     n_lines = F.size(F.split(text_or_empty(), "\n")).cast("long")
     docs = _texts(spark, data_dir).withColumn("n_lines", n_lines)
-    return remove_repeated_lines(docs, min_lines=3).select(
+    return remove_repeated_lines(docs, min_lines=1).select(
         "doc_id",
         "n_lines",
         F.size("removed_lines").cast("long").alias("n_removed"),
