@@ -46,7 +46,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occur earlier, and documents that held no more.
+    """Delete every line and run of lines that occurs earlier, and documents that held no more.
 
     Where the documents have ``n_chars``, it becomes the length of the text that is left.
     """

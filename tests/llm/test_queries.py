@@ -189,3 +189,16 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path):
     assert shortened["text"] == "\n".join(lines[6])
     assert shortened["n_chars"] == len(shortened["text"])
     assert result.keys() == set(ids) and all(row["is_lossless"] for row in result.values())
+
+
+def test_pipeline_encodes_short_runs_of_lines_only_once(spark, tmp_path):
+    rng = random.Random(15)
+    passage, left, right, *own = (" ".join(invented_words(rng, 60, 200)) for _ in range(8))
+    first = [own[0], passage, left, right, "w1 w2"]
+    lines = [first, [own[1], passage, own[2]], [left, "", right, own[3]], [own[4], "w1 w2"]]
+    docs = [(n, "\n".join(text)) for n, text in enumerate([*lines, [passage]])]
+    result = by_id(corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, docs)))
+
+    kept = ["\n".join(first), f"{own[1]}\n{own[2]}", own[3], own[4]]
+    found = {doc_id: row["decoded_sha256"] for doc_id, row in result.items()}
+    assert found == dict(enumerate(map(brute_force.sha256, kept)))

@@ -18,7 +18,7 @@ from tidecheck.operators.joins import attach, with_keys
 from tidecheck.sources.scratch import Workspace, releasing_shuffles, stage
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also occurs earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at
