@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.llm.columns import TERM, WORD
+from tidecheck.llm.columns import PHRASE_BREAK, PHRASE_WORD, TERM, WORD
 
 # Working arrays take some twenty times the size of the text, so a batch is worked in parts.
 PART_BYTES = 1 << 20
@@ -21,7 +21,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BELONGS = {
     pattern: bytes(bool(re.match(pattern, chr(byte), re.ASCII)) for byte in range(256))
-    for pattern in (WORD, TERM)
+    for pattern in (WORD, TERM, PHRASE_WORD, PHRASE_BREAK)
 }
 
 
@@ -92,6 +92,17 @@ def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def joined(items: pa.Array, counts: np.ndarray, separator: str | bytes) -> pa.Array:
+    """One text for each consecutive group of these sizes."""
+    groups = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), items)
+    return pc.binary_join(groups, pa.scalar(separator, items.type))
+
+
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The exact sum of the integers in each consecutive group of these sizes."""
+    return np.diff(bounds_of(values)[bounds_of(counts)])
+
+
 class Words:
     """The words, or with ``pattern=TERM`` the terms, of some texts, numbered through.
 
@@ -116,6 +127,11 @@ class Words:
         """The text to which each of these words belongs."""
         return np.searchsorted(self.bounds, words, side="right") - 1
 
+    def following(self, pattern: str) -> np.ndarray:
+        """For each character that fits a pattern, the number of the next word."""
+        marks = np.flatnonzero(np.frombuffer(self._data.translate(_BELONGS[pattern]), bool))
+        return np.searchsorted(self._starts, marks)
+
     def spelled(self, words: np.ndarray) -> pa.Array:
         """The bytes of these words."""
         return self._words_and_gaps.take(2 * words)

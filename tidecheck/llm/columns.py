@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 WORD = r"\S+"
 # A term is a run of digits, small letters and non-ASCII characters, once A to Z are lower-cased.
 TERM = "[a-z0-9\x80-\U0010ffff]+"
+# Within a phrase, a word also ends at these marks and at line breaks, which no phrase crosses.
+PHRASE_BREAK = r"[.,;:!?\n-\r]"
+PHRASE_WORD = r"[^.,;:!?\s]+"
 
 
 def text_or_empty() -> Column:
