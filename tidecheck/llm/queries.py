@@ -1,21 +1,25 @@
 """Each operator applied to the tables of a data folder, as a report with digests for long values.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``, ``quality``,
-``toxic``) and ``benchmark`` (``item_id``, ``text``).
+``toxic``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.llm.alignment import align_tokenizers
 from tidecheck.llm.bpe import encode
+from tidecheck.llm.collocations import best_collocations, count_phrases, score_collocations
 from tidecheck.llm.columns import let, text_or_empty, with_fields, words_of
 from tidecheck.llm.decontamination import find_benchmark_passages
+from tidecheck.llm.html_extraction import extract_main_text
 from tidecheck.llm.jaccard_join import Similarity, near_duplicate_groups
 from tidecheck.llm.language_id import fit_language_models, identify_languages
 from tidecheck.llm.license_scan import scan_licenses
 from tidecheck.llm.line_dedup import remove_repeated_lines
 from tidecheck.llm.quality import fit_log_ratios, judge_quality
 from tidecheck.llm.substring_dedup import remove_repeated_substrings
+from tidecheck.llm.token_pairs import TokenizerFiles
 from tidecheck.llm.toxicity import fit_toxicity_model, score_toxicity
 from tidecheck.llm.training_order import write_training_shards
 from tidecheck.llm.vocabulary import load_ranks
@@ -24,7 +28,7 @@ from tidecheck.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the three tables, with all the columns it has."""
+    """One of the tables, with all the columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -158,3 +162,27 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_lines").cast("long").alias("n_removed"),
         F.sha2(text_or_empty(), 256).alias("kept_sha256"),
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more."""
+    counts = count_phrases(read_corpus_table(spark, data_dir), min_count=100, max_words=5)
+    return best_collocations(score_collocations(counts, explained_percent=100), 2000)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, and how many blocks around it went as repeats or by markup."""
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages)
+    return extracted.select("page_id", "url", "text", n_chars, "n_repeated", "n_marked")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and digest their groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_tokenizers(_texts(spark, data_dir), TokenizerFiles.load(), digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
