@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, by_id, documents, edited, invented_words, numbered
 from tests.support import bag, frame
-from tidecheck.llm.line_dedup import remove_repeated_lines, winnow
+from tidecheck.llm.line_dedup import hash_lines, remove_repeated_lines, winnow
 from tidecheck.llm.substring_dedup import remove_repeated_substrings
 
 
@@ -75,7 +75,19 @@ def test_blank_lines_go_from_within_repeated_runs_of_any_length(spark):
 
 def test_winnowing_picks_a_line_from_every_window_but_not_every_line(spark):
     text = "\n".join(f"line {n}" for n in range(1000))
-    assert 1000 / 7 <= winnow(documents(spark, {1: text}), 7).count() < 1000 / 3
+    assert 1000 / 7 <= winnow(hash_lines(documents(spark, {1: text})), 7).count() < 1000 / 3
+
+
+def test_winnowing_alone_finds_long_runs_whole_and_the_short_path_adds_the_rest(spark):
+    source = [f"line {n}" for n in range(200)]
+    copy = ["own", *source[10:90], "edited", *source[91:94], "", *source[150:152], "x", source[5]]
+    docs = documents(spark, {1: "\n".join(source), 2: "\n".join(copy)})
+    long_lines = [*range(1, 81), 82, 83, 84]
+    for min_lines, short_lines in {3: [], 2: [86, 87], 1: [86, 87, 89]}.items():
+        found = by_id(remove_repeated_lines(docs, min_lines))
+        assert found[2]["long_runs"] == [{"first": 1, "last": 80}, {"first": 82, "last": 84}]
+        assert found[2]["removed_lines"] == long_lines + short_lines
+        assert found[1]["long_runs"] == found[1]["removed_lines"] == []
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_substrings, remove_repeated_lines])

@@ -1,13 +1,14 @@
 """Removing repeated runs of lines, found by winnowing.
 
-Of every ``min_lines`` consecutive line hashes, the least is a fingerprint. Equal runs pick the same
-one, so every repeated run of that length is found (Schleimer et al., "Winnowing: Local Algorithms
-for Document Fingerprinting", 2003). A fingerprint travels with the hashes around it. Where it
-occurs twice, it is extended to the left and right, and each extension is joined with its earliest
-position only, so a line that millions of documents share yields no pairs.
-
-With ``min_lines=1`` every line is a fingerprint, so no repeat is too short to be found. Each is
-then also extended to runs of two lines, which enclose the blank lines of all longer runs.
+1. Of every three consecutive line hashes, the least is a fingerprint. Equal runs pick the same one,
+   so every repeated run of that length is found (Schleimer et al., "Winnowing: Local Algorithms for
+   Document Fingerprinting", 2003).
+2. A fingerprint travels with the hashes around it. Where it occurs twice, it is extended both ways
+   to the windows that it was picked from. Each of these is joined with its earliest position only,
+   so a line that millions of documents share yields no pairs.
+3. A match is extended further through all matches that overlap it, to a maximal run.
+4. Repeats of one or two lines are below winnowing's guarantee, and are looked for among the lines
+   that the long runs leave. None is missed, since no first occurrence lies within a repeated run.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from tidecheck.llm.columns import WORD, let, positions, text_hash, text_or_empty
 from tidecheck.operators.joins import attach, with_keys
 from tidecheck.sources.scratch import Workspace, releasing_shuffles, stage
 
+_LEAST_WINDOW = 3
+_TEXT = ["doc_id", "text_hash"]
+
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also occurs earlier.
@@ -24,88 +28,148 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at
     ``\\n`` and are compared by 64-bit hashes, without carriage returns and outer spaces. Lines
     without a word neither count nor interrupt a run, and go only from within one. Adds
-    ``removed_lines``, the numbers of the deleted lines, from 0.
+    ``removed_lines``, the numbers of the deleted lines from 0, and ``long_runs``, the ``first`` and
+    ``last`` line of each maximal run that winnowing found.
 
     Null texts and those with too few lines stay as they are; a text may become empty. A repeated
     row is no repeat of itself. Different texts under one id are ordered by their hash.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    spark = docs.sparkSession
+    spark, window = docs.sparkSession, max(min_lines, _LEAST_WINDOW)
     with Workspace(spark) as workspace, releasing_shuffles(spark):
-        picked = workspace.stage(winnow(docs.where("doc_id IS NOT NULL"), min_lines))
+        hashed = workspace.stage(hash_lines(docs.where("doc_id IS NOT NULL")))
+        picked = workspace.stage(winnow(hashed, window))
         repeated = picked.groupBy("fingerprint").count().where("count > 1")
-        runs = workspace.stage(_extend(with_keys(picked, repeated, ["fingerprint"]), min_lines))
-        deletions = stage(_later_lines(runs))
+        windows = workspace.stage(_extend(with_keys(picked, repeated, ["fingerprint"]), window))
+        long_runs = workspace.stage(_maximal_runs(_later(windows), window))
+        spans = long_runs.select(*_TEXT, F.inline("runs"), F.lit(True).alias("is_long"))
+        if min_lines < window:
+            short = workspace.stage(_left_over(hashed, long_runs, range(min_lines, window)))
+            spans = spans.unionByName(_later(short), allowMissingColumns=True)
+        deletions = stage(_by_text(spans))
     key = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
     return with_notes(docs, deletions, key, _without_lines)
 
 
-def winnow(docs: DataFrame, window: int) -> DataFrame:
-    """One row per ``fingerprint``, with the ``hash`` and ``number`` of the lines ``around`` it."""
-    reach = max(_run_lengths(window))
+def before_deletion(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the originals from which documents came by losing lines.
+
+    An original must have the document's id and all of its lines. Documents without one get no row.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = docs.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(lines).alias("left"))
+    paired = attach(originals.select("doc_id", "text"), left, ["doc_id"], "inner")
+    return paired.where(F.size(F.array_except("left", lines)) == 0).drop("left")
+
+
+def hash_lines(docs: DataFrame) -> DataFrame:
+    """For each ``doc_id`` and ``text_hash``, the ``hash`` and ``number`` of its ``lines``."""
 
     def described(line: Column, number: Column) -> Column:
         content = F.trim(F.replace(line, F.lit("\r")))
         entry = F.struct(F.xxhash64(content).alias("hash"), number.alias("number"))
         return F.when(line.rlike(WORD), entry)
 
-    def fingerprints(lines: Column) -> Column:
-        def least_from(start: Column) -> Column:
-            hashes = F.slice(lines, start + 1, window)["hash"]
-            return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
+    lines = F.array_compact(F.transform(F.split(text_or_empty(), "\n"), described))
+    return docs.select("doc_id", text_hash().alias("text_hash"), lines.alias("lines"))
+
 
-        def in_context(position: Column) -> Column:
-            first = F.greatest(position - reach + 1, F.lit(0))
-            around = F.slice(lines, first + 1, position + reach - first)
-            return F.struct(lines[position]["hash"].alias("fingerprint"), around.alias("around"))
+def winnow(hashed: DataFrame, window: int) -> DataFrame:
+    """One row per ``fingerprint`` of ``hash_lines``, with the lines ``around`` it from ``at``."""
+    lines = F.col("lines")
 
-        picked = F.array_distinct(F.transform(positions(F.size(lines) - window + 1), least_from))
-        return F.transform(picked, in_context)
+    def least_from(start: Column) -> Column:
+        hashes = F.array(*(lines[start + offset]["hash"] for offset in range(window)))
+        return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
 
-    lines = F.array_compact(F.transform(F.split(text_or_empty(), "\n"), described))
-    # Hashing first keeps Spark from hashing the text again for each of its fingerprints.
-    hashed = docs.select("doc_id", text_hash().alias("text_hash"), "text")
-    return hashed.select("doc_id", "text_hash", F.inline(let(lines, fingerprints)))
+    def in_context(position: Column) -> Column:
+        first = F.greatest(position - window + 1, F.lit(0))
+        around = _part(lines, first, F.least(position + window, F.size(lines)))
+        fingerprint = lines[position]["hash"].alias("fingerprint")
+        return F.struct(fingerprint, first.alias("at"), around.alias("around"))
+
+    picked = F.array_distinct(F.transform(positions(F.size(lines) - window + 1), least_from))
+    return hashed.select(*_TEXT, F.inline(F.transform(picked, in_context)))
 
 
-def _run_lengths(window: int) -> list[int]:
-    """The lengths of the runs to compare. Single lines would miss the blank lines between them."""
-    return [1, 2] if window == 1 else [window]
+def _part(lines: Column, start: Column, stop: Column) -> Column:
+    """Some lines. Unlike ``slice``, this does not copy all lines of a stored array first."""
+    return F.transform(F.sequence(start, stop - 1), lambda position: lines[position])
+
+
+def _run(lines: Column, start: Column, length: int, at: Column | int = 0) -> Column:
+    """The hash of a ``run`` of lines, the ``least`` of theirs, and where it lies in the text."""
+    own = [lines[start + offset] for offset in range(length)]
+    hashes = F.array(*(line["hash"] for line in own))
+    return F.struct(
+        F.xxhash64(hashes).alias("run"),
+        F.array_min(hashes).alias("least"),
+        (start + at).alias("start"),
+        own[0]["number"].alias("first"),
+        own[-1]["number"].alias("last"),
+    )
 
 
 def _extend(matches: DataFrame, window: int) -> DataFrame:
-    """Extend fingerprints both ways to each ``run`` of full length that they were picked from."""
+    """Extend fingerprints both ways, to each window that they were picked from."""
     around = F.col("around")
+    starts = positions(F.size(around) - window + 1)
+    windows = F.transform(starts, lambda start: _run(around, start, window, F.col("at")))
+    extended = matches.select(*_TEXT, "fingerprint", F.inline(windows))
+    return extended.where("least = fingerprint").drop("least", "fingerprint")
 
-    def runs_of(length: int) -> Column:
-        starts = positions(F.size(around) - length + 1)
-        return F.transform(starts, lambda start: F.slice(around, start + 1, length))
 
-    extensions = F.concat(*map(runs_of, _run_lengths(window)))
+def _later(runs: DataFrame) -> DataFrame:
+    """The runs that have an earlier occurrence."""
+    position = F.struct(*_TEXT, "start")
+    seen = runs.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("times"))
+    repeats = attach(runs, seen.where("times > 1"), ["run"], "inner")
+    return repeats.where(position > F.col("earliest")).select(*_TEXT, "start", "first", "last")
+
+
+def _maximal_runs(matches: DataFrame, window: int) -> DataFrame:
+    """Each text's ``runs`` of overlapping windows, from ``start`` to ``stop`` among its lines."""
+    windows = F.col("windows")
+
+    def ends(direction: int) -> Column:
+        def is_apart(own: Column, place: Column) -> Column:
+            distance = F.abs(own["start"] - F.get(windows, place + direction)["start"])
+            return F.coalesce(distance >= window, F.lit(True))
+
+        return F.filter(windows, is_apart)
+
+    def run(opening: Column, closing: Column) -> Column:
+        first, last = opening["first"].alias("first"), closing["last"].alias("last")
+        stop = (closing["start"] + window).alias("stop")
+        return F.struct(opening["start"].alias("start"), stop, first, last)
+
     return (
-        matches.withColumn("lines", F.explode(extensions))
-        .where(F.array_min("lines.hash") == F.col("fingerprint"))
-        .select(
-            F.col("lines.hash").alias("run"),
-            "doc_id",
-            "text_hash",
-            F.array_min("lines.number").alias("first"),
-            F.array_max("lines.number").alias("last"),
-        )
+        matches.groupBy(*_TEXT)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "first", "last"))).alias("windows"))
+        .select(*_TEXT, F.zip_with(ends(-1), ends(1), run).alias("runs"))
     )
 
 
-def _later_lines(runs: DataFrame) -> DataFrame:
-    """For each text, the ``numbers`` of the lines in its runs that have an earlier occurrence."""
-    position = F.struct("doc_id", "text_hash", "first")
-    earliest = runs.groupBy("run").agg(F.min(position).alias("earliest"))
-    return (
-        attach(runs, earliest, ["run"], "inner")
-        .where(position > F.col("earliest"))
-        .withColumn("number", F.explode(F.sequence("first", "last")))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+def _left_over(hashed: DataFrame, long_runs: DataFrame, lengths: range) -> DataFrame:
+    """The short runs that lie within no long one. Pairs enclose the blank lines between two."""
+    lines, runs = F.col("lines"), F.coalesce("runs", F.array())
+
+    def of_length(length: int) -> Column:
+        within = F.transform(runs, lambda run: F.sequence(run["start"], run["stop"] - length))
+        starts = F.array_except(positions(F.size(lines) - length + 1), F.flatten(within))
+        return F.transform(starts, lambda start: _run(lines, start, length))
+
+    short = F.inline(F.concat(*map(of_length, lengths)))
+    return hashed.join(long_runs, _TEXT, "left").select(*_TEXT, short).drop("least")
+
+
+def _by_text(spans: DataFrame) -> DataFrame:
+    """For each text, the ``numbers`` of the lines in these spans, and its ``long_runs``."""
+    numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
+    long_runs = F.collect_set(F.when(F.col("is_long"), F.struct("first", "last")))
+    return spans.groupBy(*_TEXT).agg(
+        F.sort_array(numbers).alias("numbers"), F.sort_array(long_runs).alias("long_runs")
     )
 
 
@@ -115,5 +179,5 @@ def _without_lines(note: Column) -> Column:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     text = F.when(note.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
-    removed = F.coalesce(note["numbers"], F.array())
-    return F.struct(text.alias("text"), removed.alias("removed_lines"))
+    removed, runs = (F.coalesce(note[name], F.array()) for name in ("numbers", "long_runs"))
+    return F.struct(text.alias("text"), removed.alias("removed_lines"), runs.alias("long_runs"))
