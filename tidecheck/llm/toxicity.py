@@ -6,12 +6,15 @@ added to the loss. See Garg et al., "Counterfactual Fairness in Text Classificat
 Robustness" (2019). The model is a sparse logistic regression on the presence of words, word stems
 and word pairs.
 
-Spark extracts and ranks the features of a bounded sample; only the sample's chosen features are
-collected for the fit. Scoring shuffles nothing.
+Features are 64-bit hashes, and all of them take part. The penalty on their weights keeps most at
+zero, so the fit alternates between two steps: the weights of a working set are optimised, and Spark
+sums the loss's gradient for every feature over all examples. Those whose gradient outweighs the
+penalty join the set. When none does, the weights are optimal among all features (Tibshirani et al.,
+"Strong Rules for Discarding Predictors in Lasso-type Problems", 2012). Scoring shuffles nothing.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +31,7 @@ from tidecheck.llm.batches import (
     mix,
     owners,
     per_batch,
+    per_worker,
 )
 from tidecheck.llm.columns import TERM, sample_by_id, with_fields
 from tidecheck.sources.scratch import Workspace, releasing_shuffles
@@ -50,9 +54,13 @@ _STEM_BYTES = 5
 _COUNTERFACTUALS = 2
 # The gain in log-likelihood, in nats, that chance gives to about one feature in 100,000.
 _BEYOND_DOUBT = 10
-# Penalties on the weights' distances from their priors, and on the squares of these.
-_SPARSITY, _SHRINKAGE = 0.5, 0.01
-_SWEEPS = 40
+# Penalties on the weights' distances from their priors, and on the squares of these. With the first
+# at 1, a single label cannot move a weight.
+SPARSITY, SHRINKAGE = 1.0, 0.01
+# The fit ends when no gradient is further than this from what the penalties allow.
+TOLERANCE = 0.01
+# The steepest features join the working set first: this many in a pass, or as many as it has.
+_JOINING = 1000
 
 
 @dataclass(frozen=True)
@@ -82,47 +90,57 @@ def fit_toxicity_model(
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
-    max_features: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     ``fairness`` weighs the penalty on counterfactuals; 0 gives a plain classifier. The model is
-    fitted on a repeatable sample of at most ``max_examples`` labelled ids, and on the
-    ``max_features`` features that tell most about their labels. Null labels are ignored, and of
-    conflicting ones toxic wins. Without any example, all scores are just under one half.
+    fitted on a repeatable sample of at most ``max_examples`` labelled ids, which also bounds its
+    size. Null labels are ignored, and of conflicting ones toxic wins. Without any example, all
+    scores are just under one half.
     """
     spark = docs.sparkSession
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     sample = F.broadcast(sample_by_id(verdicts.dropna(), max_examples))
     joined = docs.select("doc_id", "text").join(sample, "doc_id")
     with Workspace(spark) as workspace, releasing_shuffles(spark):
-        examples = workspace.stage(
-            joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        )
-        features, priors = _telling_features(examples, max_features)
-        encoded = _encode_examples(examples, features, identity_terms).toArrow().sort_by("doc_id")
-    weights, bias = _fit(encoded, priors, fairness)
-    used = np.flatnonzero(weights)
-    used = used[np.argsort(features[used])]
-    return ToxicityModel(features[used], weights[used], bias)
+        labelled = joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        examples = workspace.stage(_with_versions(labelled, identity_terms))
+        features, priors = _priors(examples)
+        weights = priors.copy()
+        while True:
+            encoded = _encode_examples(examples, features).toArrow().sort_by("doc_id")
+            bias = _fit(encoded, weights, priors, fairness)
+            used = np.flatnonzero(weights)
+            used = used[np.argsort(features[used])]
+            model = ToxicityModel(features[used], weights[used], bias)
+            steep = _steepest_features(examples, model, fairness, 2 * len(features) + _JOINING)
+            joining = steep[~np.isin(steep, features)][: max(len(features), _JOINING)]
+            if not len(joining):
+                return model
+            features = np.concatenate([features, joining])
+            weights, priors = (np.pad(values, (0, len(joining))) for values in (weights, priors))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1. A null or empty text gets the score of the bias alone."""
+    shared = per_worker(docs.sparkSession, lambda known: known, model)
 
     def scored(texts: pa.Array) -> dict:
-        text, feature = _present(texts, model.features)
-        logits = model.bias + np.bincount(text, model.weights[feature], len(texts))
-        return {"toxicity": _sigmoid(logits)}
+        return {"toxicity": _sigmoid(_logits(texts, shared()))}
 
     return with_fields(docs, per_batch(scored, "toxicity double", "text"))
 
 
+def _logits(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    text, feature = _present(texts, model.features)
+    return model.bias + np.bincount(text, model.weights[feature], len(texts))
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, stem and word pair."""
     words = Words(texts, TERM)
     text, hashes = owners(words.counts), words.hashes()
@@ -133,82 +151,126 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the number of one of these features that it has, sorted."""
-    text, hashes = _features(texts)
+    text, hashes = text_features(texts)
     order = np.argsort(features)
     held, places = find(features[order], hashes)
     pairs = np.unique(text[held] << 32 | order[places])
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _telling_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of several examples, by falling G-statistic, and a prior weight for each.
+def _with_versions(examples: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """Add ``counterfactuals``: the rewritten texts of an example that mentions a group."""
+    terms = pa.array([term for group in groups for term in group], pa.string())
+    identities = np.sort(Words(terms, TERM).hashes())
+
+    def rewritten(texts: pa.Array) -> dict:
+        words, others = Words(texts, TERM), [[] for _ in texts]
+        for row in np.unique(words.text_of(find(identities, words.hashes())[0])).tolist():
+            text = texts[row].as_py()
+            turns = range(len(text), len(text) + _COUNTERFACTUALS)
+            others[row] = [swap_identities(text, groups, turn) for turn in turns]
+        return {"counterfactuals": pa.array(others, pa.list_(pa.string()))}
+
+    return with_fields(examples, per_batch(rewritten, "counterfactuals array<string>", "text"))
 
-    That is its naive Bayes weight if it marks toxic examples beyond doubt, and otherwise zero.
-    Without it, the fit would leave out every insult that only occurs along with others.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_by_feature(
+    examples: DataFrame, weigh: Callable[[pa.RecordBatch], tuple[pa.Array, Mapping]], *names: str
+) -> DataFrame:
+    """For every ``feature``, sums over the texts that have it. ``weigh`` gives texts and terms."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches):
-            text, feature = _features(rows["text"])
-            toxic = np.asarray(rows["toxic"], np.int64)[text]
-            pairs = pa.table({"feature": feature, "text": text, "toxic": toxic})
-            distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
-            groups = distinct.group_by("feature", use_threads=False)
-            yield from groups.aggregate([("toxic", "sum"), ("toxic", "count")]).to_batches()
+            texts, terms = weigh(rows)
+            text, hashes = text_features(texts)
+            coded = pa.array(hashes).dictionary_encode()
+            pairs = np.sort(text << 32 | coded.indices.to_numpy())
+            text, feature = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+            sums = {name: np.bincount(feature, terms[name][text]).astype(float) for name in names}
+            yield pa.record_batch({"feature": coded.dictionary, **sums})
+
+    schema = ", ".join(["feature long", *(f"{name} double" for name in names)])
+    totals = (F.sum(name).alias(name) for name in names)
+    return examples.mapInArrow(partial_sums, schema).groupBy("feature").agg(*totals)
+
+
+def _steepest_features(
+    examples: DataFrame, model: ToxicityModel, fairness: float, most: int
+) -> np.ndarray:
+    """The first features along which the loss falls faster than the penalty rises."""
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    def slopes(rows: pa.RecordBatch) -> tuple[pa.Array, dict]:
+        source = owners(rows["counterfactuals"].value_lengths().to_numpy())
+        texts = pa.concat_arrays([rows["text"], rows["counterfactuals"].flatten()])
+        own, swapped = np.split(_logits(texts, shared.value), [len(rows)])
+        pulls = 2 * fairness * (swapped - own[source])
+        errors = _sigmoid(own) - np.asarray(rows["toxic"]) - np.bincount(source, pulls, len(rows))
+        return texts, {"slope": np.concatenate([errors, pulls])}
+
+    # Rounding keeps the order of summation from deciding between features of equal slope.
+    steepness = F.round(F.abs("slope"), 6)
+    steep = _sum_by_feature(examples, slopes, "slope").where(steepness > SPARSITY + TOLERANCE)
+    return steep.orderBy(steepness.desc(), "feature").limit(most).toArrow()["feature"].to_numpy()
+
+
+def _priors(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that mark toxic examples beyond doubt, and their naive Bayes weights.
+
+    All others have the prior zero. Without priors, the fit would leave out every insult that only
+    occurs along with others.
+    """
+
+    def counts(rows: pa.RecordBatch) -> tuple[pa.Array, dict]:
+        return rows["text"], {"toxic": np.asarray(rows["toxic"], float), "all": np.ones(len(rows))}
 
     def fit_of(toxic: Column, count: Column) -> Column:
         """The log-likelihood of some examples' labels under their own toxic share."""
         return sum(F.when(n > 0, n * F.log(n / count)).otherwise(0) for n in (toxic, count - toxic))
 
     all_toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    toxic, having = F.sum("toxic_sum"), F.sum("toxic_count")
+    toxic, having = F.col("toxic"), F.col("all")
     apart = fit_of(toxic, having) + fit_of(all_toxic - toxic, total - having)
     gain = apart - fit_of(F.lit(all_toxic), F.lit(total))
     base_rate = (all_toxic + 0.5) / (total + 1)
     ratio = (toxic / base_rate + 1) / ((having - toxic) / (1 - base_rate) + 1)
-    prior = F.when((gain > _BEYOND_DOUBT) & (ratio > 1), F.log(ratio)).otherwise(0.0)
-    ranked = (
-        examples.mapInArrow(count, "feature long, toxic_sum long, toxic_count long")
-        .groupBy("feature")
-        .agg(having.alias("examples"), gain.alias("gain"), prior.alias("prior"))
-        .where("examples > 1")
-        .orderBy(F.desc("gain"), "feature")
-        .limit(most)
+    marking = (
+        _sum_by_feature(examples, counts, "toxic", "all")
+        .where((gain > _BEYOND_DOUBT) & (ratio > 1))
+        .select("feature", F.log(ratio).alias("prior"))
         .toArrow()
+        .sort_by("feature")
     )
-    return ranked["feature"].to_numpy(), ranked["prior"].to_numpy()
+    return marking["feature"].to_numpy(), marking["prior"].to_numpy()
 
 
-def _encode_examples(
-    examples: DataFrame, features: np.ndarray, groups: Sequence[Sequence[str]]
-) -> DataFrame:
+def _encode_examples(examples: DataFrame, features: np.ndarray) -> DataFrame:
     """For each example, the features ``present``, and those its counterfactuals gain or lose.
 
-    A change is written as the number of the counterfactual times that of the features, plus the
-    feature's number.
+    A change is written as the feature's number times the number of counterfactuals, plus that of
+    the counterfactual.
     """
-    terms = pa.array([term for group in groups for term in group], pa.string())
-    identities = np.sort(Words(terms, TERM).hashes())
+    shared = examples.sparkSession.sparkContext.broadcast(features)
 
     def feature_sets(texts: pa.Array) -> list[np.ndarray]:
-        text, feature = _present(texts, features)
+        text, feature = _present(texts, shared.value)
         return np.split(feature, np.searchsorted(text, np.arange(1, len(texts))))
 
-    def encoded(texts: pa.Array) -> dict:
-        present, words = feature_sets(texts), Words(texts, TERM)
-        gained, lost = ([[] for _ in present] for _ in range(2))
-        for row in np.unique(words.text_of(find(identities, words.hashes())[0])).tolist():
-            text = texts[row].as_py()
-            turns = range(len(text), len(text) + _COUNTERFACTUALS)
-            swapped = [swap_identities(text, groups, turn) for turn in turns]
-            for n, other in enumerate(feature_sets(pa.array(swapped))):
-                gained[row] += (n * len(features) + np.setdiff1d(other, present[row])).tolist()
-                lost[row] += (n * len(features) + np.setdiff1d(present[row], other)).tolist()
-        lists = {"present": present, "gained": gained, "lost": lost}
-        return {name: pa.array(values, pa.list_(pa.int32())) for name, values in lists.items()}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_parts(batches):
+            present, swapped = feature_sets(rows["text"]), rows["counterfactuals"]
+            gained, lost = ([[] for _ in present] for _ in range(2))
+            sources = owners(swapped.value_lengths().to_numpy())
+            for n, (row, other) in enumerate(zip(sources, feature_sets(swapped.flatten()))):
+                turn, own = n % _COUNTERFACTUALS, present[row]
+                gained[row] += (_COUNTERFACTUALS * np.setdiff1d(other, own) + turn).tolist()
+                lost[row] += (_COUNTERFACTUALS * np.setdiff1d(own, other) + turn).tolist()
+            lists = (pa.array(values, pa.list_(pa.int32())) for values in (present, gained, lost))
+            yield pa.record_batch([rows["doc_id"].cast(pa.int64()), rows["toxic"], *lists], names)
 
-    schema = "present array<int>, gained array<int>, lost array<int>"
-    return with_fields(examples, per_batch(encoded, schema, "text")).drop("text")
+    names = ["doc_id", "toxic", "present", "gained", "lost"]
+    schema = "doc_id long, toxic boolean, present array<int>, gained array<int>, lost array<int>"
+    return examples.mapInArrow(encode, schema)
 
 
 def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,36 +283,52 @@ def _by_feature(feature: np.ndarray, values: np.ndarray, count: int) -> list[np.
     return np.split(values[np.argsort(feature, kind="stable")], bounds[1:-1])
 
 
-def _fit(examples: pa.Table, priors: np.ndarray, fairness: float) -> tuple[np.ndarray, float]:
-    """Minimise log loss, counterfactual gaps and distance from the priors, a weight at a time."""
+def _fit(examples: pa.Table, weights: np.ndarray, priors: np.ndarray, fairness: float) -> float:
+    """Minimise log loss, counterfactual gaps and distance from the priors, a weight at a time.
+
+    Changes the ``weights`` in place, and returns the bias.
+    """
     count, toxic = len(priors), examples["toxic"].to_numpy().astype(float)
     row, feature = _entries(examples["present"])
-    holders = _by_feature(feature, row, count)
     (gainer, gained), (loser, lost) = _entries(examples["gained"]), _entries(examples["lost"])
-    turn, changed = np.divmod(np.concatenate([gained, lost]), max(count, 1))
-    pairs = _by_feature(changed, np.concatenate([gainer, loser]) * _COUNTERFACTUALS + turn, count)
-    signs = _by_feature(changed, np.repeat([1.0, -1.0], [len(gained), len(lost)]), count)
+    changed, turn = np.divmod(np.concatenate([gained, lost]), _COUNTERFACTUALS)
+    pair = np.concatenate([gainer, loser]) * _COUNTERFACTUALS + turn
+    sign = np.repeat([1.0, -1.0], [len(gained), len(lost)])
+    holders = _by_feature(feature, row, count)
+    pairs, signs = (_by_feature(changed, values, count) for values in (pair, sign))
 
-    weights, gaps = np.zeros(count), np.zeros(_COUNTERFACTUALS * len(toxic))
     # One imagined example, a little more clean than toxic, keeps the bias finite.
     imagined = 0.49
     bias = np.log((toxic.sum() + imagined) / (len(toxic) - toxic.sum() + 1 - imagined))
-    logits = np.full(len(toxic), bias)
-    for _ in range(_SWEEPS):
-        for j in range(count):
-            predicted = _sigmoid(logits[holders[j]])
-            offset = weights[j] - priors[j]
-            slope = (predicted - toxic[holders[j]]).sum() + _SHRINKAGE * offset
-            slope += 2 * fairness * signs[j] @ gaps[pairs[j]]
-            curvature = predicted @ (1 - predicted) + _SHRINKAGE + 2 * fairness * len(pairs[j])
-            offset -= slope / curvature
-            aim = priors[j] + np.sign(offset) * max(abs(offset) - _SPARSITY / curvature, 0)
-            if step := min(max(aim - weights[j], -1), 1):
-                weights[j] += step
-                logits[holders[j]] += step
-                gaps[pairs[j]] += step * signs[j]
+    logits = bias + np.bincount(row, weights[feature], len(toxic))
+    gaps = np.bincount(pair, sign * weights[changed], _COUNTERFACTUALS * len(toxic)).astype(float)
+
+    def improve(j: int) -> bool:
+        """Move a weight towards its optimum, unless it is there."""
+        predicted, offset = _sigmoid(logits[holders[j]]), weights[j] - priors[j]
+        slope = (predicted - toxic[holders[j]]).sum() + SHRINKAGE * offset
+        slope += 2 * fairness * signs[j] @ gaps[pairs[j]]
+        excess = abs(slope + SPARSITY * np.sign(offset)) if offset else abs(slope) - SPARSITY
+        if excess <= TOLERANCE:
+            return False
+        curvature = predicted @ (1 - predicted) + SHRINKAGE + 2 * fairness * len(pairs[j])
+        offset -= slope / curvature
+        aim = priors[j] + np.sign(offset) * max(abs(offset) - SPARSITY / curvature, 0)
+        aim = min(max(aim, weights[j] - 1), weights[j] + 1)
+        logits[holders[j]] += aim - weights[j]
+        gaps[pairs[j]] += (aim - weights[j]) * signs[j]
+        weights[j] = aim
+        return True
+
+    # Weights that have settled are left alone until all have; then every one is looked at again.
+    moving = everything = range(count)
+    while True:
         predicted = _sigmoid(np.append(logits, bias))
         slope = predicted.sum() - toxic.sum() - imagined
         step = np.clip(-slope / (predicted @ (1 - predicted)), -1, 1)
-        bias, logits = bias + step, logits + step
-    return weights, float(bias)
+        bias += step
+        logits += step
+        moved = [j for j in moving if improve(j)]
+        if moving is everything and not moved and abs(slope) <= TOLERANCE:
+            return float(bias)
+        moving = moved or everything
