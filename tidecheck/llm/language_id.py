@@ -6,7 +6,7 @@ words of each language, so the iterations read that table and not the corpus. Sc
 nothing, and works out each distinct word of a batch once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,6 @@ from tidecheck.llm.batches import (
     owners,
     per_batch,
     per_worker,
-    ranges,
 )
 from tidecheck.llm.columns import with_fields
 from tidecheck.llm.lattice import PieceLattice
@@ -31,8 +30,6 @@ from tidecheck.sources.scratch import Workspace, releasing_shuffles
 UNDETERMINED = "und"
 # A model is broadcast, so its size is checked: languages times pieces.
 _MOST_PROBABILITIES = 1 << 24
-# Text without spaces is worked in runs of this many bytes; no piece spans two runs.
-_LONGEST_WORD = 1024
 _PART_BYTES = 4 << 20
 # Each model is mixed with the mean of all models and with the uniform one, in these shares.
 _COMMON_SHARE, _UNIFORM_SHARE = 0.02, 0.001
@@ -47,15 +44,16 @@ class LanguageModels:
     probabilities: np.ndarray
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space; returns the words and the bounds of each text among them."""
+def _words(texts: pa.Array, lattice: PieceLattice) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, and the bounds of each text among them.
+
+    Texts are cut before the spaces that no piece can span, so no segmentation is lost.
+    """
     data, offsets = bytes_and_offsets(pc.ascii_lower(texts))
-    is_cut = np.append(data == ord(" "), True)
+    spaces, is_cut = np.flatnonzero(data == ord(" ")), np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = ~lattice.precedes_space[data[spaces - 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    further = (np.diff(cuts) - 1) // _LONGEST_WORD
-    is_cut[np.repeat(cuts[:-1], further) + _LONGEST_WORD * ranges(1, further)] = True
-    cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
@@ -67,7 +65,7 @@ def fit_language_models(
     pieces = max(ranks.values()) + 1
     lattice = per_worker(spark, PieceLattice, ranks)
     with Workspace(spark) as workspace, releasing_shuffles(spark):
-        words = workspace.stage(_word_counts(labelled))
+        words = workspace.stage(_word_counts(labelled, lattice))
         most = _MOST_PROBABILITIES // pieces
         languages = sorted(row.lang for row in words.select("lang").distinct().take(most + 1))
         if len(languages) > most:
@@ -98,7 +96,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         best, score = np.full(len(texts), len(probabilities)), np.zeros(len(texts))
         if len(probabilities):
             has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
-            totals = _log_likelihoods(texts, lattice, probabilities)[:, has_letter]
+            totals = log_likelihoods(texts, lattice, probabilities)[:, has_letter]
             best[has_letter] = totals.argmax(axis=0)
             score[has_letter] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         return {"lang_pred": names.take(best), "lang_score": score.round(6)}
@@ -108,21 +106,22 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(docs, per_batch(identified, schema, "text", size))
 
 
-def _log_likelihoods(texts: pa.Array, lattice: PieceLattice, table: np.ndarray) -> np.ndarray:
-    words, bounds = _words(texts)
+def log_likelihoods(texts: pa.Array, lattice: PieceLattice, table: np.ndarray) -> np.ndarray:
+    """For each model of the table and each text, the log of the sum over its segmentations."""
+    words, bounds = _words(texts, lattice)
     coded = words.dictionary_encode()
     text, word = owners(np.diff(bounds)), coded.indices.to_numpy()
     by_word = lattice.log_likelihoods(coded.dictionary, table)
     return np.array([np.bincount(text, model[word], len(texts)) for model in by_word], float)
 
 
-def _word_counts(labelled: DataFrame) -> DataFrame:
+def _word_counts(labelled: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
     """The ``frequency`` of each ``word`` in each ``lang``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches, size=_PART_BYTES):
             for lang in rows["lang"].unique():
-                words, _ = _words(rows["text"].filter(pc.equal(rows["lang"], lang)))
+                words, _ = _words(rows["text"].filter(pc.equal(rows["lang"], lang)), lattice())
                 distinct, counts = words.value_counts().flatten()
                 columns = [pa.repeat(lang, len(counts)), distinct, counts]
                 yield pa.record_batch(columns, ["lang", "word", "frequency"])

@@ -1,5 +1,10 @@
-"""Summing over all ways to cut words into the pieces of a vocabulary, for many words in step."""
+"""Summing over all ways to cut words into the pieces of a vocabulary, for many words in step.
 
+A very long word, such as a text without spaces, is worked as many stretches in step instead. Both
+ways give the full sum.
+"""
+
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,6 +15,10 @@ from tidecheck.llm.batches import bytes_and_offsets
 
 # Words times models that are worked at a time; their arrays then stay in the processor's cache.
 _BLOCK_CELLS = 1 << 16
+# Words of more bytes than this are worked one by one.
+_LONG_WORD = 1024
+# What a table of pieces has where there is none, and beyond the end of the word.
+_NO_PIECE, _FILLER = -1, -2
 
 
 class _Step(NamedTuple):
@@ -43,6 +52,9 @@ class PieceLattice:
         counts = np.bitwise_count(self._bits)
         self._before = np.cumsum(counts, dtype=np.int64) - counts
         self._piece = np.array([ranks.get(path, -1) for path in nodes])
+        # Whether some piece has a space after a byte.
+        self.precedes_space = np.zeros(256, bool)
+        self.precedes_space[[path[-2] for path in nodes if path[1:].endswith(b" ")]] = True
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         """For each model and word, the log of the summed probability of all its segmentations."""
@@ -52,6 +64,9 @@ class PieceLattice:
             for step in steps:
                 total[:, : step.growth.shape[1]] += np.log(step.growth)
             result[:, block] = total
+        for word, starting in self._long_words(words):
+            ending = _by_end(starting)
+            result[:, word] = [_log_prefixes(ending, model)[-1] for model in probabilities]
         return result
 
     def expected_counts(
@@ -72,13 +87,41 @@ class PieceLattice:
                 starts, firsts = np.unique(step.start, return_index=True)
                 for start, first, stop in zip(starts, firsts, [*firsts[1:], len(uses)]):
                     borders[start][step.word[first:stop]] += uses[first:stop]
+        for word, starting in self._long_words(words):
+            before = _log_prefixes(_by_end(starting), probabilities)
+            after = _log_prefixes(starting[::-1], probabilities)[::-1]
+            for length, pieces in enumerate(starting.T, 1):
+                starts = np.flatnonzero(pieces >= 0)
+                around = np.exp(before[starts] + after[starts + length] - before[-1])
+                uses = frequencies[word] * around * probabilities[pieces[starts]]
+                np.add.at(counts, pieces[starts], uses)
         return counts
 
+    def _descend(self, node: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these nodes of the trie have a child for their byte, and these children."""
+        slot = node << 2 | byte >> 6
+        bits = self._bits[slot] << (63 - (byte & 63))
+        alive = np.flatnonzero(bits.view(np.int64) < 0)
+        return alive, self._before[slot[alive]] + np.bitwise_count(bits[alive])
+
+    def _long_words(self, words: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """Each long word's number, and a table of its pieces by start and by length less one."""
+        data, offsets = bytes_and_offsets(words)
+        for word in np.flatnonzero(np.diff(offsets) > _LONG_WORD).tolist():
+            text, columns = data[offsets[word] : offsets[word + 1]], []
+            starts, node = np.arange(len(text)), np.zeros(len(text), np.int64)
+            while fitting := np.searchsorted(starts, len(text) - len(columns)):
+                alive, node = self._descend(node[:fitting], text[starts[:fitting] + len(columns)])
+                starts = starts[alive]
+                columns.append(np.full(len(text), _NO_PIECE, np.int32))
+                columns[-1][starts] = self._piece[node]
+            yield word, np.stack(columns, axis=1)
+
     def _blocks(self, words: pa.Array, probabilities: np.ndarray) -> Iterator[tuple]:
-        """Groups of non-empty words, longest first, each with its forward pass."""
+        """Groups of the other words, none empty and the longest first, with their forward pass."""
         data, offsets = bytes_and_offsets(words)
         lengths = np.diff(offsets)
-        order = np.argsort(-lengths, kind="stable")
+        order = np.argsort(-lengths, kind="stable")[np.count_nonzero(lengths > _LONG_WORD) :]
         size = max(1, _BLOCK_CELLS // max(len(probabilities), 4))
         for first in range(0, len(order), size):
             block = order[first : first + size]
@@ -98,11 +141,7 @@ class PieceLattice:
             node = np.concatenate([node, np.zeros(count, np.int64)])
             behind = np.concatenate([behind, np.ones((len(probabilities), count))], axis=1)
 
-            byte = data[offsets[word] + position]
-            slot = node << 2 | byte >> 6
-            bits = self._bits[slot] << (63 - (byte & 63))
-            alive = np.flatnonzero(bits.view(np.int64) < 0)
-            node = self._before[slot[alive]] + np.bitwise_count(bits[alive])
+            alive, node = self._descend(node, data[offsets[word] + position])
             piece = self._piece[node]
 
             ends, piece = alive[piece >= 0], piece[piece >= 0]
@@ -115,3 +154,38 @@ class PieceLattice:
             alive, node = alive[goes_on], node[goes_on]
             word, start = word[alive], start[alive]
             behind = behind.take(alive, axis=1) / growth.take(word, axis=1)
+
+
+def _by_end(starting: np.ndarray) -> np.ndarray:
+    """A table of pieces by their first byte, rearranged by their last."""
+    return np.stack([np.roll(pieces, shift) for shift, pieces in enumerate(starting.T)], axis=1)
+
+
+def _log_prefixes(ending: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """The log of the summed probability of each prefix of a word, from its pieces by last byte.
+
+    The forward algorithm is linear in the sums of the last few prefixes. So all stretches of the
+    word first find out, in step, how they transform these. Chaining that gives the sums with which
+    each stretch truly begins, and then all are walked again.
+    """
+    size, longest = ending.shape
+    side = math.isqrt(size) + 1
+    filled = np.pad(ending, [(0, side * side - size), (0, 0)], constant_values=_FILLER)
+    steps = filled.reshape(side, side, longest).swapaxes(0, 1)
+    table = np.append(probabilities, [1.0, 0.0])
+
+    def walk(recent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        growth = np.empty((side, side))
+        for step, pieces in enumerate(steps):
+            newest = table[pieces][:, None] @ recent
+            growth[:, step] = newest.sum(axis=(1, 2))
+            recent = np.concatenate([newest, recent[:, :-1]], axis=1) / growth[:, step, None, None]
+        return recent, growth
+
+    transfers, _ = walk(np.tile(np.eye(longest), (side, 1, 1)))
+    beginnings = [np.eye(longest, 1)]
+    for transfer in transfers[:-1]:
+        recent = transfer @ beginnings[-1]
+        beginnings.append(recent / recent[0])
+    _, growth = walk(np.array(beginnings))
+    return np.append(0.0, np.cumsum(np.log(growth.ravel()[:size])))
