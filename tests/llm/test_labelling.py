@@ -7,16 +7,26 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, invented_words, numbered
 from tests.support import frame, plan_of
-from tidecheck.llm.language_id import fit_language_models, identify_languages
+from tidecheck.llm.language_id import fit_language_models, identify_languages, log_likelihoods
 from tidecheck.llm.lattice import PieceLattice
 from tidecheck.llm.license_scan import scan_licenses
-from tidecheck.llm.license_templates import TEMPLATES, Template
+from tidecheck.llm.license_templates import TEMPLATES, Template, templates_of_texts
+from tidecheck.llm.license_texts import TEXTS
 from tidecheck.llm.quality import fit_log_ratios, judge_quality
-from tidecheck.llm.toxicity import fit_toxicity_model, score_toxicity, swap_identities
+from tidecheck.llm.toxicity import (
+    SHRINKAGE,
+    SPARSITY,
+    TOLERANCE,
+    fit_toxicity_model,
+    score_toxicity,
+    swap_identities,
+    text_features,
+)
 from tidecheck.llm.vocabulary import load_ranks
 
 BASE_PHRASES = {
@@ -64,13 +74,52 @@ def test_notices_may_be_reworded_but_need_their_key_phrases(spark):
     found = {i: row["licenses"] for i, row in by_id(scan_licenses(documents(spark, texts))).items()}
     for n, template in enumerate(TEMPLATES):
         notices = {(one["label"], one["start"], one["score"]) for one in found[n]}
-        assert notices == {(template.label, 2, 1)}
+        assert (template.label, 2, 1) in notices
+        # A wording may also hold the name of its licence, or of that licence's family.
+        assert all(f"{template.label}-".startswith(f"{label}-") for label, *_ in notices)
     assert [(one["label"], 0.6 < one["score"] < 1) for one in found[-1]] == [("gpl-3", True)]
     assert found[-2] == found[-3] == found[-4] == []
     with pytest.raises(ValueError, match="key phrases"):
         Template("vague", "no brackets here")
 
 
+def labels_of(spark, texts: list[str], templates=TEMPLATES) -> list[set[str]]:
+    found = by_id(scan_licenses(documents(spark, dict(enumerate(texts))), templates))
+    return [{notice["label"] for notice in found[n]["licenses"]} for n in range(len(texts))]
+
+
+def test_names_identifiers_and_whole_texts_get_their_own_labels(spark):
+    wanted = {
+        "// SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
+        "# SPDX-License-Identifier: LGPL-2.1": {"lgpl-2.1"},
+        "SPDX-License-Identifier: AGPL-3.0-only": {"agpl-3"},
+        "SPDX-License-Identifier: MPL-2.0": {"mpl-2"},
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"mit", "apache-2"},
+        "MIT License": {"mit"},
+        "GNU General Public License v3.0": {"gpl-3"},
+        "It is GPLv2+.": {"gpl-2"},
+        "Creative Commons Attribution 3.0": {"cc-by"},
+        "Creative Commons Attribution-NonCommercial-NoDerivs": {"cc-by-nc-nd"},
+        "CC BY-NC-ND": {"cc-by-nc", "cc-by-nc-nd"},
+        "CC BY-NC-SA": {"cc-by-nc", "cc-by-nc-sa"},
+        "Sent in cc by mail mit zlib to the ISC": set(),
+    }
+    wanted |= {text: {label, label[:3]} & {*TEXTS, "bsd"} for label, text in TEXTS.items()}
+    assert labels_of(spark, list(wanted)) == list(wanted.values())
+
+
+def test_supplied_texts_are_recognised_from_an_edited_excerpt(spark):
+    rng = random.Random(14)
+    disclaimer, family, *own = (invented_words(rng, 150) for _ in range(5))
+    parts = {"kelp-1": [family, own[0]], "kelp-2": [family, own[1]], "reef": [own[2]]}
+    texts = {label: " ".join(sum(words, []) + disclaimer) for label, words in parts.items()}
+    excerpts = [own[1][40:70] + ["inserted"] + own[1][71:120], family[:60], disclaimer[30:]]
+    excerpts += [own[2][50:100], own[2][::-1], own[2][:8]]
+    quoted = ["Some words.\n * " + "\n * ".join(words).upper() for words in excerpts]
+    found = labels_of(spark, quoted, templates_of_texts(texts))
+    assert found == [{"kelp-2"}, {"kelp"}, set(), {"reef"}, set(), set()]
+
+
 def test_base_statistics_are_those_of_brute_force(spark):
     rng = random.Random(9)
     stock = ["a", "b", "ç#", "😀|", "<>", "\n", "\n\n", "\r\n", "a\xa0b", "\v"]
@@ -96,6 +145,28 @@ def test_text_unlike_the_trusted_is_rejected_and_unseen_good_text_is_kept(spark)
     assert set(fit_log_ratios(docs, trusted.limit(0), buckets=16)) == {0}
 
 
+def test_log_ratios_and_verdicts_are_those_of_plain_counting(spark):
+    rng, size = random.Random(15), 64
+    texts = numbered(rng, [" ".join(invented_words(rng, 70, 9 + 9 * (n % 4))) for n in range(40)])
+    trusted, words = list(texts)[:40:8], {i: brute_force.words(text) for i, text in texts.items()}
+    pairs = {i: list(zip(own, [*own[1:], ""])) for i, own in words.items()}
+    hashed = frame(spark, list(set(sum(pairs.values(), []))), "a string, b string")
+    hashed = hashed.select("*", F.hash("a"), F.hash("a", "b"))
+    bucket = {row[:2]: row[2:] for row in hashed.collect()}
+    grams = {i: [h % size for pair in own for h in bucket[pair]] for i, own in pairs.items()}
+    raw, good = (Counter(gram for i in ids for gram in grams[i]) for ids in (texts, trusted))
+    share = {gram: count / raw.total() for gram, count in raw.items()}
+    smoothed = {g: (good[g] + 4 * size * share[g]) / (good.total() + 4 * size) for g in raw}
+
+    docs, ids = documents(spark, texts), frame(spark, zip(trusted), "doc_id bigint")
+    found = by_id(judge_quality(docs, fit_log_ratios(docs, ids, size)))
+    for doc_id, row in found.items():
+        ratio = np.mean([math.log(smoothed[gram] / share[gram]) for gram in grams[doc_id]] or [0])
+        assert row["log_ratio"] == pytest.approx(ratio, abs=0.0005)
+        assert row["kept"] == (not row["base_failed"] and ratio >= -0.1)
+    assert {row["kept"] for row in found.values() if not row["base_failed"]} == {False, True}
+
+
 def segmentations(word: bytes, ranks: dict) -> list[list[int]]:
     heads = (word[:end] for end in range(1, len(word) + 1) if word[:end] in ranks)
     ways = [
@@ -121,6 +192,33 @@ def test_the_lattice_sums_over_every_segmentation():
     assert unlikely[0, 0] == pytest.approx(900 * math.log(1e-9))
 
 
+def plain_forward(text: bytes, ranks: dict, probabilities: np.ndarray) -> list[float]:
+    """The log-likelihood of each prefix."""
+    sums = [0.0]
+    for end in range(1, len(text) + 1):
+        starts = (start for start in range(max(end - 64, 0), end) if text[start:end] in ranks)
+        ways = [sums[start] + math.log(probabilities[ranks[text[start:end]]]) for start in starts]
+        sums.append(np.logaddexp.reduce(ways))
+    return sums
+
+
+@pytest.mark.parametrize("text", [*ODD_TEXTS[7:], "." * 1025, "a   \n " + "thean" * 999], ids=len)
+def test_a_text_of_any_length_gets_the_sum_of_a_plain_forward_algorithm(text):
+    ranks = load_ranks()
+    lattice, table = PieceLattice(ranks), np.random.default_rng(16).uniform(1e-9, 1e-3, len(ranks))
+    data = text.encode().lower()
+    before = plain_forward(data, ranks, table)
+    assert log_likelihoods(pa.array([text]), lattice, table[None]) == pytest.approx(before[-1])
+
+    mirrored = {token[::-1]: rank for token, rank in ranks.items()}
+    after, counts = plain_forward(data[::-1], mirrored, table)[::-1], np.zeros(len(ranks))
+    for start in range(len(data)):
+        for end in range(start + 1, min(start + 64, len(data)) + 1):
+            if (piece := ranks.get(data[start:end])) is not None:
+                counts[piece] += table[piece] * math.exp(before[start] + after[end] - before[-1])
+    assert np.allclose(lattice.expected_counts(pa.array([data]), np.array([2]), table), 2 * counts)
+
+
 def test_languages_are_learnt_from_their_pieces(spark):
     rng = random.Random(12)
     syllables = {"aa": "th ing er st", "bb": "sch ung ei er", "cc": "ция пр ов ст", "dd": "日 本 語 の"}
@@ -140,6 +238,11 @@ def test_languages_are_learnt_from_their_pieces(spark):
     assert {n: row["lang_pred"] for n, row in found.items()} == wanted
     assert Counter(round(row["lang_score"]) for row in found.values()) == {1: 41, 0: 3}
 
+    sums = np.array([plain_forward(b"er", models.ranks, row)[-1] for row in models.probabilities])
+    (doubtful,) = identify_languages(documents(spark, {1: "Er"}), models).collect()
+    assert doubtful.lang_score == pytest.approx(np.exp(sums).max() / np.exp(sums).sum(), abs=1e-6)
+    assert doubtful.lang_pred == models.languages[sums.argmax()] and doubtful.lang_score < 0.99
+
 
 def test_identity_terms_are_swapped_as_whole_words():
     assert swap_identities("Men, women; menu.", [("men", "women")], 0) == "women, men; menu."
@@ -169,3 +272,49 @@ def test_the_counterfactual_penalty_spares_neutral_mentions(spark):
 
     assert len(flagged(0) & set(range(30))) > 15
     assert flagged(1) == set(range(30, 60))
+
+
+def test_thousands_of_rare_insults_are_all_learnt(spark):
+    # Made-up words, each of which marks only three examples as toxic.
+    insults = [f"{n}zz" for n in range(2500)]
+    examples = [(word, 1) for word in insults * 3] + [("", 0)] * 10_000
+    rows = [(n, *example) for n, example in enumerate(examples)]
+    table = frame(spark, rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity_model(table, table)
+    assert score_toxicity(table, model).where("toxic != int(toxicity >= 0.5)").count() == 0
+    assert len(model.features) >= len(insults)
+
+
+def test_the_model_minimises_the_plain_loss_over_all_features(spark):
+    # Too few made-up examples for any feature to get a prior.
+    rng, groups = random.Random(17), [("men", "women")]
+    stock = [*invented_words(rng, 12), "men", "women", "scum"]
+    texts = dict(enumerate(" ".join(rng.sample(stock, 5)) for _ in range(60)))
+    toxic = {n: int(rng.random() < (0.7 if "scum" in text else 0.25)) for n, text in texts.items()}
+    docs, labels = documents(spark, texts), frame(spark, toxic.items(), "doc_id bigint, toxic int")
+    model = fit_toxicity_model(docs, labels, 0.2, groups)
+
+    def features(text: str) -> set[int]:
+        return set(text_features(pa.array([text]))[1].tolist())
+
+    own = {n: features(text) for n, text in texts.items()}
+    swapped = {n: features(swap_identities(text, groups, 0)) for n, text in texts.items()}
+
+    def logit(present: set[int], weights: dict) -> float:
+        return model.bias + sum(weights.get(feature, 0) for feature in present)
+
+    def loss(weights: dict) -> float:
+        total = sum(SPARSITY * abs(w) + SHRINKAGE / 2 * w * w for w in weights.values())
+        for n in texts:
+            score = logit(own[n], weights)
+            total += math.log1p(math.exp(score)) - toxic[n] * score
+            total += 2 * 0.2 * (logit(swapped[n], weights) - score) ** 2
+        return total
+
+    weights, step = dict(zip(model.features.tolist(), model.weights)), 1e-4
+    for feature in set().union(*own.values(), *swapped.values()):
+        for moved in (weights.get(feature, 0) + step, weights.get(feature, 0) - step):
+            assert loss(weights | {feature: moved}) > loss(weights) - 2 * TOLERANCE * step
+    assert weights
+    for n, row in by_id(score_toxicity(docs, model)).items():
+        assert row["toxicity"] == pytest.approx(1 / (1 + math.exp(-logit(own[n], weights))))

@@ -6,6 +6,8 @@ the word's offset in it. The second pass looks up a document's words in that ind
 position implies where the template would start, and counts only if the template's other rare words
 are found at their relative positions too. The key phrases are then verified there.
 
+Templates are short notices, or passages of whole licence texts (``templates_of_texts``).
+
 Both passes use built-in functions only, and no text is shuffled.
 """
 
@@ -25,7 +27,7 @@ _DRIFT = 6
 _WORDS = "array<struct<word: string, offset: int, weight: double>>"
 _TEMPLATES = (
     "array<struct<label: string, base: boolean, drift: int, phrases: array<string>, "
-    f"rare: {_WORDS}, words: {_WORDS}>>"
+    f"not_before: array<string>, rare: {_WORDS}, words: {_WORDS}>>"
 )
 _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 
@@ -88,6 +90,7 @@ def _described(template: Template, idf: Mapping[str, float]) -> dict:
         "base": template.base,
         "drift": 0 if template.key_phrases == [terms] else _DRIFT,
         "phrases": [f" {' '.join(phrase)} " for phrase in template.key_phrases],
+        "not_before": template.not_before,
         "rare": keys[:_RARE_WORDS_PER_TEMPLATE],
         "words": words,
     }
@@ -117,4 +120,5 @@ def _notice(terms: Column, template: Column, start: Column) -> Column:
         template["base"].alias("base"),
         score.alias("score"),
     )
-    return F.when(verified, notice)
+    following = F.coalesce(F.get(terms, start + F.size(template["words"])), F.lit(""))
+    return F.when(verified & ~F.array_contains(template["not_before"], following), notice)

@@ -1,9 +1,14 @@
 """The wordings by which licences are recognised."""
 
+import os
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from pathlib import Path
 
 from tidecheck.llm.columns import TERM
+from tidecheck.llm.license_texts import TEXTS
 
 
 def _terms(text: str) -> list[str]:
@@ -15,12 +20,14 @@ class Template:
     """A licence's label and one of its wordings, with the mandatory key phrases in brackets.
 
     Words outside brackets may be missing or displaced, which lowers the score. A ``base`` template
-    is a single key phrase, and the scan counts every place where it stands.
+    is a single key phrase, and the scan counts every place where it stands. A template does not
+    match if one of the words ``not_before`` follows it, which makes it the name of another licence.
     """
 
     label: str
     text: str
     base: bool = False
+    not_before: tuple[str, ...] = ()
 
     def __post_init__(self):
         if not self.key_phrases or not all(self.key_phrases):
@@ -48,58 +55,122 @@ class Template:
         ]
 
 
-# The names, standard notices and characteristic sentences of common public licences.
+def read_license_texts(folder: str) -> dict[str, str]:
+    """The texts in a local folder, each labelled by its file's name without ``.txt``."""
+    files = (path for path in sorted(Path(folder).iterdir()) if path.is_file())
+    return {
+        path.name.lower().removesuffix(".txt"): path.read_text("utf-8", "replace") for path in files
+    }
+
+
+def templates_of_texts(
+    texts: Mapping[str, str], passage_words: int = 24, key_words: int = 6
+) -> tuple[Template, ...]:
+    """Cut whole licence texts, given by label, into passages that each identify their licence.
+
+    A passage's key phrase is its rarest run of ``key_words`` that no other licence has. Failing
+    that, it is one that only a family has: what ``gpl-2`` and ``gpl-3`` share is labelled ``gpl``.
+    What unrelated licences share, such as a disclaimer, gives no template.
+    """
+    worded = {label: _terms(text) for label, text in texts.items()}
+    uses, holders = Counter(word for words in worded.values() for word in words), defaultdict(list)
+    for label, words in worded.items():
+        for start in range(max(len(words) - key_words, 0) + 1):
+            holders[tuple(words[start : start + key_words])].append(label.split("-"))
+
+    def template(passage: list[str]) -> Template | None:
+        def merit(start: int) -> tuple[list[str], int]:
+            key = passage[start : start + key_words]
+            return os.path.commonprefix(holders[tuple(key)]), -sum(map(uses.get, key))
+
+        start = max(range(max(len(passage) - key_words, 0) + 1), key=merit)
+        family, stop = merit(start)[0], start + key_words
+        text = " ".join([*passage[:start], "[", *passage[start:stop], "]", *passage[stop:]])
+        return Template("-".join(family), text) if family else None
+
+    passages = (
+        words[: start + passage_words][-passage_words:]
+        for words in worded.values()
+        for start in range(0, len(words), passage_words)
+    )
+    return tuple(dict.fromkeys(filter(None, map(template, passages))))
+
+
+# The GNU licences: their names, and the versions in use.
+_GNU_LICENSES = {
+    "gpl": ("GNU General Public License", ("2", "3")),
+    "lgpl": ("GNU Lesser General Public License", ("2.1", "3")),
+    "agpl": ("GNU Affero General Public License", ("3",)),
+}
+# The conditions that Creative Commons licences add to attribution, and the licences' versions.
+_CC_CONDITIONS = {"nc": "NonCommercial", "sa": "ShareAlike", "nd": "NoDerivatives"}
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# Other common licences: the SPDX identifier of each, followed by its usual names.
+_NAMED_LICENSES = {
+    "0bsd": ("0BSD", "BSD Zero Clause License"),
+    "apache-2": ("Apache-2.0", "Apache License 2.0", "apache.org/licenses/LICENSE-2.0"),
+    "artistic-2": ("Artistic-2.0", "Artistic License 2.0"),
+    "bsd-2-clause": ("BSD-2-Clause", "2-Clause BSD License", "Simplified BSD License"),
+    "bsd-3-clause": ("BSD-3-Clause", "3-Clause BSD License", "New BSD License"),
+    "bsl-1": ("BSL-1.0", "Boost Software License"),
+    "cc0": ("CC0-1.0", "creativecommons.org/publicdomain/zero"),
+    "cddl-1": ("CDDL-1.0", "Common Development and Distribution License"),
+    "epl-1": ("EPL-1.0", "Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    "epl-2": ("EPL-2.0", "Eclipse Public License v2.0", "Eclipse Public License 2.0"),
+    "eupl-1.2": ("EUPL-1.2", "European Union Public Licence v. 1.2"),
+    "isc": ("ISC", "ISC License"),
+    "mit": ("MIT", "MIT License", "MIT Licence", "opensource.org/licenses/MIT"),
+    "mpl-2": ("MPL-2.0", "Mozilla Public License, version 2", "Mozilla Public License 2.0"),
+    "odbl-1": ("ODbL-1.0", "Open Database License"),
+    "ofl-1.1": ("OFL-1.1", "SIL Open Font License"),
+    "unlicense": ("Unlicense", "The Unlicense"),
+    "zlib": ("Zlib", "zlib License"),
+}
+
+
+def _gnu_templates() -> Iterator[Template]:
+    for family, (name, versions) in _GNU_LICENSES.items():
+        for version in versions:
+            label, identifier = f"{family}-{version}", f"{family}-{float(version)}"
+            names = [f"{name}, version ", f"{name} v", f"{name} ", f"{family}v", f"{family} v"]
+            for wording in [identifier, *(start + version for start in names)]:
+                yield Template(label, f"[{wording}]")
+            yield Template(
+                label,
+                f"under the terms of the [{name}] as published by the Free Software Foundation; "
+                f"either [version {version}] of the License",
+            )
+
+
+def _creative_commons_templates() -> Iterator[Template]:
+    further = ("noderivs", *_CC_CONDITIONS, *map(str.lower, _CC_CONDITIONS.values()))
+    for conditions in ([], ["sa"], ["nd"], ["nc"], ["nc", "sa"], ["nc", "nd"]):
+        code = "-".join(["by", *conditions])
+        name = "-".join(["Creative Commons Attribution", *map(_CC_CONDITIONS.get, conditions)])
+        # "CC BY" alone is too like ordinary prose.
+        short = [f"CC {code}"] if conditions else [f"CC BY {number}" for number in _CC_VERSIONS]
+        older = name.replace("NoDerivatives", "NoDerivs")
+        for wording in dict.fromkeys([*short, name, older, f"creativecommons.org/licenses/{code}"]):
+            yield Template(f"cc-{code}", f"[{wording}]", not_before=further)
+
+
+def _named_templates() -> Iterator[Template]:
+    for label, (identifier, *names) in _NAMED_LICENSES.items():
+        # An identifier of one word may be an ordinary word, so it counts only after its tag.
+        tagged = identifier if "-" in identifier else f"SPDX-License-Identifier: {identifier}"
+        yield from (Template(label, f"[{wording}]") for wording in (tagged, *names))
+
+
 TEMPLATES = (
     Template("mit", "[under the MIT license]", base=True),
     Template("apache-2", "[Apache License, Version 2]", base=True),
     Template("cc-by-nc", "[CC BY-NC]", base=True),
-    Template("mit", "[SPDX-License-Identifier: MIT]"),
-    Template(
-        "mit",
-        "[Permission is hereby granted, free of charge], to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), [to deal in the Software '
-        "without restriction]",
-    ),
-    Template("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
-    Template("apache-2", "[apache.org/licenses/LICENSE-2.0]"),
-    Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
-    Template("cc-by-nc", "[creativecommons.org/licenses/by-nc]"),
-    Template("cc-by-sa", "[CC BY-SA]"),
-    Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
-    Template("cc-by-nd", "[CC BY-ND]"),
-    Template("cc-by", "[CC BY 4.0]"),
-    Template("cc-by", "[Creative Commons Attribution 4.0] International License"),
-    Template("cc0", "[CC0 1.0] Universal"),
-    Template("gpl-2", "[GNU General Public License, version 2]"),
-    Template("gpl-2", "[SPDX-License-Identifier: GPL-2.0]"),
-    Template(
-        "gpl-2",
-        "under the terms of the [GNU General Public License] as published by the Free Software "
-        "Foundation; either [version 2] of the License",
-    ),
-    Template("gpl-3", "[GNU General Public License, version 3]"),
-    Template("gpl-3", "[SPDX-License-Identifier: GPL-3.0]"),
-    Template(
-        "gpl-3",
-        "under the terms of the [GNU General Public License] as published by the Free Software "
-        "Foundation, either [version 3] of the License",
-    ),
     Template("lgpl", "[GNU Lesser General Public License]"),
     Template("agpl", "[GNU Affero General Public License]"),
-    Template("mpl-2", "[Mozilla Public License, version 2]"),
     Template("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
-    Template(
-        "bsd",
-        "[Redistribution and use in source and binary forms], with or without modification, "
-        "[are permitted] provided that the following conditions are met",
-    ),
-    Template(
-        "isc",
-        "[Permission to use, copy, modify], and/or distribute this software for any purpose "
-        "[with or without fee] is hereby granted",
-    ),
-    Template(
-        "unlicense", "This is [free and unencumbered software] released into the [public domain]"
-    ),
     Template("all-rights-reserved", "[All rights reserved]"),
+    *_gnu_templates(),
+    *_creative_commons_templates(),
+    *_named_templates(),
+    *templates_of_texts(TEXTS),
 )

@@ -16,6 +16,7 @@ from tidecheck.llm.html_extraction import extract_main_text
 from tidecheck.llm.jaccard_join import Similarity, near_duplicate_groups
 from tidecheck.llm.language_id import fit_language_models, identify_languages
 from tidecheck.llm.license_scan import scan_licenses
+from tidecheck.llm.license_templates import TEMPLATES, read_license_texts, templates_of_texts
 from tidecheck.llm.line_dedup import remove_repeated_lines
 from tidecheck.llm.quality import fit_log_ratios, judge_quality
 from tidecheck.llm.substring_dedup import remove_repeated_substrings
@@ -99,11 +100,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each document's licence notices. ``score`` is that of the best one, or 0."""
+def license_notices(
+    spark: SparkSession, data_dir: str, license_dir: str | None = None
+) -> DataFrame:
+    """Sum up each document's licence notices. ``score`` is that of the best one, or 0.
+
+    The whole licence texts in ``license_dir`` are looked for besides the built-in wordings.
+    """
+    supplied = templates_of_texts(read_license_texts(license_dir)) if license_dir else ()
     notices = F.col("licenses")
     base = F.filter(notices, lambda notice: notice["base"])
-    return scan_licenses(_texts(spark, data_dir)).select(
+    return scan_licenses(_texts(spark, data_dir), TEMPLATES + supplied).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
