@@ -112,7 +112,8 @@ def write_training_shards(
 
     Every row is written, also a repeated one or one without an id. A null or empty text gives the
     end token alone, and an empty table no shards. The shards are written in ``waves``, so that only
-    that share of the tokens lies in shuffle files at a time.
+    that share of the tokens lies in shuffle files at a time. A wave has at most as many tasks as
+    the session has shuffle partitions, and each writes a range of shards.
     """
     if min(sequence_length, sequences_per_shard, waves) < 1:
         raise ValueError("sequence_length, sequences_per_shard and waves must be positive")
@@ -124,15 +125,18 @@ def write_training_shards(
     dtype = "<u2" if end_token < 1 << 16 else "<u4"
     index = (target / "index").path
     with Workspace(spark) as workspace, releasing_shuffles(spark):
-        stream = workspace.stage(_stream(docs, ranks, key, end_token, dtype))
-        block_starts = _block_starts(stream)
-        sequences = -(-int(block_starts[-1]) // sequence_length)
-        layout = Layout(sequences, sequence_length, sequences_per_shard, dtype, end_token)
-        per_wave = max(1, -(-layout.shards // waves))
-        for first in range(0, max(layout.shards, 1), per_wave):
-            pieces = _pieces(stream, block_starts, layout, key, range(first, first + per_wave))
-            shard = F.expr(f"int(slot div {sequences_per_shard})")
-            by_range = pieces.repartitionById(per_wave, shard)
+        with Workspace(spark) as until_cut:
+            stream = until_cut.stage(_stream(docs, ranks, key, end_token, dtype))
+            block_starts = _block_starts(stream)
+            sequences = -(-int(block_starts[-1]) // sequence_length)
+            layout = Layout(sequences, sequence_length, sequences_per_shard, dtype, end_token)
+            per_wave, shard = max(1, -(-layout.shards // waves)), f"slot div {sequences_per_shard}"
+            cut = _pieces(stream, block_starts, layout, key)
+            pieces = workspace.stage(cut.selectExpr("*", f"{shard} div {per_wave} wave"), ["wave"])
+        tasks = min(per_wave, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        task = F.expr(f"int({shard} % {per_wave} * {tasks} div {per_wave})")
+        for wave in range(max(1, -(-layout.shards // per_wave))):
+            by_range = pieces.where(F.col("wave") == wave).drop("wave").repartitionById(tasks, task)
             ordered = by_range.sortWithinPartitions("slot", "position")
             _write(ordered, layout, target.uri()).write.parquet(index, mode="append")
     with TaskFolder(target.uri()).create(LAYOUT_FILE) as file:
@@ -180,10 +184,8 @@ def _block_starts(stream: DataFrame) -> np.ndarray:
     return bounds_of(lengths)
 
 
-def _pieces(
-    stream: DataFrame, block_starts: np.ndarray, layout: Layout, key: str, shards: range
-) -> DataFrame:
-    """Cut documents at the borders of sequences, and keep the pieces that go to these shards."""
+def _pieces(stream: DataFrame, block_starts: np.ndarray, layout: Layout, key: str) -> DataFrame:
+    """Cut documents at the borders of sequences, and give each piece its ``slot``."""
     shared = stream.sparkSession.sparkContext.broadcast(block_starts)
     length, itemsize = layout.sequence_length, np.dtype(layout.dtype).itemsize
 
@@ -195,17 +197,15 @@ def _pieces(
             document, sequence = owners(counts), ranges(start // length, counts)
             first = np.maximum(start[document], sequence * length)
             cuts = offsets[document] + itemsize * (first - start[document])
-            slot = permute(sequence, layout.sequences, key)
-            shard = slot // layout.sequences_per_shard
             yield pa.record_batch(
                 {
-                    "slot": slot,
+                    "slot": permute(sequence, layout.sequences, key),
                     "position": first % length,
                     "sequence_no": sequence,
                     "doc_id": rows["doc_id"].take(document),
                     "tokens": binary_array(data, np.append(cuts, len(data))),
                 }
-            ).filter((shards.start <= shard) & (shard < shards.stop))
+            )
 
     return stream.mapInArrow(cut, _PIECES)
 
