@@ -1,6 +1,7 @@
 """Ids equal tiktoken's, decode to the text again, and reach the shards in a keyed order."""
 
 import codecs
+import hashlib
 import random
 from collections import Counter
 
@@ -17,6 +18,7 @@ from tidecheck.llm.bpe import BatchEncoder, decode, encode
 from tidecheck.llm.training_order import permute, read_sequences, shard_name, write_training_shards
 from tidecheck.llm.transducer import MergeTransducer, StreamDecoder, token_table
 from tidecheck.llm.vocabulary import load_ranks
+from tidecheck.session import using_settings
 
 TRICKY = [*"' stmd\n\t\xa0\x85\x1c é1²!中😀\x00", "re", "ve", "ll", "  ", "'", "=" * 9]
 
@@ -56,6 +58,15 @@ def test_a_small_table_forgets_states_but_gives_the_same_ids(ranks):
     assert found == [brute_force.tokenizer().encode_ordinary(piece) for piece in pieces]
 
 
+@pytest.mark.parametrize("most_states", [300, 1 << 18])
+def test_a_few_long_pieces_among_many_short_get_the_ids_of_tiktoken(ranks, most_states):
+    rng = random.Random(8)
+    pieces = ["".join(rng.choices("thean", k=size)) for size in [*range(1, 60), 3000, 9000]]
+    packed = MergeTransducer(ranks, most_states).encode(pa.array(pieces, pa.binary()))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packed.to_pylist()]
+    assert found == [brute_force.tokenizer().encode_ordinary(piece) for piece in pieces]
+
+
 @pytest.mark.parametrize("unit", [b"a", b"=", b"the", "中".encode(), b"internationalisation"])
 def test_the_lookahead_does_not_grow_with_the_piece(ranks, unit):
     transducer, pending, longest = MergeTransducer(ranks), b"", max(map(len, ranks))
@@ -119,3 +130,34 @@ def test_shards_hold_every_token_once_and_can_be_resumed(spark, ranks, tmp_path)
     assert sorted(rewritten.collect()) == index
     with pytest.raises(FileExistsError):
         write_training_shards(docs, ranks, folder)
+
+
+def plain_slot(number: int, count: int, key: str) -> int:
+    """Six Feistel steps with the SplitMix64 finaliser, repeated until the result is in range."""
+    side = 2 ** max(1, -(-(count - 1).bit_length() // 2))
+    keys = hashlib.shake_128(key.encode()).digest(48)
+    left, right = divmod(number, side)
+    for step in range(6):
+        value = (right + int.from_bytes(keys[8 * step : 8 * step + 8], "little")) % 2**64
+        for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+            value = (value ^ value >> shift) * factor % 2**64
+        left, right = right, left ^ value % side
+    slot = left * side + right
+    return slot if slot < count else plain_slot(slot, count, key)
+
+
+def test_tasks_with_many_shards_write_what_plain_packing_gives(spark, ranks, tmp_path):
+    rng = random.Random(9)
+    rows = [(n, " ".join(invented_words(rng, rng.randrange(60)))) for n in range(50)]
+    docs = frame(spark, rows, DOCUMENTS)
+    placed = docs.selectExpr("pmod(xxhash64('k', doc_id, text), 262144)", "*").collect()
+    encoded = (brute_force.tokenizer().encode_ordinary(text) for *_, text in sorted(placed))
+    stream = [token for ids in encoded for token in [*ids, len(ranks)]]
+    sequences = np.array(stream + [len(ranks)] * (-len(stream) % 32), "<u2").reshape(-1, 32)
+    order = np.argsort([plain_slot(n, len(sequences), "k") for n in range(len(sequences))])
+
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        write_training_shards(docs, ranks, str(tmp_path / "out"), "k", 32, 3)
+    shards = [path.read_bytes() for path in sorted(tmp_path.glob("out/*.bin"))]
+    assert shards == [sequences[order[n : n + 3]].tobytes() for n in range(0, len(order), 3)]
+    assert len(list(tmp_path.glob("out/index/*.parquet"))) == 6 < len(shards) / 5

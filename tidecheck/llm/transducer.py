@@ -2,7 +2,7 @@
 
 import os
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +18,8 @@ _END = 256
 _SYMBOLS = _END + 1
 # The key of a slot that holds no move, and an odd factor that scatters the other keys.
 _FREE, _SCATTER = -1, 0x9E3779B1
+# So few pieces are walked faster one by one than in step.
+_FEW_PIECES = 16
 
 
 class MergeTransducer:
@@ -69,6 +71,11 @@ class MergeTransducer:
         lengths = np.diff(offsets)
         states, emitted = np.zeros(len(pieces), np.int32), np.zeros(len(symbols), np.int32)
         for step, count in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
+            if count <= _FEW_PIECES:
+                for piece, pending in enumerate([self._pending[state] for state in states[:count]]):
+                    rest = slice(offsets[piece] + step, offsets[piece + 1])
+                    emitted[rest] = np.fromiter(self._walk(pending, symbols[rest]), np.int32)
+                break
             states, places = self._with_room(states[:count]), offsets[:count] + step
             keys = states * _SYMBOLS + symbols[places]
             moves = self._slots(keys)
@@ -79,10 +86,23 @@ class MergeTransducer:
         ids, bounds = bytes_and_offsets(pa.array(list(self._outputs)).take(emitted[places]))
         return binary_array(ids, bounds[np.searchsorted(places, offsets)])
 
+    def _walk(self, pending: bytes, symbols: np.ndarray) -> Iterator[int]:
+        """The output of each move of one piece, from the state with these pending bytes."""
+        state = self._state(pending)
+        for symbol in memoryview(symbols):
+            if self._room() < 1:
+                (state,) = self._with_room(np.array([state])).tolist()
+            key = state * _SYMBOLS + symbol
+            move = self._move(key, (key * _SCATTER >> 12) % len(self._keys))
+            state = self._target.item(move)
+            yield self._output.item(move)
+
+    def _room(self) -> int:
+        return min(self._most_states - len(self._pending), len(self._keys) // 2 - self._moves)
+
     def _with_room(self, states: np.ndarray) -> np.ndarray:
         """These states, in a table that can take a new move from each of them."""
-        room = min(self._most_states - len(self._pending), len(self._keys) // 2 - self._moves)
-        if len(states) <= room:
+        if len(states) <= self._room():
             return states
         pending = [self._pending[state] for state in states]
         self._forget()
