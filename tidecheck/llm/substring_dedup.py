@@ -44,6 +44,8 @@ from tidecheck.sources.scratch import Workspace, releasing_shuffles, stage
 _MOST_SUBTREES = 1 << 20
 # Lengthening a prefix that has no more suffixes than this is not worth a pass.
 _FEW_SUFFIXES = 1024
+# A task is dealt subtrees of about this size in all. A suffix takes this much besides its letters.
+_TASK_BYTES, _SUFFIX_BYTES = 8 << 20, 32
 
 
 def remove_repeated_substrings(
@@ -258,9 +260,12 @@ def _first_occurrences(stretches: DataFrame, window: int, subtree_size: int) ->
         kept = _earliest_leaves(paths, leaves["doc_id"].to_numpy(), leaves["place"].to_numpy())
         return leaves.select(["doc_id", "place"]).take(np.sort(kept))
 
+    tasks = min(max(tasks, total * (window + _SUFFIX_BYTES) // _TASK_BYTES), subtrees)
     return (
         stretches.mapInArrow(spell, "subtree long, doc_id long, place long, path binary")
-        .groupBy("subtree")
+        .withColumn("task", (F.col("subtree") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "subtree")
         .applyInArrow(build, "doc_id long, place long")
     )
 
