@@ -23,7 +23,7 @@ from tidecheck.llm.spill_runs import Spill, Totals, ids_of, merge_pairs
 from tidecheck.llm.token_pairs import ID_BITS, Aligner, TokenizerFiles
 from tidecheck.llm.vocabulary import load_ranks
 
-TRICKY = [*"' st\n\t\r\xa0\x85é1!中😀\x00▁　", "  ", "the", "<s>", "<|endoftext|>", "<0x41>"]
+TRICKY = [*"' st\n\t\r\xa0\x85é1!中😀\x00▁\u3000", "  ", "the", "<s>", "<|endoftext|>", "<0x41>"]
 
 
 @cache

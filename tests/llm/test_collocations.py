@@ -48,7 +48,7 @@ def plain_scores(counts: dict, percent: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(21)
-    stock = ["New York", "as well as", "a b c d e f", "É é", "x\xa0y", "😀 �", "z\x00 z", "\tof"]
+    stock = ["New York", "as well as", "a b c d e f", "É é", "x\xa0y", "😀 Ｚ", "z\x00 z", "\tof"]
     stock += [*".,;:!?\n\v\f\r", *(f"w{n}" for n in range(12)), "the", "The", "la la la"]
     languages = ["en", "en", "de", None, "und", ""]
     made = [(rng.choice(languages), " ".join(rng.choices(stock, k=60))) for _ in range(150)]

@@ -107,7 +107,7 @@ def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
 SINGLE_PAGES = {
     None: "",
     "": "",
-    "﻿ plain \n text": "plain text",
+    "\ufeff plain \n text": "plain text",
     "<nav>Home</nav><footer>Imprint</footer>": "",
     "<p>a<b>b</b> c<br>d</p><p>e&nbsp;\tf &lt;p&gt; &amp;amp; &#x1F600;": "ab c d e f <p> &amp; 😀",
     "<title>t</title><SCRIPT>x='</p><p>'</SCRIPT ><style>p{}</style><!-- <p> -->a": "a",

@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents, edited, invented_words, numbered
+from tests.llm.corpora import DOCUMENTS, by_id, documents, edited, invented_words, numbered
+from tests.support import bag, frame
 from tidecheck.llm.count_tree import CountTree, verified_links
 from tidecheck.llm.jaccard_join import (
     Similarity,
+    drop_near_duplicates,
     near_duplicate_groups,
     shingle_sets,
     similar_pairs,
@@ -70,3 +72,15 @@ def test_a_group_of_near_copies_gives_one_link_per_member():
     sets = shingle_sets(pa.array([f"{original} {n}" for n in range(300)]), 5)
     links = verified_links(*sets, np.arange(300), Fraction("0.8"), spanning=True)
     assert sum(len(others) for _, others in links) == 299
+
+
+def test_one_row_of_each_group_stays_whatever_the_order_of_rows(spark):
+    text = " ".join(invented_words(random.Random(4), 60))
+    rows = [(1, text, "a"), (1, text, "b"), (2, f"{text} more", "c"), (None, text, "d")]
+    rows += [(None, text, "d"), (3, None, "e"), (4, "", "f"), (5, " ", "g"), (5, " ", "g")]
+    one, other = (
+        bag(drop_near_duplicates(frame(spark, order, f"{DOCUMENTS}, rank string")))
+        for order in (rows, rows[::-1])
+    )
+    assert one == other
+    assert "".join(sorted(row[2] for row in one.elements())) in ("addefg", "bddefg")

@@ -2,11 +2,8 @@
 
 import tracemalloc
 
-from tidecheck.llm.batches import prefer_small_batches
 from tidecheck.llm.transducer import MergeTransducer
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def test_the_move_table_takes_a_few_megabytes():
     tracemalloc.start()
@@ -16,12 +13,3 @@ def test_the_move_table_takes_a_few_megabytes():
     finally:
         tracemalloc.stop()
     assert peak < 64 << 20
-
-
-def test_batches_are_made_small_unless_the_session_has_its_own_size(spark):
-    plain, tuned = spark.newSession(), spark.newSession()
-    tuned.conf.set(BATCH_SETTING, 1 << 30)
-    for session in (plain, tuned):
-        prefer_small_batches(session)
-    assert int(plain.conf.get(BATCH_SETTING)) == 8 << 20
-    assert int(tuned.conf.get(BATCH_SETTING)) == 1 << 30

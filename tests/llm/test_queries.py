@@ -1,6 +1,7 @@
 """The reports and the pipeline, on the test tables and on tables of odd rows."""
 
 import random
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -34,6 +35,7 @@ PER_DOCUMENT = (
     queries.predicted_languages,
     queries.quality_verdicts,
     queries.repeated_lines,
+    queries.tokenizer_alignment,
 )
 CLASHING = ("record", "Note", "rank", "key", "text_hash", "others", "start", "label", "a.b c")
 
@@ -66,6 +68,16 @@ def test_report_gives_the_stated_result(spark, small_dir, report):
     assert any(found["n_removed"].to_pylist())
 
 
+def test_the_top_collocations_are_the_stated_ones(spark, medium_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+        wanted = database.sql(statement("top_collocations")).to_arrow_table()
+    found = queries.top_collocations(spark, medium_dir).toArrow()
+    assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert_same_rows(bag(found), bag(wanted))
+    assert found.num_rows
+
+
 def test_line_report_removes_repeats_however_short(spark, tmp_path):
     passage = " ".join(invented_words(random.Random(10), 60))
     texts_and_kept = [
@@ -118,6 +130,25 @@ def test_models_are_right_on_held_out_documents(spark, medium_dir, large_dir):
     assert np.mean([row["lang_pred"] == truth[i] for i, row in languages.items()]) >= 0.99
 
 
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    rng, crc = random.Random(18), [zlib.crc32(str(n).encode()) for n in range(80)]
+    texts = [" ".join([*invented_words(rng, 6, 20), ["fine", "grobian"][n % 2]]) for n in range(80)]
+
+    def reports(flip: int) -> list[dict]:
+        docs = [(n, text, "ab"[n % 2 ^ flip * (crc[n] % 4 == 2)]) for n, text in enumerate(texts)]
+        labels = [(n, 1, n % 2 ^ flip * (crc[n] % 5 == 0)) for n in range(80)]
+        folder = corpus_folder(spark, tmp_path / str(flip), docs, labels)
+        jobs = queries.toxicity_scores, queries.predicted_languages
+        return each(lambda job: by_id(job(spark, folder)), jobs)
+
+    (scores, languages), flipped = each(reports, [0, 1])
+    assert [scores, languages] == flipped
+    for n in range(80):
+        assert (scores[n]["held_out"], scores[n]["predicted"]) == (crc[n] % 5 == 0, n % 2)
+        assert languages[n]["held_out"] == (crc[n] % 4 == 2)
+        assert languages[n]["lang_pred"] == "ab"[n % 2]
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = column_by_id(medium_dir, "labels", "quality")
     judged = by_id(queries.quality_verdicts(spark, medium_dir).where("NOT base_failed"))
@@ -140,10 +171,11 @@ def test_every_report_copes_with(spark, tmp_path, texts):
     labels = [(n, [None, 0, 1][place % 3], place % 2) for place, (n, *_) in enumerate(docs)]
     folder = corpus_folder(spark, tmp_path, docs, labels, list(enumerate(texts[:7])))
     jobs = corpus_pipeline.run, queries.near_duplicate_components, queries.training_shards
-    encoded, groups, sequences, *others = each(
-        lambda job: job(spark, folder).toArrow().num_rows, (*jobs, *PER_DOCUMENT)
+    encoded, groups, sequences, phrases, *others = each(
+        lambda job: job(spark, folder).toArrow().num_rows,
+        (*jobs, queries.top_collocations, *PER_DOCUMENT),
     )
-    assert (encoded, groups, bool(sequences)) == (0, len(texts), bool(texts))
+    assert (encoded, groups) == (0, len(texts)) and bool(sequences) == bool(phrases) == bool(texts)
     assert others == [len(docs)] * len(PER_DOCUMENT)
 
 
@@ -202,3 +234,29 @@ def test_pipeline_encodes_short_runs_of_lines_only_once(spark, tmp_path):
     kept = ["\n".join(first), f"{own[1]}\n{own[2]}", own[3], own[4]]
     found = {doc_id: row["decoded_sha256"] for doc_id, row in result.items()}
     assert found == dict(enumerate(map(brute_force.sha256, kept)))
+
+
+def test_pipeline_encodes_neither_near_copies_nor_stubs(spark, tmp_path):
+    rng = random.Random(19)
+    source, (own, edit) = ([" ".join(invented_words(rng, 60)) for _ in range(n)] for n in (12, 2))
+    lines = [source, [*source[:5], edit, *source[6:]], [source[0], "a stub"], [source[0], own]]
+    folder = corpus_folder(spark, tmp_path, [(n, "\n".join(text)) for n, text in enumerate(lines)])
+    settings = spark.conf.getAll
+    assert by_id(corpus_pipeline.run(spark, folder)).keys() == {0, 3}
+    assert spark.conf.getAll == settings
+
+
+def test_each_later_stage_takes_odd_rows_and_judges_its_own_input(spark, tmp_path):
+    rng = random.Random(20)
+    rows = list(enumerate([*ODD_TEXTS, " ".join(invented_words(rng, 150_000))]))
+    rows += [(None, None), (None, "one")]
+    unrelated = [(n, "the same text under every id") for n, _ in rows]
+    folder = corpus_folder(spark, tmp_path, unrelated, items=[(1, "la"), (None, None)])
+    docs = frame(spark, rows, DOCUMENTS).withColumns({name: F.lit("extra") for name in CLASHING})
+
+    stages = [stage for _, stage in corpus_pipeline.STAGES[1:]]
+    *kept, encoded = each(lambda stage: stage(spark, docs, folder).toArrow(), stages)
+    for table, dropped in zip(kept, [[], ["ONE"], ["la " * 400]]):
+        wanted = [(*row, *["extra"] * len(CLASHING)) for row in rows if row[1] not in dropped]
+        assert_same_rows(bag(table), wanted)
+    assert encoded["is_lossless"].to_pylist() == [True] * len(rows)

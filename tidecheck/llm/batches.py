@@ -14,8 +14,8 @@ from tidecheck.llm.columns import PHRASE_BREAK, PHRASE_WORD, TERM, WORD
 
 # Working arrays take some twenty times the size of the text, so a batch is worked in parts.
 PART_BYTES = 1 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+# A batch is held several times over outside the JVM's heap. These settings keep batches small.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -172,17 +172,6 @@ def in_parts(
     return (batch[part] for batch in batches for part in parts(batch[column], size))
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """From now on, have the session send Python 8 MB at a time, unless it has a size of its own.
-
-    A batch is held several times over outside the heap, by the JVM and by the Python worker, and
-    it is worked in smaller parts anyway. Spark reads the setting only when a query runs, so it
-    cannot be put back by a function that returns a DataFrame.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def per_batch(
     compute: Callable[[pa.Array], Mapping], schema: str, column: str, size: int = PART_BYTES
 ) -> Column:

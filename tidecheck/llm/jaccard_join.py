@@ -24,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecheck.functions.quoting import quoted
 from tidecheck.llm.batches import Words, bounds_of, gram_hashes, mix, owners, per_batch, ranges
-from tidecheck.llm.columns import text_hash, unused_name, with_fields, with_notes
+from tidecheck.llm.columns import text_hash, unused_name, with_fields
 from tidecheck.llm.count_tree import verified_links
 from tidecheck.llm.sieve import drop_singletons, marked_fingerprints
 from tidecheck.operators.graphs import connected_components
@@ -101,15 +102,28 @@ def similar_pairs(
         return stage(pairs.distinct()), members.drop("text_hash")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), former: DataFrame | None = None
+) -> DataFrame:
     """Keep one row of each group of linked documents: one with the smallest id.
 
-    Documents without words and rows without an id all stay.
+    ``former`` may hold the ``doc_id`` and ``text`` of some documents as they were before an edit.
+    Documents are then also linked if those texts are, since an edit can hide that one is a copy.
+
+    A document without words links with nothing, and rows without an id all stay. Rows that share an
+    id are one document. Of these the one with the greatest hash of its text stays, and among equal
+    texts the one with the greatest hash of its other columns.
     """
-    groups = near_duplicate_groups(docs, similarity)
+    groups = near_duplicate_groups(docs, similarity).select("doc_id", "component_id")
     firsts = groups.where("doc_id = component_id").select("doc_id")
+    if former is not None:
+        with Workspace(docs.sparkSession) as workspace, releasing_shuffles(docs.sparkSession):
+            before = near_duplicate_groups(workspace.stage(former), similarity)
+        later = connected_components(groups.union(before.select(*groups.columns)))
+        firsts = firsts.join(later.selectExpr("node AS doc_id"), "doc_id", "left_anti")
     rank = unused_name(docs, "rank")
-    same_id = Window.partitionBy("doc_id").orderBy(text_hash().desc())
+    others = F.xxhash64(F.to_json(F.struct(*map(quoted, docs.drop("text").columns))))
+    same_id = Window.partitionBy("doc_id").orderBy(text_hash().desc(), others.desc())
     kept = docs.join(firsts, "doc_id", "left_semi").withColumn(rank, F.row_number().over(same_id))
     return docs.where("doc_id IS NULL").unionByName(kept.where(F.col(rank) == 1).drop(rank))
 

@@ -25,6 +25,7 @@ from tidecheck.llm.columns import (
     words_of,
 )
 
+MIN_WORDS = 50
 # Ratios are whole numbers of these parts of a nat, so that every machine gets the same sums.
 _UNITS_PER_NAT = 1000
 # The trusted counts are smoothed with this many n-grams per bucket from the raw distribution.
@@ -82,7 +83,7 @@ def judge_quality(
     docs: DataFrame,
     log_ratios: Sequence[int],
     threshold: float = -0.1,
-    min_words: int = 50,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
     """Add the verdict ``kept``, and the figures on which it rests.
