@@ -2,8 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``
 and ``benchmark`` tables. All but the last return the columns they were given. Nulls, repeated rows
-and empty tables are treated as ``tidecheck.llm`` describes. The stages that run Python
-``prefer_small_batches``, since they share executors whose heap the earlier stages have filled.
+and empty tables are treated as ``tidecheck.llm`` describes.
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -15,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.functions.quoting import quoted
-from tidecheck.llm.batches import prefer_small_batches
+from tidecheck.llm.batches import SMALL_BATCHES
 from tidecheck.llm.bpe import encode
 from tidecheck.llm.columns import WORD, text_or_empty
 from tidecheck.llm.decontamination import find_benchmark_passages
 from tidecheck.llm.jaccard_join import Similarity, drop_near_duplicates
-from tidecheck.llm.line_dedup import remove_repeated_lines
-from tidecheck.llm.quality import fit_log_ratios, judge_quality
+from tidecheck.llm.line_dedup import before_deletion, remove_repeated_lines
+from tidecheck.llm.quality import MIN_WORDS, fit_log_ratios, judge_quality
 from tidecheck.llm.queries import read_corpus_table, trusted_ids
 from tidecheck.llm.vocabulary import load_ranks
-from tidecheck.session import build_session
+from tidecheck.session import build_session, using_settings
 from tidecheck.sources.editions import publish
 from tidecheck.sources.scratch import releasing_shuffles
 
@@ -46,25 +45,28 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete every line and run of lines that occurs earlier, and documents that held no more.
+    """Delete every line and run of lines that occurs earlier, and documents left too short.
 
     Where the documents have ``n_chars``, it becomes the length of the text that is left.
     """
-    stays = (F.size("removed_lines") == 0) | F.col("text").rlike(WORD)
+    stays = (F.size("removed_lines") == 0) | (F.regexp_count("text", F.lit(WORD)) >= MIN_WORDS)
     kept = _keeping_columns(docs, lambda rows: remove_repeated_lines(rows).where(stays))
     length = F.length("text").cast("long")
     return kept.withColumn("n_chars", length) if "n_chars" in docs.columns else kept
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% similar five-word shingles, keep that with the smallest id."""
-    prefer_small_batches(spark)
-    return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
+    """Of documents linked by 80% similar five-word shingles, keep that with the smallest id.
+
+    Deleting repeated lines takes from a near copy just what it shares with its source. So documents
+    are compared as they are now, and also as they stand in the ``documents`` table.
+    """
+    former = before_deletion(docs, read_corpus_table(spark, sf_dir))
+    return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8), former)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter."""
-    prefer_small_batches(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return _keeping_columns(
         docs, lambda rows: find_benchmark_passages(rows, benchmark).where("NOT contaminated")
@@ -73,7 +75,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and whether decoding them gives its text again."""
-    prefer_small_batches(spark)
     return encode(docs.select("doc_id", "text"), load_ranks(), and_decode=True).select(
         "doc_id",
         "n_tokens",
@@ -96,7 +97,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, publishing each one's result; return that of the last."""
     docs = read_corpus_table(spark, sf_dir)
-    with publish(spark, output_dir, "corpus_pipeline") as edition, releasing_shuffles(spark):
+    with (
+        publish(spark, output_dir, "corpus_pipeline") as edition,
+        releasing_shuffles(spark),
+        using_settings(spark, SMALL_BATCHES),
+    ):
         for name, stage in STAGES:
             docs = edition.write(name, stage(spark, docs, sf_dir))
     return docs
