@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_as_stated, plan_of, sheet_row, write_tables
 from tidecheck.jobs import JOBS
-from tidecheck.sources.pushed_files import RECORDS_PER_CHUNK
+from tidecheck.sources.pushed_files import RANGE_SIZE
 from tidecheck.sql_statements import statement_names
 
 STATED = sorted(name for name in JOBS.keys() & statement_names() if not name.startswith("stream_"))
@@ -46,12 +46,12 @@ def test_every_job_copes_with_tables_that_hold_no_values(spark, tmp_path):
         list(pool.map(check, JOBS))
 
 
-def test_row_numbers_run_on_across_the_chunks_of_a_long_file(spark, tmp_path):
+def test_row_numbers_run_on_across_the_blocks_of_a_long_file(spark, tmp_path):
     def push(file_id, size):
         records = "".join(f'{n},"a\n{n % size}"\n\n' for n in range(1, size + 1))
         return file_id, 1, "water_sampling.csv", datetime(2025, 1, 1), "n,note\n" + records
 
-    sizes = (RECORDS_PER_CHUNK, 2 * RECORDS_PER_CHUNK + 1, RECORDS_PER_CHUNK - 1)
+    sizes = (RANGE_SIZE // 10, RANGE_SIZE // 5, 999)
     files = [push(file_id, size) for file_id, size in enumerate(sizes)]
     data_dir = write_tables(tmp_path, sheet_files=files)
     for name in ("scan_sheet_files", "diff_sheet_pushes"):

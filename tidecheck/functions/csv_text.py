@@ -19,6 +19,7 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"(?:\r?\n|\z)"
 _START = r"\A\x{FEFF}?+"
 _SKIPPED_LINES = rf"(?:[ \t]*+{_LINE_END})*+"
+_NEXT_RECORD = rf"(?>{_START}|\G){_SKIPPED_LINES}(?!\z)({_RECORD}){_LINE_END}"
 
 
 def header_record(content: str) -> str:
@@ -28,8 +29,22 @@ def header_record(content: str) -> str:
 
 def split_records(content: str) -> str:
     """The texts of a readable file's records, the header first."""
-    record = rf"(?>{_START}|\G){_SKIPPED_LINES}(?!\z)({_RECORD}){_LINE_END}"
-    return f"regexp_extract_all({content}, {literal(record)}, 1)"
+    return f"regexp_extract_all({content}, {literal(_NEXT_RECORD)}, 1)"
+
+
+def count_records(content: str) -> str:
+    """How many records end within a text, the header included."""
+    return f"regexp_count({content}, {literal(_NEXT_RECORD)})"
+
+
+def first_line(content: str) -> str:
+    """A text up to and with the first line end outside quotes; empty if it stays within them."""
+    return f"regexp_extract({content}, {literal(rf'\A{_RECORD}{_LINE_END}')}, 0)"
+
+
+def ends_in_quotes(content: str) -> str:
+    """Whether a text ends within a quoted field."""
+    return f"NOT ({content}) RLIKE {literal(rf'{_START}(?:{_RECORD}{_LINE_END})*+\z')}"
 
 
 def split_fields(record: str) -> str:
@@ -65,15 +80,14 @@ def count_short_records(content: str, header_fields: str) -> str:
 def file_status(content: str, header_fields: str) -> str:
     """``ok``, or why a file is unreadable: ``no header``, ``open quote`` or ``surplus fields``."""
     only_skipped_lines = literal(rf"{_START}{_SKIPPED_LINES}\z")
-    any_records = literal(rf"{_START}(?:{_RECORD}{_LINE_END})*+\z")
     records_within_header = _with_count(
         rf"{_START}(?:{_FIELD}(?:,{_FIELD}){{0,", f"{header_fields} - 1", rf"}}+{_LINE_END})*+\z"
     )
     return f"""
         CASE WHEN {or_empty(content)} RLIKE {only_skipped_lines} THEN 'no header'
              WHEN {content} RLIKE {records_within_header} THEN {literal(READABLE)}
-             WHEN {content} RLIKE {any_records} THEN 'surplus fields'
-             ELSE 'open quote' END
+             WHEN {ends_in_quotes(content)} THEN 'open quote'
+             ELSE 'surplus fields' END
     """
 
 

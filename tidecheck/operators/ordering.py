@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tidecheck.operators.joins import attach
 
+_NUMBERS_PER_SLICE = 1000
+
 
 def _preceding(key: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
     ordered = Window.partitionBy(*key).orderBy(*map(F.desc if descending else F.asc, order))
@@ -54,6 +56,24 @@ def with_position(
     return counted.withColumn(name, position).drop("_within", "_across")
 
 
+def unused_numbers(rows: DataFrame, key: Sequence[str], number: str) -> DataFrame:
+    """For each group, every positive ``number`` below its greatest that none of its rows has."""
+    size, numbers = _NUMBERS_PER_SLICE, F.col(number)
+    used = (
+        rows.where(numbers > 0)
+        .groupBy(*key, F.expr(f"({number} - 1) div {size} AS _slice"))
+        .agg(F.collect_set(numbers).alias("_used"))
+    )
+    slices = (
+        used.groupBy(*key)
+        .agg(F.max(F.array_max("_used")).alias("_last"))
+        .withColumn("_slice", F.expr(f"explode(sequence(0, (_last - 1) div {size}))"))
+    )
+    possible = F.expr(f"sequence(_slice * {size} + 1, least((_slice + 1) * {size}, _last))")
+    unused = F.explode(F.array_except(possible, F.coalesce("_used", F.array())))
+    return attach(slices, used, [*key, "_slice"]).select(*key, unused.alias(number))
+
+
 def with_neighbour(
     rows: DataFrame,
     key: Sequence[str],

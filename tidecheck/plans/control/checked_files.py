@@ -70,17 +70,22 @@ class CheckedFiles:
         for folder, (sheets, fields, written) in steps.items():
             line = join_fields(f"zip_with(_names, {fields}, (name, field) -> {written})")
             records = _across_tabs(sheets, F.expr(line).alias("line"))
-            path = decode("sheet", {key: f"{folder}/{name}" for key, name in FILE_NAMES.items()})
-            lines.append(file_lines(self.headers, path, join_fields("header")))
-            lines.append(file_lines(records, path, "line", "row_no"))
+            lines.append(file_lines(self.headers, sheet_path(folder), join_fields("header")))
+            lines.append(file_lines(records, sheet_path(folder), "line", "row_no"))
         return union_all(lines)
 
 
+def sheet_path(folder: str) -> Column:
+    """Where the row's ``sheet`` lies in a folder of its site."""
+    return decode("sheet", {alias: f"{folder}/{name}" for alias, name in FILE_NAMES.items()})
+
+
 def check_files(files: DataFrame, standards: Standards) -> CheckedFiles:
     """Filter and validate readable files: one per site and ``sheet``, with its ``threshold``.
 
     To the filter and the named rules, a column that a file lacks is empty.
     """
+    files = pushed_files.with_blocks(files)
 
     def staged(tab: str, masked: DataFrame) -> DataFrame:
         return stage(_cleaned(masked, standards.rule_cells[tab]))

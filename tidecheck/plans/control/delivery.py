@@ -1,23 +1,26 @@
-"""Giving every site its own findings, report and logfile, whichever way its sheets came in."""
+"""Giving every site its own reports and sheets, whichever way its sheets came in."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecheck.concurrency import concurrently
 from tidecheck.functions.csv_text import join_fields
 from tidecheck.functions.quoting import literal, quoted
-from tidecheck.layout import Sheets, union_all
-from tidecheck.operators.cleaning import clean_sheets
-from tidecheck.operators.joins import with_keys, without_keys
-from tidecheck.operators.reporting import REPORT_HEADER, annotate, to_report
+from tidecheck.layout import SITE_HABITAT, Sheets, cell_array, cell_names, sheet_alias, union_all
+from tidecheck.operators.cleaning import clean_sheets, drop_blank_rows
+from tidecheck.operators.joins import attach, with_keys, without_keys
+from tidecheck.operators.ordering import unused_numbers
+from tidecheck.operators.repairs import overwrite_cells, with_repairs_of_run
+from tidecheck.operators.reporting import FILTERED_FOLDER, REPORT_HEADER, annotate, to_report
 from tidecheck.operators.validation import AUTHORITY_KEY, name_uses, stack_findings
 from tidecheck.plans.authorities.keys import PERSON_PAIRS, unresolved_keys
-from tidecheck.plans.control.checked_files import check_files
+from tidecheck.plans.control.checked_files import TRANSFORMED_FOLDER, check_files, sheet_path
 from tidecheck.plans.intake.files import accepted_files, inspect_datasets, rejected_sites
 from tidecheck.plans.preparation.filtering import filter_sheets
 from tidecheck.plans.preparation.settings import (
+    chosen_habitats,
     loaded_habitats,
     plan_site_runs,
     rejected_settings,
@@ -25,7 +28,7 @@ from tidecheck.plans.preparation.settings import (
 )
 from tidecheck.plans.validation.rulebook import DEFAULT_ID_PREFIX, logsheet_rules
 from tidecheck.plans.validation.stage import Standards
-from tidecheck.sources.editions import publish
+from tidecheck.sources.editions import Edition, publish
 from tidecheck.sources.scratch import stage
 from tidecheck.sources.tables import read_sheets, read_table
 from tidecheck.sources.whole_files import file_lines, read_csv_files, write_whole_files
@@ -62,6 +65,28 @@ def _log_lines(sites: DataFrame, datasets: Sequence[Sheets], names: DataFrame) -
     return file_lines(sites, F.lit(LOG_FILE), "NULL").union(entries)
 
 
+def _table_lines(habitats: DataFrame, filtered: Sheets, repaired: Sheets) -> DataFrame:
+    """The ``file_lines`` of the filtered and the transformed sheets of these sites and habitats.
+
+    A filtered sheet gets an empty record for each unused row number, so that the report's numbers
+    are positions in the file.
+    """
+    lines = []
+    for tab, rows in filtered.items():
+        cells, gaps = cell_names(rows), unused_numbers(rows, SITE_HABITAT, "row_no")
+        header, record = join_fields(literal(cells)), join_fields(cell_array(cells))
+        versions = {
+            FILTERED_FOLDER: rows.unionByName(gaps, allowMissingColumns=True),
+            TRANSFORMED_FOLDER: overwrite_cells(drop_blank_rows(repaired[tab])),
+        }
+        for folder, records in versions.items():
+            path, sheet = sheet_path(folder), sheet_alias(tab)
+            lines.append(file_lines(habitats.select("*", sheet), path, header))
+            formatted = records.select("site_id", "row_no", sheet, F.expr(record).alias("line"))
+            lines.append(file_lines(formatted, path, "line", "row_no"))
+    return union_all(lines)
+
+
 def deliver_site_reports(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +99,62 @@ def deliver_site_reports(
     that cannot be checked are listed in ``rejected_sites``, and ``files`` says where each file
     lies. Returns what each site's files hold, as read back.
     """
+
+    def is_in(file: str, first: int = 1) -> Column:
+        return (F.col("file_path") == file) & (F.col("record_no") >= first)
+
+    with publish(spark, output_dir, "deliver_site_reports") as edition:
+        sites, files = _deliver(edition, data_dir, output_dir, id_prefix, with_sheets=False)
+    records = read_csv_files(files, edition)
+    contents = records.groupBy("site_id").agg(
+        F.max(F.when(is_in(REPORT_FILE, 0), F.array_join("header", ","))).alias("report_header"),
+        F.count_if(is_in(FINDINGS_FILE)).alias("findings"),
+        F.count_if(is_in(REPORT_FILE)).alias("reported"),
+        # A logfile has no header, so its first line is an entry too.
+        F.count_if(is_in(LOG_FILE, 0)).alias("logged_ids"),
+    )
+    return sites.join(contents, "site_id")
+
+
+def deliver_site_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_prefix: str = DEFAULT_ID_PREFIX,
+) -> DataFrame:
+    """Give every site one folder with its reports, and its filtered and transformed CSV sheets.
+
+    Sites and reports are those of ``deliver_site_reports``. Returns the sheets as read back: each
+    record's ``fields`` joined by ``|``, the header as ``record_no`` 0, and how many lines of the
+    site's report point to the record as ``reported``. A line without a row points to the header.
+    """
+    with publish(spark, output_dir, "deliver_site_folders") as edition:
+        sites, files = _deliver(edition, data_dir, output_dir, id_prefix, with_sheets=True)
+    path, row = (f"fields[{REPORT_HEADER.index(name)}]" for name in ("FilePath", "Row"))
+    record = ["site_id", "file_path", "record_no"]
+    pointers = (
+        read_csv_files(files.where(F.col("file_path") == REPORT_FILE), edition)
+        .where("record_no > 0")
+        .selectExpr("site_id", path, f"coalesce(try_cast({row} AS bigint), 0)")
+        .toDF(*record)
+    )
+    sheets = sites.join(files.where(F.col("file_path").startswith("logsheets/")), "site_id")
+    reported = pointers.groupBy(*record).count()
+    return attach(read_csv_files(sheets, edition), reported, record).select(
+        "site_id",
+        "intake",
+        "file_path",
+        "record_no",
+        F.array_join("fields", "|").alias("fields"),
+        F.zeroifnull("count").alias("reported"),
+    )
+
+
+def _deliver(
+    edition: Edition, data_dir: str, output_dir: str | None, id_prefix: str, with_sheets: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Check all sites and write their files. Returns each site's ``intake``, and the files."""
+    spark = edition.folder.spark
     standards = Standards.read(spark, data_dir, output_dir, logsheet_rules(id_prefix))
     files = read_table(spark, data_dir, "sheet_files")
     raw = read_sheets(spark, data_dir, spread=True)
@@ -81,12 +162,12 @@ def deliver_site_reports(
     file_plans, table_plans = with_keys(plans, pushing, _SITE), without_keys(plans, pushing, _SITE)
     inspected = stage(inspect_datasets(files, file_plans))
 
-    def check_tables() -> tuple[Sheets, DataFrame]:
-        filtered = filter_sheets(raw, table_plans)
-        sheets = clean_sheets({tab: stage(rows) for tab, rows in filtered.items()})
-        return sheets, stage(annotate(standards.check(sheets), standards.schemas))
+    def check_tables() -> tuple[Sheets, Sheets, DataFrame]:
+        filtered = {tab: stage(rows) for tab, rows in filter_sheets(raw, table_plans).items()}
+        sheets = clean_sheets(filtered)
+        return filtered, sheets, stage(annotate(standards.check(sheets), standards.schemas))
 
-    pushed, (sheets, findings) = concurrently(
+    pushed, (filtered, sheets, findings) = concurrently(
         spark, lambda: check_files(accepted_files(files, inspected), standards), check_tables
     )
     intakes = [(pushed.headers, "files"), *((rows, "tables") for rows in sheets.values())]
@@ -95,6 +176,10 @@ def deliver_site_reports(
     lines = finding_lines(
         sites, stack_findings(pushed.findings, findings), FINDINGS_FILE, REPORT_FILE
     ).union(_log_lines(sites, [pushed.sheets, sheets], standards.names))
+    if with_sheets:
+        habitats = with_keys(chosen_habitats(table_plans), sites, _SITE)
+        repaired = with_repairs_of_run(sheets, standards.rules, findings)
+        lines = union_all([lines, pushed.sheet_lines(), _table_lines(habitats, filtered, repaired)])
     loaded = without_keys(loaded_habitats(raw), pushing, _SITE)
     rejected = union_all(
         [
@@ -103,23 +188,9 @@ def deliver_site_reports(
             sites_without_rows(table_plans, loaded),
         ]
     )
-    with publish(spark, output_dir, "deliver_site_reports") as edition:
-        written, _ = concurrently(
-            spark,
-            lambda: write_whole_files(lines, edition),
-            lambda: edition.write("rejected_sites", rejected),
-        )
-    return sites.join(_contents(read_csv_files(written, edition)), "site_id")
-
-
-def _contents(records: DataFrame) -> DataFrame:
-    def of(file: str, value: str):
-        return F.max(F.when(F.col("file_path") == file, F.expr(value)))
-
-    return records.groupBy("site_id").agg(
-        of(REPORT_FILE, "array_join(header, ',')").alias("report_header"),
-        of(FINDINGS_FILE, "record_no").alias("findings"),
-        of(REPORT_FILE, "record_no").alias("reported"),
-        # A logfile has no header, so its first line is an entry too.
-        of(LOG_FILE, "record_no + int(header IS NOT NULL)").alias("logged_ids"),
+    written, _ = concurrently(
+        spark,
+        lambda: write_whole_files(lines, edition),
+        lambda: edition.write("rejected_sites", rejected),
     )
+    return sites, written

@@ -71,6 +71,7 @@ def transformed_sheet_files(
     files = edition.read("files").where(F.col("file_path").startswith(TRANSFORMED_FOLDER))
     return (
         read_csv_files(files, edition)
+        .where("record_no > 0 OR last_record_no = 0")
         .withColumn("sheet", sheet_of_file("substring_index(file_path, '/', -1)"))
         .selectExpr("*", "posexplode(header) AS (place, name)")
         .selectExpr(
@@ -80,6 +81,6 @@ def transformed_sheet_files(
             "record_no",
             "place + 1 AS column_no",
             "nullif(name, '') AS column_name",
-            "nullif(get(fields, place), '') AS value",
+            "if(record_no > 0, nullif(get(fields, place), ''), NULL) AS value",
         )
     )

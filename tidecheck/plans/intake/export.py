@@ -23,7 +23,8 @@ def write_sheet_csv(rows: DataFrame, tab: str, edition: Edition) -> DataFrame:
 
 def read_sheet_csv(files: DataFrame, edition: Edition, cells: Sequence[str]) -> DataFrame:
     """Read what ``write_sheet_csv`` wrote; ``record_no`` is a record's position in its sheet."""
-    return read_csv_files(files, edition).selectExpr(
+    records = read_csv_files(files, edition).where("record_no > 0")
+    return records.selectExpr(
         "site_id",
         "substring_index(file_path, '_', 1) AS habitat",
         "record_no",

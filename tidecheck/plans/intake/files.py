@@ -49,7 +49,7 @@ def triage_sheet_files(
         edition.write("quarantine", files.where(~readable).drop("header"))
     counts = {
         "header_fields": "size(header)",
-        "records": f"bigint(size({csv_text.split_records('content')}) - 1)",
+        "records": f"bigint({csv_text.count_records('content')} - 1)",
         "short_records": f"bigint({csv_text.count_short_records('content', 'size(header)')})",
     }
     sizes = files.select(

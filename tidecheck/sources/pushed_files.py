@@ -21,9 +21,12 @@ from tidecheck.layout import (
     sheet_of_file,
 )
 from tidecheck.operators.picking import computed_once
+from tidecheck.sources.csv_blocks import cut_texts, index_texts, split_blocks
+from tidecheck.sources.scratch import stage
 
 PUSH_ORDER = ("pushed_at", "file_id")
-RECORDS_PER_CHUNK = 1000
+# A file of more than this many characters is cut into ranges of about that size.
+RANGE_SIZE = 1 << 16
 
 
 def sheet_pushes(files: DataFrame) -> DataFrame:
@@ -63,26 +66,23 @@ def readable_files(files: DataFrame) -> DataFrame:
     return inspect_files(files).where(is_readable()).drop("status")
 
 
+def with_blocks(files: DataFrame, range_size: int = RANGE_SIZE) -> DataFrame:
+    """Add the index of a large file's ``blocks``; null for a small one.
+
+    The index is stored first, so that Spark knows its size and need not shuffle the files for it.
+    """
+    return files.join(stage(index_texts(files, "file_id", range_size)), "file_id", "left")
+
+
 def record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per data record of readable files: ``keep``, ``row_no`` and the ``record`` text.
 
-    The task that holds a file only finds where its records end. They are then dealt out in chunks,
-    so that all further work on a large file is shared by the cluster.
+    The task that holds a file only cuts it into blocks. These are dealt out and then split into
+    records, so that a large file is shared by the cluster. Files may already be ``with_blocks``.
     """
-    size = RECORDS_PER_CHUNK
-    records = F.col("_records")
-    chunks = F.transform(
-        F.sequence(F.lit(2), F.greatest(F.size(records), F.lit(2)), F.lit(size)),
-        lambda start: F.slice(records, start, size),
-    )
-    row_no = F.col("_chunk_no").cast("bigint") * size + F.col("_offset") + 1
-    return (
-        computed_once(files, "_records", csv_text.split_records("content"))
-        .select("*", F.posexplode(chunks).alias("_chunk_no", "_chunk"))
-        .repartition("file_id", "_chunk_no")
-        .select(*keep, "_chunk_no", F.posexplode("_chunk").alias("_offset", "record"))
-        .select(*keep, row_no.alias("row_no"), "record")
-    )
+    blocks = cut_texts(files if "blocks" in files.columns else with_blocks(files))
+    records = split_blocks(blocks.repartition("file_id", "offset")).where("record_no > 0")
+    return records.select(*keep, F.col("record_no").alias("row_no"), "record")
 
 
 def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

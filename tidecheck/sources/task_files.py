@@ -13,11 +13,19 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def file_tasks(rows: DataFrame) -> int:
+    """How many tasks should share work that costs as much per file as per byte: all cores."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 class TaskFolder:
     """A shared folder as a task sees it. ``Folder.uri`` gives the address."""
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tidecheck.functions.quoting import quoted
 from tidecheck.functions.text import empty_to_null
 from tidecheck.operators.ordering import with_position
+from tidecheck.sources.csv_blocks import index_files, read_indexed_files
 from tidecheck.sources.folders import Folder
 
 SITES_PER_FOLDER = 100
@@ -60,12 +61,26 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     """Read CSV files that share a header, every cell as text, with ``_file`` and ``row_no``.
 
     Quoted line breaks need ``multiline``, under which a file is read by one task. Without it, a
-    file of any size is read in parallel splits.
+    file of any size is read in parallel splits. ``scan_large_csv`` allows for both.
     """
     records = spark.read.options(**_CSV).csv(path, multiLine=multiline, enforceSchema=False)
     return number_records(records, whole_files=multiline)
 
 
+def scan_large_csv(spark: SparkSession, folder: str, range_size: int = 1 << 20) -> DataFrame:
+    """Read a folder's CSV files, each with many tasks, although fields may hold line breaks.
+
+    Gives each record's ``file_name``, its ``row_no`` from 1, its ``fields`` and its file's own
+    ``header``. A record that a quote leaves open to the end of its file is not given. The files are
+    read twice, first to index them, and no text is shuffled.
+    """
+    uri = Folder(spark, folder).uri()
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
+    listed = files.selectExpr("substring_index(path, '/', -1) AS location", "length")
+    records = read_indexed_files(index_files(listed, uri, range_size), uri).where("record_no > 0")
+    return records.selectExpr("location AS file_name", "record_no AS row_no", "header", "fields")
+
+
 def number_records(scan: DataFrame, whole_files: bool = True) -> DataFrame:
     """Add each record's ``_file``, and its position there from 1 as ``row_no``.
 

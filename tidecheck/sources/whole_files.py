@@ -1,29 +1,29 @@
 """Text files that people open: each complete, in order and under its own name, at any size.
 
 Lines are formatted, sorted and joined in blocks all over the cluster. Only copying a file's
-finished blocks to storage is left to one task, which streams them.
+finished blocks to storage is left to one task, which streams them. It notes where they come
+to lie, and by that index any number of tasks can read the file back.
 """
 
-import csv
-import io
 import sys
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecheck.sources.csv_blocks import BLOCKS_TYPE, ENTRY, read_indexed_files
 from tidecheck.sources.editions import Edition
-from tidecheck.sources.task_files import TaskFolder
+from tidecheck.sources.task_files import TaskFolder, file_tasks
 
 ROWS_PER_BLOCK = 1000
 # Sites are dealt over this many folders, which keeps any one folder's listing short.
 SITE_SHARDS = 100
-_CHARACTERS_PER_BATCH = 4 << 20
+# Neighbouring blocks share an entry of the index until they are this large.
+LEAST_ENTRY_BYTES = 1 << 18
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,29 +56,23 @@ def file_lines(
     )
 
 
-def _tasks(rows: DataFrame) -> int:
-    """The cost here is per file as much as per byte, so even small files get all cores."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def write_whole_files(lines: DataFrame, edition: Edition, place: Column | None = None) -> DataFrame:
     """Write ``file_lines`` as UTF-8, each file at its ``place``: by default ``in_site_folder``.
 
-    Stores and returns the edition's table ``files``: ``site_id``, ``file_path`` and ``location``.
+    Stores and returns the edition's table ``files``: ``site_id``, ``file_path``, ``location`` and
+    the index of its ``blocks``.
     """
     uri = edition.folder.uri()
     file = ["site_id", "file_path", "location"]
-    listing = pa.schema(zip(file, [pa.int64(), pa.string(), pa.string()]))
+    index = pa.list_(pa.struct(dict.fromkeys(ENTRY, pa.int64())))
+    listing = pa.schema(zip([*file, "blocks"], [pa.int64(), pa.string(), pa.string(), index]))
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, written = (block for batch in batches for block in batch.to_pylist()), []
         folder = TaskFolder(uri)
         for key, own in groupby(blocks, itemgetter(*file)):
             with folder.create(key[-1]) as stream:
-                stream.writelines(block["text"] for block in own)
-            written.append(dict(zip(file, key)))
+                written.append(dict(zip(file, key), blocks=_copy_blocks(own, stream)))
         yield pa.RecordBatch.from_pylist(written, listing)
 
     block = F.expr(f"row_no div {ROWS_PER_BLOCK}").alias("block")
@@ -86,52 +80,26 @@ def write_whole_files(lines: DataFrame, edition: Edition, place: Column | None =
     text = F.array_join(F.sort_array(F.collect_list(ended))["line"], "")
     copied = (
         lines.groupBy("site_id", "file_path", "section", block)
-        .agg(text.cast("binary").alias("text"))
+        .agg(text.cast("binary").alias("text"), F.count("line").alias("records"))
         .withColumn("location", in_site_folder() if place is None else place)
-        .repartition(_tasks(lines), "location")
+        .repartition(file_tasks(lines), "location")
         .sortWithinPartitions("location", "section", "block")
-        .mapInArrow(copy, "site_id bigint, file_path string, location string")
+        .mapInArrow(copy, f"site_id long, file_path string, location string, blocks {BLOCKS_TYPE}")
     )
     return edition.write("files", copied)
 
 
-def read_csv_files(files: DataFrame, edition: Edition) -> DataFrame:
-    """Read written ``files`` back, with each record's ``record_no``, ``header`` and ``fields``.
+def _copy_blocks(blocks: Iterable[dict], stream: pa.NativeFile) -> list[tuple]:
+    """Write a file's blocks and return its index. In a large file, the header has its own entry."""
+    borders, offset, records = [], 0, 0
+    for block in blocks:
+        if len(borders) < 2 or offset - borders[-1][0] >= LEAST_ENTRY_BYTES:
+            borders.append((offset, records))
+        offset, records = offset + stream.write(block["text"]), records + block["records"]
+    borders = [*(borders if offset > LEAST_ENTRY_BYTES else borders[:1]), (offset, records)]
+    return [(at, end - at, first, stop - first) for (at, first), (end, stop) in pairwise(borders)]
 
-    Each file may have its own header. A task streams a file and numbers its records from 1 on the
-    way, so no record is shuffled. A file without records gives ``record_no`` 0 and null ``fields``.
-    """
-    uri, texts = edition.folder.uri(), pa.list_(pa.string())
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)
-        folder = TaskFolder(uri)
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with io.TextIOWrapper(folder.open(file["location"]), "utf-8", newline="") as text:
-                records = csv.reader(text)
-                header = pa.scalar(next(records, None), texts)
-                for first, some in _in_batches(records):
-                    yield pa.record_batch(
-                        {
-                            "site_id": pa.repeat(file["site_id"], len(some)),
-                            "file_path": pa.repeat(file["file_path"], len(some)),
-                            "record_no": first + np.arange(len(some)),
-                            "header": pa.repeat(header, len(some)),
-                            "fields": pa.array(some, texts),
-                        }
-                    )
-
-    schema = "site_id long, file_path string, record_no long, header array<string>"
-    return files.repartition(_tasks(files)).mapInArrow(read, f"{schema}, fields array<string>")
-
-
-def _in_batches(records: Iterator[list[str]]) -> Iterator[tuple[int, list]]:
-    """Runs of records of bounded size, each with the number of its first."""
-    first, run, size = 1, [], 0
-    for record in records:
-        if size >= _CHARACTERS_PER_BATCH:
-            yield first, run
-            first, run, size = first + len(run), [], 0
-        run.append(record)
-        size += sum(map(len, record)) + 32 * len(record)
-    yield (first, run) if run else (0, [None])
+def read_csv_files(files: DataFrame, edition: Edition) -> DataFrame:
+    """Read written ``files`` back, as ``read_indexed_files`` does. Each may have its own header."""
+    return read_indexed_files(files, edition.folder.uri())
