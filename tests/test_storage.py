@@ -1,9 +1,11 @@
 """Editions, keyed tables, working storage and text files."""
 
 import csv
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,14 +165,39 @@ def test_a_sheet_from_many_partitions_and_blocks_is_one_file(spark, tmp_path):
     assert "hashpartitioning" not in plan_of(found) and "Window" not in plan_of(found)
 
 
-def test_a_one_row_batch_reads_only_its_bucket(spark, tmp_path):
-    table = KeyedTable(Folder(spark, str(tmp_path)), ["key"], "key bigint, value int")
-    for value in (1, 2):
-        table.merge(spark.range(1000).selectExpr("id AS key", f"{value} AS value"))
-    near = table.read(near=frame(spark, [(7,)], "key int"))
-    assert len({Path(path).parent.name for path in table.read().inputFiles()}) == 8
-    assert len({Path(path).parent.name for path in near.inputFiles()}) == 1
-    assert_same_rows(bag(near.where("key = 7")), [(7, 2)])
+def bytes_of(rows):
+    return sum(Path(urlparse(path).path).stat().st_size for path in rows.inputFiles())
+
+
+def test_a_batch_reads_only_the_files_of_its_sites(spark, tmp_path):
+    key = ["site", "row"]
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 77, id div 300) AS site", "id AS row")
+    table = KeyedTable(Folder(spark, str(tmp_path)), key, "site long, row long, value string", key)
+    table.merge(rows.withColumn("value", F.expr("md5(string(row))")))
+    table.merge(rows.where("row % 2 = 0").withColumn("value", F.expr("sha1(string(row))")))
+    whole = table.read()
+    for chosen in ("site IN (3, 90, 150, 211, 299)", "site = 77 AND row < 3000"):
+        near = table.read(near=rows.where(chosen))
+        assert bytes_of(near) < bytes_of(whole) / 10
+        assert bag(near) == bag(whole.where(chosen)) and near.count() == 1000
+        assert re.search(r"PushedFilters: \[Or\((In|EqualTo)\(site", plan_of(near))
+    one = table.read(near=frame(spark, [(5, 1502)], "site int, row int"))
+    assert len(one.inputFiles()) == 2 and one.count() == 1
+
+
+def test_lookups_find_null_and_unusual_keys_as_they_are_now(spark, tmp_path):
+    key, schema = ["site", "name"], "site string, name string, value int"
+    table = KeyedTable(Folder(spark, str(tmp_path)), key, schema, key, fold_after=1)
+    names = [None, *map(str, range(400))]
+    keys = [(site, name) for site in (None, "", "Ｚ", "😀") for name in names]
+    table.merge(frame(spark, [(*row, 1) for row in keys], schema))
+    table.merge(frame(spark, [], schema))
+    changes = [(None, None, 2, False), ("😀", "7", None, True)]
+    table.merge(frame(spark, changes, f"{schema}, {DELETED} boolean"))
+    asked = [(None, None), (None, None), ("😀", "7"), ("😀", None), ("Ｚ", "99"), ("a", "1")]
+    found = bag(table.read(near=frame(spark, asked, schema)))
+    assert_same_rows(found, [(None, None, 2), ("😀", None, 1), ("Ｚ", "99", 1)])
+    assert table.read(near=frame(spark, [], schema)).count() == 0
 
 
 def test_a_workspace_leaves_nothing_behind(spark):

@@ -89,7 +89,7 @@ def merge_pushes(files: DataFrame, folder: Folder) -> DataFrame:
     Only new pushes are read, and compared with the stored cells of their sheets. Just where one
     arrives after a later push was merged is that sheet's history replayed, to put it in its place.
     """
-    cells = KeyedTable(folder / "cells", CELL_KEY, _CELL_SCHEMA, bucket_by=SHEET_KEY)
+    cells = KeyedTable(folder / "cells", CELL_KEY, _CELL_SCHEMA, cluster_by=SHEET_KEY)
     merged = KeyedTable(folder / "merged_files", ["file_id"], _PUSH_SCHEMA)
     pushes, known = pushed_files.sheet_pushes(files), merged.read()
     arrivals = checkpoint(pushes.select(*known.columns).join(known, "file_id", "left_anti"))
@@ -109,8 +109,7 @@ def merge_pushes(files: DataFrame, folder: Folder) -> DataFrame:
         "previous_file_id IS NULL AS from_the_start",
     )
     current = greatest_per_key(changes, CELL_KEY, ["since"]).where(F.isnotnull("value"))
-    touched = steps.select(*SHEET_KEY).distinct()
-    stored = with_keys(cells.read(near=touched), touched, SHEET_KEY)
+    stored = cells.read(near=steps)
     # A value that all new pushes hold may go back further, if the stored cell has it too.
     earlier = without_keys(stored, replayed, SHEET_KEY).selectExpr(
         *CELL_KEY, "value AS stored_value", "struct(since_at, since_file_id) AS stored_since"

@@ -16,7 +16,7 @@ from tidecheck.sources.scratch import checkpoint
 def stored_findings(spark: SparkSession, output_dir: str | None) -> KeyedTable:
     """The table of findings that ``rerun_changed_sites`` keeps in an output folder."""
     folder = job_folder(spark, output_dir, "rerun_changed_sites") / "findings"
-    return KeyedTable(folder, ISSUE_KEY, FINDING_SCHEMA, bucket_by=["site_id"])
+    return KeyedTable(folder, ISSUE_KEY, FINDING_SCHEMA, cluster_by=["site_id"])
 
 
 def revalidate_sites(
@@ -29,7 +29,7 @@ def revalidate_sites(
     """
     arrivals = union_all(rows.where(is_new).select("site_id") for rows in sheets.values())
     changed = checkpoint(arrivals.groupBy("site_id").agg(F.count("*").alias("new_rows")))
-    before = with_keys(table.read(near=changed), changed, ["site_id"])
+    before = table.read(near=changed)
     after = standards.check({tab: with_keys(sheets[tab], changed, ["site_id"]) for tab in sheets})
     changes = checkpoint(differences(before, after.select(*before.columns), ISSUE_KEY))
     table.merge(changes)

@@ -47,6 +47,15 @@ class Folder:
         system, path = self.resolve()
         system.create(path, False).close()
 
+    def read_text(self) -> str:
+        """The text of a small file."""
+        system, path = self.resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Make this a small file that holds the text."""
         system, path = self.resolve()

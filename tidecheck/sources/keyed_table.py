@@ -4,20 +4,21 @@ Each merge is published as an edition that holds only the changed rows, so what
 the size of the change and not that of the table. To keep reading cheap, a run of such editions is
 folded into one, and the whole table is written again only once the changes amount to much of it.
 
-Rows lie in one folder per bucket, so that a batch reads only the buckets that its keys fall in.
-Whenever the whole table is written, it gets as many buckets as the session has shuffle partitions.
+A table in which batches look rows up is clustered by ranges (see ``clustering``), the whole table
+and its changes alike. A batch then reads only the files, and the pages, that hold its sites.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidecheck.functions.quoting import quoted
 from tidecheck.layout import union_all
-from tidecheck.operators.joins import without_keys
+from tidecheck.operators.joins import with_keys, without_keys
 from tidecheck.operators.picking import greatest_per_key
+from tidecheck.sources.clustering import KeyRanges, write_clustered
 from tidecheck.sources.editions import complete_editions, new_edition
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.scratch import checkpoint
@@ -27,8 +28,6 @@ DELETED = "_deleted"
 # What an edition holds: the whole table, all changes since then, or the changes of one merge.
 _FULL, _FOLDED, _CHANGES = "rows", "folded_changes", "changes"
 
-_BUCKET, _BUCKET_COUNT = "bucket_no", "_BUCKETS-"
-
 # The table is written again when its changes take this share of its bytes.
 _REWRITE_SHARE = 0.25
 
@@ -41,17 +40,17 @@ class KeyedTable:
         folder: Folder,
         key: Sequence[str],
         schema: StructType | str,
-        bucket_by: Sequence[str] | None = None,
+        cluster_by: Sequence[str] = (),
         fold_after: int = 16,
     ):
         """Open the table in a folder; it is empty until the first merge.
 
-        Rows are looked up by the key, or by ``bucket_by`` columns that never change for a key.
+        Rows can be looked up by ``cluster_by``: integers or texts that never change for a key.
         """
         self._folder = folder
         self._key = tuple(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._bucket_by = tuple(bucket_by or key)
+        self._cluster_by = tuple(cluster_by)
         self._fold_after = fold_after
 
     def exists(self) -> bool:
@@ -59,18 +58,19 @@ class KeyedTable:
         return bool(self._live_parts())
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows as of now: all, or those in the buckets that the rows of ``near`` fall in.
+        """The rows as of now: all, or those whose ``cluster_by`` columns some row of ``near`` has.
 
         Later merges do not change the returned frame.
         """
-        parts, buckets = self._live_parts(), None
+        parts, columns, ranges = self._live_parts(), self._cluster_by or self._key, KeyRanges()
         if not parts:
             return self._scan([], self._schema)
         if near is not None:
-            touched = near.select(self._bucket(_bucket_count(parts))).distinct()
-            buckets = {f"{_BUCKET}={number}" for (number,) in touched.collect()}
-        full = self._scan(_paths(parts[0], buckets), self._schema)
-        return self._apply(full, self._last_changes(parts[1:], buckets)) if parts[1:] else full
+            near = near.select(*(F.col(name).cast(self._schema[name].dataType) for name in columns))
+            ranges = KeyRanges.of(near) if self._cluster_by else ranges
+        rows = self._scan(ranges.paths(parts[0]), self._schema).where(ranges.condition())
+        rows = self._apply(rows, self._last_changes(parts[1:], ranges)) if parts[1:] else rows
+        return rows if near is None else with_keys(rows, near.distinct(), columns)
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key, and delete those whose ``DELETED`` is true.
@@ -85,20 +85,14 @@ class KeyedTable:
         elif len(parts) <= self._fold_after:
             kind, rows = _CHANGES, changes
         elif _bytes_in(parts[1:]) < _REWRITE_SHARE * _bytes_in(parts[:1]):
-            kind, rows = _FOLDED, self._last_changes(parts[1:], None, changes)
+            kind, rows = _FOLDED, self._last_changes(parts[1:], KeyRanges(), changes)
         else:
             kind, rows = _FULL, self._apply(self.read(), checkpoint(changes))
-        partitions = int(self._folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        count = partitions if kind == _FULL else _bucket_count(parts)
-        bucketed = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
         with new_edition(self._folder) as edition:
-            bucketed.write.parquet(edition.path(kind), partitionBy=_BUCKET)
-            if kind == _FULL:
-                (edition.folder / kind / f"{_BUCKET_COUNT}{count}").touch()
-
-    def _bucket(self, count: int) -> Column:
-        typed = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
-        return F.pmod(F.xxhash64(*typed), count)
+            if self._cluster_by:
+                write_clustered(rows, edition.folder / kind, self._cluster_by)
+            else:
+                rows.hint("rebalance").write.parquet(edition.path(kind))
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         spark = self._folder.spark
@@ -120,10 +114,11 @@ class KeyedTable:
         return []
 
     def _last_changes(
-        self, parts: list[Folder], buckets: set[str] | None, *pending: DataFrame
+        self, parts: list[Folder], ranges: KeyRanges, *pending: DataFrame
     ) -> DataFrame:
         schema = StructType([*self._schema]).add(DELETED, "boolean")
-        steps = [*(self._scan(_paths(part, buckets), schema) for part in parts), *pending]
+        scans = (self._scan(ranges.paths(part), schema).where(ranges.condition()) for part in parts)
+        steps = [*scans, *pending]
         numbered = union_all(step.withColumn("_step", F.lit(n)) for n, step in enumerate(steps))
         return greatest_per_key(numbered, self._key, ["_step"]).drop("_step")
 
@@ -132,17 +127,6 @@ class KeyedTable:
         return without_keys(rows, changes, self._key).unionByName(kept)
 
 
-def _bucket_count(parts: list[Folder]) -> int:
-    marker = next(name for name in parts[0].children() if name.startswith(_BUCKET_COUNT))
-    return int(marker.removeprefix(_BUCKET_COUNT))
-
-
-def _paths(part: Folder, buckets: set[str] | None) -> list[str]:
-    if buckets is None:
-        return [part.path]
-    return [(part / name).path for name in part.children() if name in buckets]
-
-
 def _bytes_in(parts: list[Folder]) -> int:
     return sum(part.files_and_bytes()[1] for part in parts)
 

@@ -68,13 +68,11 @@ def stream_file_pushes(
     """Keep each sheet's status: its newest file, and how that file fares against the catalog."""
     schemas = read_schemas(spark, data_dir)
     folder = job_folder(spark, output_dir, "stream_file_pushes")
-    table = KeyedTable(folder / "table", SHEET_KEY, _STATUS_SCHEMA)
+    table = KeyedTable(folder / "table", SHEET_KEY, _STATUS_SCHEMA, cluster_by=SHEET_KEY)
 
     def merge_batch(pushes: DataFrame, batch_no: int) -> None:
         arrived = _status_of_newest(pushes, schemas).withColumn("batch_no", F.lit(batch_no))
-        touched = pushes.select(*SHEET_KEY).distinct()
-        stored = table.read(near=touched).join(touched, list(SHEET_KEY))
-        table.merge(_combine_statuses(stored, arrived))
+        table.merge(_combine_statuses(table.read(near=pushes), arrived))
 
     files = read_stream(spark, data_dir, "sheet_files", files_per_batch)
     for_each_batch(pushed_files.sheet_pushes(files), folder, merge_batch)

@@ -7,7 +7,7 @@ from tidecheck.functions.quoting import literal, quoted
 from tidecheck.functions.text import clean
 from tidecheck.layout import ROW_KEY, SAMPLE_KEY, cell_names, map_cells, union_all
 from tidecheck.operators.cleaning import normalize_rows
-from tidecheck.operators.joins import attach, with_keys
+from tidecheck.operators.joins import attach
 from tidecheck.operators.repairs import ACROSS_RUNS, REPAIRS, repairs_by_row, winning_repairs
 from tidecheck.sources.editions import job_folder
 from tidecheck.sources.keyed_table import KeyedTable
@@ -31,14 +31,14 @@ def stream_repair_upserts(
     """Keep the cleaned measured rows, with each cell's winning repair so far written in.
 
     A row remembers which repair each cell has had, so an older or repeated one changes nothing.
-    A batch reads only the buckets of the rows that it addresses, and rewrites only those rows.
+    A batch reads only the files of the sites that it addresses, and rewrites only its own rows.
     """
     raw = read_rows(spark, data_dir, "measured", spread=True)
     cleaned = normalize_rows(raw).drop("received_at")
     cells = cell_names(cleaned)
     start = cleaned.withColumn(_APPLIED, F.create_map().cast(_APPLIED_TYPE))
     folder = job_folder(spark, output_dir, "stream_repair_upserts")
-    table = KeyedTable(folder / "table", ROW_KEY, start.schema)
+    table = KeyedTable(folder / "table", ROW_KEY, start.schema, cluster_by=ROW_KEY)
     if not table.exists():
         table.merge(start)
     stamped = F.struct(*ACROSS_RUNS)
@@ -70,12 +70,12 @@ def stream_waiting_measurements(
     sides are stored, and a batch rewrites its own measurements and those of its samples.
     """
     folder = job_folder(spark, output_dir, "stream_waiting_measurements")
-    samples = KeyedTable(folder / "samples", SAMPLE_KEY, _SAMPLE_SCHEMA)
+    samples = KeyedTable(folder / "samples", SAMPLE_KEY, _SAMPLE_SCHEMA, cluster_by=SAMPLE_KEY)
     statuses = KeyedTable(
         folder / "table",
         ROW_KEY,
         f"{_SAMPLE_SCHEMA}, row_no bigint, received_at timestamp_ntz, status string",
-        bucket_by=SAMPLE_KEY,
+        cluster_by=SAMPLE_KEY,
     )
     sample_at = F.col("sample_received_at")
     status = (
@@ -88,12 +88,11 @@ def stream_waiting_measurements(
         batch = checkpoint(batch)
         sampled, measured = batch.where("tab = 'sampling'"), batch.where("tab = 'measured'")
         arrived = sampled.groupBy(*SAMPLE_KEY).agg(F.min("received_at").alias("arrived_at"))
-        stored = with_keys(samples.read(near=sampled), arrived, SAMPLE_KEY)
-        known = attach(arrived, stored, SAMPLE_KEY)
+        known = attach(arrived, samples.read(near=sampled), SAMPLE_KEY)
         samples.merge(known.withColumn("sample_received_at", F.least(sample_at, "arrived_at")))
 
         columns = (*ROW_KEY, "received_at", "source_mat_id")
-        released = with_keys(statuses.read(near=sampled), arrived, SAMPLE_KEY)
+        released = statuses.read(near=sampled)
         affected = released.select(*columns).union(measured.select(*columns)).distinct()
         matched = attach(affected, samples.read(near=batch), SAMPLE_KEY)
         statuses.merge(matched.withColumn("status", status))
