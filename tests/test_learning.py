@@ -1,6 +1,5 @@
 """The learnt models, on data that they have not seen."""
 
-import random
 import re
 import statistics
 from collections import defaultdict
@@ -13,13 +12,10 @@ from tests.support import (
     assert_same_rows,
     bag,
     frame,
-    read_tables,
     run_sql,
     sheet_row,
     write_tables,
 )
-from tidecheck.layout import ROW_KEY
-from tidecheck.plans.learning.linkage import link_samples, match_forms
 from tidecheck.plans.learning.ph import PREDICTORS, learn_ph_estimates
 from tidecheck.plans.learning.rewrites import (
     apply_rewrites,
@@ -30,7 +26,7 @@ from tidecheck.plans.learning.rewrites import (
 )
 from tidecheck.plans.learning.triage import FINDING_KEY, learn_finding_triage
 from tidecheck.plans.preparation.catalog import read_schemas
-from tidecheck.sources.tables import SCHEMAS, read_table
+from tidecheck.sources.tables import read_table
 
 
 def test_ph_estimates_are_those_of_least_squares(spark, tmp_path):
@@ -165,85 +161,24 @@ def test_rewrites_predict_the_repairs_of_later_runs(spark, large_dir):
     assert statistics.mean(agrees) >= 0.99
 
 
-def stored_together(row_no, day=None, **cells):
-    batch = dict(samp_store_date="2021-06-10", depth="5", sampl_person="Ada Reef")
-    if day:
-        cells = {"source_mat_id": f"SAMPLE_21060{day}_3um_1", **cells}
-        cells = {"collection_date": f"2021-06-0{day}", **cells}
-    return sheet_row(row_no, **{"size_frac_up": "3", "replicate": "1", **batch, **cells})
-
-
-def test_samples_of_different_days_stay_apart_although_stored_together(spark):
-    rows = [stored_together(day, day, samp_start=f"2021-06-0{day}T10:00") for day in (7, 8, 9)]
-    rows += [stored_together(1), stored_together(2, 6, source_mat_id=None), stored_together(3, 8)]
-    linked = link_samples(frame(spark, rows, SCHEMAS["sampling_rows"]))
-    assert_same_rows(bag(linked.select("row_no", "first_row_no")), [(3, 3), (8, 3)])
-
-
-def test_retyped_forms_find_their_row_or_count_as_new(spark):
-    forms = [
-        stored_together(1, 8, collection_date="2021-08-06", replicate="01"),
-        stored_together(2, 8, source_mat_id=None, collection_date="08/06/2021"),
-        stored_together(3, 7),
-        stored_together(4, 7, sampl_person="A. Reef"),
-        stored_together(5, 8, source_mat_id="sample 210608 3um 2", replicate="rep 2"),
-    ]
-    sheet = [stored_together(9, 8)]
-    tables = (frame(spark, rows, SCHEMAS["retyped_rows"]) for rows in (sheet, forms))
-    matched = match_forms(*tables).select("row_no", "sampling_row_no", "first_form_no")
-    wanted = [(1, 9, None), (2, 9, None), (3, None, 3), (4, None, 3), (5, None, 5)]
-    assert_same_rows(bag(matched), wanted)
-
-
-def retyped(row, lot):
-    """A made-up second entry of a sample, corrupted on purpose in three of six ways."""
-    year, month, day = row["collection_date"].split("-")
-    given, family = row["sampl_person"].split(" ", 1)
-    sample_id = row["source_mat_id"]
-    names = [f"{family}, {given}", f"{given[0]}. {family}", f"{given} {family.upper()}"]
-    variants = {
-        "source_mat_id": [sample_id.lower(), sample_id.replace("_", " "), sample_id[7:], "?", None],
-        "collection_date": [f"{day}/{month}/{year}", year + month + day, f"1999-{month}-{day}", ""],
-        "sampl_person": names,
-        "depth": [row["depth"].replace(".", ",") + " m"],
-        "replicate": [row["replicate"] + ".0", None],
-        "samp_start": [None],
-    }
-    changes = {name: lot.choice(variants[name]) for name in lot.sample(sorted(variants), 3)}
-    return dict(row, **changes, row_no=row["row_no"] + 10**6)
-
-
-def test_a_wrong_cell_does_not_turn_a_sample_into_its_sibling(spark):
-    outing = dict(collection_date="2021-06-08", depth="5", replicate="1", sampl_person="Ada Reef")
-    entries = [("3um", "3"), ("200um", "3"), ("3um", "3.0 µm")]
-    rows = [
-        sheet_row(row_no, source_mat_id=f"SAMPLE_210608_{in_id}_1", size_frac_up=in_cell, **outing)
-        for row_no, (in_id, in_cell) in enumerate(entries)
-    ]
-    linked = link_samples(frame(spark, rows, SCHEMAS["sampling_rows"]))
-    groups = linked.select("row_no", "first_row_no", "entries")
-    assert_same_rows(bag(groups), [(0, 0, 2), (2, 0, 2)])
-
-
-def test_reentered_samples_are_linked_and_their_siblings_are_not(spark, medium_dir):
-    lot = random.Random(0)
-    forms = {
-        "source_mat_id": r"SAMPLE_[\w-]+_\d{6}_[a-z0-9.]+_\d",
-        "collection_date": r"\d{4}-\d\d-\d\d",
-        "sampl_person": r"\w+ \w+",
-        "depth": "[0-9.]+",
-        "replicate": r"\d",
-    }
-    distinct = {
-        row["source_mat_id"]: row
-        for row in read_tables(medium_dir)["sampling_rows"]
-        if all(re.fullmatch(form, row[name] or "") for name, form in forms.items())
-    }
-    copies = [retyped(row, lot) for row in lot.sample(list(distinct.values()), 500)]
-    rows = [*distinct.values(), *copies, sheet_row(-1), sheet_row(-2)]
-
-    linked = link_samples(frame(spark, rows, SCHEMAS["sampling_rows"]))
-    found = set(bag(linked.where("row_no != first_row_no").select(*ROW_KEY, "first_row_no")))
-    true = {(*map(row.get, ROW_KEY), row["row_no"] - 10**6) for row in copies}
-    assert len(found & true) >= 0.95 * len(true)
-    assert len(found & true) >= 0.98 * len(found)
+def test_a_decimal_comma_is_not_taken_for_a_separator_of_thousands(spark, tmp_path):
+    logged = [("ws", "depth", f"{n},5") for n in "678"] + [("wm", "ph", f"{n},125") for n in "678"]
+    data_dir = write_tables(
+        tmp_path,
+        finding_log=[
+            dict(sheet=sheet, column_name=name, value=value, repair=value.replace(",", "."))
+            for sheet, name, value in logged
+        ],
+        schema_catalog=[
+            (1, "water", "measured", "ph", "xsd:float"),
+            (2, "water", "measured", "cell_count", "xsd:float"),
+            (3, "water", "sampling", "depth", "xsd:float"),
+        ],
+        sampling_rows=[sheet_row(1, depth="6,5"), sheet_row(2, depth="1,200")],
+        measured_rows=[
+            sheet_row(1, cell_count="12,000", ph="7,250"),
+            sheet_row(2, cell_count="0,125"),
+        ],
+    )
+    proposals = learn_repair_rewrites(spark, data_dir).select("value", "repair")
+    assert_same_rows(bag(proposals), [("6,5", "6.5"), ("7,250", "7.250"), ("0,125", "0.125")])

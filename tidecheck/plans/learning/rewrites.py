@@ -5,7 +5,9 @@ A value is cut into *slots* and the fixed text between them: ``14/08/2022`` has
 *template* fits every value with the same frame, so applying what was learnt is an equi-join.
 
 A rewrite must not change what a value means. So a template may leave out only the very words that
-it left out of its examples, and it carries over to other columns only if it drops nothing.
+it left out of its examples, and it carries over to other columns only if it drops nothing. And a
+mark before exactly three digits may group thousands or begin decimals, so for such values only
+examples of the same kind from the same column count.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +44,10 @@ CASINGS = {"": "slot", ":title": "initcap(slot)", ":lower": "lower(slot)", ":upp
 LEAST_SUPPORT = 3
 LEAST_CONFIDENCE = 0.6
 
-_FRAME_KEY = ("scope", "slots_are", "frame")
+# A number that may have its thousands grouped, such as 12,000.
+_MAY_BE_GROUPED = r"(?<![0-9])[1-9][0-9]{0,2}[^\p{L}\p{N}/:-][0-9]{3}(?![0-9])"
+
+_FRAME_KEY = ("scope", "slots_are", "frame", "may_be_grouped")
 _EVIDENCE = ("frame", "template", "support", "confidence")
 
 
@@ -55,7 +60,8 @@ def _framed(values: DataFrame) -> DataFrame:
     """One row per value and kind of slot, with the value's ``frame``."""
     kinds = f"explode({literal(SLOT_PATTERNS)}) AS (slots_are, slot_pattern)"
     frame = f"regexp_replace({_escaped('value')}, slot_pattern, '{{}}') AS frame"
-    return values.selectExpr("*", kinds).selectExpr("*", frame)
+    grouped = f"value RLIKE {literal(_MAY_BE_GROUPED)} AS may_be_grouped"
+    return values.selectExpr("*", kinds).selectExpr("*", frame, grouped)
 
 
 def _with_slots(framed: DataFrame) -> DataFrame:
@@ -157,7 +163,7 @@ def propose_repairs(cells: DataFrame, rewrites: DataFrame, schemas: SheetSchemas
     """The cells for whose ``value`` a rewrite gives a ``repair``, with the evidence for it.
 
     Evidence from other columns counts only for a repair that rearranges the value: one of the same
-    length, with the same letters and digits.
+    length, with the same letters and digits, and without a number that may be grouped.
     """
 
     def content(text: str) -> Column:
@@ -166,6 +172,7 @@ def propose_repairs(cells: DataFrame, rewrites: DataFrame, schemas: SheetSchemas
     key = ["sheet", "column_name", "value"]
     values = checkpoint(_with_scopes(cells.select(*key).distinct(), schemas))
     rearranges = (F.length("value") == F.length("repair")) & (content("value") == content("repair"))
+    rearranges &= ~F.col("value").rlike(_MAY_BE_GROUPED)
     options = attach(values, apply_rewrites(values, rewrites), ["scope", "value"], "inner")
     best = greatest_per_key(options.where((F.col("is_own") == 1) | rearranges), key, ["is_own"])
     return attach(cells, best.select(*key, "repair", *_EVIDENCE), key, "inner")
