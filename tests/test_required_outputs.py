@@ -123,6 +123,47 @@ def test_every_checked_site_gets_its_three_files(run, network, tmp_path):
     assert [entry[name] for name in ("Column", "Row", "Value")] == ["depth", "1", "60"]
 
 
+def test_every_checked_site_gets_a_folder_whose_report_points_into_its_sheets(run, network):
+    rows, edition = run("deliver_site_folders", network)
+    found = {(site_id, path[10:], number): rest for site_id, _, path, number, *rest in rows}
+    assert len(found) == rows.total()
+    pointed_at = [key for key, (_, reported) in found.items() if reported]
+    filtered, transformed = (f"{kind}/water_sampling.csv" for kind in ("filtered", "transformed"))
+    assert sorted(pointed_at) == [(1, filtered, 1), (6, filtered, 4)]
+    assert found[1, transformed, 2] == [f"{SAMPLE_ID}|2021-06-08|3|1|10|{ENVIRONMENT_URI}7", 0]
+    assert [found[6, filtered, number][0] for number in (1, 2, 3)] == ["|" * 24] * 3
+    assert found[6, filtered, 4][0] == found[6, transformed, 1][0]
+
+    tabs, kinds = ("measured", "observatory", "sampling"), ("filtered", "transformed")
+    wanted = [f"data-quality-control/{name}" for name in ("dqc.csv", "logfile", "report.csv")]
+    wanted += [f"logsheets/{kind}/water_{tab}.csv" for kind in kinds for tab in tabs]
+    for folder in (Path(edition().path(site_folder(site_id))) for site_id in (1, 2, 6)):
+        files = (path for path in folder.rglob("*") if path.is_file())
+        assert sorted(str(path.relative_to(folder)) for path in files) == wanted
+
+
+def test_ids_are_corrected_only_where_measurements_keep_their_samples(run):
+    ids = [("a", "1"), ("a", "1"), ("b", "2"), ("b", "3"), ("c", "4"), (None, "4"), ("d", "05")]
+    ids += [(None, "6"), (SAMPLE_ID[:-1] + "7", "7")]
+    rows, edition = run(
+        "correct_sample_ids",
+        observatory_rows=[sheet_row(1, wa_id="Bay")],
+        sampling_rows=[
+            sheet_row(n, source_mat_id=old, **SAMPLE | {"replicate": replicate})
+            for n, (old, replicate) in enumerate(ids)
+        ],
+        measured_rows=[sheet_row(n, source_mat_id=old, ph="8") for n, old in enumerate("ab ")],
+    )
+    statuses = ["corrected"] * 2 + ["shared"] * 2 + ["taken"] * 2 + ["no target", "corrected"]
+    wanted = [("wm", 0, "moved"), *(("ws", *entry) for entry in enumerate(statuses))]
+    assert sorted(row[1:4] for row in rows) == wanted
+    samples = edition().read("corrected/sampling").select("row_no", "source_mat_id")
+    changed = {0: SAMPLE_ID, 1: SAMPLE_ID, 7: SAMPLE_ID[:-1] + "6"}
+    assert_same_rows(bag(samples), [(n, changed.get(n, old)) for n, (old, _) in enumerate(ids)])
+    measured = edition().read("corrected/measured").select("row_no", "source_mat_id", "ph")
+    assert_same_rows(bag(measured), [(0, SAMPLE_ID, "8"), (1, "b", "8"), (2, None, "8")])
+
+
 def test_network_commands_take_the_id_prefix(spark, network, tmp_path):
     main(f"validate_logsheets --data {network} --output {tmp_path} --id-prefix NET".split(), spark)
     findings = current_edition(spark, tmp_path, "validate_logsheets").read("findings")

@@ -83,7 +83,7 @@ def depth_rules(as_text: bool = False) -> list[CellRule]:
 
 def sample_id_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[CellRule]:
     """Every sample has an id, and it is the one that its row and its observatory spell."""
-    name, expected = "source_mat_id", _expected_sample_id(id_prefix)
+    name, expected = "source_mat_id", expected_sample_id(id_prefix)
     left_out = rules.is_left_out(name)
     missing = CellRule(name, "sampling", name, left_out, ID_DIAGNOSIS, literal(MISSING_ID))
     different = replace(
@@ -95,7 +95,8 @@ def sample_id_rules(id_prefix: str = DEFAULT_ID_PREFIX) -> list[CellRule]:
     return [missing, different]
 
 
-def _expected_sample_id(prefix: str) -> str:
+def expected_sample_id(prefix: str) -> str:
+    """SQL for the id that a cleaned sampling row and its observatory spell, as far as they do."""
     pieces = {
         "prefix": literal(prefix),
         "so_id": f"replace({rules.observatory_cell('so_id')}, ' ', '_')",
