@@ -11,7 +11,7 @@ from tidecheck.plans.authorities.keys import distinct_lookup_keys, unresolved_lo
 from tidecheck.plans.authorities.names import person_names_from_responses, taxon_names_from_pages
 from tidecheck.plans.authorities.refreshing import refresh_names_and_revalidate
 from tidecheck.plans.control.backfill import backfill_push_runs
-from tidecheck.plans.control.delivery import deliver_site_reports
+from tidecheck.plans.control.delivery import deliver_site_folders, deliver_site_reports
 from tidecheck.plans.control.files import quality_control_files, transformed_sheet_files
 from tidecheck.plans.control.tables import quality_control_run
 from tidecheck.plans.intake.conforming import conform_sheet_columns
@@ -24,7 +24,8 @@ from tidecheck.plans.intake.files import (
     triage_sheet_files,
 )
 from tidecheck.plans.intake.pushes import diff_sheet_pushes, merge_pushed_sheets
-from tidecheck.plans.learning.linkage import link_reentered_samples, match_retyped_forms
+from tidecheck.plans.learning.forms import match_retyped_forms
+from tidecheck.plans.learning.linkage import link_reentered_samples
 from tidecheck.plans.learning.ph import learn_ph_estimates
 from tidecheck.plans.learning.rewrites import learn_repair_rewrites
 from tidecheck.plans.learning.sheet_patterns import discover_column_rules, learn_cell_formats
@@ -60,6 +61,7 @@ from tidecheck.plans.repairing.publishing import (
     quarantine_flagged_samples,
     standardize_observatories,
 )
+from tidecheck.plans.repairing.sample_ids import correct_sample_ids
 from tidecheck.plans.repairing.stored import (
     audit_repairs,
     repair_chain_closure,
@@ -209,5 +211,7 @@ JOBS = {
         refresh_names_and_revalidate,
         transformed_sheet_files,
         match_retyped_forms,
+        deliver_site_folders,
+        correct_sample_ids,
     )
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecheck.functions.quoting import literal
+from tidecheck.operators.graphs import connected_components
 from tidecheck.operators.joins import attach, with_keys
 from tidecheck.sources.scratch import stage
 
@@ -51,6 +52,16 @@ def within_one_edit(probes: DataFrame, targets: DataFrame, within: Sequence[str]
     )
 
 
+def _with_signatures(rows: DataFrame, match_keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    # Concatenating gives null, and so no link, as soon as one column is null.
+    signatures = (
+        literal(name) + ", " + " || char(0) || ".join(f"string({column})" for column in columns)
+        for name, columns in match_keys.items()
+    )
+    exploded = f"explode(map({', '.join(signatures)})) AS (matched_on, _signature)"
+    return rows.selectExpr("*", exploded).where("_signature IS NOT NULL")
+
+
 def links_by_match_keys(
     rows: DataFrame, within: Sequence[str], row_id: str, match_keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -60,13 +71,7 @@ def links_by_match_keys(
     id among the rows that agree, which is also linked to itself. So n such rows give n links, and
     not one per pair.
     """
-    # Concatenating gives null, and so no link, as soon as one column is null.
-    signatures = (
-        literal(name) + ", " + " || char(0) || ".join(f"string({column})" for column in columns)
-        for name, columns in match_keys.items()
-    )
-    exploded = f"explode(map({', '.join(signatures)})) AS (matched_on, _signature)"
-    keyed = rows.selectExpr(*within, row_id, exploded).where("_signature IS NOT NULL")
+    keyed = _with_signatures(rows, match_keys)
     key = [*within, "matched_on", "_signature"]
     shared = (
         keyed.groupBy(*key)
@@ -74,3 +79,51 @@ def links_by_match_keys(
         .where(F.col("_rows") > 1)
     )
     return attach(keyed, shared, key, "inner").select(*within, row_id, "matched_on", "linked_to")
+
+
+def groups_with_one_label(
+    rows: DataFrame,
+    within: Sequence[str],
+    row_id: str,
+    match_keys: Mapping[str, Sequence[str]],
+    label: str,
+    guess: str,
+) -> DataFrame:
+    """The connected groups of ``links_by_match_keys``, where different labels cannot be linked.
+
+    Rows whose ``label`` is null could bridge any two. So they are first grouped among themselves,
+    by equal ``guess``. Such a group takes a label if all labelled rows that it matches have that
+    one, and otherwise its guess. Then only rows of one label are linked.
+
+    Gives each row that is linked with another: its address, its ``group``, which is the smallest id
+    in it, and as ``matched_on`` the names of the keys that linked it.
+    """
+    address, key = [*within, row_id], [*within, "matched_on", "_signature"]
+
+    def with_group(members: DataFrame, links: DataFrame) -> DataFrame:
+        ends = (F.struct(*within, F.col(end).alias(row_id)) for end in (row_id, "linked_to"))
+        roots = connected_components(links.select(*ends).toDF("one", "other"))
+        groups = roots.selectExpr("node.*", f"root.{row_id} AS group")
+        rooted = members.join(groups, address, "left")
+        return rooted.withColumn("group", F.coalesce("group", row_id))
+
+    unlabelled = rows.where(F.isnull(label))
+    among_themselves = links_by_match_keys(unlabelled, [*within, guess], row_id, match_keys)
+    grouped = stage(with_group(unlabelled, among_themselves))
+    offers = (
+        _with_signatures(rows.dropna(subset=label), match_keys)
+        .groupBy(*key)
+        .agg(F.min(label).alias("_least"), F.max(label).alias("_greatest"))
+    )
+    taken = (
+        attach(_with_signatures(grouped, match_keys), offers, key, "inner")
+        .groupBy(*within, "group")
+        .agg(F.when(F.min("_least") == F.max("_greatest"), F.min("_least")).alias("_taken"))
+    )
+    by_row = attach(grouped, taken, [*within, "group"], "inner").select(*address, "_taken")
+    offered = rows.join(by_row, address, "left")
+    settled = stage(offered.withColumn(label, F.coalesce(label, "_taken", guess)))
+
+    links = stage(links_by_match_keys(settled, [*within, label], row_id, match_keys))
+    names = F.array_join(F.sort_array(F.collect_set("matched_on")), "; ").alias("matched_on")
+    return with_group(links.groupBy(*address).agg(names), links)

@@ -1,32 +1,22 @@
 """Finding rows that describe the same physical sample, although they were typed differently.
 
-A sample is one replicate of one fraction (a sediment community or a filter size) taken on one day.
-Its siblings from the same outing agree with it in nearly every other cell, so overall similarity
-would link the wrong rows. Instead each row's telling facts are brought into a standard form, and
-rows are linked when they agree in all facts of one of a few match keys.
+A sample's siblings from the same outing agree with it in nearly every cell, so overall similarity
+would link the wrong rows. Instead, rows are linked when their ``standard_facts`` agree in all of
+one of a few match keys.
 
-The day is part of a sample's identity, so rows are linked only within one day. A row that does not
-tell its day takes that of the rows it matches, but only if they all have the same.
+The day is part of a sample's identity. Rows that are sure of different days never share a group,
+not even by way of a row that is not sure of its own.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.datatypes import to_date
-from tidecheck.functions.quoting import literal
-from tidecheck.functions.text import empty_to_null, first_match, regex, replace_matches
 from tidecheck.layout import ROW_KEY, SITE_HABITAT
-from tidecheck.operators.cleaning import clean_rows
-from tidecheck.operators.graphs import connected_components
 from tidecheck.operators.joins import attach
-from tidecheck.operators.picking import computed_once
-from tidecheck.operators.similarity import links_by_match_keys
-from tidecheck.plans.validation.rulebook import COMMUNITIES
-from tidecheck.sources.scratch import checkpoint
-from tidecheck.sources.tables import read_rows, read_table
+from tidecheck.operators.similarity import groups_with_one_label
+from tidecheck.plans.learning.sample_facts import CELLS, standard_facts
+from tidecheck.sources.scratch import stage
+from tidecheck.sources.tables import read_rows
 
 # Siblings differ only in their "part", the fraction and replicate, so every key has it. Keys that
 # do without the id need a "sure_part": one that the id does not contradict.
@@ -38,115 +28,11 @@ MATCH_KEYS = {
     "storage, depth and person": ("sure_part", "stored", "depth", "person"),
 }
 
-_CELLS = (
-    "source_mat_id collection_date samp_start samp_store_date depth replicate comm_samp "
-    "size_frac_up sampl_person"
-).split()
-
-# The end of a sample id: day, fraction and replicate, however they are separated.
-_ID_TAIL = r"(?<![0-9])([0-9]{6})[_ -]+([a-z]+|[0-9][0-9.,]*)(?: ?[uµ]m)?[_ -]+([0-9]+)"
-
-# Ways of writing a day, each with how to put its parts in the order year, month, day.
-_DAY_FORMS = {
-    "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})": "$1-$2-$3",
-    "^([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])": "$1-$2-$3",
-    "^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{4})": "$3-$2-$1",
-}
-
-# The day from which spreadsheets count, when a date has been turned into a plain number.
-_SERIAL_EPOCH = "1899-12-30"
-
-# A day that nothing else confirms is believed if the sample was stored within so many days of it.
-_DAYS_TO_STORAGE = 14
-
-# Retyped forms are numbered from here on while they are linked with a sheet's rows.
-_FIRST_FORM = 1 << 62
-
-
-def _day(text: str) -> str:
-    """A day written year first, day first, as eight digits or as a spreadsheet's day number."""
-    readings = (
-        f"WHEN {text} RLIKE {regex(form)} THEN "
-        f"try_cast({replace_matches(text, form + '(?s).*', year_first)} AS date)"
-        for form, year_first in _DAY_FORMS.items()
-    )
-    serial = f"date_add({literal(_SERIAL_EPOCH)}, int({first_match(text, '^[0-9]{5}(?![0-9])')}))"
-    return f"coalesce({to_date(text)}, CASE {' '.join(readings)} ELSE {serial} END)"
-
-
-def _quantity(text: str) -> str:
-    """The number with which a cell starts, whatever its decimal mark or unit."""
-    digits = replace_matches(text, "(?s)^[+]?([0-9]+)(?:[.,]([0-9]+))?.*", "$1.$2")
-    return f"if({text} RLIKE '^[+]?[0-9]', try_cast({digits} AS double), NULL)"
-
-
-def _fraction(text: str) -> str:
-    """A known community in sediment, a filter size in water; otherwise null."""
-    community = first_match(text, rf"(?i)^\P{{L}}*({'|'.join(COMMUNITIES)})\P{{L}}*$", 1)
-    return f"if(habitat = 'sediment', lower({community}), string({_quantity(text)}))"
-
-
-def _person(name: str) -> str:
-    """The first initial and the consonants of the last name; vowels are where accents vary."""
-    given_first = replace_matches(f"lower({name})", r"^([^,]++),\s*(.+)$", "$2 $1")
-    return replace_matches(given_first, r"(?<=^.).*\s|(?<!^)[^b-df-hj-np-tv-xz]", "")
 
-
-def _standard_facts(rows: DataFrame) -> DataFrame:
-    """Each row's facts in standard form. What a cell does not tell is taken from the id."""
-    id_tail = replace_matches("source_mat_id", rf"(?is)^(?:.*?{_ID_TAIL})?.*", "$1 $2 $3")
-    day_in_id = replace_matches("id_parts[0]", "(..)(..)(..)", "20$1-$2-$3")
-    replicate = replace_matches("lower(replicate)", r"^(rep\D*)?0*|[.,]0+$|[^\p{L}\p{N}]", "")
-    days = f"{_day('collection_date')}, {_day('samp_start')}, try_cast({day_in_id} AS date)"
-    fits_storage = f"datediff(stored, day) BETWEEN 0 AND {_DAYS_TO_STORAGE}"
-    steps = {
-        "id_parts": f"nullif(split({id_tail}, ' '), array('', '', ''))",
-        "id_fraction": _fraction("id_parts[1]"),
-        "fraction": _fraction("if(habitat = 'sediment', comm_samp, size_frac_up)"),
-        "number": empty_to_null(replicate),
-        "part": "coalesce(fraction, id_fraction) || '_' || coalesce(number, id_parts[2])",
-        "stored": _day("samp_store_date"),
-        "days": f"array_compact(array({days}))",
-        "agreed": "filter(days, day -> size(days) - size(array_remove(days, day)) > 1)",
-        "likely": f"array_distinct(filter(days, day -> {fits_storage}))",
-        "sure_day": "coalesce(get(agreed, 0), if(size(likely) = 1, likely[0], NULL))",
-    }
-    facts = clean_rows(rows.select(*ROW_KEY, *_CELLS))
-    for name, step in steps.items():
-        facts = computed_once(facts, name, step)
-    return facts.selectExpr(
-        *ROW_KEY,
-        "source_mat_id",
-        "part",
-        "if(fraction != id_fraction OR number != id_parts[2], NULL, part) AS sure_part",
-        "concat(id_parts[0], '_', id_fraction, '_', id_parts[2]) AS label",
-        "sure_day",
-        "coalesce(sure_day, get(days, 0)) AS day",
-        f"{first_match('samp_start', '[0-9]{2}:[0-9]{2}')} AS time",
-        "stored",
-        f"{_quantity('depth')} AS depth",
-        f"{_person('sampl_person')} AS person",
-    )
-
-
-def _with_settled_day(facts: DataFrame) -> DataFrame:
-    """Add ``settled``: the row's sure day, else the only one among its matches, else empty text."""
-    keys = (
-        F.when(reduce(and_, map(F.isnotnull, names)), F.to_json(F.struct(*names)))
-        for names in MATCH_KEYS.values()
-    )
-    match = [*SITE_HABITAT, "match"]
-    keyed = facts.withColumn("match", F.explode(F.array(*keys))).where(F.isnotnull("match"))
-    spans = keyed.groupBy(*match).agg(
-        F.min("sure_day").alias("from"), F.max("sure_day").alias("to")
-    )
-    borrowed = (
-        attach(keyed.where(F.isnull("sure_day")), spans, match)
-        .groupBy(*ROW_KEY)
-        .agg(F.when(F.min("from") == F.max("to"), F.min("from")).alias("borrowed"))
-    )
-    settled = F.coalesce(F.coalesce("sure_day", "borrowed").cast("string"), F.lit(""))
-    return facts.join(borrowed, list(ROW_KEY), "left").withColumn("settled", settled)
+def sample_groups(facts: DataFrame) -> DataFrame:
+    """The address, ``first_row_no`` and ``matched_on`` of each row that is linked with another."""
+    groups = groups_with_one_label(facts, SITE_HABITAT, "row_no", MATCH_KEYS, "sure_day", "day")
+    return groups.withColumnRenamed("group", "first_row_no")
 
 
 def link_samples(rows: DataFrame) -> DataFrame:
@@ -155,21 +41,8 @@ def link_samples(rows: DataFrame) -> DataFrame:
     ``first_row_no`` names the group, ``entries`` counts its rows and ``matched_on`` lists the match
     keys that linked this row. Links are followed through chains of any length.
     """
-    facts = checkpoint(_standard_facts(rows))
-    dated, same_day = checkpoint(_with_settled_day(facts)), [*SITE_HABITAT, "settled"]
-    links = checkpoint(links_by_match_keys(dated, same_day, "row_no", MATCH_KEYS))
-    ends = (
-        F.struct(*SITE_HABITAT, F.col(end).alias("row_no")).alias(end)
-        for end in ("row_no", "linked_to")
-    )
-    roots = connected_components(links.select(*ends))
-    members = (
-        links.groupBy(*ROW_KEY)
-        .agg(F.array_join(F.sort_array(F.collect_set("matched_on")), "; ").alias("matched_on"))
-        .join(roots.select("node.*", F.col("root.row_no").alias("root")), list(ROW_KEY), "left")
-        .withColumn("first_row_no", F.coalesce("root", "row_no"))
-    )
-    group = [*SITE_HABITAT, "first_row_no"]
+    facts = stage(standard_facts(rows))
+    members, group = sample_groups(facts), [*SITE_HABITAT, "first_row_no"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("entries"))
     return (
         attach(members, sizes, group, "inner")
@@ -180,30 +53,4 @@ def link_samples(rows: DataFrame) -> DataFrame:
 
 def link_reentered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sampling rows that describe one physical sample, one row per member."""
-    return link_samples(read_rows(spark, data_dir, "sampling", _CELLS, spread=True))
-
-
-def match_forms(sheet_rows: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each form that was typed again, with the first row of its sheet that has the same sample.
-
-    That is ``sampling_row_no``, null for a sample that the sheet lacks. Forms of one such sample
-    share their ``first_form_no``.
-    """
-    renumbered = forms.withColumn("row_no", F.col("row_no") + _FIRST_FORM)
-    columns = [*ROW_KEY, *_CELLS]
-    linked = link_samples(sheet_rows.select(*columns).union(renumbered.select(*columns)))
-    first = F.coalesce("first_row_no", "row_no")
-    return renumbered.join(linked.drop("source_mat_id"), list(ROW_KEY), "left").select(
-        *SITE_HABITAT,
-        (F.col("row_no") - _FIRST_FORM).alias("row_no"),
-        "source_mat_id",
-        F.when(first < _FIRST_FORM, first).alias("sampling_row_no"),
-        F.when(first >= _FIRST_FORM, first - _FIRST_FORM).alias("first_form_no"),
-        "matched_on",
-    )
-
-
-def match_retyped_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each field form that was typed again, the sampling row that it repeats, if any."""
-    sheet_rows = read_rows(spark, data_dir, "sampling", _CELLS, spread=True)
-    return match_forms(sheet_rows, read_table(spark, data_dir, "retyped_rows"))
+    return link_samples(read_rows(spark, data_dir, "sampling", CELLS, spread=True))
