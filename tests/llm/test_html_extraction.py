@@ -119,6 +119,7 @@ SINGLE_PAGES = {
     "<form><label>Find</label>x<article>a<form>Mail</form>b<aside>c</aside></article>": "a b",
     "<div>Site</div><h1>A</h1><article><header><h2>B</h2>By me</header>c</article>d": "A B c",
     "<header><h1>Site</h1></header><div role=main>a<div class=ad_2>Buy</div></div>b": "a",
+    "<div class='page sidebar-left'><nav>Home</nav><article>a<aside>b</aside></article>": "a",
     "<div>" * 5000 + "deep" + "</i>" * 5000: "deep",
     "<p>many words " * 50_000: " ".join(["many words"] * 50_000),
 }

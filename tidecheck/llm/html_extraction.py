@@ -196,7 +196,8 @@ def _graded(
 
 def _unique_runs(page: Page, grades: bytes | None) -> tuple[str, int, int]:
     """A page's text, and how many of its blocks went as repeats and how many for their markup."""
-    main = max([Zone.UNMARKED, *(block.zone for block in page.blocks)])
+    # An article within furniture is a comment or a teaser, unless the page has no other text.
+    main = max([Zone.ARTICLE_IN_FURNITURE, *(block.zone for block in page.blocks)])
     unique = page.blocks
     if grades and page.blocks:
         goes = _is_boilerplate(page, np.frombuffer(grades, np.uint8), main)
@@ -212,7 +213,7 @@ def _is_boilerplate(page: Page, grades: np.ndarray, main: Zone) -> np.ndarray:
     by_grade = np.add.reduceat(covered, [0, *stops[:-1]], axis=1)
     sizes, is_covered = by_grade[0], by_grade >= _COVERED_SHARE * by_grade[0]
     in_article = np.array(zones) == main
-    if main > Zone.UNMARKED:
+    if main != Zone.UNMARKED:
         goes = is_covered[_CONSTANT] & in_article
         # A host that has one article in many versions is no reason to empty them.
         goes &= 2 * sizes[goes].sum() <= sizes[in_article].sum()
@@ -228,4 +229,4 @@ def _belongs(block: Block, main: Zone) -> bool:
     """Whether the markup lets a block be part of an article that lies in the ``main`` zone."""
     if block.is_headline and block.zone >= Zone.UNMARKED:
         return block.zone == main or not block.is_links
-    return block.zone == main and (main > Zone.UNMARKED or not block.is_links)
+    return block.zone == main and (main != Zone.UNMARKED or not block.is_links)

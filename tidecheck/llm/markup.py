@@ -58,9 +58,10 @@ class Zone(IntEnum):
     FURNITURE = 0
     FORM = 1
     ARTICLE_HEADER = 2
-    UNMARKED = 3
-    MAIN = 4
-    ARTICLE = 5
+    ARTICLE_IN_FURNITURE = 3
+    UNMARKED = 4
+    MAIN = 5
+    ARTICLE = 6
 
 
 class Block(NamedTuple):
@@ -157,16 +158,18 @@ def _zone(name: str, attributes: str, outer: Zone) -> Zone:
     role = values.get("role")
     if name == "main" or role == "main":
         return max(outer, Zone.MAIN)
-    if outer == Zone.FURNITURE or name in ("html", "body"):
+    if name in ("html", "body"):
         return outer
-    words = _labelling_words(values)
-    if name in _FURNITURE_NAMES or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
-        return Zone.FURNITURE
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return Zone.FURNITURE
-    # Some sites wrap the whole page in a form, so an article within one still counts.
+    words = _labelling_words(values)
+    is_furniture = name in _FURNITURE_NAMES or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
+    # Some sites wrap the whole page in a form, so an article within one counts in full.
     if "article" in (name, role) or values.get("itemprop") == "articlebody":
-        return Zone.ARTICLE
+        is_aside = is_furniture or outer in (Zone.FURNITURE, Zone.ARTICLE_IN_FURNITURE)
+        return Zone.ARTICLE_IN_FURNITURE if is_aside else Zone.ARTICLE
+    if is_furniture or outer == Zone.FURNITURE:
+        return Zone.FURNITURE
     if name == "form":
         return Zone.FORM
     if name in _HEADINGS:
