@@ -1,7 +1,7 @@
 """Preparing text for the training of language models: filter, deduplicate, label and tokenise.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``, and treats odd
-input in the same way unless its docstring says otherwise:
+Every operator but that for web pages takes a DataFrame with an integer ``doc_id`` and a string
+``text``. All treat odd input in the same way, unless their docstrings say otherwise:
 
 * A null text counts as empty. Texts are read whole, however long.
 * Other columns pass through, whatever they are called. One that has the name of a column that the
