@@ -1,7 +1,10 @@
 """Phrase counts and scores equal those of counting every phrase. All texts are made up."""
 
+import pickle
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -12,6 +15,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import assert_same_rows, bag, frame
+from tidecheck.llm.batches import WithCode
 from tidecheck.llm.collocations import best_collocations, count_phrases, score_collocations
 from tidecheck.llm.double_array import DEAD, ROOT, DoubleArrayTrie
 
@@ -75,6 +79,13 @@ def test_the_trie_stays_small_over_a_large_alphabet():
     assert len(trie.check) < 8 * len(pairs)
 
 
+def test_a_broadcast_trie_works_where_the_library_is_not_installed(tmp_path):
+    sent = pickle.dumps(WithCode(DoubleArrayTrie(np.array([5]), np.array([1]))))
+    script = "import pickle, sys; t = pickle.load(sys.stdin.buffer)"
+    command = [sys.executable, "-E", "-c", f"{script}; print(t.accepts[t.advance({ROOT}, 5)])"]
+    assert subprocess.check_output(command, input=sent, cwd=tmp_path).strip() == b"0"
+
+
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 4000, "bucket_bits": 9}])
 def test_counts_are_those_of_brute_force_however_coarse_the_screen(spark, rows, sizes):
     docs = frame(spark, rows, "lang string, text string").selectExpr("*", "1 AS salt", "2 AS count")

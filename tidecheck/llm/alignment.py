@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidecheck.functions.quoting import quoted
-from tidecheck.llm.batches import in_parts, per_worker
+from tidecheck.llm.batches import WithCode, in_parts, per_worker
 from tidecheck.llm.spill_runs import (
     PLACE_BITS,
     RADIX_BITS,
@@ -102,7 +102,7 @@ def align_tokenizers(
 
 def _spill(texts: DataFrame, files: TokenizerFiles, spill_links: int) -> DataFrame:
     """A row for each document, with its ``place`` in its ``spill``, and a row for each run."""
-    aligner = per_worker(texts.sparkSession, Aligner, files)
+    aligner = per_worker(texts.sparkSession, Aligner, WithCode(files))
     columns = StructType([*StructType.fromDDL(_SPILLED), *texts.schema[1:].toNullable()])
     schema = to_arrow_schema(columns)
 

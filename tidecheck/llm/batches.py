@@ -1,5 +1,6 @@
 """Cutting a task's batch of texts into words, and hashing them, without a loop over the words."""
 
+import pickle
 import re
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -7,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,6 +188,16 @@ def per_batch(
     return F.arrow_udf(records, schema)(column)
 
 
+class WithCode:
+    """Broadcast in this wrapper, an object arrives even where its class is not installed."""
+
+    def __init__(self, value):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
 def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
     """Broadcast the arguments; the returned function gives a task ``build(*arguments)``.
 

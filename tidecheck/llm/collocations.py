@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecheck.layout import union_all
-from tidecheck.llm.batches import Words, bounds_of, in_parts, joined, mix, ranges
+from tidecheck.llm.batches import WithCode, Words, bounds_of, in_parts, joined, mix, ranges
 from tidecheck.llm.columns import PHRASE_BREAK, PHRASE_WORD
 from tidecheck.llm.double_array import DEAD, ROOT, DoubleArrayTrie
 from tidecheck.llm.language_id import UNDETERMINED
@@ -172,7 +172,7 @@ class _Screen:
 
 def _frequent_buckets(texts: DataFrame, screen: _Screen, min_count: int) -> DataFrame:
     """Each ``bucket`` into which enough phrases of the screen's next length fall."""
-    shared = texts.sparkSession.sparkContext.broadcast(screen)
+    shared = texts.sparkSession.sparkContext.broadcast(WithCode(screen))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches, size=_PART_BYTES):
@@ -197,7 +197,7 @@ def _bit_set(buckets: DataFrame) -> np.ndarray:
 
 def _candidates(texts: DataFrame, screen: _Screen, frequent: DataFrame) -> DataFrame:
     """Each ``lang`` and ``phrase`` that passes the screen, and the empty one, with a ``number``."""
-    shared = texts.sparkSession.sparkContext.broadcast(screen)
+    shared = texts.sparkSession.sparkContext.broadcast(WithCode(screen))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches, size=_PART_BYTES):
@@ -262,7 +262,7 @@ class _Shard:
 
 def _count_shard(texts: DataFrame, shard: _Shard, path: str) -> None:
     """Add the ``number`` and ``count`` of a shard's candidates to a stored table."""
-    shared = texts.sparkSession.sparkContext.broadcast(shard)
+    shared = texts.sparkSession.sparkContext.broadcast(WithCode(shard))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value.numbers), np.int64)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecheck.llm.batches import (
+    WithCode,
     Words,
     bounds_of,
     find,
@@ -31,7 +32,6 @@ from tidecheck.llm.batches import (
     mix,
     owners,
     per_batch,
-    per_worker,
 )
 from tidecheck.llm.columns import TERM, sample_by_id, with_fields
 from tidecheck.sources.scratch import Workspace, releasing_shuffles
@@ -123,10 +123,10 @@ def fit_toxicity_model(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1. A null or empty text gets the score of the bias alone."""
-    shared = per_worker(docs.sparkSession, lambda known: known, model)
+    shared = docs.sparkSession.sparkContext.broadcast(WithCode(model))
 
     def scored(texts: pa.Array) -> dict:
-        return {"toxicity": _sigmoid(_logits(texts, shared()))}
+        return {"toxicity": _sigmoid(_logits(texts, shared.value))}
 
     return with_fields(docs, per_batch(scored, "toxicity double", "text"))
 
@@ -198,7 +198,7 @@ def _steepest_features(
     examples: DataFrame, model: ToxicityModel, fairness: float, most: int
 ) -> np.ndarray:
     """The first features along which the loss falls faster than the penalty rises."""
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+    shared = examples.sparkSession.sparkContext.broadcast(WithCode(model))
 
     def slopes(rows: pa.RecordBatch) -> tuple[pa.Array, dict]:
         source = owners(rows["counterfactuals"].value_lengths().to_numpy())
