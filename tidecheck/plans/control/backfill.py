@@ -44,7 +44,8 @@ def backfill_push_runs(
     )
     checked = runs.where(F.col("status") == CHECKED)
     held = checked.selectExpr("run_id AS site_id", "threshold", "explode(file_ids) AS file_id")
-    datasets = pushed_files.sheet_pushes(files).drop("site_id").join(held, "file_id")
+    pushes = pushed_files.with_blocks(pushed_files.sheet_pushes(files))
+    datasets = pushes.drop("site_id").join(held, "file_id")
     findings = check_files(pushed_files.with_header(datasets), standards).findings
     named = checked.select("run_id", *_RUN, "previous_run_at")
     findings = attach(findings.withColumnRenamed("site_id", "run_id"), named, ["run_id"], "inner")

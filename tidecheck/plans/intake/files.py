@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.concurrency import concurrently
 from tidecheck.functions import csv_text
 from tidecheck.layout import CELL_KEY, FILE_NAMES, SHEET_KEY, decode, sheet_of_file
 from tidecheck.operators.joins import without_keys
@@ -20,11 +21,15 @@ def scan_sheet_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every field of every readable file, as raw text. The others are listed in ``unreadable``."""
-    files = pushed_files.inspect_files(read_table(spark, data_dir, "sheet_files"))
-    readable = pushed_files.is_readable()
+    files = read_table(spark, data_dir, "sheet_files")
+    unreadable = pushed_files.inspect_files(files).where(~pushed_files.is_readable())
     with publish(spark, output_dir, "scan_sheet_files") as edition:
-        edition.write("unreadable", files.where(~readable).drop("content", "header"))
-    records = pushed_files.record_texts(files.where(readable), keep=["file_id", "header"])
+        indexed, _ = concurrently(
+            spark,
+            lambda: pushed_files.with_blocks(files),
+            lambda: edition.write("unreadable", unreadable.drop("content", "header")),
+        )
+    records = pushed_files.record_texts(pushed_files.readable_files(indexed), ["file_id", "header"])
     return (
         computed_once(records, "fields", csv_text.split_fields("record"))
         .selectExpr("file_id", "row_no", "fields", "posexplode(header) AS (place, name)")
@@ -138,8 +143,12 @@ def current_datasets(files: DataFrame, plans: DataFrame, edition: Edition) -> Da
     Those are written to the edition under that name.
     """
     inspected = stage(inspect_datasets(files, plans))
-    edition.write("rejected_sites", rejected_sites(files, plans, inspected))
-    return accepted_files(files, inspected)
+    accepted, _ = concurrently(
+        files.sparkSession,
+        lambda: pushed_files.with_blocks(accepted_files(files, inspected)),
+        lambda: edition.write("rejected_sites", rejected_sites(files, plans, inspected)),
+    )
+    return accepted
 
 
 def load_site_datasets(

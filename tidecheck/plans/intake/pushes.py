@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.concurrency import concurrently
 from tidecheck.functions.csv_text import split_fields
 from tidecheck.functions.text import empty_to_null, or_empty
 from tidecheck.layout import CELL_KEY, SHEET_KEY
@@ -33,7 +34,15 @@ def _succession(pushes: DataFrame) -> DataFrame:
     )
 
 
-def _changed_records(pushes: DataFrame, steps: DataFrame) -> DataFrame:
+def _contents_and_steps(pushes: DataFrame) -> list[DataFrame]:
+    """The pushes' indexed contents, and their ``_succession``."""
+    contents = pushes.select("file_id", "content")
+    return concurrently(
+        pushes.sparkSession, lambda: pushed_files.with_blocks(contents), lambda: _succession(pushes)
+    )
+
+
+def _changed_records(contents: DataFrame, steps: DataFrame) -> DataFrame:
     """Per ``step`` and row, the ``old`` and the ``new`` record with its header, where they differ.
 
     A record meets the same row of the previous file under the key (step, row), so even a very large
@@ -43,7 +52,7 @@ def _changed_records(pushes: DataFrame, steps: DataFrame) -> DataFrame:
         F.struct(*steps.columns).alias("step"),
         F.expr("stack(2, 'old', previous_file_id, 'new', file_id) AS (side, file_id)"),
     )
-    files = pushed_files.with_header(pushes.select("file_id", "content").join(roles, "file_id"))
+    files = pushed_files.with_header(contents.join(roles, "file_id"))
     lines = {side: F.when(F.col("side") == side, F.struct("header", "record")) for side in _SIDES}
     return (
         pushed_files.record_texts(files, ["step", "side", "header"])
@@ -53,9 +62,9 @@ def _changed_records(pushes: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _cell_changes(pushes: DataFrame, steps: DataFrame) -> DataFrame:
+def _cell_changes(contents: DataFrame, steps: DataFrame) -> DataFrame:
     """The ``old_value`` and ``new_value`` of each cell that one of these steps changed."""
-    records = _changed_records(pushes, steps)
+    records = _changed_records(contents, steps)
     for side in _SIDES:
         records = computed_once(records, f"{side}_fields", split_fields(f"{side}.record"))
     names = F.array_union(*(F.coalesce(f"{side}.header", F.array()) for side in _SIDES))
@@ -71,9 +80,9 @@ def _cell_changes(pushes: DataFrame, steps: DataFrame) -> DataFrame:
 def diff_sheet_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that each readable push added, changed or removed since the one before it."""
     pushes = pushed_files.sheet_pushes(read_table(spark, data_dir, "sheet_files"))
-    steps = _succession(pushes).where(F.isnotnull("previous_file_id"))
+    contents, steps = _contents_and_steps(pushes)
     kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed")
-    return _cell_changes(pushes, steps).select(
+    return _cell_changes(contents, steps.where(F.isnotnull("previous_file_id"))).select(
         "file_id",
         "previous_file_id",
         *CELL_KEY,
@@ -99,10 +108,9 @@ def merge_pushes(files: DataFrame, folder: Folder) -> DataFrame:
     overtaken = attach(arrivals, newest, SHEET_KEY, "inner").where(order < F.col("newest"))
     replayed = checkpoint(overtaken.select(*SHEET_KEY).distinct())
     due = arrivals.unionByName(with_keys(known, replayed, SHEET_KEY))
-    history = pushes.join(due, "file_id", "left_semi")
-    steps = _succession(history)
+    contents, steps = _contents_and_steps(pushes.join(due, "file_id", "left_semi"))
 
-    changes = _cell_changes(history, steps).selectExpr(
+    changes = _cell_changes(contents, steps).selectExpr(
         *CELL_KEY,
         "new_value AS value",
         "struct(pushed_at AS since_at, file_id AS since_file_id) AS since",

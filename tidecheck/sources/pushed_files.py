@@ -67,10 +67,12 @@ def readable_files(files: DataFrame) -> DataFrame:
 
 
 def with_blocks(files: DataFrame, range_size: int = RANGE_SIZE) -> DataFrame:
-    """Add the index of a large file's ``blocks``; null for a small one.
+    """Add the index of a large file's ``blocks``, unless it is there; null for a small file.
 
     The index is stored first, so that Spark knows its size and need not shuffle the files for it.
     """
+    if "blocks" in files.columns:
+        return files
     return files.join(stage(index_texts(files, "file_id", range_size)), "file_id", "left")
 
 
@@ -78,9 +80,9 @@ def record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per data record of readable files: ``keep``, ``row_no`` and the ``record`` text.
 
     The task that holds a file only cuts it into blocks. These are dealt out and then split into
-    records, so that a large file is shared by the cluster. Files may already be ``with_blocks``.
+    records, so that a large file is shared by the cluster.
     """
-    blocks = cut_texts(files if "blocks" in files.columns else with_blocks(files))
+    blocks = cut_texts(with_blocks(files))
     records = split_blocks(blocks.repartition("file_id", "offset")).where("record_no > 0")
     return records.select(*keep, F.col("record_no").alias("row_no"), "record")
 
