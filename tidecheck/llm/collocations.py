@@ -6,14 +6,13 @@
    ones are never spelled out.
 2. The candidates are cut into shards of bounded size, and each is broadcast as a double-array trie.
 3. A task starts a walk at every word of its texts, and advances all walks a word at a time. It
-   counts the accepting states of each level, and Spark sums the tasks' counts. These are exact.
+   counts the accepting states of each level into one vector. The vectors' sum is exact.
 4. Joins among the counts give each phrase its weakest cut, and drop those that a longer explains.
 
 No text is shuffled. The corpus is read once for each length, once to spell and once for each shard.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,10 @@ _SCREEN_BITS_PER_BUCKET = 64
 # What a candidate weighs in a shard besides its own bytes.
 _CANDIDATE_BYTES = 16
 _PART_BYTES = 4 << 20
+# A task remembers this many phrases, so as not to send them again.
+_MOST_REMEMBERED = 1 << 20
+# Count vectors are cut into blocks of this size, and added up for this many tasks at a time.
+_BLOCK_COUNTS, _TASKS_PER_SUM = 4096, 256
 _PHRASE = ["lang", "phrase"]
 
 
@@ -195,29 +198,58 @@ def _bit_set(buckets: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+class _Seen:
+    """The hashes of the first phrases that a task has met, which include its frequent ones."""
+
+    def __init__(self):
+        self._hashes = np.zeros(0, np.int64)
+
+    def new(self, hashes: np.ndarray) -> np.ndarray:
+        """One place for each of these hashes that is not remembered."""
+        coded = pa.array(hashes.view(np.int64)).dictionary_encode()
+        places = np.empty(len(coded.dictionary), np.int64)
+        places[coded.indices.to_numpy()] = np.arange(len(hashes))
+        places = places[~np.asarray(pc.is_in(coded.dictionary, pa.array(self._hashes)))]
+        self._hashes = np.append(self._hashes, hashes.view(np.int64)[places])[:_MOST_REMEMBERED]
+        return places
+
+
 def _candidates(texts: DataFrame, screen: _Screen, frequent: DataFrame) -> DataFrame:
-    """Each ``lang`` and ``phrase`` that passes the screen, and the empty one, with a ``number``."""
+    """Each ``lang`` and ``phrase`` that passes the screen, and the empty one, with a ``number``.
+
+    Most tasks meet the same phrases. So each spells a phrase once, and they travel in packs to the
+    tasks that drop the repeats.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(WithCode(screen))
+    slices = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [_Seen() for _ in shared.value.bit_sets]
         for rows in in_parts(batches, size=_PART_BYTES):
             pieces = _Pieces(rows["text"])
-            levels = islice(shared.value.passing(pieces, rows["salt"]), len(shared.value.bit_sets))
-            for length, (starts, hashes) in enumerate(levels, 1):
-                coded = pa.array(hashes).dictionary_encode()
-                examples = np.empty(len(coded.dictionary), np.int64)
-                examples[coded.indices.to_numpy()] = starts
-                lengths = np.full(len(examples), length)
-                words = pieces.words.spelled(ranges(examples, lengths))
-                yield pa.record_batch(
-                    {
-                        "lang": rows["lang"].take(pieces.words.text_of(examples)),
-                        "phrase": joined(words, lengths, b" "),
-                        "bucket": shared.value.buckets(coded.dictionary.to_numpy()),
-                    }
-                )
-
-    spelled = texts.mapInArrow(spell, "lang string, phrase binary, bucket long").distinct()
+            levels = zip(seen, shared.value.passing(pieces, rows["salt"]))
+            for length, (known, (starts, hashes)) in enumerate(levels, 1):
+                new = known.new(hashes)
+                new = new[np.argsort(hashes[new] % slices)]
+                lengths, langs = np.full(len(new), length), pieces.words.text_of(starts[new])
+                phrases = joined(pieces.words.spelled(ranges(starts[new], lengths)), lengths, b" ")
+                fields = [rows["lang"].take(langs), phrases, hashes[new].view(np.int64)]
+                entries = pa.StructArray.from_arrays(fields, ["lang", "phrase", "hash"])
+                targets, sizes = np.unique(hashes[new] % slices, return_counts=True)
+                packs = pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), entries)
+                yield pa.record_batch({"slice": targets.astype(np.int32), "pack": packs})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
+        for batch in batches:
+            langs, phrases, hashes = batch["pack"].flatten().flatten()
+            buckets = shared.value.buckets(hashes.to_numpy().view(np.uint64))
+            entries = pa.record_batch({"lang": langs, "phrase": phrases, "bucket": buckets})
+            yield entries.take(seen.new(hashes.to_numpy()))
+
+    packs = "slice int, pack array<struct<lang: string, phrase: binary, hash: long>>"
+    dealt = texts.mapInArrow(spell, packs).repartitionById(slices, "slice")
+    spelled = dealt.mapInArrow(unpack, "lang string, phrase binary, bucket long")
     return (
         with_keys(spelled, frequent, ["bucket"])
         .select("lang", F.explode(F.array("phrase", F.lit(b""))).alias("phrase"))
@@ -268,9 +300,23 @@ def _count_shard(texts: DataFrame, shard: _Shard, path: str) -> None:
         counts = np.zeros(len(shared.value.numbers), np.int64)
         for rows in in_parts(batches):
             counts += shared.value.count(rows)
+        for first in range(0, len(counts), _BLOCK_COUNTS):
+            if (block := counts[first : first + _BLOCK_COUNTS]).any():
+                yield pa.record_batch({"first": [first], "counts": [block.tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(shared.value.numbers), np.int64)
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            counts[block["first"] :][:_BLOCK_COUNTS] += np.frombuffer(block["counts"], np.int64)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"number": shared.value.numbers[seen], "count": counts[seen]})
 
-    counts = texts.select("lang", "text").mapInArrow(count, "number long, count long")
+    counts = (
+        texts.select("lang", "text")
+        .mapInArrow(count, "first long, counts binary")
+        .withColumn("lot", F.expr(f"spark_partition_id() div {_TASKS_PER_SUM}"))
+        .repartition("first", "lot")
+        .mapInArrow(add_up, "number long, count long")
+    )
     counts.groupBy("number").agg(F.sum("count").alias("count")).write.parquet(path, mode="append")
     shared.destroy()
