@@ -209,6 +209,8 @@ def test_a_text_of_any_length_gets_the_sum_of_a_plain_forward_algorithm(text):
     data = text.encode().lower()
     before = plain_forward(data, ranks, table)
     assert log_likelihoods(pa.array([text]), lattice, table[None]) == pytest.approx(before[-1])
+    in_step = lattice.log_likelihoods(pa.array([data] * 100), table[None])
+    assert in_step == pytest.approx(before[-1])
 
     mirrored = {token[::-1]: rank for token, rank in ranks.items()}
     after, counts = plain_forward(data[::-1], mirrored, table)[::-1], np.zeros(len(ranks))

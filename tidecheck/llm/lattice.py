@@ -1,7 +1,7 @@
 """Summing over all ways to cut words into the pieces of a vocabulary, for many words in step.
 
-A very long word, such as a text without spaces, is worked as many stretches in step instead. Both
-ways give the full sum.
+A word that is far longer than the rest, such as a text without spaces, is worked alone, as many
+stretches in step. Both ways give the full sum.
 """
 
 import math
@@ -15,7 +15,7 @@ from tidecheck.llm.batches import bytes_and_offsets
 
 # Words times models that are worked at a time; their arrays then stay in the processor's cache.
 _BLOCK_CELLS = 1 << 16
-# Words of more bytes than this are worked one by one.
+# Words of more bytes than this are worked alone, where that is faster.
 _LONG_WORD = 1024
 # What a table of pieces has where there is none, and beyond the end of the word.
 _NO_PIECE, _FILLER = -1, -2
@@ -59,12 +59,13 @@ class PieceLattice:
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         """For each model and word, the log of the summed probability of all its segmentations."""
         result = np.zeros((len(probabilities), len(words)))
-        for block, steps in self._blocks(words, probabilities):
+        alone, in_step = _by_length(words, len(probabilities))
+        for block, steps in self._blocks(words, in_step, probabilities):
             total = np.zeros((len(probabilities), len(block)))
             for step in steps:
                 total[:, : step.growth.shape[1]] += np.log(step.growth)
             result[:, block] = total
-        for word, starting in self._long_words(words):
+        for word, starting in self._tables(words, alone):
             ending = _by_end(starting)
             result[:, word] = [_log_prefixes(ending, model)[-1] for model in probabilities]
         return result
@@ -74,7 +75,8 @@ class PieceLattice:
     ) -> np.ndarray:
         """How often one model expects each piece to be used in words of these frequencies."""
         counts = np.zeros(len(probabilities))
-        for block, steps in self._blocks(words, probabilities[None, :]):
+        alone, in_step = _by_length(words, 1)
+        for block, steps in self._blocks(words, in_step, probabilities[None, :]):
             steps = list(steps)
             # For each position and word, how many of its occurrences have a border there.
             borders = [np.zeros(step.growth.shape[1]) for step in [steps[0], *steps]]
@@ -87,7 +89,7 @@ class PieceLattice:
                 starts, firsts = np.unique(step.start, return_index=True)
                 for start, first, stop in zip(starts, firsts, [*firsts[1:], len(uses)]):
                     borders[start][step.word[first:stop]] += uses[first:stop]
-        for word, starting in self._long_words(words):
+        for word, starting in self._tables(words, alone):
             before = _log_prefixes(_by_end(starting), probabilities)
             after = _log_prefixes(starting[::-1], probabilities)[::-1]
             for length, pieces in enumerate(starting.T, 1):
@@ -104,10 +106,10 @@ class PieceLattice:
         alive = np.flatnonzero(bits.view(np.int64) < 0)
         return alive, self._before[slot[alive]] + np.bitwise_count(bits[alive])
 
-    def _long_words(self, words: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-        """Each long word's number, and a table of its pieces by start and by length less one."""
+    def _tables(self, words: pa.Array, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each chosen word's number, and a table of its pieces by start and by length less one."""
         data, offsets = bytes_and_offsets(words)
-        for word in np.flatnonzero(np.diff(offsets) > _LONG_WORD).tolist():
+        for word in chosen.tolist():
             text, columns = data[offsets[word] : offsets[word + 1]], []
             starts, node = np.arange(len(text)), np.zeros(len(text), np.int64)
             while fitting := np.searchsorted(starts, len(text) - len(columns)):
@@ -117,11 +119,10 @@ class PieceLattice:
                 columns[-1][starts] = self._piece[node]
             yield word, np.stack(columns, axis=1)
 
-    def _blocks(self, words: pa.Array, probabilities: np.ndarray) -> Iterator[tuple]:
-        """Groups of the other words, none empty and the longest first, with their forward pass."""
+    def _blocks(self, words: pa.Array, order: np.ndarray, probabilities: np.ndarray) -> Iterator:
+        """Groups of these non-empty words, longest first, each with its forward pass."""
         data, offsets = bytes_and_offsets(words)
         lengths = np.diff(offsets)
-        order = np.argsort(-lengths, kind="stable")[np.count_nonzero(lengths > _LONG_WORD) :]
         size = max(1, _BLOCK_CELLS // max(len(probabilities), 4))
         for first in range(0, len(order), size):
             block = order[first : first + size]
@@ -156,6 +157,18 @@ class PieceLattice:
             behind = behind.take(alive, axis=1) / growth.take(word, axis=1)
 
 
+def _by_length(words: pa.Array, models: int) -> list[np.ndarray]:
+    """The words to work alone and those to work in step, each from the longest down.
+
+    The times are rough microseconds: a step costs the same however few words take part in it.
+    """
+    lengths = np.diff(bytes_and_offsets(words)[1])
+    order = np.argsort(-lengths, kind="stable")
+    long = lengths[order][: np.count_nonzero(lengths > _LONG_WORD)]
+    alone = np.append(0, np.cumsum(models * (30 * np.sqrt(long) + long)))
+    return np.split(order, [np.argmin(alone + 60 * np.append(long, 0))])
+
+
 def _by_end(starting: np.ndarray) -> np.ndarray:
     """A table of pieces by their first byte, rearranged by their last."""
     return np.stack([np.roll(pieces, shift) for shift, pieces in enumerate(starting.T)], axis=1)
