@@ -164,6 +164,14 @@ def test_licence_report_sums_up_the_notices(spark, tmp_path):
     ]
 
 
+def test_licence_report_finds_the_texts_of_a_folder(spark, tmp_path):
+    words = invented_words(random.Random(11), 200)
+    for name in ("Kelp", "Kelp-2.txt"):
+        (tmp_path / name).write_text(" ".join(words))
+    folder = corpus_folder(spark, tmp_path / "data", [(1, "\n".join(words[70:130]))])
+    assert queries.license_notices(spark, folder, str(tmp_path)).first().labels == "kelp-2"
+
+
 @pytest.mark.parametrize("texts", [(), (*ODD_TEXTS, "many words " * 100_000)], ids=["empty", "odd"])
 def test_every_report_copes_with(spark, tmp_path, texts):
     docs = [(n, text, "xx" if n % 2 else None) for n, text in enumerate(texts)]

@@ -56,11 +56,13 @@ class Template:
 
 
 def read_license_texts(folder: str) -> dict[str, str]:
-    """The texts in a local folder, each labelled by its file's name without ``.txt``."""
-    files = (path for path in sorted(Path(folder).iterdir()) if path.is_file())
-    return {
-        path.name.lower().removesuffix(".txt"): path.read_text("utf-8", "replace") for path in files
-    }
+    """The texts in a local folder, each labelled by its file's name without ``.txt``.
+
+    Of files with the same text, such as ``GPL`` and ``GPL-3``, the longest name counts.
+    """
+    files = sorted(Path(folder).iterdir(), key=lambda path: (len(path.name), path))
+    names = {path.read_text("utf-8", "replace"): path.name for path in files if path.is_file()}
+    return {name.lower().removesuffix(".txt"): text for text, name in names.items()}
 
 
 def templates_of_texts(
