@@ -20,10 +20,10 @@ from tidecheck.llm.license_texts import TEXTS
 from tidecheck.llm.quality import fit_log_ratios, judge_quality
 from tidecheck.llm.toxicity import (
     SHRINKAGE,
-    SPARSITY,
     TOLERANCE,
     fit_toxicity_model,
     score_toxicity,
+    sparsity,
     swap_identities,
     text_features,
 )
@@ -305,8 +305,11 @@ def test_the_model_minimises_the_plain_loss_over_all_features(spark):
     def logit(present: set[int], weights: dict) -> float:
         return model.bias + sum(weights.get(feature, 0) for feature in present)
 
+    def penalty(feature: int) -> float:
+        return sparsity(sum(feature in present for present in own.values()))
+
     def loss(weights: dict) -> float:
-        total = sum(SPARSITY * abs(w) + SHRINKAGE / 2 * w * w for w in weights.values())
+        total = sum(penalty(one) * abs(w) + SHRINKAGE / 2 * w * w for one, w in weights.items())
         for n in texts:
             score = logit(own[n], weights)
             total += math.log1p(math.exp(score)) - toxic[n] * score
@@ -316,7 +319,8 @@ def test_the_model_minimises_the_plain_loss_over_all_features(spark):
     weights, step = dict(zip(model.features.tolist(), model.weights)), 1e-4
     for feature in set().union(*own.values(), *swapped.values()):
         for moved in (weights.get(feature, 0) + step, weights.get(feature, 0) - step):
-            assert loss(weights | {feature: moved}) > loss(weights) - 2 * TOLERANCE * step
+            gain = loss(weights) - loss(weights | {feature: moved})
+            assert gain <= TOLERANCE * penalty(feature) * step
     assert weights
     for n, row in by_id(score_toxicity(docs, model)).items():
         assert row["toxicity"] == pytest.approx(1 / (1 + math.exp(-logit(own[n], weights))))

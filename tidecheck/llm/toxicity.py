@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecheck.llm.batches import (
@@ -32,6 +32,7 @@ from tidecheck.llm.batches import (
     mix,
     owners,
     per_batch,
+    ranges,
 )
 from tidecheck.llm.columns import TERM, sample_by_id, with_fields
 from tidecheck.sources.scratch import Workspace, releasing_shuffles
@@ -52,13 +53,16 @@ IDENTITY_TERMS = (
 
 _STEM_BYTES = 5
 _COUNTERFACTUALS = 2
+# Examples are copies if one of this many least hashes of their runs of so many words is the same.
+_SKETCH_SIZE, _SKETCH_WORDS = 4, 8
 # The gain in log-likelihood, in nats, that chance gives to about one feature in 100,000.
 _BEYOND_DOUBT = 10
-# Penalties on the weights' distances from their priors, and on the squares of these. With the first
-# at 1, a single label cannot move a weight.
-SPARSITY, SHRINKAGE = 1.0, 0.01
-# The fit ends when no gradient is further than this from what the penalties allow.
-TOLERANCE = 0.01
+# The penalty on the squares of the weights' distances from their priors.
+SHRINKAGE = 0.01
+# Four standard deviations of one example's gradient, if one label in a hundred is wrong.
+_NOISE = 0.4
+# The fit ends when no gradient exceeds what its feature's ``sparsity`` allows by this share.
+TOLERANCE = 0.02
 # The steepest features join the working set first: this many in a pass, or as many as it has.
 _JOINING = 1000
 
@@ -72,6 +76,14 @@ class ToxicityModel:
     bias: float
 
 
+def sparsity(examples: int) -> float:
+    """The penalty on the distance of a weight from its prior, for a feature of so many examples.
+
+    A single label cannot outweigh it, and it grows as the noise of wrong labels does.
+    """
+    return max(1.0, _NOISE * examples**0.5)
+
+
 def swap_identities(text: str, groups: Sequence[Sequence[str]], turn: int) -> str:
     """Lower-case A to Z, and swap each identity term for another, which ``turn`` picks."""
     others = {
@@ -95,8 +107,8 @@ def fit_toxicity_model(
 
     ``fairness`` weighs the penalty on counterfactuals; 0 gives a plain classifier. The model is
     fitted on a repeatable sample of at most ``max_examples`` labelled ids, which also bounds its
-    size. Null labels are ignored, and of conflicting ones toxic wins. Without any example, all
-    scores are just under one half.
+    size. Near copies with one label count once. Null labels are ignored, and of conflicting ones
+    toxic wins. Without any example, all scores are just under one half.
     """
     spark = docs.sparkSession
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -104,7 +116,8 @@ def fit_toxicity_model(
     joined = docs.select("doc_id", "text").join(sample, "doc_id")
     with Workspace(spark) as workspace, releasing_shuffles(spark):
         labelled = joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        examples = workspace.stage(_with_versions(labelled, identity_terms))
+        distinct = _without_copies(workspace.stage(labelled))
+        examples = workspace.stage(_with_versions(distinct, identity_terms))
         features, priors = _priors(examples)
         weights = priors.copy()
         while True:
@@ -158,6 +171,27 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Copies of a toxic text would pass for evidence against each of its words."""
+
+    def sketched(texts: pa.Array) -> dict:
+        words = Words(texts, TERM)
+        counts = np.maximum(words.counts - _SKETCH_WORDS + 1, 0)
+        runs = gram_hashes(words.hashes(), _SKETCH_WORDS)[ranges(words.bounds[:-1], counts)]
+        starts = bounds_of(counts)[:-1][counts > 0]
+        least = [np.minimum.reduceat(mix(runs + seed), starts) for seed in range(_SKETCH_SIZE)]
+        offsets = bounds_of(_SKETCH_SIZE * (counts > 0)).astype(np.int32)
+        return {"sketch": pa.ListArray.from_arrays(offsets, np.ravel(least, "F").view(np.int64))}
+
+    sketch = per_batch(sketched, "sketch array<long>", "text")["sketch"]
+    copies = (
+        examples.select("doc_id", "toxic", F.explode(sketch).alias("least"))
+        .withColumn("first", F.min("doc_id").over(Window.partitionBy("toxic", "least")))
+        .where("doc_id > first")
+    )
+    return examples.join(copies, "doc_id", "left_anti")
+
+
 def _with_versions(examples: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
     """Add ``counterfactuals``: the rewritten texts of an example that mentions a group."""
     terms = pa.array([term for group in groups for term in group], pa.string())
@@ -206,16 +240,16 @@ def _steepest_features(
         own, swapped = np.split(_logits(texts, shared.value), [len(rows)])
         pulls = 2 * fairness * (swapped - own[source])
         errors = _sigmoid(own) - np.asarray(rows["toxic"]) - np.bincount(source, pulls, len(rows))
-        return texts, {"slope": np.concatenate([errors, pulls])}
+        return texts, {"slope": np.append(errors, pulls), "all": np.arange(len(texts)) < len(rows)}
 
     # Rounding keeps the order of summation from deciding between features of equal slope.
-    steepness = F.round(F.abs("slope"), 6)
-    steep = _sum_by_feature(examples, slopes, "slope").where(steepness > SPARSITY + TOLERANCE)
+    steepness = F.round(F.abs("slope") / F.greatest(F.lit(1), _NOISE * F.sqrt("all")), 6)
+    steep = _sum_by_feature(examples, slopes, "slope", "all").where(steepness > 1 + TOLERANCE)
     return steep.orderBy(steepness.desc(), "feature").limit(most).toArrow()["feature"].to_numpy()
 
 
 def _priors(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features that mark toxic examples beyond doubt, and their naive Bayes weights.
+    """The features of mostly toxic examples, beyond doubt, and their naive Bayes weights.
 
     All others have the prior zero. Without priors, the fit would leave out every insult that only
     occurs along with others.
@@ -236,7 +270,7 @@ def _priors(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     ratio = (toxic / base_rate + 1) / ((having - toxic) / (1 - base_rate) + 1)
     marking = (
         _sum_by_feature(examples, counts, "toxic", "all")
-        .where((gain > _BEYOND_DOUBT) & (ratio > 1))
+        .where((gain > _BEYOND_DOUBT) & (ratio > 1) & (2 * toxic > having))
         .select("feature", F.log(ratio).alias("prior"))
         .toArrow()
         .sort_by("feature")
@@ -308,12 +342,13 @@ def _fit(examples: pa.Table, weights: np.ndarray, priors: np.ndarray, fairness:
         predicted, offset = _sigmoid(logits[holders[j]]), weights[j] - priors[j]
         slope = (predicted - toxic[holders[j]]).sum() + SHRINKAGE * offset
         slope += 2 * fairness * signs[j] @ gaps[pairs[j]]
-        excess = abs(slope + SPARSITY * np.sign(offset)) if offset else abs(slope) - SPARSITY
-        if excess <= TOLERANCE:
+        penalty = sparsity(len(holders[j]))
+        excess = abs(slope + penalty * np.sign(offset)) if offset else abs(slope) - penalty
+        if excess <= TOLERANCE * penalty:
             return False
         curvature = predicted @ (1 - predicted) + SHRINKAGE + 2 * fairness * len(pairs[j])
         offset -= slope / curvature
-        aim = priors[j] + np.sign(offset) * max(abs(offset) - SPARSITY / curvature, 0)
+        aim = priors[j] + np.sign(offset) * max(abs(offset) - penalty / curvature, 0)
         aim = min(max(aim, weights[j] - 1), weights[j] + 1)
         logits[holders[j]] += aim - weights[j]
         gaps[pairs[j]] += (aim - weights[j]) * signs[j]
