@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``
-and ``benchmark`` tables. All but the last return the columns they were given. Nulls, repeated rows
-and empty tables are treated as ``tidecheck.llm`` describes.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
+``documents``, ``labels`` and ``benchmark`` tables. All but the last return the columns they were
+given. Nulls, repeated rows and empty tables are treated as ``tidecheck.llm`` describes.
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
