@@ -7,6 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, by_id, documents, edited, invented_words, numbered
 from tests.support import bag, frame
+from tidecheck.llm import substring_dedup
 from tidecheck.llm.line_dedup import hash_lines, remove_repeated_lines, winnow
 from tidecheck.llm.substring_dedup import remove_repeated_substrings
 
@@ -35,6 +36,25 @@ def test_passages_are_removed_as_by_brute_force(spark, window, subtree_size):
         assert gone or row["text"] == texts[doc_id]
 
 
+@pytest.mark.parametrize("suffixes", [0, 10**6, 10**11, 2 * 10**13])
+def test_subtrees_stay_small_and_their_prefixes_few_at_any_size(suffixes):
+    groups, parts = substring_dedup._subtree_layout(suffixes, 1 << 18, tasks=200)
+    assert suffixes / (groups * parts) < 1 << 18 and groups <= 1 << 20
+
+
+def test_dividing_the_groups_of_prefixes_loses_no_repeat(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = numbered(rng, [" ".join(invented_words(rng, 300, vocabulary=5)) for _ in range(12)])
+    wanted = brute_force.later_repeats({i: brute_force.words(texts[i]) for i in texts}, 5)
+    monkeypatch.setattr(substring_dedup, "_MOST_GROUPS", 3)
+
+    result = by_id(remove_repeated_substrings(documents(spark, texts), 5, subtree_size=64))
+    assert any(wanted.values())
+    for doc_id, gone in wanted.items():
+        spans = result[doc_id]["removed_spans"]
+        assert [n for span in spans for n in range(span["start"], span["stop"])] == sorted(gone)
+
+
 @pytest.mark.parametrize("min_lines", [1, 3])
 def test_runs_of_lines_are_removed_as_by_brute_force(spark, min_lines):
     rng = random.Random(min_lines)

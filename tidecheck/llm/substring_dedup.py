@@ -8,7 +8,8 @@ Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction" (2
    its shorter run of words with the least hash, and can repeat only if that anchor does. Only the
    *stretches* of text around repeated anchors go on, and of equal stretches only the earliest.
 2. Suffixes are counted by their first word. A prefix that too many have is lengthened, again and
-   again, until the suffixes under each prefix fit in memory. Small prefixes share a task.
+   again, until the suffixes under each prefix fit in memory. Small prefixes share a task. Where
+   the prefixes would be too many to broadcast, their groups are divided at the window's depth.
 3. Each task builds its subtrees, as sorted leaves and the depths at which neighbours branch.
 4. Overlapping repeats of a document are joined into maximal spans, and cut from its text.
 
@@ -16,6 +17,7 @@ A path spells each word as one hashed byte and ends in a 64-bit hash of the whol
 suffix travels as ``window + 8`` bytes. No repeat can be missed.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,7 +43,7 @@ from tidecheck.llm.sieve import drop_singletons, marked_fingerprints
 from tidecheck.sources.scratch import Workspace, releasing_shuffles, stage
 
 # Twice as many prefixes of one length can be crowded, which bounds what is broadcast about them.
-_MOST_SUBTREES = 1 << 20
+_MOST_GROUPS = 1 << 20
 # Lengthening a prefix that has no more suffixes than this is not worth a pass.
 _FEW_SUFFIXES = 1024
 # A task is dealt subtrees of about this size in all. A suffix takes this much besides its letters.
@@ -217,13 +219,20 @@ def _earliest_leaves(paths: np.ndarray, doc_id: np.ndarray, place: np.ndarray) -
     return leaves[branch_depth < depth]
 
 
+def _subtree_layout(suffixes: int, subtree_size: int, tasks: int) -> tuple[int, int]:
+    """Into how many groups the prefixes fall, and into how many subtrees each group is divided."""
+    wanted = max(2 * suffixes // subtree_size, 8 * tasks)
+    groups = min(wanted, _MOST_GROUPS)
+    return groups, math.ceil(wanted / groups)
+
+
 def _first_occurrences(stretches: DataFrame, window: int, subtree_size: int) -> DataFrame:
     """The ``doc_id`` and ``place`` of every window of the stretches that occurs nowhere earlier."""
     spark = stretches.sparkSession
     total = stretches.agg(F.sum("suffixes")).first()[0] or 0
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    subtrees = min(max(2 * total // subtree_size, 8 * tasks), _MOST_SUBTREES)
-    most = max(total // (2 * subtrees), min(subtree_size, _FEW_SUFFIXES))
+    groups, parts = _subtree_layout(total, subtree_size, tasks)
+    most = max(total // (2 * groups), min(subtree_size, _FEW_SUFFIXES))
     crowded = []
     for _ in _prefix_lengths(window):
         longer = _crowded_prefixes(stretches, crowded, window, most)
@@ -243,12 +252,13 @@ def _first_occurrences(stretches: DataFrame, window: int, subtree_size: int) ->
                 sent[going] = suffixes.doc_id[going] == first
             start, doc_id, place = (column[sent] for column in suffixes[1:])
             letters = sliding_window_view(suffixes.hashes.astype(np.uint8), window)[start]
-            whole = gram_hashes(suffixes.hashes, window)[start].view(np.uint8).reshape(-1, 8)
-            paths = np.hstack([letters, whole])
+            whole = gram_hashes(suffixes.hashes, window)[start]
+            paths = np.hstack([letters, whole.view(np.uint8).reshape(-1, 8)])
             kept = np.sort(_earliest_leaves(paths, doc_id, place))
+            part = (whole[kept].view(np.int64) >> 32) % parts
             yield pa.record_batch(
                 {
-                    "subtree": prefix[sent][kept] % subtrees,
+                    "subtree": prefix[sent][kept] % groups * parts + part,
                     "doc_id": doc_id[kept],
                     "place": place[kept],
                     "path": binary_array(paths[kept], (window + 8) * np.arange(len(kept) + 1)),
@@ -260,7 +270,7 @@ def _first_occurrences(stretches: DataFrame, window: int, subtree_size: int) ->
         kept = _earliest_leaves(paths, leaves["doc_id"].to_numpy(), leaves["place"].to_numpy())
         return leaves.select(["doc_id", "place"]).take(np.sort(kept))
 
-    tasks = min(max(tasks, total * (window + _SUFFIX_BYTES) // _TASK_BYTES), subtrees)
+    tasks = min(max(tasks, total * (window + _SUFFIX_BYTES) // _TASK_BYTES), groups)
     return (
         stretches.mapInArrow(spell, "subtree long, doc_id long, place long, path binary")
         .withColumn("task", (F.col("subtree") % tasks).cast("int"))
