@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import defaultdict
 from datetime import date, timedelta
+from itertools import compress, product
 
 import pytest
 
@@ -87,9 +89,24 @@ def test_no_chain_of_links_joins_rows_with_different_labels(spark):
 
 
 def test_a_key_that_most_rows_share_gives_few_pairs_and_still_the_alike_ones(spark):
-    rows = spark.range(3000).selectExpr("id", "id % 7 AS a", "id % 500 AS b", "array(1L) AS keys")
-    pairs = blocked_pairs(rows.where("id < 1000"), rows, ["a", "b", "id"], block_size=8)
-    assert_same_rows(bag(pairs.selectExpr("probe.id a", "target.id b")), zip(*[range(1000)] * 2))
+    targets = [(n, n % 7, n % 500 or None) for n in range(3000)]
+    probes = [*targets[:1000], (-1, None, 12), (-2, 3, 999), (-3, 9, 999), (-4, None, None)]
+    wanted = set()
+    for agreed in product([False, True], repeat=3):
+        alike = defaultdict(list)
+        for target in targets:
+            alike[tuple(compress(target, agreed))].append(target[0])
+        for probe in probes:
+            ids = alike[tuple(compress(probe, agreed))]
+            wanted.update((probe[0], n) for n in (ids if len(ids) <= 8 else ids[:1]))
+
+    def with_one_key(rows):
+        return frame(spark, rows, "id int, a int, b int").selectExpr("*", "array(1L) AS keys")
+
+    pairs = blocked_pairs(with_one_key(probes), with_one_key(targets), ["a", "b", "id"], 8)
+    found = bag(pairs.selectExpr("probe.id a", "target.id b"))
+    assert set(found) == wanted >= {(-1, 2512), *((n, n) for n in range(1000))}
+    assert found.total() <= 11 * len(probes)
 
 
 def test_retyped_forms_find_their_row_or_count_as_new(spark):
@@ -115,6 +132,19 @@ def test_retyped_forms_find_their_row_or_count_as_new(spark):
     assert_same_rows(bag(matched[["row_no", "status", "sampling_row_no", "first_form_no"]]), wanted)
 
 
+def test_a_form_that_lacks_cells_finds_its_row_among_many_of_one_day(spark):
+    sheet = [
+        stored_together(n, 8, samp_start=f"2021-06-08T{20 - n // 10}:0{n % 10}", depth=str(3 * n))
+        for n in range(1, 81)
+    ]
+    cells = ["samp_store_date", "samp_start", "depth", "sampl_person"]
+    forms = [{**row, "source_mat_id": None, cells[row["row_no"] % 4]: None} for row in sheet]
+    bare = stored_together(0, 8, source_mat_id=None, **dict.fromkeys(cells))
+    matched = match_forms(table(spark, sheet), table(spark, [bare, *forms]))
+    found = bag(matched.where("status = 'matched'").select("row_no", "sampling_row_no"))
+    assert_same_rows(found, [(0, 1), *((n, n) for n in range(1, 81))])
+
+
 def retyped(row, lot):
     """A made-up second entry of a sample, corrupted on purpose in three of six ways."""
     year, month, day = row["collection_date"].split("-")

@@ -6,11 +6,14 @@ weight of the level at which it agrees, as in Fellegi and Sunter, "A Theory for
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecheck.operators.joins import attach
+from tidecheck.concurrency import concurrently
+from tidecheck.layout import union_all
+from tidecheck.operators.joins import attach, without_keys
 from tidecheck.sources.scratch import stage
 
 Levels = Mapping[str, float]
@@ -25,28 +28,53 @@ def blocked_pairs(
 ) -> DataFrame:
     """Each ``probe`` with each ``target`` that has one of its ``keys``, an array of integers.
 
-    A block of more than ``block_size`` targets is split by the columns ``narrow_by``, one after
-    another, until it is small; together they should tell all targets apart. So a placeholder that
-    stands in a third of the rows gives no more pairs than any other key. A pair that shares several
-    keys comes once for each.
+    A block of more than ``block_size`` targets is *crowded*. It is split by each of the columns
+    ``narrow_by``, and parts that are still crowded by each later column, as in McNeill, Kardes and
+    Borthwick, "Dynamic Record Blocking" (2012). So a pair is found whenever the columns in which it
+    agrees single out at most ``block_size`` targets, whichever others differ; null agrees with
+    null. Where they single out more, the least of these, by its columns in order, stands for all.
+
+    A placeholder in a third of the rows thus gives a bounded number of pairs per probe. That bound
+    doubles with each column, so name only a few. A pair may come several times.
     """
+    hashes = F.array(*(F.xxhash64(column) for column in narrow_by)).cast("array<bigint>")
 
     def keyed(rows: DataFrame, side: str) -> DataFrame:
-        whole = F.struct(*rows.drop("keys").columns).alias(side)
-        return rows.select(whole, F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
+        return rows.select(
+            F.struct(*rows.drop("keys").columns).alias(side),
+            hashes.alias("hashes"),
+            F.lit(-1).alias("split_by"),
+            F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"),
+        )
+
+    def split(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+        later = F.explode(F.filter("varying", lambda place: place > F.col("split_by")))
+        return stage(
+            attach(rows, crowded, ["key"], "inner")
+            .withColumn("split_by", later)
+            .withColumn("key", F.xxhash64("key", "split_by", F.get("hashes", "split_by")))
+            .select(*rows.columns)
+        )
 
-    def narrowed(rows: DataFrame, crowded: DataFrame, by: str) -> DataFrame:
-        key = F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("key", by))
-        return attach(rows, crowded, ["key"]).withColumn("key", key).drop("count")
+    # A column in which a whole block agrees would only repeat the block.
+    values = (F.col("hashes")[place] for place in range(len(narrow_by)))
+    varies = (F.when(F.min(value) != F.max(value), place) for place, value in enumerate(values))
+    varying = F.array_compact(F.array(*varies).cast("array<int>")).alias("varying")
 
-    probes, targets = keyed(probes, "probe"), keyed(targets, "target")
-    for column in narrow_by:
-        crowded = stage(targets.groupBy("key").count().where(F.col("count") > block_size))
+    probes, targets, pairs = keyed(probes, "probe"), keyed(targets, "target"), []
+    while True:
+        blocks = targets.groupBy("key").agg(F.count("*").alias("size"), varying)
+        crowded = stage(blocks.where(F.col("size") > block_size))
         if crowded.isEmpty():
-            break
-        probes = stage(narrowed(probes, crowded, f"probe.{column}"))
-        targets = stage(narrowed(targets, crowded, f"target.{column}"))
-    return probes.join(targets, "key").drop("key")
+            pairs.append(probes.join(targets.select("key", "target"), "key"))
+            return union_all(pairs).select("probe", "target")
+        crowds = attach(targets, crowded, ["key"], "inner").groupBy("key")
+        few = without_keys(targets, crowded, ["key"]).select("key", "target")
+        met = few.unionByName(crowds.agg(F.min("target").alias("target")))
+        steps = partial(stage, met), *(partial(split, rows, crowded) for rows in (probes, targets))
+        met, *parts = concurrently(probes.sparkSession, *steps)
+        pairs.append(probes.join(met, "key"))
+        probes, targets = parts
 
 
 def best_matches(

@@ -67,17 +67,16 @@ COMPARISONS = {
 }
 THRESHOLD = 10
 
-_NARROW_BY = (
-    "day part stored time depth person bare_id possible_days fractions replicates confirmed "
-    "sure_day fraction_cell replicate_cell"
-).split()
+_NARROW_BY = "day part stored time depth person bare_id".split()
+_READINGS = "possible_days fractions replicates confirmed sure_day fraction_cell replicate_cell"
+_FACTS = [*_NARROW_BY, *_READINGS.split()]
 
 
 def _with_possible_days(facts: DataFrame) -> DataFrame:
     """Add the readings of the day, and where none is confirmed, with day and month swapped."""
     swapped = "transform(days, day -> try_cast(date_format(day, 'yyyy-dd-MM') AS date))"
     possible = f"if(confirmed IS NULL, array_union(days, array_compact({swapped})), days)"
-    return facts.withColumn("possible_days", F.expr(possible)).select(*ROW_KEY, *_NARROW_BY)
+    return facts.withColumn("possible_days", F.expr(possible)).select(*ROW_KEY, *_FACTS)
 
 
 def _with_keys(facts: DataFrame) -> DataFrame:
@@ -108,7 +107,9 @@ def match_forms(sheet_rows: DataFrame, forms: DataFrame, threshold: float = THRE
         lambda: stage(_with_possible_days(standard_facts(sheet_rows))),
         lambda: stage(standard_facts(forms)),
     )
-    unpasted = row_facts.groupBy(*SITE_HABITAT, *_NARROW_BY).agg(F.min("row_no").alias("row_no"))
+    firsts = row_facts.groupBy(*SITE_HABITAT, *_FACTS).agg(F.min("row_no").alias("row_no"))
+    # With the address in front, it is the first row of a crowded block that stands for the others.
+    unpasted = firsts.select(*ROW_KEY, *_FACTS)
     probes, targets = _with_keys(_with_possible_days(facts)), stage(_with_keys(unpasted))
     pairs = blocked_pairs(probes, targets.withColumn("sample", F.struct("day", "part")), _NARROW_BY)
     best = best_matches(pairs, COMPARISONS, threshold, ROW_KEY, "row_no", "sample")
