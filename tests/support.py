@@ -115,3 +115,19 @@ def edit_distance(one, other):
 def plan_of(result):
     """The text of a DataFrame's physical plan; the final one once it has been collected."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_nodes(result, name):
+    """The nodes of a DataFrame's physical plan that have this name."""
+
+    def below(node):
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    nodes = below(result._jdf.queryExecution().executedPlan())
+    return [node for node in nodes if node.nodeName() == name]

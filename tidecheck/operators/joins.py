@@ -30,3 +30,12 @@ def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keys``, which has few rows per key."""
     return attach(rows, keys.select(*key), key, "left_anti")
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a side that grows with the rows, so that its join is shuffled and can spill.
+
+    Spark judges a side by the compressed files behind it, and takes no account of exploding. It
+    would gather on the driver what looks like a few megabytes and is a hundred times that.
+    """
+    return side.hint("merge")

@@ -13,7 +13,7 @@ from tidecheck.functions.datatypes import leading_date
 from tidecheck.functions.quoting import quoted
 from tidecheck.functions.text import or_empty
 from tidecheck.layout import SITE_HABITAT, map_cells
-from tidecheck.operators.joins import attach
+from tidecheck.operators.joins import attach, never_broadcast
 
 MASKED = "_masked"
 
@@ -43,5 +43,5 @@ def mask_without_parent(
     """
     key = f"{or_empty(quoted(column))} AS _id"
     known = parents.selectExpr(*within, key).distinct().withColumn("_known", F.lit(True))
-    matched = attach(children.selectExpr("*", key), known, [*within, "_id"])
+    matched = attach(children.selectExpr("*", key), never_broadcast(known), [*within, "_id"])
     return _mask(matched, "_known IS NULL").drop("_id", "_known")

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidecheck.operators.joins import attach
+from tidecheck.operators.joins import attach, never_broadcast
 
 _NUMBERS_PER_SLICE = 1000
 
@@ -71,7 +71,8 @@ def unused_numbers(rows: DataFrame, key: Sequence[str], number: str) -> DataFram
     )
     possible = F.expr(f"sequence(_slice * {size} + 1, least((_slice + 1) * {size}, _last))")
     unused = F.explode(F.array_except(possible, F.coalesce("_used", F.array())))
-    return attach(slices, used, [*key, "_slice"]).select(*key, unused.alias(number))
+    filled = attach(slices, never_broadcast(used), [*key, "_slice"])
+    return filled.select(*key, unused.alias(number))
 
 
 def with_neighbour(

@@ -139,14 +139,14 @@ def deliver_site_folders(
         .toDF(*record)
     )
     sheets = sites.join(files.where(F.col("file_path").startswith("logsheets/")), "site_id")
-    reported = pointers.groupBy(*record).count()
-    return attach(read_csv_files(sheets, edition), reported, record).select(
+    reported = pointers.groupBy(*record).agg(F.count("*").alias("note"))
+    return read_csv_files(sheets, edition, notes=reported).select(
         "site_id",
         "intake",
         "file_path",
         "record_no",
         F.array_join("fields", "|").alias("fields"),
-        F.zeroifnull("count").alias("reported"),
+        F.zeroifnull("note").alias("reported"),
     )
 
 

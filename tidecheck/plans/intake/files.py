@@ -133,8 +133,10 @@ def list_rejected_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_files(files: DataFrame, inspected: DataFrame) -> DataFrame:
     """The files of ``inspect_datasets``, with their content, for the sites without any fault."""
     is_sound = pushed_files.is_readable() & F.isnotnull("threshold")
-    accepted = without_keys(inspected, inspected.where(~is_sound), ["site_id"]).drop("status")
-    return files.select("file_id", "file_name", "content").join(accepted, "file_id")
+    accepted = without_keys(inspected, inspected.where(~is_sound), ["site_id"])
+    # Stored headers take next to no room, so Spark would broadcast them all. They are read again.
+    contents = files.select("file_id", "file_name", "content")
+    return pushed_files.with_header(contents.join(accepted.drop("status", "header"), "file_id"))
 
 
 def current_datasets(files: DataFrame, plans: DataFrame, edition: Edition) -> DataFrame:

@@ -24,12 +24,14 @@ from pyspark.sql.types import StructType
 
 from tidecheck.functions import csv_text
 from tidecheck.functions.quoting import literal
+from tidecheck.operators.joins import attach, never_broadcast
 from tidecheck.operators.picking import computed_once
 from tidecheck.sources.task_files import TaskFolder, file_tasks
 
 ENTRY = ("offset", "bytes", "first_record", "records")
 BLOCKS_TYPE = f"array<struct<{', '.join(f'{name}: bigint' for name in ENTRY)}>>"
 _BYTES_PER_BATCH = 4 << 20
+_RECORDS_PER_SLICE = 256
 # Finding records needs only ASCII, and the byte-order mark. Lengths in bytes stay as they are.
 _ASCII_ONLY, _BYTE_ORDER_MARK = bytes(range(128)) + b"x" * 128, codecs.BOM_UTF8
 
@@ -143,11 +145,14 @@ def index_files(files: DataFrame, uri: str, range_size: int) -> DataFrame:
     return index_ranges(ranges, "location")
 
 
-def read_indexed_files(files: DataFrame, uri: str) -> DataFrame:
+def read_indexed_files(files: DataFrame, uri: str, notes: DataFrame | None = None) -> DataFrame:
     """The records of stored files, given by their ``location`` below a URI and their ``blocks``.
 
     Adds ``record_no``, ``fields``, the file's ``header`` and its ``last_record_no``. The header is
     also a record, number 0. Tasks fetch the bytes of single blocks, and no record is shuffled.
+
+    ``notes`` has at most one ``note`` per ``record_no`` and file, which it names by the columns
+    that it shares with ``files``. Each record then gets its ``note``, or null.
     """
 
     def read_block(file: pa.NativeFile, row: dict) -> list[bytes | None]:
@@ -159,13 +164,37 @@ def read_indexed_files(files: DataFrame, uri: str) -> DataFrame:
         "aggregate(blocks, -1L, (n, one) -> n + one.records) AS last_record_no",
         "aggregate(blocks, 0L, (n, one) -> n + if(one.first_record = 0, one.bytes, 0)) AS _opening",
     ).select("*", F.inline("blocks"))
-    texts = _with_texts(blocks.drop("blocks"), uri, read_block, "text", "_start")
+    blocks = blocks.drop("blocks")
+    if notes is not None:
+        blocks = _with_notes(blocks, notes)
+    texts = _with_texts(blocks, uri, read_block, "text", "_start")
     first = computed_once(texts, "_first", csv_text.header_record("coalesce(_start, text)"))
     records = split_blocks(computed_once(first, "header", csv_text.split_fields("_first")))
+    if notes is not None:
+        note = F.expr(f"_notes[record_no div {_RECORDS_PER_SLICE}][record_no]")
+        records = records.withColumn("note", note).drop("_notes")
     fields = computed_once(records, "fields", csv_text.split_fields("record"))
     return fields.drop("_opening", "_start", "_first", "record")
 
 
+def _with_notes(blocks: DataFrame, notes: DataFrame) -> DataFrame:
+    """Give each block the ``_notes`` of the slices of records that it meets, by slice and record.
+
+    Only index entries and notes are shuffled, and no row holds the notes of a whole large file.
+    """
+    file, size = [name for name in notes.columns if name in blocks.columns], _RECORDS_PER_SLICE
+    slices = notes.groupBy(*file, F.expr(f"record_no div {size} AS _slice")).agg(
+        F.map_from_entries(F.collect_list(F.struct("record_no", "note"))).alias("_own")
+    )
+    met = f"explode(sequence(first_record div {size}, (first_record + records) div {size}))"
+    noted = F.collect_list(F.when(F.isnotnull("_own"), F.struct("_slice", "_own")))
+    return (
+        attach(blocks.withColumn("_slice", F.expr(met)), never_broadcast(slices), [*file, "_slice"])
+        .groupBy(*blocks.columns)
+        .agg(F.map_from_entries(noted).alias("_notes"))
+    )
+
+
 def _with_texts(rows: DataFrame, uri: str, read: Callable, *names: str) -> DataFrame:
     """Deal the rows out, and add the texts that ``read`` takes from the file of each."""
 
@@ -173,7 +202,8 @@ def _with_texts(rows: DataFrame, uri: str, read: Callable, *names: str) -> DataF
         folder = TaskFolder(uri)
         for batch in batches:
             fetched, size = [], 0
-            for stop, row in enumerate(batch.to_pylist(), 1):
+            plain = [field.name for field in batch.schema if not pa.types.is_nested(field.type)]
+            for stop, row in enumerate(batch.select(plain).to_pylist(), 1):
                 with folder.open(row["location"]) as file:
                     fetched.append(read(file, row))
                 size += sum(len(text or b"") for text in fetched[-1])

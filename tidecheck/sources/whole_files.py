@@ -100,6 +100,6 @@ def _copy_blocks(blocks: Iterable[dict], stream: pa.NativeFile) -> list[tuple]:
     return [(at, end - at, first, stop - first) for (at, first), (end, stop) in pairwise(borders)]
 
 
-def read_csv_files(files: DataFrame, edition: Edition) -> DataFrame:
+def read_csv_files(files: DataFrame, edition: Edition, notes: DataFrame | None = None) -> DataFrame:
     """Read written ``files`` back, as ``read_indexed_files`` does. Each may have its own header."""
-    return read_indexed_files(files, edition.folder.uri())
+    return read_indexed_files(files, edition.folder.uri(), notes)
