@@ -1,14 +1,21 @@
 """Profiles of whole columns: how full, how varied, of which type and with which usual faults."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecheck.concurrency import concurrently
 from tidecheck.functions.datatypes import BUILT_IN_TYPES, URI_TYPE
 from tidecheck.functions.text import is_present, strip
 from tidecheck.layout import SHEET_KEY, union_all
+from tidecheck.operators.catalog import SheetSchemas
 from tidecheck.operators.cleaning import melt, non_blank_raw_rows, present_cells
+from tidecheck.operators.dealing import deal_by_site
 from tidecheck.operators.schema_checks import check_cells, declared_cells_only
 from tidecheck.plans.preparation.catalog import read_schemas
+from tidecheck.session import small_partitions
+from tidecheck.sources.scratch import stage
 from tidecheck.sources.tables import read_sheets
 
 COLUMN_KEY = ("sheet", "column_name")
@@ -26,17 +33,29 @@ INFERABLE_TYPES = {
 }
 INFERENCE_PERCENT = 90
 
+# To count distinct values, a task holds all those among its cells.
+_CELLS_PER_TASK = 1_000_000
+
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and declared column: how many cells are filled, padded or spelt as missing."""
-    schemas = read_schemas(spark, data_dir)
-    raw = read_sheets(spark, data_dir, spread=True)
-    sheets = declared_cells_only(schemas, {tab: non_blank_raw_rows(raw[tab]) for tab in raw})
-    cells = union_all(melt(rows, tab) for tab, rows in sheets.items())
+    schemas, raw = read_schemas(spark, data_dir), read_sheets(spark, data_dir)
+
+    def profile(tab: str) -> DataFrame:
+        parts = deal_by_site(raw[tab], _CELLS_PER_TASK // len(raw[tab].columns))
+        return union_all(_completeness(schemas, tab, part) for part in parts)
+
+    size = union_all(rows.select("site_id") for rows in raw.values()).count()
+    with small_partitions(spark, size):
+        return stage(union_all(concurrently(spark, *(partial(profile, tab) for tab in raw))))
+
+
+def _completeness(schemas: SheetSchemas, tab: str, rows: DataFrame) -> DataFrame:
+    cells = melt(declared_cells_only(schemas, {tab: non_blank_raw_rows(rows)})[tab], tab)
     stripped = F.col("stripped")
     present = F.expr(is_present("stripped"))
     return (
-        cells.join(schemas.to_frame(spark), list(COLUMN_KEY), "left_semi")
+        cells.join(schemas.to_frame(rows.sparkSession), list(COLUMN_KEY), "left_semi")
         .withColumn("stripped", F.expr(strip("value")))
         .groupBy(*SHEET_KEY, "column_name")
         .agg(

@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. They run on any other session too."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITION_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+_SMALL_PARTITION_BYTES, _SMALL_PARTITION_ROWS = 8 << 20, 50_000
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -48,3 +57,22 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             elif value != settings[name]:
                 spark.conf.set(name, value)
+
+
+def small_partitions(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within this block, the tasks of scans and joins stay small for an input of so many rows.
+
+    Spark sizes partitions by compressed bytes, and repetitive rows take ten times that or more
+    when they are sorted. A session that asks for smaller or more partitions keeps them.
+    """
+    settings = {
+        name: min(_in_bytes(spark.conf.get(name)), _SMALL_PARTITION_BYTES)
+        for name in _PARTITION_SIZES
+    }
+    settings[_PARTITIONS] = max(int(spark.conf.get(_PARTITIONS)), rows // _SMALL_PARTITION_ROWS)
+    return using_settings(spark, {name: str(value) for name, value in settings.items()})
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
