@@ -16,6 +16,7 @@ from tidecheck.layout import STANDARD_CELLS
 from tidecheck.plans.intake.export import read_sheet_csv, write_sheet_csv
 from tidecheck.plans.reporting.report import violation_report
 from tidecheck.session import using_settings
+from tidecheck.sources import clustering
 from tidecheck.sources.editions import Edition, current_edition, publish
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.keyed_table import DELETED, KeyedTable, differences
@@ -84,6 +85,17 @@ def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
     assert [len(list(tmp_path.glob(f"*/{kind}"))) for kind in ("rows", "folded_changes")] == [1, 2]
 
 
+def test_the_rows_of_one_large_site_are_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "_ROWS_PER_SORT", 1000, raising=False)
+    rows = spark.range(20_000).selectExpr("if(id < 19000, 7, id % 20) AS site_id", "id AS row_no")
+    table = KeyedTable(Folder(spark, str(tmp_path)), rows.columns, rows.schema, ["site_id"])
+    table.merge(rows)
+    by_task = bag(table.read().select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)))
+    assert max(by_task.values()) < 2000
+    large = rows.where("site_id = 7")
+    assert_same_rows(bag(table.read(near=large)), bag(large))
+
+
 def test_working_storage_lies_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(named).rglob("rdd-*"))

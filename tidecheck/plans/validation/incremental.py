@@ -8,9 +8,11 @@ from tidecheck.layout import ISSUE_KEY, Sheets, union_all
 from tidecheck.operators.joins import with_keys
 from tidecheck.operators.validation import FINDING_SCHEMA
 from tidecheck.plans.validation.stage import Standards, read_cleaned_sheets
+from tidecheck.session import small_partitions
 from tidecheck.sources.editions import job_folder
 from tidecheck.sources.keyed_table import KeyedTable, differences
-from tidecheck.sources.scratch import checkpoint
+from tidecheck.sources.scratch import checkpoint, stage
+from tidecheck.sources.tables import read_rows
 
 
 def stored_findings(spark: SparkSession, output_dir: str | None) -> KeyedTable:
@@ -28,7 +30,7 @@ def revalidate_sites(
     Only the findings that differ are written.
     """
     arrivals = union_all(rows.where(is_new).select("site_id") for rows in sheets.values())
-    changed = checkpoint(arrivals.groupBy("site_id").agg(F.count("*").alias("new_rows")))
+    changed = stage(arrivals.groupBy("site_id").agg(F.count("*").alias("new_rows")))
     before = table.read(near=changed)
     after = standards.check({tab: with_keys(sheets[tab], changed, ["site_id"]) for tab in sheets})
     changes = checkpoint(differences(before, after.select(*before.columns), ISSUE_KEY))
@@ -67,6 +69,8 @@ def rerun_changed_sites(
     standards = standards or Standards.read(spark, data_dir, output_dir)
     sheets = read_cleaned_sheets(spark, data_dir)
     table = stored_findings(spark, output_dir)
-    if not table.exists():
-        table.merge(standards.check({tab: rows.where(~is_new) for tab, rows in sheets.items()}))
-    return revalidate_sites(table, sheets, is_new, standards)
+    size = union_all(read_rows(spark, data_dir, tab, []) for tab in sheets).count()
+    with small_partitions(spark, size):
+        if not table.exists():
+            table.merge(standards.check({tab: rows.where(~is_new) for tab, rows in sheets.items()}))
+        return revalidate_sites(table, sheets, is_new, standards)

@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecheck.operators.dealing import task_count
 from tidecheck.sources.folders import Folder
 from tidecheck.sources.scratch import Workspace
 
 _ZONE_MAP = "_ZONES.json"
 # A table is cut into about this many files, as far as these bounds on their rows allow.
 _FILES, _LEAST_ROWS, _MOST_ROWS = 128, 500, 1_000_000
+_ROWS_PER_SORT = 250_000
 _PARQUET = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 2000}
 # A lookup collects one range per leading value. With more than this many, it reads every file.
 _MOST_RANGES = 100_000
@@ -37,14 +39,22 @@ def _sortable(key: Sequence) -> tuple:
     return tuple(() if value is None else (value,) for value in key)
 
 
-def write_clustered(rows: DataFrame, folder: Folder, columns: Sequence[str]) -> None:
-    """Write rows to a new folder in the order of some integer or text columns, with a zone map."""
+def write_clustered(
+    rows: DataFrame, folder: Folder, columns: Sequence[str], key: Sequence[str] = ()
+) -> None:
+    """Write rows to a new folder in the order of some integer or text columns, with a zone map.
+
+    Rows that agree in those columns are shared among tasks by their ``key``.
+    """
     # Sorting by range reads its input twice, so the rows are first stored as they come.
     with Workspace(folder.spark) as workspace:
         staged = workspace.stage(rows)
-        per_file = min(max(staged.count() // _FILES, _LEAST_ROWS), _MOST_ROWS)
-        writer = staged.orderBy(*columns).write.options(maxRecordsPerFile=per_file, **_PARQUET)
-        writer.parquet(folder.path)
+        count = staged.count()
+        per_file = min(max(count // _FILES, _LEAST_ROWS), _MOST_ROWS)
+        tasks = task_count(folder.spark, count, _ROWS_PER_SORT)
+        dealt = staged.repartitionByRange(tasks, *dict.fromkeys([*columns, *key]))
+        writer = dealt.sortWithinPartitions(*columns).write
+        writer.options(maxRecordsPerFile=per_file, **_PARQUET).parquet(folder.path)
     stored = folder.spark.read.schema(rows.schema).parquet(folder.path)
     zones = _extremes(stored, F.col("_metadata.file_name"), columns).collect()
     (folder / _ZONE_MAP).write_text(json.dumps({"columns": list(columns), "zones": zones}))

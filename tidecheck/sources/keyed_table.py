@@ -90,7 +90,7 @@ class KeyedTable:
             kind, rows = _FULL, self._apply(self.read(), checkpoint(changes))
         with new_edition(self._folder) as edition:
             if self._cluster_by:
-                write_clustered(rows, edition.folder / kind, self._cluster_by)
+                write_clustered(rows, edition.folder / kind, self._cluster_by, self._key)
             else:
                 rows.hint("rebalance").write.parquet(edition.path(kind))
 
