@@ -1,11 +1,12 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import assert_as_stated, plan_nodes, plan_of, sheet_row, write_tables
 from tidecheck.jobs import JOBS
 from tidecheck.layout import STANDARD_CELLS
 from tidecheck.operators.catalog import DeclaredColumn, SheetSchemas
@@ -15,6 +16,7 @@ from tidecheck.operators.repairs import overwrite_cells, with_rule_repairs
 from tidecheck.operators.reporting import annotate
 from tidecheck.operators.rules import CellRule
 from tidecheck.operators.schema_checks import schema_rules
+from tidecheck.operators.screening import screen_by_keys
 from tidecheck.operators.validation import validate
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.plans.profiling.samples import draw_audit_sample
@@ -85,6 +87,27 @@ def test_the_audit_sample_is_cut_down_before_it_is_shuffled(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(draw_audit_sample(spark, small_dir)))
 
 
+def test_auditing_repairs_shuffles_only_the_rows_and_columns_that_they_name(spark, tmp_path):
+    rows = [sheet_row(n, depth=str(n) if n else None, notes="x" * 9000) for n in range(500)]
+    logged = dict(site_id=1, run_at=datetime(2025, 1, 1), rule_seq=1, repair="5")
+    cells = [("ws", n, "depth") for n in (0, 5, 6, 500)] + [("wm", 1, "notes"), ("xx", 1, "notes")]
+    log = [dict(logged, sheet=sheet, row_no=n, column_name=name) for sheet, n, name in cells]
+    data_dir = write_tables(tmp_path, sampling_rows=rows, finding_log=log)
+    with using_settings(spark, NO_BROADCAST):
+        audit = JOBS["audit_repairs"](spark, data_dir)
+        assert len(audit.collect()) == len(log)
+    sizes = [node.metrics().apply("dataSize").value() for node in plan_nodes(audit, "Exchange")]
+    assert 0 < sum(sizes) < 1000 * len(log)
+    assert_as_stated(audit, "audit_repairs", data_dir)
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1000, 1100)])
+def test_screening_loses_no_row_however_full_its_filter_is(spark, words, most):
+    rows, keys = spark.range(10_000).selectExpr("int(id) AS id"), spark.range(0, 10_000, 10)
+    passed = [row.id for row in screen_by_keys(rows, keys, ["id"], words).collect()]
+    assert set(passed) >= set(range(0, 10_000, 10)) and len(passed) <= most
+
+
 def test_a_sheet_of_hundreds_of_columns_can_be_checked(spark):
     names = [f"cell_{n}" for n in range(200)]
     cells = (f"if(id = 0, ' x', string(id)) AS {name}" for name in names)

@@ -1,15 +1,16 @@
 """The repair stage for logged repairs, and ways to examine those repairs before trusting them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecheck.functions.quoting import literal, quoted
+from tidecheck.functions.quoting import literal
 from tidecheck.functions.text import clean
 from tidecheck.layout import (
     CELL_KEY,
     SHEET_ROW_KEY,
     SHEETS,
     Sheets,
+    cell_array,
     cell_names,
     sheet_row_address,
     tab_of,
@@ -17,6 +18,7 @@ from tidecheck.layout import (
 )
 from tidecheck.operators.cleaning import clean_rows, melt, non_blank_raw_rows, normalize_rows
 from tidecheck.operators.graphs import follow_pointers
+from tidecheck.operators.joins import never_broadcast
 from tidecheck.operators.picking import greatest_per_key
 from tidecheck.operators.repairs import (
     ACROSS_RUNS,
@@ -27,6 +29,7 @@ from tidecheck.operators.repairs import (
     with_stored_repairs,
 )
 from tidecheck.operators.schema_checks import schema_rules
+from tidecheck.operators.screening import screen_by_keys
 from tidecheck.operators.validation import validate
 from tidecheck.plans.preparation.catalog import read_schemas
 from tidecheck.sources.editions import publish
@@ -69,16 +72,27 @@ def transform_logsheets(
     return cells.where(F.isnotnull("value")).select(*CELL_KEY, "value", repaired.alias("repaired"))
 
 
+def _names_a_column(sheets: Sheets) -> Column:
+    """Whether a repair's ``column_name`` is a cell of the row table of its ``sheet``."""
+    known = [f"{tab}/{name}" for tab, rows in sheets.items() for name in cell_names(rows)]
+    return F.concat_ws("/", tab_of("sheet"), "column_name").isin(known)
+
+
 def _reached_cells(sheets: Sheets, winners: DataFrame) -> DataFrame:
-    """The repaired cells that exist in a non-blank row, each with its ``old_value``."""
-    reached = []
+    """The repaired cells that exist in a non-blank row, each with its ``old_value``.
+
+    Only the columns that some repair names are shuffled, and few rows besides the repaired ones.
+    """
+    named = winners.where(_names_a_column(sheets)).select(tab_of("sheet"), "column_name")
+    repaired, reached = set(map(tuple, named.distinct().collect())), []
     for tab, rows in sheets.items():
-        names = cell_names(rows)
-        place = F.expr(f"int(array_position({literal(names)}, column_name))")
+        names = [name for name in cell_names(rows) if (tab, name) in repaired]
+        place = F.expr(f"int(array_position(cast({literal(names)} AS array<string>), column_name))")
+        cells = F.expr(cell_array(names)).alias("cells")
+        addressed = non_blank_raw_rows(rows).select(*sheet_row_address(tab), cells)
         reached.append(
-            non_blank_raw_rows(rows)
-            .select(*sheet_row_address(tab), F.array(*map(quoted, names)).alias("cells"))
-            .join(winners.where(place > 0), list(SHEET_ROW_KEY))
+            screen_by_keys(addressed, winners, SHEET_ROW_KEY)
+            .join(never_broadcast(winners.where(place > 0)), list(SHEET_ROW_KEY))
             .withColumn("raw", F.element_at("cells", place))
             .selectExpr(*CELL_KEY, f"{clean('raw')} AS old_value", "true AS reached")
         )
@@ -89,10 +103,9 @@ def audit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each winning repair would do to its cell, or why it reaches none. Nothing is changed."""
     sheets = read_sheets(spark, data_dir)
     winners = checkpoint(_read_winners(spark, data_dir))
-    known_cells = [f"{tab}/{name}" for tab, rows in sheets.items() for name in cell_names(rows)]
     outcome = (
         F.when(~F.col("sheet").isin(*SHEETS), "unknown sheet")
-        .when(~F.concat_ws("/", tab_of("sheet"), "column_name").isin(known_cells), "unknown column")
+        .when(~_names_a_column(sheets), "unknown column")
         .when(F.isnull("reached"), "unknown row")
         .when(F.col("old_value") == F.col("repair"), "unchanged")
         .otherwise("changed")
