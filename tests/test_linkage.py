@@ -109,6 +109,21 @@ def test_a_key_that_most_rows_share_gives_few_pairs_and_still_the_alike_ones(spa
     assert found.total() <= 11 * len(probes)
 
 
+def test_only_rows_that_share_a_key_with_a_form_are_put_in_blocks(spark, monkeypatch):
+    blocked = []
+
+    def noting_targets(probes, targets, narrow_by):
+        blocked.extend(row.row_no for row in targets.collect())
+        return blocked_pairs(probes, targets, narrow_by)
+
+    monkeypatch.setattr("tidecheck.plans.learning.forms.blocked_pairs", noting_targets)
+    sheet = [stored_together(1, 5), stored_together(2, 8)]
+    sheet += [stored_together(n, 8, site_id=n) for n in range(3, 100)]
+    matched = match_forms(table(spark, sheet), table(spark, [stored_together(1, 8)]))
+    assert_same_rows(bag(matched.select("status", "sampling_row_no")), [("matched", 2)])
+    assert sorted(blocked) == [1, 2]
+
+
 def test_retyped_forms_find_their_row_or_count_as_new(spark):
     forms = [
         stored_together(1, 8, collection_date="2021-08-06", replicate="01"),

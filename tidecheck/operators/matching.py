@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidecheck.concurrency import concurrently
 from tidecheck.layout import union_all
-from tidecheck.operators.joins import attach, without_keys
+from tidecheck.operators.joins import attach, never_broadcast, without_keys
 from tidecheck.sources.scratch import stage
 
 Levels = Mapping[str, float]
@@ -66,14 +66,14 @@ def blocked_pairs(
         blocks = targets.groupBy("key").agg(F.count("*").alias("size"), varying)
         crowded = stage(blocks.where(F.col("size") > block_size))
         if crowded.isEmpty():
-            pairs.append(probes.join(targets.select("key", "target"), "key"))
+            pairs.append(probes.join(never_broadcast(targets.select("key", "target")), "key"))
             return union_all(pairs).select("probe", "target")
         crowds = attach(targets, crowded, ["key"], "inner").groupBy("key")
         few = without_keys(targets, crowded, ["key"]).select("key", "target")
         met = few.unionByName(crowds.agg(F.min("target").alias("target")))
         steps = partial(stage, met), *(partial(split, rows, crowded) for rows in (probes, targets))
         met, *parts = concurrently(probes.sparkSession, *steps)
-        pairs.append(probes.join(met, "key"))
+        pairs.append(probes.join(never_broadcast(met), "key"))
         probes, targets = parts
 
 

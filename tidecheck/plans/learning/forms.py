@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidecheck.concurrency import concurrently
 from tidecheck.layout import ROW_KEY, SITE_HABITAT
 from tidecheck.operators.cleaning import BLANK, clean_rows
+from tidecheck.operators.joins import never_broadcast, with_keys
 from tidecheck.operators.matching import best_matches, blocked_pairs
 from tidecheck.plans.learning.linkage import sample_groups
 from tidecheck.plans.learning.sample_facts import CELLS, standard_facts
@@ -93,6 +94,17 @@ def _with_keys(facts: DataFrame) -> DataFrame:
     return facts.withColumn("keys", F.concat(*map(F.expr, keys)))
 
 
+def _sharing_a_key(facts: DataFrame, probes: DataFrame) -> DataFrame:
+    """The rows in any block of the probes. No other can be paired, and those blocks stay whole.
+
+    They are found by keys and addresses alone, so facts are shuffled once and not once per key.
+    """
+    key = F.explode(F.array_compact("keys")).alias("key")
+    asked = never_broadcast(probes.select(key).distinct())
+    found = with_keys(_with_keys(facts).select(*ROW_KEY, key), asked, ["key"])
+    return with_keys(facts, never_broadcast(found), ROW_KEY)
+
+
 def match_forms(sheet_rows: DataFrame, forms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each form that was typed again, with its ``status``.
 
@@ -107,10 +119,12 @@ def match_forms(sheet_rows: DataFrame, forms: DataFrame, threshold: float = THRE
         lambda: stage(_with_possible_days(standard_facts(sheet_rows))),
         lambda: stage(standard_facts(forms)),
     )
-    firsts = row_facts.groupBy(*SITE_HABITAT, *_FACTS).agg(F.min("row_no").alias("row_no"))
+    probes = _with_keys(_with_possible_days(facts))
+    candidates = _sharing_a_key(row_facts, probes)
+    firsts = candidates.groupBy(*SITE_HABITAT, *_FACTS).agg(F.min("row_no").alias("row_no"))
     # With the address in front, it is the first row of a crowded block that stands for the others.
     unpasted = firsts.select(*ROW_KEY, *_FACTS)
-    probes, targets = _with_keys(_with_possible_days(facts)), stage(_with_keys(unpasted))
+    targets = stage(_with_keys(unpasted))
     pairs = blocked_pairs(probes, targets.withColumn("sample", F.struct("day", "part")), _NARROW_BY)
     best = best_matches(pairs, COMPARISONS, threshold, ROW_KEY, "row_no", "sample")
 
